@@ -2,25 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date
-from typing import Any
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def literal(value: Any) -> Column:
-    """Like ``lit``, which cannot take a date before the year 1000."""
-    return F.expr(f"DATE '{value}'") if type(value) is date else F.lit(value)
-
-
-def date_array(days: Iterable[date]) -> Column:
-    """A literal array of the distinct ``days``, in ascending order."""
-    listed = ", ".join(f"'{day}'" for day in sorted(set(days)))
-    return F.expr(f"CAST(array({listed}) AS array<date>)")
-
-
 def strict_date(text: Column) -> Column:
     """The date that ``text`` spells as exactly yyyy-MM-dd, from year 1 on; otherwise null.
 

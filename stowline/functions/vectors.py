@@ -39,7 +39,10 @@ def cosine(left: Column | str, right: Column | str) -> Column:
 
 def is_usable(vector: Column | str, dimensions: int) -> Column:
     """Whether the vector has a direction: exactly ``dimensions`` finite numbers, not all zero."""
-    return (F.size(vector) == dimensions) & (norm(vector) > 0)
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    # The search gives null rather than false for an array that holds a null.
+    all_numbers = ~F.array_contains(vector, F.lit("NaN").cast("float"))
+    return (F.size(vector) == dimensions) & all_numbers & (largest > 0) & (largest < float("inf"))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

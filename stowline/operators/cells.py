@@ -10,19 +10,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.functions.literals import bigint_array
 from stowline.functions.vectors import from_matrix, to_matrix, unit_rows
-from stowline.operators.neighbors import TopK, nearest, nearest_by_cell
+from stowline.operators.neighbors import TopK
+from stowline.operators.tiles import TILE_SIDE, Block, score_against_broadcast, score_tiles, strips
+from stowline.operators.vector_sums import sum_over_batches
 from stowline.runtime import materialize
 
 # The centres are broadcast, so their number is bounded: 64 MB for vectors of 64 numbers.
 MAX_CELLS = 1 << 17
 CALIBRATION_QUERIES = 256
 
-_STRIP_CELLS = 1 << 22
-
 
 def learn_centres(vectors: DataFrame, cells: int | None = None, passes: int = 3) -> np.ndarray:
     """Unit-length centres by spherical k-means; by default, the square root of the vectors.
@@ -34,11 +36,9 @@ def learn_centres(vectors: DataFrame, cells: int | None = None, passes: int = 3)
     seeds = vectors.orderBy("id").limit(cells).toArrow()
     if not len(seeds):
         return np.zeros((0, 0))
-    centres = unit_rows(to_matrix(seeds["vector"]))
+    centres = Block.of(seeds).units
     for _ in range(passes):
-        members = _member_sums(vectors, centres)
-        # A cell that is empty, or whose members cancel out, keeps its centre.
-        centres = np.where(members.any(axis=1, keepdims=True), unit_rows(members), centres)
+        centres = _recentred(vectors, centres)
     return centres
 
 
@@ -54,36 +54,53 @@ def centres_matrix(table: DataFrame) -> np.ndarray:
     return to_matrix(rows["centre"]) if len(rows) else np.zeros((0, 0))
 
 
-def assign_cells(vectors: DataFrame, centres: np.ndarray, probes: int = 1) -> DataFrame:
-    """Each vector with its ``probes`` nearest cells, as (id, vector, cell_id, score)."""
+def assign_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each vector with its nearest cell, as (id, vector, cell_id, score)."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
-    vectors = vectors.select("id", "vector")
-    probes = min(probes, len(centres))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for strip, _, scores in _centre_scores(batches, shared.value):
-            cell_ids = np.argpartition(-scores, probes - 1, axis=1)[:, :probes].ravel()
-            owners = np.repeat(np.arange(len(strip)), probes)
-            placed = strip.take(owners).append_column("cell_id", pa.array(cell_ids, pa.int32()))
-            yield placed.append_column("score", pa.array(scores[owners, cell_ids]))
+        for rows, _, scores in _centre_scores(batches, shared.value):
+            placed = rows.append_column("cell_id", pa.array(scores.argmax(axis=1), pa.int32()))
+            yield placed.append_column("score", pa.array(scores.max(axis=1)))
 
-    vector_type = vectors.schema["vector"].dataType.simpleString()
-    return vectors.mapInArrow(assign, f"id bigint, vector {vector_type}, cell_id int, score double")
+    schema = f"{_vector_schema(vectors)}, cell_id int, score double"
+    return vectors.select("id", "vector").mapInArrow(assign, schema)
 
 
 def approximate_nearest(
-    queries: DataFrame, corpus: DataFrame, top: TopK, recall: float = 0.97
+    queries: DataFrame,
+    corpus: DataFrame,
+    top: TopK,
+    recall: float = 0.97,
+    tile_side: tuple[int, int] = TILE_SIDE,
 ) -> DataFrame:
-    """Nearly the result of ``nearest``, comparing each query only with its nearest cells.
+    """Nearly the result of the exact search, comparing each query only with its nearest cells.
 
     Scores are exact, but some neighbours are missed. How many cells to visit is measured rather
     than guessed: as many as hold the share ``recall`` of the exact hits of some of the queries.
+    Small cells are packed into shards, so that a query travels once to all it visits in a shard.
     """
-    centres = learn_centres(corpus)
-    indexed = materialize(assign_cells(corpus, centres))
+    centres = learn_centres(corpus, passes=2)
+    shared = corpus.sparkSession.sparkContext.broadcast(centres)
+    indexed = materialize(assign_cells(corpus, centres).drop("score"))
+    cell_sizes = _sizes(indexed, "cell_id", len(centres))
+    shard_of_cell = np.unique(np.cumsum(cell_sizes) // tile_side[1], return_inverse=True)[1]
+    offered = indexed.withColumn("shard", F.get(bigint_array(shard_of_cell), "cell_id").cast("int"))
+
     probes = probes_for_recall(queries, indexed, centres, top, recall)
-    probing = materialize(assign_cells(queries, centres, probes))
-    return nearest_by_cell(probing, indexed, top)
+    asking = materialize(_routed(queries, shared, shard_of_cell, probes))
+    corpus_sizes = np.bincount(shard_of_cell, cell_sizes)
+    shard_sizes = list(zip(_sizes(asking, "shard", len(corpus_sizes)), corpus_sizes))
+
+    def visit_cells(query_rows: pa.Table, corpus_rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        askers, members = Block.of(query_rows), Block.of(corpus_rows)
+        reach, homes = query_rows["reach"].to_numpy(), corpus_rows["cell_id"].to_numpy()
+        cells = np.unique(homes)
+        for some in (cells[strip] for strip in strips(len(cells), len(reach))):
+            for cell, visits in zip(some, shared.value[some] @ askers.units.T >= reach):
+                yield from top.in_blocks(askers.take(visits), members.take(homes == cell))
+
+    return top.ranked(score_tiles(asking, offered, shard_sizes, visit_cells, tile_side))
 
 
 def probes_for_recall(
@@ -94,55 +111,65 @@ def probes_for_recall(
     trial = chosen.toArrow().sort_by("id")
     if not len(trial):
         return len(centres)
-    exact = nearest(queries.sparkSession.createDataFrame(trial), indexed, top)
+    exact = top.ranked(score_against_broadcast(trial, indexed, top.in_tile))
     homes = indexed.selectExpr("id AS neighbor_id", "cell_id")
+    # There are at most k hits for each of a fixed number of queries.
     hits = homes.join(F.broadcast(exact), "neighbor_id").select("query_id", "cell_id").toArrow()
     if not len(hits):
         return len(centres)
-    visiting_order = np.argsort(-(to_matrix(trial["vector"]) @ centres.T), axis=1)
-    askers = np.searchsorted(trial["id"].to_numpy(), hits["query_id"].to_numpy())
-    needed = np.argsort(visiting_order, axis=1)[askers, hits["cell_id"].to_numpy()] + 1
+    askers = Block.of(trial)
+    visiting_order = np.argsort(-(askers.units @ centres.T), axis=1)
+    asked_by = np.searchsorted(askers.ids, hits["query_id"].to_numpy())
+    needed = np.argsort(visiting_order, axis=1)[asked_by, hits["cell_id"].to_numpy()] + 1
     return int(np.quantile(needed, recall, method="higher"))
 
 
-def sum_vectors(partial_sums: DataFrame, shape: tuple[int, int]) -> np.ndarray:
-    """Add up rows of (slot, vector) by slot, into a matrix of the given fixed ``shape``."""
-    totals = ", ".join(f"sum(vector[{index}])" for index in range(shape[1]))
-    summed = partial_sums.groupBy("slot").agg(F.expr(f"array({totals}) AS vector")).toArrow()
-    matrix = np.zeros(shape)
-    if len(summed):
-        matrix[summed["slot"].to_numpy()] = to_matrix(summed["vector"])
-    return matrix
+def _recentred(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
+    def add_members(sums: np.ndarray, batch: pa.RecordBatch) -> None:
+        for _, units, scores in _centre_scores([batch], shared.value):
+            np.add.at(sums, scores.argmax(axis=1), units)
 
-def partial_sums_batch(sums: np.ndarray) -> pa.RecordBatch:
-    """The non-zero rows of one task's ``sums``, for ``sum_vectors``."""
-    slots = np.flatnonzero(sums.any(axis=1))
-    return pa.record_batch({"slot": slots, "vector": from_matrix(sums[slots])})
+    members = sum_over_batches(vectors.select("vector"), centres.shape, add_members)
+    # A cell that is empty, or whose members cancel out, keeps its centre.
+    return np.where(members.any(axis=1, keepdims=True), unit_rows(members), centres)
 
 
-def _member_sums(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+def _routed(
+    queries: DataFrame, centres: Broadcast, shard_of_cell: np.ndarray, probes: int
+) -> DataFrame:
+    """Each query once per shard it visits. It visits the cells whose centres score ``reach``."""
+    first_cells = np.unique(shard_of_cell, return_index=True)[1]
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _, scores in _centre_scores(batches, centres.value):
+            # The margin covers rounding differences when a tile computes these scores again.
+            reach = np.partition(scores, -probes, axis=1)[:, -probes] - 1e-12
+            best_in_shard = np.maximum.reduceat(scores, first_cells, axis=1)
+            owners, shards = np.nonzero(best_in_shard >= reach[:, None])
+            routed = rows.take(owners).append_column("shard", pa.array(shards, pa.int32()))
+            yield routed.append_column("reach", pa.array(reach[owners]))
+
+    schema = f"{_vector_schema(queries)}, shard int, reach double"
+    return queries.select("id", "vector").mapInArrow(route, schema)
+
+
+def _sizes(rows: DataFrame, column: str, length: int) -> np.ndarray:
+    """How many rows have each value of ``column``, from 0 to ``length - 1``."""
+    counted = dict(rows.groupBy(column).count().collect())
+    return np.array([counted.get(value, 0) for value in range(length)], dtype=np.int64)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros_like(shared.value)
-        for _, units, scores in _centre_scores(batches, shared.value):
-            np.add.at(sums, scores.argmax(axis=1), units)
-        yield partial_sums_batch(sums)
 
-    partial = vectors.select("vector").mapInArrow(add_up, "slot bigint, vector array<double>")
-    return sum_vectors(partial, centres.shape)
+def _vector_schema(vectors: DataFrame) -> str:
+    return f"id bigint, vector {vectors.schema['vector'].dataType.simpleString()}"
 
 
 def _centre_scores(
     batches: Iterator[pa.RecordBatch], centres: np.ndarray
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """(rows, their unit vectors, their cosines with every centre), a few rows at a time."""
-    if not len(centres):
-        return
-    height = max(1, _STRIP_CELLS // len(centres))
-    for batch in batches:
-        for start in range(0, len(batch), height):
-            strip = batch.slice(start, height)
-            units = unit_rows(to_matrix(strip["vector"]))
-            yield strip, units, units @ centres.T
+    for batch in batches if len(centres) else ():
+        for strip in strips(len(batch), len(centres)):
+            units = unit_rows(to_matrix(batch[strip]["vector"]))
+            yield batch[strip], units, units @ centres.T

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions.dates import literal
+from stowline.functions.literals import literal
 
 
 def greatest_per_key(

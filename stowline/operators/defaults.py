@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True, eq=False)
@@ -17,6 +18,10 @@ class DeclaredColumn:
     required: bool = False
 
 
+def declared_schema(declared: Sequence[DeclaredColumn]) -> StructType:
+    return StructType.fromDDL(", ".join(f"{each.name} {each.data_type}" for each in declared))
+
+
 def with_defaults(rows: DataFrame, declared: Sequence[DeclaredColumn]) -> DataFrame:
     """``rows`` in the declared shape, ready to be appended.
 

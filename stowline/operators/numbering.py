@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowline.functions.literals import bigint_array
 from stowline.operators.joins import lookup
 from stowline.runtime import materialize
 
@@ -29,7 +30,7 @@ def number_rows(
     part = F.shiftright("_place", _INDEX_BITS).cast("int")
     sizes = dict(placed.groupBy(part).count().collect()) if len(placed.inputFiles()) > 1 else {}
     earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    first_number = F.get(_bigints(list(accumulate(earlier_sizes, initial=after + 1))), part)
+    first_number = F.get(bigint_array(accumulate(earlier_sizes, initial=after + 1)), part)
     index = F.col("_place").bitwiseAND((1 << _INDEX_BITS) - 1)
     return placed.withColumn(name, first_number + index).drop("_place")
 
@@ -52,18 +53,14 @@ def quantile_slice(rows: DataFrame, column: str, slices: int) -> Column:
 
     Adding it to the partitioning of an ordered window divides a hot key among ``slices`` tasks.
     """
-    fractions = [index / slices for index in range(1, slices)]
-    cuts = sorted({int(cut) for cut in rows.approxQuantile(column, fractions, 0.2 / slices)})
+    starts = rows.approxQuantile(column, [index / slices for index in range(slices)], 0.2 / slices)
+    cuts = sorted({int(start) for start in starts[1:]})
     # Quantiles come back as doubles, which can round up past the largest bigint.
-    bounds = _bigints([min(cut, 2**63 - 1) for cut in cuts])
-    halving_steps = _bigints([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+    bounds = bigint_array([min(cut, 2**63 - 1) for cut in cuts])
+    halving_steps = bigint_array([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
 
     def advance(passed: Column, step: Column) -> Column:
         reached = F.get(bounds, (passed + step - 1).cast("int")) <= F.col(column)
         return F.when(reached, passed + step).otherwise(passed)
 
     return F.aggregate(halving_steps, F.lit(0).cast("bigint"), advance)
-
-
-def _bigints(values: Sequence[int]) -> Column:
-    return F.from_json(F.lit(str(list(values))), "array<bigint>")

@@ -85,7 +85,7 @@ def attempts(
         F.col("run").alias("opened_by"),
         "opened_at",
         *FIELDS,
-        "answers_given",
+        F.coalesce("service.position", "answers_given").alias("answers_given"),
         "last_sent_at",
         outcome.alias("outcome"),
     )

@@ -7,8 +7,6 @@ into a fixed number of buckets, so the model has the same bounded size for any c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.encoders import Encoder, hashed_tokens
 from stowline.functions.vectors import from_matrix, to_matrix, unit_vector_column
-from stowline.operators.cells import partial_sums_batch, sum_vectors
+from stowline.operators.vector_sums import sum_over_batches
 from stowline.runtime import spread
 from stowline.sources.store import Store
 
@@ -24,30 +22,26 @@ TERM_VECTORS = "term_vectors"
 BUCKETS = 1 << 16
 DIMENSIONS = 64
 
-_PARTIAL_SUMS = "slot bigint, vector array<double>"
-
 
 def fit_encoder(model: Store, notes: DataFrame, seed: int = 0) -> None:
     """Fit the encoder in two passes over the notes' texts, and store one vector per token bucket."""
     texts = spread(notes.select("note_id", "text"), "note_id").select("text")
-    frequencies = sum_vectors(texts.mapInArrow(_count_notes_per_bucket, _PARTIAL_SUMS), (BUCKETS, 1))
+    frequencies = sum_over_batches(texts, (BUCKETS, 1), _add_notes_per_bucket)[:, 0]
     used = np.flatnonzero(frequencies)
     rarity = np.zeros(BUCKETS)
-    rarity[used] = np.log((1 + notes.count()) / frequencies[used, 0])
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """This task's share of X'XR, for the unit-length TF-IDF rows X and random signs R."""
-        signs = 1 - 2 * np.random.default_rng(seed).integers(2, size=(BUCKETS, DIMENSIONS), dtype="i1")
-        product = np.zeros((BUCKETS, DIMENSIONS))
-        for batch in batches:
-            owners, buckets, weights = _term_weights(batch["text"])
-            weights *= rarity[buckets]
-            weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
-            sketches = _sparse_product(owners, buckets, weights, signs, len(batch))
-            product += _sparse_product(buckets, owners, weights, sketches, BUCKETS)
-        yield partial_sums_batch(product)
-
-    spanning = sum_vectors(texts.mapInArrow(multiply, _PARTIAL_SUMS), (BUCKETS, DIMENSIONS))[used]
+    rarity[used] = np.log((1 + notes.count()) / frequencies[used])
+
+    def add_product(product: np.ndarray, batch: pa.RecordBatch) -> None:
+        """Add X'XR, for the batch's unit-length TF-IDF rows X and fixed random signs R."""
+        signs = 1 - 2 * np.random.default_rng(seed).integers(2, size=product.shape, dtype=np.int8)
+        owners, buckets, weights = _term_weights(batch["text"])
+        weights *= rarity[buckets]
+        weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
+        sketches = _sparse_product(owners, buckets, weights, signs, len(batch))
+        present, rows = np.unique(buckets, return_inverse=True)
+        product[present] += _sparse_product(rows, owners, weights, sketches, len(present))
+
+    spanning = sum_over_batches(texts, (BUCKETS, DIMENSIONS), add_product)[used]
     basis, strengths, _ = np.linalg.svd(spanning, full_matrices=False)
     basis = basis[:, strengths > 1e-9 * strengths.max(initial=0)]
     vectors = (basis * rarity[used, None]).astype(np.float32)
@@ -78,11 +72,9 @@ def _term_weights(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return entries // BUCKETS, entries % BUCKETS, 1 + np.log(counts)
 
 
-def _count_notes_per_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(BUCKETS)
-    for batch in batches:
-        counts += np.bincount(_term_weights(batch["text"])[1], minlength=BUCKETS)
-    yield partial_sums_batch(counts[:, None])
+def _add_notes_per_bucket(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+    _, buckets, _ = _term_weights(batch["text"])
+    counts[:, 0] += np.bincount(buckets, minlength=BUCKETS)
 
 
 def _sparse_product(

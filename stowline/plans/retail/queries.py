@@ -7,13 +7,15 @@ that merge into an existing table load the backlog first and then the newest del
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.functions.literals import literal
 from stowline.operators.changes import backlog_then_newest, union_all
-from stowline.operators.defaults import DeclaredColumn, with_defaults
+from stowline.operators.defaults import DeclaredColumn, declared_schema, with_defaults
 from stowline.plans.care import reports as care_reports
 from stowline.plans.retail import audit, star, vault
 from stowline.plans.retail.cleansing import (
@@ -194,21 +196,17 @@ def sorted_order_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def clients_appended_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a few columns of each client delivery to a wider table, which fills in the rest."""
     clients = CLIENTS.valid(CLIENTS.read(spark, data_dir))
-    store = scratch_store(spark, "clients")
-    for (day,) in sorted(clients.select("batch_date").distinct().collect()):
-        declared = (
-            DeclaredColumn("client_id", "bigint", required=True),
-            *(DeclaredColumn(name, "string") for name in CLIENTS.attributes),
-            DeclaredColumn("start_date", "timestamp_ntz", default=F.lit(day)),
-            DeclaredColumn("end_date", "string", default=F.lit(OPEN_END)),
-            DeclaredColumn("load_date", "timestamp_ntz", default=F.lit(day)),
-            DeclaredColumn("record_source", "string", required=True),
-        )
-        delivery = clients.where(F.col("batch_date") == day).select(
+    days = sorted(day for (day,) in clients.select("batch_date").distinct().collect())
+
+    def append_delivery(day: date) -> None:
+        supplied = clients.where(F.col("batch_date") == literal(day)).select(
             F.lit(RECORD_SOURCE).alias("record_source"), "region", "name", "client_id"
         )
-        with store.transaction():
-            store.append("clients", with_defaults(delivery, declared))
+        store.append("clients", with_defaults(supplied, _declared_clients(literal(day))))
+
+    with scratch_store(spark, "clients").transaction() as store:
+        store.create("clients", declared_schema(_declared_clients(F.localtimestamp())))
+        run_together(spark, (partial(append_delivery, day) for day in days))
     return store.read("clients")
 
 
@@ -224,6 +222,17 @@ def rebuilt_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("orders")
 
 
+def _declared_clients(load_time: Column) -> tuple[DeclaredColumn, ...]:
+    return (
+        DeclaredColumn("client_id", "bigint", required=True),
+        *(DeclaredColumn(name, "string") for name in CLIENTS.attributes),
+        DeclaredColumn("start_date", "timestamp_ntz", default=load_time),
+        DeclaredColumn("end_date", "string", default=F.lit(OPEN_END)),
+        DeclaredColumn("load_date", "timestamp_ntz", default=load_time),
+        DeclaredColumn("record_source", "string", required=True),
+    )
+
+
 def _cleansed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     return _end_date_as_text(entity.cleansed(entity.read(spark, data_dir)))
 

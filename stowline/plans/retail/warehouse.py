@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from stowline.plans.layers import run_layers
 from stowline.plans.retail.audit import audit_stage
-from stowline.plans.retail.stage import load_stage
+from stowline.plans.retail.stage import delivery_folder, load_stage
 from stowline.plans.retail.star import load_star
 from stowline.plans.retail.vault import load_vault
+from stowline.sources.csv_files import write_csv
 from stowline.sources.store import Store
+from stowline.sources.synthetic import SyntheticShop
+from stowline.sources.tables import table_path
 
 
 def run_warehouse(
@@ -37,3 +41,14 @@ def run_warehouse(
     }
     run_layers(Store(spark, runs), layers)
     return Store(spark, star)
+
+
+def generate_input(
+    spark: SparkSession, input_folder: str, day: date, orders: int = 10_000, seed: int = 0
+) -> None:
+    """Write a made-up shop's delivery of ``day``, and its feeds, as input for a trial run."""
+    shop = SyntheticShop(max(1, orders // 10), max(1, orders // 20), orders, seed=seed)
+    for table, rows in shop.tables(spark, day).items():
+        write_csv(rows, delivery_folder(input_folder, table, day))
+    shop.stock(spark, day).write.parquet(table_path(input_folder, "stage_stock"))
+    shop.activities(spark, day).write.parquet(table_path(input_folder, "stage_activities"))

@@ -15,6 +15,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stowline.filesystem import ClusterPath
 
@@ -84,7 +85,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     An input of many files is parallel as it is, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, F.xxhash64(key)) if len(rows.inputFiles()) < cores else rows
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:

@@ -42,6 +42,8 @@ def read_csv(
     reader = spark.read.schema(", ".join(f"`{name}` string" for name in schema.names)).options(
         **_DIALECT,
         nullValue=_UNUSED_NULL_MARKER,
+        # The default is the NUL character, which would vanish from quoted values.
+        charToEscapeQuoteEscaping='"',
         mode="FAILFAST",
         unescapedQuoteHandling="RAISE_ERROR",
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowline.filesystem import ClusterPath
-from stowline.functions.dates import literal
+from stowline.functions.literals import literal
 from stowline.operators.changes import greatest_per_key, unseen
 from stowline.runtime import releasing_intermediates, scratch_folder
 

@@ -34,7 +34,7 @@ class SyntheticShop:
     categories: Sequence[str] = CATEGORIES
 
     def tables(self, spark: SparkSession, as_of: date) -> dict[str, DataFrame]:
-        """All four tables, under their stage names."""
+        """The four delivered tables, under their stage names."""
         return {
             "stage_clients": self.clients(spark),
             "stage_products": self.products(spark),
@@ -79,15 +79,42 @@ class SyntheticShop:
 
     def orders(self, spark: SparkSession, as_of: date) -> DataFrame:
         """Orders of 1 to 10 units by existing clients, in the year up to ``as_of``."""
-        day = F.date_sub(F.lit(as_of), self._between("age", 0, 365).cast("int"))
         return spark.range(1, self.order_count + 1).select(
             F.col("id").alias("order_id"),
             self._between("client", 1, self.client_count).alias("client_id"),
             self._between("product", 1, self.product_count).alias("product_id"),
-            day.cast("string").alias("order_date"),
+            self._day("order age", as_of).cast("string").alias("order_date"),
             self._between("quantity", 1, 10).cast("int").alias("quantity"),
         )
 
+    def stock(self, spark: SparkSession, as_of: date) -> DataFrame:
+        """Stock counts and transfers, one for every four orders."""
+        is_count = self._between("kind", 0, 1) == 0
+        amount = self._between("amount", 1, 500).cast("int")
+        destination = self._between("destination", 1, self.warehouse_count)
+        return spark.range(self.order_count // 4).select(
+            self._between("stocked product", 1, self.product_count).alias("product_id"),
+            F.when(is_count, "count").otherwise("move").alias("record_type"),
+            self._between("warehouse", 1, self.warehouse_count).alias("warehouse_id"),
+            F.when(~is_count, destination).alias("destination_warehouse_id"),
+            self._day("stock age", as_of).alias("stock_date"),
+            F.when(is_count, amount).alias("quantity_on_hand"),
+            F.when(is_count, amount % 10).alias("quantity_reserved"),
+            F.when(~is_count, amount).alias("quantity_moved"),
+        )
+
+    def activities(self, spark: SparkSession, as_of: date) -> DataFrame:
+        """One payment per order, on the day of the order."""
+        return self.orders(spark, as_of).selectExpr(
+            "order_id",
+            "date(order_date) AS activity_date",
+            "'payment' AS activity_type",
+            "string(NULL) AS activity_details",
+        )
+
+    def _day(self, field: str, as_of: date) -> Column:
+        return F.date_sub(F.lit(as_of), self._between(field, 0, 365).cast("int"))
+
     def _between(self, field: str, low: int, high: int) -> Column:
         return F.expr(f"{low} + pmod(xxhash64({self.seed}L, '{field}', id), {high - low + 1})")
 
