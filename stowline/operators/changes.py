@@ -6,7 +6,7 @@ before the shuffle and a key with very many rows costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import Any
 
@@ -77,6 +77,6 @@ def backlog_then_newest(rows: DataFrame, column: str) -> tuple[DataFrame, DataFr
     return rows.where(F.col(column) < newest), rows.where(F.col(column) == newest)
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

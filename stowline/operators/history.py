@@ -61,7 +61,7 @@ def new_versions_from_events(
     """
     values = F.struct(*tracked)
     placed = number_within(events, [key], [order], "_position")
-    touched = open_versions(stored.join(placed.select(key).distinct(), key, "left_semi"), key)
+    touched = open_versions(lookup(stored, placed.select(key).distinct(), key, "left_semi"), key)
     follows_open = touched.select(key, F.lit(1).alias("_position"), values.alias("_before"))
     follows_event = placed.select(key, (F.col("_position") + 1).alias("_position"), values)
     paired = placed.join(follows_open.union(follows_event), [key, "_position"], "left")
@@ -78,11 +78,16 @@ def open_versions(history: DataFrame, key: str) -> DataFrame:
 
 
 def with_end_dates(history: DataFrame, key: str, open_end: Column) -> DataFrame:
-    """Add each version's exclusive ``end_date``, which is ``open_end`` where ``is_open``."""
+    """Add each version's exclusive ``end_date``, for a history made from periodic extracts."""
+    successor_start = F.lead("start_date").over(Window.partitionBy(key).orderBy("version_no"))
+    return history.withColumn("end_date", F.coalesce(successor_start, open_end))
+
+
+def with_event_end_dates(history: DataFrame, key: str, open_end: Column) -> DataFrame:
+    """The same for a history made from a change log, in which one key may have most versions."""
     successors = history.selectExpr(key, "version_no - 1 AS version_no", "start_date AS end_date")
-    return history.join(successors, [key, "version_no"], "left").withColumns(
-        {"is_open": F.isnull("end_date"), "end_date": F.coalesce("end_date", open_end)}
-    )
+    ended = history.join(successors, [key, "version_no"], "left")
+    return ended.withColumn("end_date", F.coalesce("end_date", open_end))
 
 
 def changed_keys(observed: DataFrame, key: str, tracked: Sequence[str], order: str) -> DataFrame:

@@ -32,13 +32,25 @@ class Entity:
         return self.own_rows(read_table(spark, location, self.extract_table))
 
 
-CLIENTS = Entity("clients", "client_id", ("name", "phone", "region_id"), "care_people", "client")
-NURSES = Entity("nurses", "nurse_id", ("name", "specialization", "region_id"), "care_people", "nurse")
+CLIENTS = Entity(
+    "clients",
+    key="client_id",
+    fields=("name", "phone", "region_id"),
+    extract_table="care_people",
+    person_type="client",
+)
+NURSES = Entity(
+    "nurses",
+    key="nurse_id",
+    fields=("name", "specialization", "region_id"),
+    extract_table="care_people",
+    person_type="nurse",
+)
 REQUESTS = Entity(
     "requests",
-    "request_id",
-    ("client_id", "nurse_id", "service_date", "status", "service_cost"),
-    "care_requests",
+    key="request_id",
+    fields=("client_id", "nurse_id", "service_date", "status", "service_cost"),
+    extract_table="care_requests",
 )
 PEOPLE = (CLIENTS, NURSES)
 ENTITIES = (*PEOPLE, REQUESTS)

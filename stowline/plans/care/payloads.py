@@ -65,9 +65,10 @@ def check_calls(calls: DataFrame) -> DataFrame:
 
 def split_payloads(store: Store, calls: DataFrame) -> None:
     """Store the calls' payloads as typed ``accepted_payloads`` and raw ``rejected_payloads``."""
-    carrying = calls.where(f"{_HAS_PAYLOAD} AND {_KNOWN_ENTITY}").select("call_id", "entity", "body")
+    carrying = calls.where(f"{_HAS_PAYLOAD} AND {_KNOWN_ENTITY}")
+    payloads = carrying.select("call_id", "entity", "body").distinct()
     with store.transaction():
-        parsed = materialize(parse_payloads(carrying.distinct()))
+        parsed = materialize(parse_payloads(payloads))
         accepted = parsed.where("bad_fields IS NULL").drop("body", "bad_fields")
         rejected = parsed.where("bad_fields IS NOT NULL").drop(*FIELD_TYPES)
         store.insert_missing("accepted_payloads", accepted, ["call_id"])

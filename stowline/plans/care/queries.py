@@ -97,8 +97,8 @@ def client_mart_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_date in (eve, newest):
         warehouse.load_warehouse(spark, run_date, data_dir, location)
         loaded = marts.load_marts(spark, [newest], location, [CLIENTS])
-    heading = ("client_id", "report_date", "run_no")
-    return loaded.read(marts.MARTS[CLIENTS]).selectExpr(*heading, f"* EXCEPT ({', '.join(heading)})")
+    mart = loaded.read(marts.MARTS[CLIENTS])
+    return mart.select("client_id", "report_date", "run_no", *marts.MEASURES)
 
 
 def marts_after_calls(spark: SparkSession, data_dir: str) -> DataFrame:

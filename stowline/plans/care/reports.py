@@ -17,34 +17,31 @@ from stowline.plans.care.warehouse import first_seen_requests
 _QUANTILE_ACCURACY = 2_000
 
 
-def changed_people(spark: SparkSession, extracts_location: str) -> DataFrame:
+def changed_people(spark: SparkSession, location: str) -> DataFrame:
     """Who differs, at each extract, from the last extract they were in, and in which columns."""
-    changes = (
-        changed_keys(
-            each.extracts(spark, extracts_location).distinct(), each.key, each.fields, "extract_date"
-        )
-        .withColumnRenamed(each.key, "person_id")
-        .selectExpr(f"'{each.person_type}' AS person_type", "*")
-        for each in PEOPLE
-    )
-    return union_all(list(changes))
+    found = []
+    for entity in PEOPLE:
+        people = entity.extracts(spark, location).withColumnRenamed(entity.key, "person_id")
+        changes = changed_keys(people.distinct(), "person_id", entity.fields, "extract_date")
+        found.append(changes.selectExpr(f"'{entity.person_type}' AS person_type", "*"))
+    return union_all(found)
 
 
-def revenue_as_of(spark: SparkSession, extracts_location: str) -> DataFrame:
-    """Monthly revenue by client region and nurse specialization as they were on the service date."""
-    facts = first_seen_requests(REQUESTS.extracts(spark, extracts_location))
+def revenue_as_of(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly revenue by client region and nurse specialization, as of the service date."""
+    facts = first_seen_requests(REQUESTS.extracts(spark, location))
     facts = facts.where("service_date IS NOT NULL")
     for entity, attribute in ((CLIENTS, "region_id"), (NURSES, "specialization")):
-        seen = entity.extracts(spark, extracts_location).select(entity.key, attribute, "extract_date")
+        seen = entity.extracts(spark, location).select(entity.key, attribute, "extract_date")
         facts = lookup_as_of(facts, seen.distinct(), entity.key, "service_date", "extract_date")
     return facts.groupBy(
         month_start("service_date").alias("month"), "region_id", "specialization"
     ).agg(F.count("*").alias("total_requests"), F.sum("service_cost").alias("total_revenue"))
 
 
-def fact_drift(spark: SparkSession, extracts_location: str) -> DataFrame:
+def fact_drift(spark: SparkSession, location: str) -> DataFrame:
     """The edits and deletions in the latest extract that never reached the insert-only fact."""
-    extracts = REQUESTS.extracts(spark, extracts_location)
+    extracts = REQUESTS.extracts(spark, location)
     row = F.struct("extract_date", *REQUESTS.fields)
     is_latest = F.col("extract_date") == highest(extracts, "extract_date")
     ends = extracts.groupBy(REQUESTS.key).agg(
@@ -66,23 +63,24 @@ def fact_drift(spark: SparkSession, extracts_location: str) -> DataFrame:
     )
 
 
-def cost_quantiles(spark: SparkSession, extracts_location: str) -> DataFrame:
+def cost_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Each nurse's approximate median and 90th percentile of cost, which outliers don't distort."""
-    facts = first_seen_requests(REQUESTS.extracts(spark, extracts_location))
+    facts = first_seen_requests(REQUESTS.extracts(spark, location))
     quantiles = F.percentile_approx("service_cost", [0.5, 0.9], _QUANTILE_ACCURACY)
     return (
         facts.where("nurse_id IS NOT NULL AND service_cost IS NOT NULL")
         .groupBy("nurse_id")
         .agg(F.count("*").alias("priced_requests"), quantiles.alias("costs"))
-        .selectExpr("nurse_id", "priced_requests", "costs[0] AS median_cost", "costs[1] AS p90_cost")
+        .selectExpr("*", "costs[0] AS median_cost", "costs[1] AS p90_cost")
+        .drop("costs")
     )
 
 
-def orphan_report(spark: SparkSession, extracts_location: str) -> DataFrame:
+def orphan_report(spark: SparkSession, location: str) -> DataFrame:
     """The clients and nurses that requests name but no extract holds."""
-    requests = REQUESTS.extracts(spark, extracts_location)
+    requests = REQUESTS.extracts(spark, location)
     found = [
-        orphans(requests, each.key, each.extracts(spark, extracts_location).select(each.key))
+        orphans(requests, each.key, each.extracts(spark, location).select(each.key))
         for each in PEOPLE
     ]
     return union_all(found).selectExpr(f"'{REQUESTS.extract_table}' AS table_name", "*")

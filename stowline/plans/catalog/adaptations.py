@@ -29,7 +29,8 @@ def insert_adaptations(catalog: Store, pages: DataFrame, site: FilmSite = FilmSi
         held = stored.groupBy("book_title").agg(F.max("position").alias("held"))
         added = lookup(added, held, "book_title", "left")
         added = added.withColumn("place", F.expr("place + coalesce(held, 0)"))
-    catalog.append(ADAPTATIONS, added.selectExpr(*_FILM, "url", "fetch_id", "int(place) AS position"))
+    rows = added.selectExpr(*_FILM, "url", "fetch_id", "int(place) AS position")
+    catalog.append(ADAPTATIONS, rows)
 
 
 def look_up_adaptations(catalog: Store, wanted: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ def register_books(catalog: Store, lookups: DataFrame) -> DataFrame:
     titles = lookups.groupBy("book_title").agg(F.min("message_id").alias("first_message_id"))
     new_titles = unseen(titles, catalog.matching(BOOKS, lookups, ["book_title"]), ["book_title"])
     issued = catalog.progress.get("highest_book_id", 0)
-    new_books = catalog.append(BOOKS, number_rows(new_titles, ["first_message_id"], "book_id", issued))
+    numbered = number_rows(new_titles, ["first_message_id"], "book_id", after=issued)
+    new_books = catalog.append(BOOKS, numbered)
     catalog.progress["highest_book_id"] = issued + new_books.count()
     return new_books

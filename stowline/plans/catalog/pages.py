@@ -47,7 +47,8 @@ def search_frontier(lookups: DataFrame, pages: DataFrame, site: FilmSite = FilmS
     fetches = pages.groupBy("book_title").agg(
         F.count("*").alias("attempts"), F.expr(f"any({_SUCCEEDED}) AS succeeded")
     )
-    url = F.concat(F.lit(site.base_url + site.search_path), percent_encode("book_title"), F.lit("/"))
+    search = F.lit(site.base_url + site.search_path)
+    url = F.concat(search, percent_encode("book_title"), F.lit("/"))
     return (
         lookups.select("book_title")
         .distinct()

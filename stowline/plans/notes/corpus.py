@@ -29,7 +29,7 @@ def read_notes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def scan_notes(spark: SparkSession, notes_folder: str) -> DataFrame:
-    """The notes in a folder tree. A note's id is a hash of its path, so it is the same each time."""
+    """The notes in a folder tree. A note's id is a hash of its path, and so is repeatable."""
     files = read_text_tree(spark, notes_folder, NOTE_SUFFIX)
     return notes_among(files).select(F.xxhash64("file_path").alias("note_id"), "file_path", "text")
 

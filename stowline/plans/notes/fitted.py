@@ -24,7 +24,7 @@ DIMENSIONS = 64
 
 
 def fit_encoder(model: Store, notes: DataFrame, seed: int = 0) -> None:
-    """Fit the encoder in two passes over the notes' texts, and store one vector per token bucket."""
+    """Fit the encoder in two passes over the texts, and store one vector per token bucket."""
     texts = spread(notes.select("note_id", "text"), "note_id").select("text")
     frequencies = sum_over_batches(texts, (BUCKETS, 1), _add_notes_per_bucket)[:, 0]
     used = np.flatnonzero(frequencies)

@@ -70,7 +70,8 @@ def model_requests(prompts: DataFrame) -> DataFrame:
     messages = ", ".join(
         f"named_struct('role', '{role}', 'content', {role}_prompt)" for role in ("system", "user")
     )
-    return prompts.where("fallback IS NULL").selectExpr("message_id", f"array({messages}) AS messages")
+    answerable = prompts.where("fallback IS NULL")
+    return answerable.selectExpr("message_id", f"array({messages}) AS messages")
 
 
 def store_prompts(output: Store, prompts: DataFrame) -> None:
@@ -87,7 +88,7 @@ def answer_questions(
     wording: Wording = Wording(),
     calls_per_task: int = 4,
 ) -> None:
-    """Store an ``answer`` for each question, with the ``status`` 'answered', 'no_notes' or 'failed'.
+    """Store each question's ``answer`` and ``status``: 'answered', 'no_notes' or 'failed'.
 
     Each task calls ``connect`` once and keeps ``calls_per_task`` calls in flight. A failed call
     gives a fixed reply and its ``error`` rather than failing the job. A rerun asks the model only
@@ -111,12 +112,13 @@ def answer_questions(
 
     with output.transaction():
         settled = output.read(ANSWERS).where("status <> 'failed'") if ANSWERS in output else None
-        waiting = unseen(prompts, settled, ["message_id"])
-        waiting = materialize(waiting.select("message_id", "system_prompt", "user_prompt", "fallback"))
+        asked = prompts.select("message_id", "system_prompt", "user_prompt", "fallback")
+        waiting = materialize(unseen(asked, settled, ["message_id"]))
         replies = (
             spread(model_requests(waiting), "message_id")
             .select("message_id", call_model("messages").alias("reply"))
-            .selectExpr("message_id", "nvl2(reply.error, 'failed', 'answered') AS status", "reply.*")
+            .withColumn("status", F.expr("if(reply.error IS NULL, 'answered', 'failed')"))
+            .select("message_id", "status", "reply.*")
         )
         unanswerable = waiting.where("fallback IS NOT NULL").selectExpr(
             "message_id", "'no_notes' AS status", "fallback AS answer", "NULL AS error"

@@ -5,12 +5,19 @@ Each job that stores something runs in a new scratch location.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.functions.encoders import Encoder, hashed_encoder, hashed_encoding
+from stowline.functions.encoders import (
+    Encoder,
+    SentenceModel,
+    hashed_encoder,
+    hashed_encoding,
+    model_encoder,
+)
 from stowline.functions.vectors import divided, norm
 from stowline.operators.cells import approximate_nearest
 from stowline.operators.changes import backlog_then_newest, newest_copy
@@ -23,13 +30,18 @@ from stowline.sources.store import scratch_store
 from stowline.sources.tables import read_table
 
 
-def hashed_document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each whole document's token count and unit vector under the offline encoder.
+def document_vectors(
+    spark: SparkSession, data_dir: str, load_model: Callable[[], SentenceModel] | None = None
+) -> DataFrame:
+    """Each whole document's token count and unit vector.
 
-    ``documents.embed_documents`` does the same with any other encoder, and stores the vectors.
+    The vector comes from the offline encoder, or from the caller's model, fed 32 texts at a time.
     """
     documents = spread(read_table(spark, data_dir, "documents"), "doc_id")
-    return documents.withColumn("encoded", hashed_encoding("text")).select("doc_id", "encoded.*")
+    encoded = documents.withColumn("hashed", hashed_encoding("text")).select("*", "hashed.*")
+    if load_model:
+        encoded = encoded.withColumn("embedding", model_encoder(load_model)(F.col("text")))
+    return encoded.select("doc_id", "token_count", "embedding")
 
 
 def unit_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +125,8 @@ def question_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     built = prompts.build_prompts(questions.select("message_id", "text"), hits, notes)
     prompts.store_prompts(output, built)
     texts = ("context", "system_prompt", "user_prompt", "fallback")
-    return output.read(prompts.PROMPTS).selectExpr("message_id", "size(note_ids) AS note_count", *texts)
+    stored = output.read(prompts.PROMPTS)
+    return stored.selectExpr("message_id", "size(note_ids) AS note_count", *texts)
 
 
 def refreshed_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 -- uses: unit_vectors
-WITH usable AS MATERIALIZED (FROM unit_vectors WHERE source = 'embeddings' AND len(unit_vector) = 64)
+WITH usable AS MATERIALIZED (
+    FROM unit_vectors WHERE source = 'embeddings' AND len(unit_vector) = 64
+)
 SELECT
     query_id,
     (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, neighbor_id))::INTEGER AS rank,

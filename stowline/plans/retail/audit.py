@@ -68,7 +68,7 @@ def audit_stage(spark: SparkSession, stage_location: str, report_location: str)
 
 
 def stage_summary(spark: SparkSession, stage_location: str) -> DataFrame:
-    """Per stage table, how its rows divide into null-id, invalid and valid, and what the hub gets."""
+    """Per stage table: its null-id, invalid and valid rows, and the ids that reach the hub."""
     return union_all([_reconcile(each, each.read(spark, stage_location)) for each in ENTITIES])
 
 
@@ -98,6 +98,19 @@ def _reconcile(entity: Entity, staged: DataFrame) -> DataFrame:
     )
 
 
+def row_counts(spark: SparkSession, stage_location: str, vault: Store) -> DataFrame:
+    """The rows of each stage table and of its stored hub, to hold against the ``stage_summary``."""
+    counts = (
+        rows.selectExpr(f"'{each.name}' AS entity", f"'{layer}' AS layer", "count(*) AS row_count")
+        for each in ENTITIES
+        for layer, rows in (
+            ("stage", each.read(spark, stage_location)),
+            ("hub", vault.read(each.hub)),
+        )
+    )
+    return union_all(counts)
+
+
 def repeated_keys(spark: SparkSession, stage_location: str) -> DataFrame:
     """Ids that occur more than once in a delivery; several ``variants`` mean a conflict."""
     found = (
@@ -106,7 +119,7 @@ def repeated_keys(spark: SparkSession, stage_location: str) -> DataFrame:
         .selectExpr(f"'{each.table}' AS table_name", "*")
         for each in ENTITIES
     )
-    return union_all(list(found))
+    return union_all(found)
 
 
 def invalid_contacts(spark: SparkSession, stage_location: str) -> DataFrame:
@@ -147,10 +160,10 @@ def constraint_report(spark: SparkSession, stage_location: str) -> DataFrame:
     checked = {each.name: each.cleansed(each.read(spark, stage_location)) for each in ENTITIES}
     checked["activities"] = read_table(spark, stage_location, "stage_activities")
     counts = (
-        quality.constraint_violations(rows, CONSTRAINTS[name]).selectExpr(f"'{name}' AS entity", "*")
+        quality.constraint_violations(rows, CONSTRAINTS[name]).withColumn("entity", F.lit(name))
         for name, rows in checked.items()
     )
-    return union_all(list(counts))
+    return union_all(counts).select("entity", "column_name", "rule", "violations")
 
 
 def orphan_report(spark: SparkSession, stage_location: str) -> DataFrame:
@@ -175,7 +188,7 @@ def key_growth(spark: SparkSession, stage_location: str) -> DataFrame:
         for each in ENTITIES
     )
     sketches = (
-        union_all(list(ids))
+        union_all(ids)
         .groupBy("table_name", "batch_date")
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("id", _SKETCH_BITS).alias("ids"))
     )

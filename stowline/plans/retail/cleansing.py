@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions.contacts import TRUNK_PREFIX, has_phone_length, is_email, normalise_phone
 from stowline.functions.dates import midnight, strict_date
+from stowline.functions.literals import literal
 from stowline.functions.text import title_case
 from stowline.operators.changes import greatest_per_key
 from stowline.sources.tables import read_table
@@ -39,6 +41,14 @@ class Entity:
     def table(self) -> str:
         return f"stage_{self.name}"
 
+    @property
+    def hub(self) -> str:
+        return f"hub_{self.name}"
+
+    @property
+    def satellite(self) -> str:
+        return f"sat_{self.name}"
+
     @property
     def is_usable(self) -> str:
         return " AND ".join(f"NOT ({fault})" for fault in self.faults.values()) or "true"
@@ -73,6 +83,11 @@ class Entity:
         return self.normalised(winners).drop("batch_date")
 
 
+def delivered_on(staged: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The staged rows that came with the deliveries of ``days``."""
+    return staged.where(F.col("batch_date").isin(*map(literal, days)))
+
+
 def open_end() -> Column:
     """The ``end_date`` of a row that is still in force."""
     return F.lit(OPEN_END).cast("timestamp_ntz")
@@ -91,8 +106,8 @@ def load_stamp(load_time: Column) -> dict[str, Column]:
 
 def contactable(clients: DataFrame) -> DataFrame:
     """Of cleansed clients, those with a well-formed phone and email. The loads keep them all."""
-    phone = F.col("phone")
-    return clients.where(has_phone_length(phone) & phone.startswith(TRUNK_PREFIX) & is_email("email"))
+    has_phone = has_phone_length("phone") & F.col("phone").startswith(TRUNK_PREFIX)
+    return clients.where(has_phone & is_email("email"))
 
 
 CLIENTS = Entity(

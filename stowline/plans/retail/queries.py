@@ -17,7 +17,7 @@ from stowline.functions.literals import literal
 from stowline.operators.changes import backlog_then_newest, union_all
 from stowline.operators.defaults import DeclaredColumn, declared_schema, with_defaults
 from stowline.plans.care import reports as care_reports
-from stowline.plans.retail import audit, star, vault
+from stowline.plans.retail import audit, dimensions, facts, star, vault
 from stowline.plans.retail.cleansing import (
     CLIENTS,
     ENTITIES,
@@ -28,6 +28,7 @@ from stowline.plans.retail.cleansing import (
     WAREHOUSES,
     Entity,
 )
+from stowline.plans.retail.current import CurrentState
 from stowline.runtime import run_together, scratch_folder
 from stowline.sources.csv_files import read_csv
 from stowline.sources.exports import export_csv, read_with_positions, write_sorted
@@ -70,12 +71,20 @@ def hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = [(entity, partial(vault.load_hub, entity=entity)) for entity in ENTITIES]
     store = _load_in_turn(spark, data_dir, loads)
     rows = (
-        store.read(f"hub_{each.name}").selectExpr(
-            f"'hub_{each.name}' AS hub", f"{each.key} AS business_id", "load_date", "record_source"
+        store.read(each.hub).selectExpr(
+            f"'{each.hub}' AS hub", f"{each.key} AS business_id", "load_date", "record_source"
         )
         for each in ENTITIES
     )
-    return union_all(list(rows))
+    return union_all(rows)
+
+
+def stage_and_hub_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the hubs, and count the rows of each stage table beside those of its stored hub."""
+    with scratch_store(spark, "vault").transaction() as store:
+        loads = (partial(vault.load_hub, store, e, e.read(spark, data_dir)) for e in ENTITIES)
+        run_together(spark, loads)
+    return audit.row_counts(spark, data_dir, store)
 
 
 def order_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +97,7 @@ def order_links(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(f"'{link}' AS link_name", "*")
         for link, target in vault.ORDER_LINKS.items()
     )
-    return union_all(list(rows))
+    return union_all(rows)
 
 
 def client_satellite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +122,7 @@ def order_satellite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_warehouse_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which warehouses hold which products."""
-    allocation = star.CurrentState(spark, data_dir).allocation()
+    allocation = CurrentState(spark, data_dir).allocation()
     return allocation.withColumn("record_source", F.lit(RECORD_SOURCE))
 
 
@@ -124,54 +133,56 @@ def vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that have orders."""
-    return _dimension(spark, data_dir, star.DATE)
+    return _dimension(spark, data_dir, dimensions.DATE)
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's current name and category."""
-    return _dimension(spark, data_dir, star.PRODUCT)
+    return _dimension(spark, data_dir, dimensions.PRODUCT)
 
 
 def client_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's current name and email."""
-    return _dimension(spark, data_dir, star.CLIENT)
+    return _dimension(spark, data_dir, dimensions.CLIENT)
 
 
 def warehouse_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse's current region."""
-    return _dimension(spark, data_dir, star.WAREHOUSE)
+    return _dimension(spark, data_dir, dimensions.WAREHOUSE)
 
 
 def order_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's current date, under dense keys in order of first delivery."""
-    return _dimension(spark, data_dir, star.ORDER)
+    return _dimension(spark, data_dir, dimensions.ORDER)
 
 
 def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """One priced row per current order and warehouse that holds its product."""
-    return _fact(spark, data_dir, star.SALES)
+    keys = ("saleskey", "orderid", "warehouseid", "datevalue", "productid", "clientid")
+    return _fact(spark, data_dir, facts.SALES).select(*keys, "salesamount", "quantity")
 
 
 def inventory_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock counts whose product, warehouse and date are in the dimensions."""
-    return _fact(spark, data_dir, star.INVENTORY)
+    return _fact(spark, data_dir, facts.INVENTORY)
 
 
 def movement_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfers whose product, date, source and destination are in the dimensions."""
-    return _fact(spark, data_dir, star.MOVEMENTS)
+    return _fact(spark, data_dir, facts.MOVEMENTS)
 
 
 def activity_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activities that lead, through a current order, to a known client."""
-    return _fact(spark, data_dir, star.ACTIVITIES)
+    keys = ("activitykey", "datevalue", "clientid", "orderid")
+    return _fact(spark, data_dir, facts.ACTIVITIES).select(*keys, "activitytype", "activitydetails")
 
 
 def star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the vault and the star from it, and return the star's integrity report."""
     loaded = vault.load_vault(spark, data_dir, scratch_folder(spark, "vault"))
     star_location = scratch_folder(spark, "star")
-    return star.load_star(spark, data_dir, loaded.location, star_location).read("integrity")
+    return star.load_star(spark, data_dir, loaded.location, star_location).read(star.INTEGRITY)
 
 
 def exported_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,13 +272,13 @@ def _satellite(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     return versions.select(entity.key, *entity.attributes, *audit_columns)
 
 
-def _dimension(spark: SparkSession, data_dir: str, dimension: star.Dimension) -> DataFrame:
+def _dimension(spark: SparkSession, data_dir: str, dimension: dimensions.Dimension) -> DataFrame:
     with scratch_store(spark, "star").transaction() as store:
-        star.load_dimension(store, star.CurrentState(spark, data_dir), dimension)
+        dimensions.load_dimension(store, CurrentState(spark, data_dir), dimension)
     return store.read(dimension.name)
 
 
-def _fact(spark: SparkSession, data_dir: str, fact: star.Fact) -> DataFrame:
+def _fact(spark: SparkSession, data_dir: str, fact: facts.Fact) -> DataFrame:
     with scratch_store(spark, "star").transaction() as store:
-        star.load_facts(store, star.CurrentState(spark, data_dir), [fact])
-    return star.read_fact(store, fact)
+        star.load_facts(store, CurrentState(spark, data_dir), [fact])
+    return facts.read_fact(store, fact)

@@ -9,8 +9,10 @@ from stowline.functions.dates import month_start
 from stowline.operators.changes import greatest_per_key
 from stowline.operators.joins import lookup
 from stowline.operators.numbering import number_rows
-from stowline.plans.retail.cleansing import CLIENTS, PRODUCTS, WAREHOUSES
-from stowline.plans.retail.star import DATE, INVENTORY, MOVEMENTS, CurrentState, fact_rows
+from stowline.plans.retail.cleansing import CLIENTS, ORDERS, PRODUCTS, WAREHOUSES
+from stowline.plans.retail.current import CurrentState
+from stowline.plans.retail.dimensions import DATE
+from stowline.plans.retail.facts import INVENTORY, MOVEMENTS, fact_rows
 from stowline.sources.store import Store
 
 
@@ -40,7 +42,7 @@ def sales_rollup(spark: SparkSession, stage_location: str) -> DataFrame:
     state = CurrentState(spark, stage_location)
     products = state.entity(PRODUCTS).select("product_id", "category", "price")
     regions = state.entity(CLIENTS).select("client_id", "region")
-    sales = lookup(lookup(state.orders, products, "product_id"), regions, "client_id")
+    sales = lookup(lookup(state.entity(ORDERS), products, "product_id"), regions, "client_id")
     return (
         sales.withColumn("month", month_start("order_date"))
         .rollup("month", "category", "region")
@@ -69,7 +71,7 @@ def orders_priced_as_of(spark: SparkSession, stage_location: str) -> DataFrame:
     )
     # An order from before the first price meets that one too, for the sake of ``price_now``.
     applies = F.expr("(is_first OR since <= order_date) AND (until IS NULL OR order_date < until)")
-    orders = CurrentState(spark, stage_location).orders
+    orders = CurrentState(spark, stage_location).entity(ORDERS)
     return (
         lookup(orders, prices, "product_id", "left", applies)
         .withColumn("price_then", F.expr("if(since <= order_date, price, NULL)"))
@@ -91,17 +93,28 @@ def client_summary(spark: SparkSession, stage_location: str) -> DataFrame:
 
     Both are reduced to one row per client before they meet, so neither multiplies the other.
     """
-    state = CurrentState(spark, stage_location).with_stored_orders()
+    state = CurrentState(spark, stage_location)
+    state.settle_orders()
     prices = state.entity(PRODUCTS).select("product_id", "price")
+    purchases = (
+        state.entity(ORDERS)
+        .groupBy("client_id", "product_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("quantity").alias("quantity"),
+            F.min("order_date").alias("first"),
+            F.max("order_date").alias("last"),
+        )
+    )
     spending = (
-        lookup(state.orders, prices, "product_id")
+        lookup(purchases, prices, "product_id")
         .groupBy("client_id")
         .agg(
-            F.count("*").alias("orders"),
-            F.count_distinct("product_id").alias("products"),
+            F.sum("orders").alias("orders"),
+            F.count("*").alias("products"),
             F.expr("sum(quantity * price) AS revenue"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
+            F.min("first").alias("first_order_date"),
+            F.max("last").alias("last_order_date"),
         )
     )
     order_days = DATE.members(state).selectExpr("datevalue AS activity_date")
@@ -109,7 +122,7 @@ def client_summary(spark: SparkSession, stage_location: str) -> DataFrame:
         lookup(state.activities(), order_days, "activity_date")
         .groupBy("order_id")
         .agg(F.count("*").alias("activities"), F.max("activity_date").alias("latest"))
-        .join(state.orders.select("order_id", "client_id"), "order_id")
+        .join(state.entity(ORDERS).select("order_id", "client_id"), "order_id")
         .groupBy("client_id")
         .agg(F.sum("activities").alias("activities"), F.max("latest").alias("last_activity_date"))
     )
@@ -149,8 +162,10 @@ def stock_position(spark: SparkSession, stage_location: str) -> DataFrame:
         .selectExpr(
             "productid",
             "datevalue",
-            "stack(2, destinationwarehouseid, quantitymoved, 0, sourcewarehouseid, 0, quantitymoved)"
-            " AS (warehouseid, arrived, departed)",
+            """stack(2,
+                destinationwarehouseid, quantitymoved, 0,
+                sourcewarehouseid, 0, quantitymoved
+            ) AS (warehouseid, arrived, departed)""",
         )
         .groupBy(*place, "datevalue")
         .agg(F.sum("arrived").alias("arrived"), F.sum("departed").alias("departed"))
@@ -171,20 +186,26 @@ def warehouse_flows(spark: SparkSession, stage_location: str) -> DataFrame:
     """The monthly quantity and current value of the goods moved between each two warehouses."""
     state = CurrentState(spark, stage_location)
     ends = ("sourcewarehouseid", "destinationwarehouseid")
-    moves = fact_rows(state, MOVEMENTS).where(" <> ".join(ends)).fillna({"quantitymoved": 0})
+    per_product = (
+        fact_rows(state, MOVEMENTS)
+        .where("sourcewarehouseid <> destinationwarehouseid")
+        .groupBy(month_start("datevalue").alias("month"), *ends, "productid")
+        .agg(F.count("*").alias("moves"), F.expr("coalesce(sum(quantitymoved), 0) AS quantity"))
+    )
     prices = state.entity(PRODUCTS).selectExpr("product_id AS productid", "price")
     flows = (
-        lookup(moves, prices, "productid")
-        .groupBy(month_start("datevalue").alias("month"), *ends)
+        lookup(per_product, prices, "productid")
+        .groupBy("month", *ends)
         .agg(
-            F.count("*").alias("moves"),
-            F.count_distinct("productid").alias("products"),
-            F.sum("quantitymoved").alias("quantity"),
-            F.expr("CAST(sum(quantitymoved * price) AS decimal(30,2)) AS goods_value"),
+            F.sum("moves").alias("moves"),
+            F.count("*").alias("products"),
+            F.sum("quantity").alias("quantity"),
+            F.expr("CAST(sum(quantity * price) AS decimal(30,2)) AS goods_value"),
         )
     )
-    both_ways = F.sum("quantity").over(Window.partitionBy("month", F.least(*ends), F.greatest(*ends)))
-    return flows.withColumn("net_quantity", F.col("quantity") - (both_ways - F.col("quantity")))
+    both_ways = Window.partitionBy("month", F.least(*ends), F.greatest(*ends))
+    returned = F.sum("quantity").over(both_ways) - F.col("quantity")
+    return flows.withColumn("net_quantity", F.col("quantity") - returned)
 
 
 def warehouses_by_capacity(spark: SparkSession, stage_location: str) -> DataFrame:

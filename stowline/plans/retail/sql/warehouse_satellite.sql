@@ -10,5 +10,6 @@ FROM (
     SELECT *, batch_date::TIMESTAMP AS start_date, row(region, capacity) AS tracked
     FROM usable_warehouses
     WHERE place = 1
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY warehouse_id ORDER BY batch_date)
+    QUALIFY tracked IS DISTINCT FROM
+        lag(tracked) OVER (PARTITION BY warehouse_id ORDER BY batch_date)
 )

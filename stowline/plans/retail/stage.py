@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowline.filesystem import ClusterPath
+from stowline.functions.literals import literal
 from stowline.operators.changes import union_all
 from stowline.plans.retail.cleansing import ENTITIES
 from stowline.runtime import run_together
@@ -42,7 +43,7 @@ def load_stage(spark: SparkSession, input_folder: str, stage_location: str) -> S
         folder = delivery_folder(input_folder, table, day)
         try:
             rows = read_csv(spark, folder, schema[:-1])
-            stage.append(table, rows.withColumn("batch_date", F.lit(date.fromisoformat(day))))
+            stage.append(table, rows.withColumn("batch_date", literal(date.fromisoformat(day))))
             stage.progress[table].append(day)
         except Exception as error:
             failures[folder] = error
@@ -54,7 +55,8 @@ def load_stage(spark: SparkSession, input_folder: str, stage_location: str) -> S
             stage.create(table, schema)
             stored = stage.progress.setdefault(table, [])
             delivered = _delivered_days(spark, f"{input_folder}/{table}")
-            loads += [partial(load_delivery, table, schema, d) for d in delivered if d not in stored]
+            new_days = [day for day in delivered if day not in stored]
+            loads += [partial(load_delivery, table, schema, day) for day in new_days]
         run_together(spark, loads)
     if failures:
         message = f"Could not load {', '.join(sorted(failures))}"

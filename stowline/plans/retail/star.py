@@ -1,234 +1,21 @@
-"""The star schema: five dimensions under stable surrogate keys, and four facts."""
+"""Loading and checking the star schema."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stowline.operators.changes import highest, union_all, unseen
+from stowline.operators.changes import union_all
 from stowline.operators.joins import lookup
-from stowline.operators.numbering import number_rows
-from stowline.plans.retail import vault as vault_layer
-from stowline.plans.retail.cleansing import CLIENTS, ORDERS, PRODUCTS, WAREHOUSES, Entity
-from stowline.runtime import materialize, run_together
+from stowline.plans.retail.current import CurrentState
+from stowline.plans.retail.dimensions import DIMENSIONS, Dimension, load_dimension
+from stowline.plans.retail.facts import ACTIVITIES, FACTS, SALES, Fact, load_fact
+from stowline.runtime import run_together
 from stowline.sources.store import Store
-from stowline.sources.tables import read_table
 
-
-class CurrentState:
-    """The entities as they stand now, which the star and the reports are built from.
-
-    They come from the vault if one is given, and otherwise straight from the stage, with the same
-    result. Orders always come from the stage, since the vault doesn't keep their quantities. So
-    do the stock and activity feeds, unless they have a ``feeds_location`` of their own.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        stage_location: str,
-        vault: Store | None = None,
-        feeds_location: str | None = None,
-    ):
-        self._read = partial(read_table, spark, stage_location)
-        self._read_feed = partial(read_table, spark, feeds_location or stage_location)
-        self._vault = vault
-        staged = self._read(ORDERS.table)
-        if vault is not None:
-            loaded = vault_layer.loaded_deliveries(vault, ORDERS)
-            staged = staged.where(F.col("batch_date").isin(loaded))
-        self.orders = ORDERS.current(staged)
-
-    def with_stored_orders(self) -> CurrentState:
-        """Settle the current orders once, for jobs that read them several times."""
-        self.orders = materialize(self.orders)
-        return self
-
-    def entity(self, entity: Entity) -> DataFrame:
-        if entity is ORDERS:
-            return self.orders
-        if self._vault is not None:
-            return vault_layer.read_current(self._vault, entity)
-        return entity.current(self._read(entity.table))
-
-    def allocation(self) -> DataFrame:
-        if self._vault is not None:
-            return self._vault.read(vault_layer.ALLOCATION)
-        return vault_layer.assign_products(self.entity(PRODUCTS), self.entity(WAREHOUSES))
-
-    def stock(self, record_type: str) -> DataFrame:
-        return self._read_feed("stage_stock").where(F.col("record_type") == record_type)
-
-    def activities(self) -> DataFrame:
-        return self._read_feed("stage_activities")
-
-
-@dataclass(frozen=True)
-class Dimension:
-    """A dimension: ``columns`` are SQL over the entity's current rows, the natural key first."""
-
-    name: str
-    key: str
-    natural: str
-    entity: Entity
-    columns: tuple[str, ...]
-
-    def members(self, state: CurrentState) -> DataFrame:
-        """The rows the dimension should hold now, and when each ``first_came``."""
-        rows = state.entity(self.entity)
-        if self is DATE:
-            rows = rows.groupBy("order_date").agg(F.min("first_came").alias("first_came"))
-        return rows.selectExpr(*self.columns, "first_came")
-
-
-DATE = Dimension(
-    "dim_date",
-    "datekey",
-    "datevalue",
-    ORDERS,
-    (
-        "order_date AS datevalue",
-        "day(order_date) AS day",
-        "month(order_date) AS month",
-        "year(order_date) AS year",
-    ),
-)
-PRODUCT = Dimension(
-    "dim_product",
-    "productkey",
-    "productid",
-    PRODUCTS,
-    ("product_id AS productid", "name AS productname", "category"),
-)
-CLIENT = Dimension(
-    "dim_client",
-    "clientkey",
-    "clientid",
-    CLIENTS,
-    ("client_id AS clientid", "name AS clientname", "email"),
-)
-WAREHOUSE = Dimension(
-    "dim_warehouse",
-    "warehousekey",
-    "warehouseid",
-    WAREHOUSES,
-    ("warehouse_id AS warehouseid", "region"),
-)
-ORDER = Dimension(
-    "dim_order", "orderkey", "orderid", ORDERS, ("order_id AS orderid", "order_date AS orderdate")
-)
-DIMENSIONS = (DATE, PRODUCT, CLIENT, WAREHOUSE, ORDER)
-
-
-@dataclass(frozen=True)
-class Role:
-    """A fact's use of a dimension. The ``prefix`` tells two uses of one dimension apart."""
-
-    dimension: Dimension
-    prefix: str = ""
-
-    @property
-    def key(self) -> str:
-        return self.prefix + self.dimension.key
-
-    @property
-    def natural(self) -> str:
-        return self.prefix + self.dimension.natural
-
-    def key_map(self, star: Store) -> DataFrame:
-        pairs = star.read(self.dimension.name).select(self.dimension.key, self.dimension.natural)
-        return pairs.toDF(self.key, self.natural)
-
-
-@dataclass(frozen=True)
-class Fact:
-    """A fact: ``events`` gives its rows under natural keys, one for each of its ``roles``."""
-
-    name: str
-    key: str
-    events: Callable[[CurrentState], DataFrame]
-    roles: tuple[Role, ...]
-    quantity: str = "NULL"
-    amount: str = "NULL"
-
-
-def _sales(state: CurrentState) -> DataFrame:
-    prices = state.entity(PRODUCTS).select("product_id", "price")
-    offers = state.allocation().select("product_id", "warehouse_id").join(prices, "product_id")
-    return lookup(state.orders, offers, "product_id").selectExpr(
-        "order_id AS orderid",
-        "warehouse_id AS warehouseid",
-        "order_date AS datevalue",
-        "product_id AS productid",
-        "client_id AS clientid",
-        "CAST(quantity * price AS decimal(20,2)) AS salesamount",
-        "quantity",
-    )
-
-
-def _counts(state: CurrentState) -> DataFrame:
-    return state.stock("count").selectExpr(
-        "stock_date AS datevalue",
-        "product_id AS productid",
-        "warehouse_id AS warehouseid",
-        "quantity_on_hand AS quantityonhand",
-        "quantity_reserved AS quantityreserved",
-    )
-
-
-def _moves(state: CurrentState) -> DataFrame:
-    return state.stock("move").selectExpr(
-        "stock_date AS datevalue",
-        "product_id AS productid",
-        "warehouse_id AS sourcewarehouseid",
-        "destination_warehouse_id AS destinationwarehouseid",
-        "quantity_moved AS quantitymoved",
-    )
-
-
-def _activities(state: CurrentState) -> DataFrame:
-    buyers = state.orders.select("order_id", "client_id")
-    return lookup(state.activities(), buyers, "order_id").selectExpr(
-        "activity_date AS datevalue",
-        "client_id AS clientid",
-        "order_id AS orderid",
-        "activity_type AS activitytype",
-        "activity_details AS activitydetails",
-    )
-
-
-# A sale repeats in full for every warehouse that holds its product, so sums across warehouses
-# overcount; ``reports.sales_rollup`` counts each order once.
-SALES = Fact(
-    "fact_sales",
-    "saleskey",
-    _sales,
-    (Role(WAREHOUSE), Role(DATE), Role(PRODUCT), Role(CLIENT)),
-    quantity="quantity",
-    amount="salesamount",
-)
-INVENTORY = Fact(
-    "fact_inventory",
-    "inventorykey",
-    _counts,
-    (Role(DATE), Role(PRODUCT), Role(WAREHOUSE)),
-    quantity="quantityonhand",
-)
-MOVEMENTS = Fact(
-    "fact_product_movement",
-    "movementkey",
-    _moves,
-    (Role(DATE), Role(PRODUCT), Role(WAREHOUSE, "source"), Role(WAREHOUSE, "destination")),
-    quantity="quantitymoved",
-)
-ACTIVITIES = Fact(
-    "fact_customer_activity", "activitykey", _activities, (Role(DATE), Role(CLIENT), Role(ORDER))
-)
-FACTS = (SALES, INVENTORY, MOVEMENTS, ACTIVITIES)
+INTEGRITY = "integrity"
 
 
 def load_star(
@@ -243,97 +30,49 @@ def load_star(
     Facts are rebuilt rather than appended to, because they are stated at current prices and for
     current orders. The new star is published only if its ``integrity`` report is clean.
     """
-    star = Store(spark, star_location)
-    with star.transaction():
-        state = CurrentState(spark, stage_location, Store(spark, vault_location), feeds_location)
+    state = CurrentState(spark, stage_location, Store(spark, vault_location), feeds_location)
+    with Store(spark, star_location).transaction() as star:
         load_facts(star, state, FACTS)
-        star.replace("integrity", integrity_report(star))
+        star.replace(INTEGRITY, integrity_report(star))
         faulty = "distinct_keys <> row_count OR broken_references > 0"
-        if faults := star.read("integrity").where(faulty).collect():
+        if faults := star.read(INTEGRITY).where(faulty).collect():
             raise RuntimeError(f"The star schema failed its checks: {faults}")
     return star
 
 
 def load_facts(star: Store, state: CurrentState, facts: Sequence[Fact]) -> None:
     """Load the dimensions that ``facts`` use, and then the facts."""
-    state = state.with_stored_orders()
-    used = [each for each in DIMENSIONS if any(r.dimension is each for f in facts for r in f.roles)]
-    run_together(star.spark, (partial(load_dimension, star, state, each) for each in used))
-    run_together(star.spark, (partial(_load_fact, star, state, fact) for fact in facts))
-
-
-def load_dimension(star: Store, state: CurrentState, dimension: Dimension) -> None:
-    """Update changed members under their keys, and number new ones above the highest key.
-
-    New members are numbered by first delivery and then by natural key, so the keys are the same
-    whether deliveries are loaded one at a time or together.
-    """
-    natural = dimension.natural
-    members, stored = dimension.members(state), star.get(dimension.name)
-    columns = [name for name in members.columns if name != "first_came"]
-    changes = number_rows(
-        unseen(members, stored, [natural]),
-        ["first_came", natural],
-        dimension.key,
-        after=highest(stored, dimension.key) or 0,
-    ).select(dimension.key, *columns)
-    if stored is not None:
-        issued = stored.select(dimension.key, natural, F.struct(*columns).alias("before"))
-        updated = members.join(issued, natural).where(F.struct(*columns) != F.col("before"))
-        changes = changes.unionByName(updated.select(dimension.key, *columns))
-    star.upsert(dimension.name, changes, [natural])
-
-
-def _load_fact(star: Store, state: CurrentState, fact: Fact) -> None:
-    rows = fact.events(state)
-    if fact.name in star:
-        # The dimension keeps a day whose last order was corrected away, but the facts don't.
-        rows = lookup(rows, DATE.members(state).select(DATE.natural), DATE.natural, "left_semi")
-    surrogates = {role.natural: role.key for role in fact.roles}
-    columns = [surrogates.get(name, name) for name in rows.columns]
-    for role in fact.roles:
-        rows = lookup(rows, role.key_map(star), role.natural)
-    row_key = (F.monotonically_increasing_id() + 1).alias(fact.key)
-    star.replace(fact.name, rows.select(row_key, *columns))
-
-
-def fact_rows(state: CurrentState, fact: Fact) -> DataFrame:
-    """The rows that the fact would hold, under natural keys, without loading a star."""
-    rows = fact.events(state)
-    for role in fact.roles:
-        known = role.dimension.members(state).select(role.dimension.natural).toDF(role.natural)
-        rows = lookup(rows, known, role.natural)
-    return rows
-
-
-def read_fact(star: Store, fact: Fact) -> DataFrame:
-    """A stored fact, with its surrogate keys resolved into natural ones."""
-    rows = star.read(fact.name)
-    naturals = {role.key: role.natural for role in fact.roles}
-    columns = [naturals.get(name, name) for name in rows.columns]
-    for role in fact.roles:
-        rows = lookup(rows, role.key_map(star), role.key)
-    return rows.select(*columns)
+    if SALES in facts or ACTIVITIES in facts:
+        state.settle_orders()
+    dimensions = dict.fromkeys(role.dimension for fact in facts for role in fact.roles)
+    run_together(star.spark, (partial(load_dimension, star, state, each) for each in dimensions))
+    run_together(star.spark, (partial(load_fact, star, state, fact) for fact in facts))
 
 
 def integrity_report(star: Store) -> DataFrame:
     """Per table: its rows, distinct keys, rows with a broken reference, and control totals."""
-
-    def totals(table: Dimension | Fact, rows: DataFrame, broken: str, quantity: str, amount: str):
-        return rows.selectExpr(
-            f"'{table.name}' AS table_name",
-            "count(*) AS row_count",
-            f"count(DISTINCT {table.key}) AS distinct_keys",
-            f"count_if({broken}) AS broken_references",
-            f"sum(bigint({quantity})) AS total_quantity",
-            f"sum(CAST({amount} AS decimal(20,2))) AS total_amount",
-        )
-
-    reports = [totals(each, star.read(each.name), "false", "NULL", "NULL") for each in DIMENSIONS]
+    reports = [_totals(dimension, star.read(dimension.name)) for dimension in DIMENSIONS]
     for fact in FACTS:
         rows = star.read(fact.name)
         for role in fact.roles:
             rows = lookup(rows, role.key_map(star), role.key, "left")
         broken = " OR ".join(f"{role.natural} IS NULL" for role in fact.roles)
-        reports.append(totals(fact, rows, broken, fact.quantity, fact.amount))
+        reports.append(_totals(fact, rows, broken, fact.quantity, fact.amount))
     return union_all(reports)
+
+
+def _totals(
+    table: Dimension | Fact,
+    rows: DataFrame,
+    broken: str = "false",
+    quantity: str | None = None,
+    amount: str | None = None,
+) -> DataFrame:
+    return rows.selectExpr(
+        f"'{table.name}' AS table_name",
+        "count(*) AS row_count",
+        f"count(DISTINCT {table.key}) AS distinct_keys",
+        f"count_if({broken}) AS broken_references",
+        f"sum(bigint({quantity or 'NULL'})) AS total_quantity",
+        f"sum(CAST({amount or 'NULL'} AS decimal(20,2))) AS total_amount",
+    )

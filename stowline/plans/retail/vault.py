@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowline.functions.dates import midnight
+from stowline.functions.literals import literal
 from stowline.operators.allocation import allocate
 from stowline.operators.changes import greatest_per_key, union_all
 from stowline.operators.history import new_versions, open_versions, with_end_dates
@@ -20,6 +21,7 @@ from stowline.plans.retail.cleansing import (
     PRODUCTS,
     WAREHOUSES,
     Entity,
+    delivered_on,
     load_stamp,
     open_end,
 )
@@ -47,7 +49,7 @@ def load_vault(
     with vault.transaction():
         loads = []
         for entity in reversed(ENTITIES):
-            rows = staged[entity.name].where(F.col("batch_date").isin(pending[entity.name]))
+            rows = delivered_on(staged[entity.name], pending[entity.name])
             loads += [partial(load, vault, entity, rows) for load in (load_satellite, load_hub)]
             if entity is ORDERS:
                 loads += [partial(load_order_link, vault, link, rows) for link in ORDER_LINKS]
@@ -65,7 +67,7 @@ def loaded_deliveries(vault: Store, entity: Entity) -> list[date]:
 
 def load_hub(vault: Store, entity: Entity, staged: DataFrame) -> None:
     """Add the ids that the entity's hub hasn't seen, stamped with their first delivery."""
-    _insert_first_seen(vault, f"hub_{entity.name}", entity.valid(staged), [entity.key])
+    _insert_first_seen(vault, entity.hub, entity.valid(staged), [entity.key])
 
 
 def load_order_link(vault: Store, link: str, staged: DataFrame) -> None:
@@ -77,20 +79,19 @@ def load_order_link(vault: Store, link: str, staged: DataFrame) -> None:
 
 def load_satellite(vault: Store, entity: Entity, staged: DataFrame) -> None:
     """Open a version for each new id, and for each change in an id's cleansed attributes."""
-    name = f"sat_{entity.name}"
     observed = entity.per_delivery(staged).withColumn("start_date", midnight("batch_date"))
-    opened = new_versions(vault.get(name), observed, entity.key, entity.attributes)
-    vault.append(name, opened.withColumns(load_stamp(F.col("start_date"))))
+    opened = new_versions(vault.get(entity.satellite), observed, entity.key, entity.attributes)
+    vault.append(entity.satellite, opened.withColumns(load_stamp(F.col("start_date"))))
 
 
 def read_satellite(vault: Store, entity: Entity) -> DataFrame:
     """The entity's versions, each with the interval in which it was in force."""
-    return with_end_dates(vault.read(f"sat_{entity.name}"), entity.key, open_end())
+    return with_end_dates(vault.read(entity.satellite), entity.key, open_end())
 
 
 def read_current(vault: Store, entity: Entity) -> DataFrame:
     """The open version of each id, and when the id ``first_came``."""
-    versions = vault.read(f"sat_{entity.name}").drop("load_date", "record_source")
+    versions = vault.read(entity.satellite).drop("load_date", "record_source")
     return greatest_per_key(versions, [entity.key], ["version_no"], first_came=F.min("start_date"))
 
 
@@ -114,7 +115,7 @@ def load_summary(vault: Store) -> DataFrame:
     )
     so_far = Window.partitionBy("table_name").orderBy("batch_date")
     return (
-        union_all(list(loads))
+        union_all(loads)
         .groupBy("table_name", "batch_date")
         .agg(F.count("*").alias("added_rows"), F.count_if("closes").alias("closed_rows"))
         .withColumn("total_rows", F.sum("added_rows").over(so_far))
@@ -145,18 +146,19 @@ def _insert_first_seen(vault: Store, name: str, rows: DataFrame, keys: list[str]
 
 
 def _reallocate(vault: Store) -> None:
-    warehouses = open_versions(vault.read("sat_warehouses"), WAREHOUSES.key)
+    warehouses = open_versions(vault.read(WAREHOUSES.satellite), WAREHOUSES.key)
     latest = max((day for each in ENTITIES for day in loaded_deliveries(vault, each)), default=None)
-    assigned = assign_products(vault.read("hub_products"), warehouses)
-    vault.replace(ALLOCATION, assigned.withColumns(load_stamp(F.lit(latest).cast("timestamp_ntz"))))
+    assigned = assign_products(vault.read(PRODUCTS.hub), warehouses)
+    load_time = literal(latest).cast("timestamp_ntz")
+    vault.replace(ALLOCATION, assigned.withColumns(load_stamp(load_time)))
 
 
 def _report_unknown_targets(vault: Store) -> None:
     """List the linked clients and products that no hub knows; their links stay."""
     found = (
         orphans(
-            vault.read(link), target.key, vault.read(f"hub_{target.name}").select(target.key)
+            vault.read(link), target.key, vault.read(target.hub).select(target.key)
         ).selectExpr(f"'{link}' AS link_name", "missing_id", "row_count")
         for link, target in ORDER_LINKS.items()
     )
-    vault.replace(UNKNOWN_LINK_TARGETS, union_all(list(found)))
+    vault.replace(UNKNOWN_LINK_TARGETS, union_all(found))

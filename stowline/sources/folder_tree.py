@@ -7,6 +7,7 @@ Arrow's file systems (local or mounted folders, S3, GCS and HDFS).
 
 from __future__ import annotations
 
+import re
 from collections import deque
 from collections.abc import Iterator
 
@@ -46,8 +47,8 @@ def read_text_tree(
         yield pa.RecordBatch.from_pylist(files, _FILES)
 
     paths = _list_files(spark, uri, suffix, entries_per_task)
-    shared_out = paths.repartition(parallelism(spark), "path")
-    return shared_out.mapInArrow(read_files, "file_path string, text string")
+    tasks = max(spark.sparkContext.defaultParallelism, paths.count() // entries_per_task)
+    return paths.repartition(tasks, "path").mapInArrow(read_files, "file_path string, text string")
 
 
 def _list_files(spark: SparkSession, uri: str, suffix: str, entries_per_task: int) -> DataFrame:
@@ -65,7 +66,8 @@ def _list_files(spark: SparkSession, uri: str, suffix: str, entries_per_task: in
             folder = folders.popleft()
             entries = system.get_file_info(fs.FileSelector(base + folder))
             given, seen = given - 1, seen + len(entries)
-            folders += (f"{folder}{e.base_name}/" for e in entries if e.type == fs.FileType.Directory)
+            deeper = [e.base_name for e in entries if e.type == fs.FileType.Directory]
+            folders += (f"{folder}{name}/" for name in deeper)
             files = [folder + e.base_name for e in entries if e.is_file and e.path.endswith(suffix)]
             if files:
                 yield pa.record_batch([files, [False] * len(files)], schema=_ENTRIES)
@@ -83,7 +85,7 @@ def _list_files(spark: SparkSession, uri: str, suffix: str, entries_per_task: in
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    system, base = fs.FileSystem.from_uri(uri)
+    system, base = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
     return system, base.rstrip("/") + "/"
 
 

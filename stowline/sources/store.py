@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from stowline.filesystem import ClusterPath
 from stowline.functions.literals import literal
 from stowline.operators.changes import greatest_per_key, unseen
+from stowline.operators.joins import lookup
 from stowline.runtime import releasing_intermediates, scratch_folder
 
 
@@ -96,7 +97,7 @@ class Store:
             return None
         low, high = map(literal, rows.agg(F.min(keys[0]), F.max(keys[0])).first())
         in_range = self.read(name).where(F.col(keys[0]).between(low, high))
-        return in_range.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+        return lookup(in_range, rows.select(*keys).distinct(), keys, "left_semi")
 
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table, unless there is one of that name."""

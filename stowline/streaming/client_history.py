@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stowline.operators.changes import newest_copy
-from stowline.operators.history import new_versions_from_events
+from stowline.operators.history import new_versions_from_events, with_event_end_dates
 from stowline.plans.care.entities import CLIENTS
 from stowline.plans.care.stage import apply_calls, seed_stage
-from stowline.plans.care.warehouse import history_table, load_history
+from stowline.plans.care.warehouse import OPEN_END, history_table, load_history
 from stowline.sources.store import Store
 from stowline.sources.tables import read_stream, read_table
 from stowline.streaming.runner import Pace, run_stream
@@ -48,3 +49,11 @@ def track_client_history(
 
     calls = read_stream(spark, call_source, "api_calls", pace.files_per_batch)
     return run_stream(calls, store, "client_history", add_versions, pace)
+
+
+def read_client_versions(store: Store) -> DataFrame:
+    """The versions in call order, each with its exclusive ``end_date`` as text."""
+    history = store.read(history_table(CLIENTS))
+    return with_event_end_dates(history, CLIENTS.key, F.lit(OPEN_END)).selectExpr(
+        CLIENTS.key, "version_no", *CLIENTS.fields, "start_date", "string(end_date) AS end_date"
+    )

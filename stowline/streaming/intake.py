@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from stowline.operators.changes import unseen
 from stowline.operators.numbering import number_rows
 from stowline.plans.care.entities import CLIENTS, REQUESTS
-from stowline.plans.care.intake import FIELDS, OPENING_TEXT, attempts, care_messages, completed_forms
+from stowline.plans.care.intake import (
+    FIELDS,
+    OPENING_TEXT,
+    attempts,
+    care_messages,
+    completed_forms,
+)
 from stowline.plans.care.stage import seed_stage
 from stowline.runtime import materialize, run_together
 from stowline.sources.store import Store
@@ -110,14 +116,17 @@ def _messages(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     return care_messages(read_stream(spark, source, "chat_messages", pace.files_per_batch))
 
 
-def _advance_dialogs(store: Store, messages: DataFrame, timeout: timedelta | None = None) -> DataFrame:
+def _advance_dialogs(
+    store: Store, messages: DataFrame, timeout: timedelta | None = None
+) -> DataFrame:
     """Continue the chats' stored open forms with ``messages``, and return all attempts touched."""
     resumed = store.matching(OPEN_FORMS, messages, ["chat_id"])
     if resumed is not None:
         resumed = materialize(resumed)
         messages = messages.unionByName(_as_messages(resumed))
     forms = materialize(attempts(messages, timeout))
-    still_open = forms.where("outcome = 'open'").select("chat_id", "opened_by", *FIELDS, "last_sent_at")
+    state = ("chat_id", "opened_by", *FIELDS, "last_sent_at")
+    still_open = forms.where("outcome = 'open'").select(*state)
     ended = None if resumed is None else unseen(resumed, still_open, ["chat_id"])
     store.upsert(OPEN_FORMS, still_open, ["chat_id"], deleted=ended)
     return forms

@@ -7,8 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowline.plans.care.entities import CLIENTS
-from stowline.plans.care.warehouse import read_history
 from stowline.plans.notes.corpus import read_notes
 from stowline.plans.notes.index import build_index
 from stowline.plans.notes.prompts import PROMPTS
@@ -36,9 +34,7 @@ def client_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each home-care client, call by call since the latest extract."""
     source, location = table_path(data_dir, "api_calls"), scratch_folder(spark, "history")
     store = client_history.track_client_history(spark, source, location, data_dir)
-    return read_history(store, CLIENTS).selectExpr(
-        CLIENTS.key, "version_no", *CLIENTS.fields, "start_date", "string(end_date) AS end_date"
-    )
+    return client_history.read_client_versions(store)
 
 
 def title_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +50,8 @@ def chat_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     build_index(index, read_notes(spark, data_dir))
     source, location = table_path(data_dir, "chat_messages"), scratch_folder(spark, "prompts")
     output = questions.prompt_questions(spark, source, index.location, location)
-    return output.read(PROMPTS).select("message_id", "chat_id", "note_ids", "user_prompt", "fallback")
+    stored = output.read(PROMPTS)
+    return stored.select("message_id", "chat_id", "note_ids", "user_prompt", "fallback")
 
 
 def daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:

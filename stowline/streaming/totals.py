@@ -65,11 +65,12 @@ def track_daily_orders(
 def track_chat_traffic(
     spark: SparkSession, message_source: str, output_location: str, pace: Pace = Pace()
 ) -> Store:
-    """Keep each bot's messages and distinct chats per hour of sending, counting each message once."""
+    """Keep each bot's messages and distinct chats per hour of sending. A message counts once."""
     output = Store(spark, output_location)
 
     def track(batch: DataFrame) -> None:
-        chat_hour = ["chat_id", "bot", "hour_start"]
+        # A redelivered message has the chat and hour of its original, so only those are searched.
+        chat_hour = ["sent_on", "hour_start", "bot", "chat_id"]
         active = output.matching(_COUNTED_MESSAGES, batch, chat_hour)
         counted = output.append(_COUNTED_MESSAGES, unseen(batch.distinct(), active, ["message_id"]))
         volume = counted.selectExpr(
@@ -84,6 +85,7 @@ def track_chat_traffic(
         "message_id",
         "chat_id",
         "bot",
+        F.col("sent_at").cast("date").alias("sent_on"),
         hour_start("sent_at").alias("hour_start"),
         F.expr(f"if(startswith(text, '{COMMAND_PREFIX}'), 1, 0) AS commands"),
         F.expr("int(text IS NULL) AS without_text"),
@@ -105,7 +107,7 @@ def _upsert_orders(output: Store, batch: DataFrame) -> DataFrame:
 
 
 def _add_to_totals(output: Store, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Add ``changes`` to the stored totals by key. A key whose first measure reaches 0 is dropped."""
+    """Add ``changes`` to the stored totals. A key whose first measure reaches 0 is dropped."""
     measures = [name for name in changes.columns if name not in keys]
     sums = [F.sum(name).alias(name) for name in measures]
     totals = changes.groupBy(*keys).agg(*sums)

@@ -15,16 +15,24 @@ from stowline.plans.care.intake import OPENING_TEXT
 
 BATCHES = [date(2024, 1, 1), date(2024, 4, 1), date(2024, 4, 2), date(2024, 10, 1)]
 DAYS = [date(1, 1, 1), date(1582, 10, 10), date(2024, 2, 29), *BATCHES, date(9999, 12, 31)]
-TEXTS = [None, "", " ", "ana-lu d'vor 2ND", " иВАН\t", 'a "b", c\\', "x\r\ny", "end\r", "NULL", "🙂é"]
+TEXTS = [
+    *(None, "", " ", "ana-lu d'vor 2ND", " иВАН\t"),
+    *('a "b", c\\', "x\r\ny", "end\r", "NULL", "🙂é"),
+]
 MONEY = [None, *map(Decimal, ("0.00", "-1.50", "19.99", "250.00", "99999999.99"))]
 AMOUNTS = [None, 0, -3, 1, 2, 7, 7, 2**31 - 1]
 TITLES = ["Dune", "dune", "Dune ", "", "a b/c~*+я%2F", "Solaris", "Emma", "/start", None]
-DIALOG = [OPENING_TEXT] * 4 + [f" {OPENING_TEXT}", None, "", "/start", " /new_request x", "/starter"]
-DIALOG += ["Ann", " Bo\n", "+7", "+0", "+123 ", "+" + "9" * 20, "+٧", "5", "007", "0", "-4", "7.5"]
-MARKUP = ['<div class="element">', "<DIV CLASS='a element'>", '<div class="elements">', "</div>"] * 2
-MARKUP += ['<p class="name">', "<p class=name><a href=/1>", "<p>", "</p>", "</a>", "<b>", "</b>"] * 2
-MARKUP += ['<a title="a > b" href="/f?a=1&amp;b">', "<a>", "<a href>", "<br>", "</br>", "</span>"]
-MARKUP += ["<!-- <p class=name> -->", "<script>'</p><a href=x>'</script>", " A ", "B&nbsp;", "1 < 2"]
+DIALOG = [
+    *[OPENING_TEXT] * 4,
+    *(f" {OPENING_TEXT}", None, "", "/start", " /new_request x", "/starter", "Ann", "\xa0Bo\n"),
+    *("+7", "+0", "+123 ", "+" + "9" * 20, "+٧", "5", "007", "0", "-4", "7.5"),
+]
+MARKUP = [
+    *['<div class="element">', "<DIV CLASS='a element'>", '<div class="elements">', "</div>"] * 2,
+    *['<p class="name">', "<p class=name><a href=/1>", "<p>", "</p>", "</a>", "<b>", "</b>"] * 2,
+    *('<a title="a > b" href="/f?a=1&amp;b">', "<a>", "<a href>", "<br>", "</br>", "</span>"),
+    *("<!-- <p class=name> -->", "<script>'</p><a href=x>'</script>", " A ", "B&nbsp;", "1 < 2"),
+]
 WORDS = ["sql", "SQL", "индекс", "x²", "join", "view", "42", "a_b", "?!"]
 
 
@@ -59,7 +67,8 @@ class _Draw(random.Random):
         emails = [None, "", "A@b.example", "a@b.example", "a@b.example\n", "c@d.example", "c@d"]
         phones = [None, "", "+7 (000) 111-22-33", "80001112233", "80001112244 x12345", "8٠٠٠"]
         dates = [day.isoformat() for day in DAYS] * 3
-        dates += [None, "2024", "2023-02-29", "0000-01-01", " 2024-01-01", "2024-1-1", "2024-01-01\n"]
+        dates += [None, "2024", "2023-02-29", "0000-01-01"]
+        dates += [" 2024-01-01", "2024-1-1", "2024-01-01\n"]
         kinds = ["count", "move", "count", "move", "Count"]
         return {
             "stage_clients": self.rows(40, ids[:-1], TEXTS, emails, phones, TEXTS, BATCHES),
@@ -96,8 +105,8 @@ class _Draw(random.Random):
         methods = ["POST"] * 3 + ["PUT"] * 12 + ["DELETE", "DELETE", "put"]
         entities = ["clients", "clients", "nurses", "requests"] * 3 + ["client"]
         drawn = self.rows(count, methods, entities, [None, *range(1, 14)], bodies)
-        start = datetime(2024, 11, 2)
-        return [(3 * i - 10, start + timedelta(minutes=17 * i), *row) for i, row in enumerate(drawn)]
+        start, pause = datetime(2024, 11, 2), timedelta(minutes=17)
+        return [(3 * i - 10, start + i * pause, *row) for i, row in enumerate(drawn)]
 
     def messages(self, count: int) -> list[tuple]:
         # These hours include one that New York's clocks skip.
@@ -105,7 +114,8 @@ class _Draw(random.Random):
         for index in range(count):
             sent_at += timedelta(minutes=self.choice([0] * 12 + [1, 1, 1, 30, 31, -40, 2000]))
             bot = self.choice(["care"] * 8 + ["books", "notes"])
-            texts = {"care": DIALOG, "books": TITLES, "notes": [self.prose()] * 5 + ["/start", None]}
+            questions = [self.prose()] * 5 + ["/start", None]
+            texts = {"care": DIALOG, "books": TITLES, "notes": questions}
             chat = self.choice([1, 1, 1, 1, 2, -3, index // 40])
             vector = self.vector() if bot == "notes" else None
             rows.append((index**3 - 50, bot, chat, sent_at, self.choice(texts[bot]), vector))
@@ -124,7 +134,8 @@ class _Draw(random.Random):
             for day in self.sample(BATCHES, 3):
                 folder = self.choice(["a"] * 5 + ["_b/.c", "д %20[x].md"])
                 path = f"{folder}/{note}{self.choice(['.md'] * 9 + ['.MD'])}"
-                rows.append((note, path, self.choice([text] * 6 + [self.prose(), None]), vector, day))
+                content = self.choice([text] * 6 + [self.prose(), None])
+                rows.append((note, path, content, vector, day))
         return rows
 
     def prose(self) -> str:
@@ -133,5 +144,6 @@ class _Draw(random.Random):
     def vector(self) -> list[float | None] | None:
         """Mostly one of a few directions, at any length, so that ties are common."""
         usable = [self.choice([0.0, 1.0, 1.0, -1.0]) for _ in range(4)] + [0.0] * 60
-        broken = [None, [], usable[:3], *([flaw, *usable[1:]] for flaw in (None, math.nan, -math.inf))]
+        broken = [None, [], usable[:3]]
+        broken += [[flaw, *usable[1:]] for flaw in (None, math.nan, -math.inf)]
         return self.choice([usable, [8 * x for x in usable]] * 10 + broken)

@@ -41,7 +41,7 @@ def assert_table_matches(result: pa.Table, spec: Specification, data_dir: str) -
 
 
 def _described(table: pa.Table) -> list[str]:
-    return [f"{field.name} {getattr(field.type, 'value_type', field.type)}" for field in table.schema]
+    return [f"{f.name} {getattr(f.type, 'value_type', f.type)}" for f in table.schema]
 
 
 def _sorts_exactly(data_type: pa.DataType) -> bool:

@@ -116,11 +116,12 @@ def test_the_daily_chain_restarts_after_its_last_finished_layer(
     def fail(*_):
         raise RuntimeError("stopped")
 
-    before = contents(warehouse.load_warehouse(spark, BATCHES[-1], awkward_dir, f"{tmp_path}/a/warehouse"))
+    location = f"{tmp_path}/a/warehouse"
+    before = contents(warehouse.load_warehouse(spark, BATCHES[-1], awkward_dir, location))
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
         patched.setattr(warehouse, "load_requests", fail)
         daily.run_day(spark, awkward_dir, f"{tmp_path}/a")
-    assert contents(Store(spark, f"{tmp_path}/a/warehouse")) == before
+    assert contents(Store(spark, location)) == before
 
     with monkeypatch.context() as patched:
         patched.setattr(daily, "load_calls", fail)

@@ -40,7 +40,7 @@ def test_title_case_starts_a_word_after_any_separator(spark):
 
 def test_stripping_covers_all_unicode_white_space(spark):
     wide = "a" + " " * 200_000 + "b"
-    cases = {" \t a b \r\n\x85": "a b", " \n": "", "​x": "​x", wide: wide}
+    cases = {"\u00a0\t a b\u2003\r\n\x85": "a b", " \n": "", "\u200bx": "\u200bx", wide: wide}
     check(spark, strip_white_space, cases)
 
 
@@ -123,7 +123,8 @@ def test_links_survive_cut_off_and_hostile_markup(spark):
     start = '<div class="element"><p class="name"><a href="/1">Dune</a> <span>1984'
     endings = ["", "<span cla", "<!-- open", "<script>x", "<![odd stuff]>", "<a " * 100_000]
     endings += ["<b>" * 100_000 + "</i>" * 100_000, '<a href="' + "<" * 100_000]
-    assert links_of(spark, [start + end for end in endings]) == [[("Dune1984", "/1")]] * len(endings)
+    pages = [start + end for end in endings]
+    assert links_of(spark, pages) == [[("Dune1984", "/1")]] * len(endings)
 
 
 def test_selectors_and_limit_are_parameters(spark):

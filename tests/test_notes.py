@@ -25,9 +25,17 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def numbered(spark, key: str, *texts: str | None):
+    return spark.createDataFrame(list(enumerate(texts, 1)), f"{key} bigint, text string")
+
+
 def refusing(*texts: str):
     """The hashed encoder, except that it fails the job when it is given one of ``texts``."""
-    return lambda text: hashed_encoder(F.when(text.isin(*texts), F.raise_error("no")).otherwise(text))
+
+    def encode(text):
+        return hashed_encoder(F.when(text.isin(*texts), F.raise_error("no")).otherwise(text))
+
+    return encode
 
 
 def test_a_refresh_encodes_only_what_changed_and_equals_a_rebuild(spark, tmp_path):
@@ -56,32 +64,47 @@ def test_a_stopped_update_leaves_the_previous_index_in_use(spark, tmp_path, upda
     with pytest.raises(Exception, match="USER_RAISED"):
         update(store, spark.createDataFrame([(1, "b.md", "second")], NOTES), refusing("second"))
     stored = Store(spark, store.location).read(index.NOTES)
-    assert bag(stored.selectExpr("file_path", "text", "size(unit_vector)")) == {("a.md", "first", 256): 1}
+    entries = stored.selectExpr("file_path", "text", "size(unit_vector)")
+    assert bag(entries) == {("a.md", "first", 256): 1}
 
 
 def test_documents_are_encoded_only_once(spark, tmp_path):
     output = Store(spark, str(tmp_path))
-    corpus = spark.createDataFrame([(1, "one"), (2, None), (3, "three")], "doc_id bigint, text string")
+    corpus = numbered(spark, "doc_id", "one", None, "three")
     documents.embed_documents(output, corpus.where("doc_id < 3"), hashed_encoder)
     documents.embed_documents(output, corpus, refusing("one"))
     stored = output.read(documents.DOCUMENT_VECTORS).selectExpr("doc_id", "embedding IS NULL")
     assert bag(stored) == bag([(1, False), (2, True), (3, False)])
 
 
+def test_the_caller_can_replace_the_offline_encoder(spark, awkward_dir):
+    class Constant:
+        def encode(self, texts):
+            return [[3, 4]] * len(texts)
+
+    vectors = queries.document_vectors(spark, awkward_dir, Constant).where("token_count > 0")
+    np.testing.assert_allclose(np.array([row.embedding for row in vectors.collect()]) / [3, 4], 0.2)
+
+
 def test_failed_model_calls_get_a_fixed_reply_and_are_the_only_ones_retried(spark, tmp_path):
     def flaky(messages):
         if messages[1]["content"].endswith("hard?"):
             raise TimeoutError("too slow")
-        return "|".join(f"{each['role']}:{each['content'][-24:]}" for each in messages[::-1])[:29]
+        assert [each["role"] for each in messages] == ["system", "user"]
+        return messages[1]["content"]
 
-    questions = spark.createDataFrame([(1, "easy?"), (2, "hard?"), (3, "odd?")], "message_id long, text string")
-    hits = spark.createDataFrame([(1, 2, 7), (1, 1, 8), (2, 1, 7)], "message_id long, rank int, note_id long")
+    questions = numbered(spark, "message_id", "easy?", "hard?", "odd?")
+    ranks = [(1, 2, 7), (1, 1, 8), (2, 1, 7)]
+    hits = spark.createDataFrame(ranks, "message_id bigint, rank int, note_id bigint")
     notes = spark.createDataFrame([(7, "a.md", "A %s"), (8, "b.md", "B")], NOTES)
     built, output = prompts.build_prompts(questions, hits, notes), Store(spark, str(tmp_path))
     wording = prompts.Wording()
 
     prompts.answer_questions(output, built, lambda: flaky)
-    settled = [(1, "answered", "user::\nB\n\nA %s\n\nВопрос: easy?", None), (3, "no_notes", wording.no_notes, None)]
+    settled = [
+        (1, "answered", "Контекст:\nB\n\nA %s\n\nВопрос: easy?", None),
+        (3, "no_notes", wording.no_notes, None),
+    ]
     failed = (2, "failed", wording.model_failed, "TimeoutError('too slow')")
     assert bag(output.read(prompts.ANSWERS)) == bag([*settled, failed])
 
@@ -94,11 +117,11 @@ def test_a_stored_fitted_encoder_relates_words_that_occur_together(spark, tmp_pa
     notes = spark.createDataFrame([(n, "", topics[n % 2]) for n in range(6)] + [(6, "", "")], NOTES)
     fitted.fit_encoder(Store(spark, str(tmp_path)), notes)
     encoder = fitted.load_encoder(Store(spark, str(tmp_path)))
-    words = spark.createDataFrame(list(enumerate(["Join", "index", "oven", "unseen"])), "id long, text string")
+    words = numbered(spark, "id", "Join", "index", "oven", "unseen")
     vectors = dict(encoded_vectors(words, "id", encoder).collect())
-    assert sorted(vectors) == [0, 1, 2]
-    assert by_hand.cosine(vectors[0], vectors[1]) == pytest.approx(1, abs=1e-5)
-    assert by_hand.cosine(vectors[0], vectors[2]) == pytest.approx(0, abs=1e-5)
+    assert sorted(vectors) == [1, 2, 3]
+    assert by_hand.cosine(vectors[1], vectors[2]) == pytest.approx(1, abs=1e-5)
+    assert by_hand.cosine(vectors[1], vectors[3]) == pytest.approx(0, abs=1e-5)
 
 
 def test_the_fitted_encoder_finds_more_relevant_notes_than_hashing(spark, sample_dir):

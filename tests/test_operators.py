@@ -41,7 +41,8 @@ def test_numbering_within_a_hot_key_spans_partitions(spark, many_partitions):
 
 def test_quantile_slices_are_even_and_ordered_despite_outliers(spark):
     rows = spark.range(2000).selectExpr(f"if(id = 0, {2**63 - 1}, id * id * id) AS id")
-    sliced = rows.groupBy(quantile_slice(rows, "id", 10)).agg(F.min("id"), F.max("id"), F.count("*"))
+    in_slice = quantile_slice(rows, "id", 10)
+    sliced = rows.groupBy(in_slice).agg(F.min("id"), F.max("id"), F.count("*"))
     _, lows, highs, sizes = zip(*sorted(sliced.collect()))
     assert len(sizes) == 10 and max(sizes) < 300
     assert all(high < low for high, low in zip(highs, lows[1:]))

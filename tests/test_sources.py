@@ -26,13 +26,14 @@ from stowline.sources.synthetic import CATEGORIES, REGIONS, SyntheticShop
 from tests.tables import bag
 
 TRICKY_TEXT = st.none() | st.lists(
-    st.sampled_from([*'",\\\r\n \t#\x00﻿я🙂', "NULL", "\r\n", "a"]), max_size=5
+    st.sampled_from([*'",\\\r\n \t#\x00\ufeffя🙂', "NULL", "\r\n", "a"]), max_size=5
 ).map("".join)
 
 
 @given(st.lists(st.tuples(TRICKY_TEXT, TRICKY_TEXT), min_size=100, max_size=300))
 def test_any_text_survives_a_csv_round_trip(spark, rows):
-    written, folder = spark.createDataFrame(rows, "a string, b string"), scratch_folder(spark, "csv")
+    written = spark.createDataFrame(rows, "a string, b string")
+    folder = scratch_folder(spark, "csv")
     write_csv(written, folder)
     assert bag(read_csv(spark, folder, written.schema)) == bag(rows)
 
@@ -94,7 +95,8 @@ def database(spark):
     keys = [None, None, -(2**63), 2**63 - 1, *[5] * 40, *range(300), *range(10**12, 10**12 + 300)]
     rows = [(key, [None, "", "ё🙂"][n % 3], Decimal(n) / 100) for n, key in enumerate(keys)]
     database = Database("jdbc:derby:memory:sources;create=true", max_connections=4)
-    append_rows(spark.createDataFrame(rows, "K bigint, T string, M decimal(10,2)"), database, "source")
+    source = spark.createDataFrame(rows, "K bigint, T string, M decimal(10,2)")
+    append_rows(source, database, "source")
     return database, rows
 
 
@@ -124,7 +126,7 @@ def test_a_folder_tree_is_read_whole(spark, tmp_path, entries_per_task):
     notes = {
         "empty.md": "",
         ".md": "just the ending",
-        "_drafts/.hidden/a.md": "﻿one\r\ntwo\n",
+        "_drafts/.hidden/a.md": "\ufeffone\r\ntwo\n",
         "folder.md/заметка [1] #2 %20 *:?.md": "same",
         "a/b/c/d/copy.md": "same",
     }

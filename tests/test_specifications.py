@@ -39,14 +39,13 @@ SPECIFIED = [
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """The selected cases, run a few at a time: on inputs this small, planning takes the time."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["query"], case["folder"]): pool.submit(
-            assert_matches_specification, case["query"], spark, request.getfixturevalue(case["folder"])
-        )
-        for case in cases
-    }
+    pool, running = ThreadPoolExecutor(6), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            query, folder = item.callspec.params["query"], item.callspec.params["folder"]
+            arguments = (query, spark, request.getfixturevalue(folder))
+            running[query, folder] = pool.submit(assert_matches_specification, *arguments)
+    yield running
     pool.shutdown(cancel_futures=True)
 
 

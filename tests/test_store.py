@@ -47,7 +47,8 @@ def test_later_upserts_and_deletes_win_before_and_after_compaction(spark, store)
         store.append("t", pairs(spark, (5, "d")).select("value", "id"))
     expected = bag([(1, None), (2, "c"), (3, "a"), (5, "d")])
     assert bag(Store(spark, store.location).read("t")) == expected
-    assert bag(store.matching("t", pairs(spark, (2, ""), (2, ""), (4, "")), ["id"])) == bag([(2, "c")])
+    wanted = pairs(spark, (2, ""), (2, ""), (4, ""))
+    assert bag(store.matching("t", wanted, ["id"])) == bag([(2, "c")])
     with store.transaction():
         store.compact()
     assert bag(store.read("t")) == expected

@@ -13,7 +13,6 @@ import pytest
 from stowline.plans.care.entities import CLIENTS, REQUESTS
 from stowline.plans.care.intake import OPENING_TEXT
 from stowline.plans.care.stage import INVALID_CALLS, load_calls
-from stowline.plans.care.warehouse import read_history
 from stowline.plans.notes.corpus import read_notes
 from stowline.plans.notes.index import build_index
 from stowline.plans.notes.prompts import PROMPTS
@@ -77,7 +76,7 @@ def test_registrations(spark, awkward_dir, messages, tmp_path):
         assert set(bag(stage.read(entity.name).select(entity.key)).values()) == {1}
 
 
-def test_a_client_is_never_registered_without_the_request(spark, awkward_dir, tmp_path, monkeypatch):
+def test_no_client_is_registered_without_the_request(spark, awkward_dir, tmp_path, monkeypatch):
     append = Store.append
 
     def failing_append(store, name, rows):
@@ -104,13 +103,13 @@ def test_attempt_outcomes(spark, awkward_dir, messages, tmp_path):
 
 def test_client_history(spark, awkward_dir, tmp_path):
     def run(source, location):
-        return client_history.track_client_history(spark, source, location, awkward_dir, FILE_BY_FILE)
+        return client_history.track_client_history(
+            spark, source, location, awkward_dir, FILE_BY_FILE
+        )
 
     pieces = rising_pieces(read_rows(awkward_dir, "api_calls"))
     store = run_interrupted(tmp_path, "api_calls", pieces, run)
-    versions = read_history(store, CLIENTS).selectExpr(
-        CLIENTS.key, "version_no", *CLIENTS.fields, "start_date", "string(end_date) AS end_date"
-    )
+    versions = client_history.read_client_versions(store)
     assert_as_specified(versions, queries.client_versions, awkward_dir)
     assert set(bag(store.read(INVALID_CALLS).select("call_id")).values()) == {1}
 
@@ -138,7 +137,9 @@ def test_question_prompts(spark, awkward_dir, messages, tmp_path):
     build_index(index, read_notes(spark, awkward_dir))
 
     def run(source, location):
-        return questions.prompt_questions(spark, source, index.location, location, pace=FILE_BY_FILE)
+        return questions.prompt_questions(
+            spark, source, index.location, location, pace=FILE_BY_FILE
+        )
 
     output = run_interrupted(tmp_path, "chat_messages", shuffled_pieces(messages), run)
     columns = ("message_id", "chat_id", "note_ids", "user_prompt", "fallback")

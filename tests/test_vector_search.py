@@ -29,8 +29,9 @@ def brute_force(queries, corpus, top):
     hits = []
     for asker, scores in enumerate((unit(queries) @ unit(corpus).T).round(9)):
         order = np.argsort(-scores, kind="stable")
-        best = [n for n in order if scores[n] > top.threshold and (n != asker or not top.exclude_self)]
-        hits += [(7 * asker - 20, rank, 7 * n - 20, scores[n]) for rank, n in enumerate(best[: top.k], 1)]
+        others = order[order != asker] if top.exclude_self else order
+        for rank, n in enumerate(others[scores[others] > top.threshold][: top.k], 1):
+            hits.append((7 * asker - 20, rank, 7 * n - 20, scores[n]))
     return hits
 
 
