@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from stowline.functions.onnx_model import onnx_encoder
 from stowline.plans.care.daily import run_day
 from stowline.plans.care.marts import load_marts
 from stowline.plans.care.stage import load_calls
@@ -85,6 +86,8 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.name == "pace":
                 command.add_argument("--files-per-batch", type=int)
                 command.add_argument("--interval", help="keep running, such as every '1 minute'")
+            elif parameter.name == "encoder":
+                command.add_argument("--model", help="a folder with model.onnx and tokenizer.json")
             elif kind is not None and parameter.default is parameter.empty:
                 command.add_argument(parameter.name, **kind)
             elif kind is not None:
@@ -99,5 +102,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "interval" in arguments:
         arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("interval"))
     spark = SparkSession.getActiveSession() or build_session(f"stowline {name}")
+    if model_folder := arguments.pop("model", None):
+        arguments["encoder"] = onnx_encoder(model_folder)
     if (store := JOBS[name](spark, **arguments)) is not None:
         print(f"{store.location}: {', '.join(store.table_names)}")

@@ -47,4 +47,5 @@ class ClusterPath:
             raise FileExistsError(f"{self._path.toString()} was written by another job")
 
     def remove_tree(self) -> None:
+        """Remove this folder. Only for scratch folders that the running job made itself."""
         self._system.delete(self._path, True)

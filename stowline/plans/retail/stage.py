@@ -19,6 +19,7 @@ from stowline.sources.store import Store
 from stowline.sources.tables import SCHEMAS
 
 _DELIVERY_PREFIX = "batch_date="
+_DELIVERIES_PER_COMMIT = 10
 
 
 class DeliveryError(RuntimeError):
@@ -34,30 +35,34 @@ def load_stage(spark: SparkSession, input_folder: str, stage_location: str) -> S
     """Append every delivery under ``input_folder`` that the stage doesn't hold yet.
 
     A delivery is a folder ``<table>/batch_date=<yyyy-MM-dd>`` of CSV files. It is stored whole or
-    not at all. Malformed ones fail the job, after the sound ones have been stored.
+    not at all, and a stopped job keeps those it had finished. Malformed deliveries fail the job,
+    after the sound ones have been stored.
     """
-    stage = Store(spark, stage_location)
+    schemas = {entity.table: StructType.fromDDL(SCHEMAS[entity.table]) for entity in ENTITIES}
+    with Store(spark, stage_location).transaction() as stage:
+        for table, schema in schemas.items():
+            stage.create(table, schema)
+            stage.progress.setdefault(table, [])
     failures: dict[str, Exception] = {}
 
-    def load_delivery(table: str, schema: StructType, day: str) -> None:
+    def load_delivery(table: str, day: str) -> None:
         folder = delivery_folder(input_folder, table, day)
         try:
-            rows = read_csv(spark, folder, schema[:-1])
+            rows = read_csv(spark, folder, schemas[table][:-1])
             stage.append(table, rows.withColumn("batch_date", literal(date.fromisoformat(day))))
             stage.progress[table].append(day)
         except Exception as error:
             failures[folder] = error
 
-    with stage.transaction():
-        loads = []
-        for table in (entity.table for entity in ENTITIES):
-            schema = StructType.fromDDL(SCHEMAS[table])
-            stage.create(table, schema)
-            stored = stage.progress.setdefault(table, [])
-            delivered = _delivered_days(spark, f"{input_folder}/{table}")
-            new_days = [day for day in delivered if day not in stored]
-            loads += [partial(load_delivery, table, schema, day) for day in new_days]
-        run_together(spark, loads)
+    loads = [
+        partial(load_delivery, table, day)
+        for table in schemas
+        for day in _delivered_days(spark, f"{input_folder}/{table}")
+        if day not in stage.progress[table]
+    ]
+    for start in range(0, len(loads), _DELIVERIES_PER_COMMIT):
+        with stage.transaction():
+            run_together(spark, loads[start : start + _DELIVERIES_PER_COMMIT])
     if failures:
         message = f"Could not load {', '.join(sorted(failures))}"
         raise DeliveryError(message) from failures[min(failures)]

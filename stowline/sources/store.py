@@ -29,7 +29,8 @@ from stowline.runtime import releasing_intermediates, scratch_folder
 @dataclass
 class _Table:
     schema: dict
-    folders: list[str]
+    partition_by: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
 
@@ -74,11 +75,11 @@ class Store:
         if name not in self:
             raise KeyError(f"There is no table {name} at {self.location}")
         table = self._tables[name]
-        rows = self._scan(StructType.fromJson(table.schema), table.folders)
+        rows = self._scan(name, StructType.fromJson(table.schema), table.folders)
         if not table.upserts:
             return rows
         marked = StructType.fromJson(table.schema).add("_load", "integer").add("_gone", "boolean")
-        upserts = self._scan(marked, table.upserts)
+        upserts = self._scan(name, marked, table.upserts)
         newest = greatest_per_key(upserts, table.keys, ["_load"]).where("NOT _gone")
         untouched = unseen(rows, upserts, table.keys)
         return untouched.unionByName(newest.drop("_load", "_gone"))
@@ -99,21 +100,24 @@ class Store:
         in_range = self.read(name).where(F.col(keys[0]).between(low, high))
         return lookup(in_range, rows.select(*keys).distinct(), keys, "left_semi")
 
-    def create(self, name: str, schema: StructType) -> None:
+    def create(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table, unless there is one of that name."""
-        self._tables.setdefault(name, _Table(schema.jsonValue(), []))
+        self._tables.setdefault(name, _Table(schema.jsonValue(), list(partition_by)))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Create the table from ``rows``, superseding any earlier contents and columns."""
-        self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows)])
+        earlier = self._tables[name].partition_by if name in self else []
+        table = _Table(rows.schema.jsonValue(), [each for each in earlier if each in rows.columns])
+        table.folders.append(self._write(name, table, rows))
+        self._tables[name] = table
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` by column name, creating the table if need be; return them as stored."""
         self.create(name, rows.schema)
         table = self._tables[name]
-        folder = self._write(name, self._fitted(name, rows))
+        folder = self._write(name, table, self._fitted(name, rows))
         table.folders.append(folder)
-        return self._scan(StructType.fromJson(table.schema), [folder])
+        return self._scan(name, StructType.fromJson(table.schema), [folder])
 
     def insert_missing(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Append those of ``rows``, unique on ``keys``, whose key the table doesn't hold yet."""
@@ -136,12 +140,13 @@ class Store:
             gone = deleted.select(*keys, F.lit(True).alias("_gone"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         changes = changes.withColumn("_load", F.lit(len(table.upserts)))
-        table.upserts.append(self._write(name, changes))
+        table.upserts.append(self._write(name, table, changes))
         table.keys = list(keys)
 
     def truncate(self, name: str) -> None:
         """Empty the table and keep its columns."""
-        self._tables[name] = _Table(self._tables[name].schema, [])
+        table = self._tables[name]
+        self._tables[name] = _Table(table.schema, table.partition_by)
 
     def drop(self, name: str) -> None:
         """Forget the table, if there is one."""
@@ -188,14 +193,18 @@ class Store:
             raise ValueError(f"{name} has the columns {schema.names}, not {rows.columns}")
         return rows.to(schema.toNullable())
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"tables/{name}/{self._version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.location}/{folder}")
+    def _write(self, name: str, table: _Table, rows: DataFrame) -> str:
+        folder = f"tables/{name}/load={self._version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy(table.partition_by).parquet(f"{self.location}/{folder}")
         return folder
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, name: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.location}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(schema)
+        if not (paths and self._tables[name].partition_by):
+            return reader.parquet(*paths)
+        reader = reader.option("basePath", f"{self.location}/tables/{name}")
+        return reader.parquet(*paths).select(*schema.names)
 
 
 def scratch_store(spark: SparkSession, purpose: str) -> Store:

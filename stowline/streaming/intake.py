@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stowline.operators.changes import unseen
 from stowline.operators.numbering import number_rows
-from stowline.plans.care.entities import CLIENTS, REQUESTS
+from stowline.plans.care.entities import CLIENTS, ENTITIES, REQUESTS
 from stowline.plans.care.intake import (
     FIELDS,
     OPENING_TEXT,
@@ -46,7 +46,7 @@ def register_forms(
     the completing messages, and the client and the request are committed together.
     """
     with Store(spark, stage_location).transaction() as stage:
-        seed_stage(stage, extracts_location, [CLIENTS, REQUESTS])
+        seed_stage(stage, extracts_location, ENTITIES)
 
     def register(batch: DataFrame) -> None:
         forms = completed_forms(_advance_dialogs(stage, take_new_messages(stage, batch)))

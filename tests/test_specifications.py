@@ -1,4 +1,7 @@
-"""Every query that has a SQL specification returns what it states, on three kinds of input."""
+"""Every query that has a SQL specification returns what it states, on three kinds of input.
+
+On the sample tables, all the plans it runs are also checked for shapes that don't scale.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +19,8 @@ from stowline.plans.retail import queries as retail_queries
 from stowline.plans.retail import reports as retail_reports
 from stowline.specifications import specification
 from stowline.streaming import queries as stream_queries
-from tests.comparison import assert_matches_specification
+from tests.comparison import assert_table_matches
+from tests.plans import plan_of, recording_writes, unscalable_shapes, written_plans
 
 MODULES = (
     retail_queries,
@@ -36,17 +40,26 @@ SPECIFIED = [
 ]
 
 
+def compare(spark, query, data_dir: str, with_plans: bool) -> None:
+    written_plans.set([] if with_plans else None)
+    result = query(spark, data_dir)
+    assert_table_matches(result.toArrow(), specification(query), data_dir)
+    if with_plans:
+        assert not unscalable_shapes([*written_plans.get(), plan_of(result)])
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """The selected cases, run a few at a time: on inputs this small, planning takes the time."""
     pool, running = ThreadPoolExecutor(6), {}
-    for item in request.session.items:
-        if item.module is request.module:
-            query, folder = item.callspec.params["query"], item.callspec.params["folder"]
-            arguments = (query, spark, request.getfixturevalue(folder))
-            running[query, folder] = pool.submit(assert_matches_specification, *arguments)
-    yield running
-    pool.shutdown(cancel_futures=True)
+    with recording_writes():
+        for item in request.session.items:
+            if item.module is request.module:
+                query, folder = item.callspec.params["query"], item.callspec.params["folder"]
+                data_dir, with_plans = request.getfixturevalue(folder), folder == "sample_dir"
+                running[query, folder] = pool.submit(compare, spark, query, data_dir, with_plans)
+        yield running
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
