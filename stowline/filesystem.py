@@ -19,12 +19,15 @@ class ClusterPath:
         """The location with its scheme and authority spelled out."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
     def child_names(self) -> list[str]:
         """The sorted names inside this folder; none if the folder is missing."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
@@ -43,7 +46,7 @@ class ClusterPath:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(self._path) or not self._system.rename(draft, self._path):
+        if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"{self._path.toString()} was written by another job")
 
     def remove_tree(self) -> None:

@@ -20,7 +20,8 @@ def lookup(
     Nothing is hinted: Spark broadcasts ``table`` if it measures small, and otherwise splits the
     skewed partitions of ``rows``. It does the latter only when both sides come straight out of a
     shuffle, which a table freshly grouped by the same key does not. Restating the table's key as
-    an equal expression gives it a shuffle of its own, so that hot keys are always split.
+    an equal expression gives it a shuffle of its own. Aggregate by that key before the lookup
+    rather than after it, since Spark won't split partitions that the next step relies on.
 
     ``where`` is a further condition on a matching pair.
     """

@@ -46,7 +46,7 @@ def region_answer(answer: Column) -> Column:
     return F.when(answer.rlike(r"\A\+?0*+[0-9]+\z"), answer.try_cast("bigint"))
 
 
-def judge_answers(messages: DataFrame) -> DataFrame:
+def parse_answers(messages: DataFrame) -> DataFrame:
     """Add what each text would give as a ``phone`` and as a ``region_id``."""
     answer = F.col("_answer")
     return (
@@ -129,7 +129,7 @@ def _silent_too_long(earlier: str, later: str, timeout: timedelta | None) -> Col
 def _classified(messages: DataFrame) -> DataFrame:
     command = rf"(?U)\A\s*(?:{'|'.join(IGNORED_COMMANDS)})(?:\s|\z)"
     text = F.col("text")
-    return judge_answers(messages).select(
+    return parse_answers(messages).select(
         *messages.columns,
         (text == OPENING_TEXT).alias("is_opening"),
         ((text != OPENING_TEXT) & ~text.rlike(command)).alias("is_answer"),

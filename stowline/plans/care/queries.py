@@ -106,10 +106,10 @@ def marts_after_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.read_marts(run_day(spark, data_dir, scratch_folder(spark, "care")))
 
 
-def judged_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each intake message would give as a phone number and as a region."""
     texts = _care_messages(spark, data_dir).where("text IS NOT NULL").select("message_id", "text")
-    return intake.judge_answers(texts.distinct()).drop("text")
+    return intake.parse_answers(texts.distinct()).drop("text")
 
 
 def intake_forms(spark: SparkSession, data_dir: str) -> DataFrame:

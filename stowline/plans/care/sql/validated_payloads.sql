@@ -30,7 +30,7 @@ WITH bodies AS (
         ELSE kind = 'VARCHAR'
     END IS TRUE AS sound
     FROM required LEFT JOIN written USING (call_id, field)
-), verdicts AS (
+), payloads AS (
     SELECT
         call_id, entity, bool_and(sound) AS accepted,
         if(body IS NULL, 'body', string_agg(field, ',' ORDER BY field) FILTER (NOT sound))
@@ -45,4 +45,4 @@ SELECT
     v['client_id']::BIGINT AS client_id, v['nurse_id']::BIGINT AS nurse_id,
     v['service_date']::DATE AS service_date, v['status'] AS status,
     v['service_cost']::DECIMAL(10, 2) AS service_cost
-FROM verdicts
+FROM payloads

@@ -96,17 +96,18 @@ def _outcomes(stage: Store, entities: Sequence[Entity], checked: DataFrame) -> D
 
     targeted = valid.where("http_method <> 'POST'").withColumn("row_id", F.col("target_id"))
     alive = F.expr("(born IS NULL OR born < call_id) AND (died IS NULL OR call_id <= died)")
-    judged = lookup(targeted, _lifetimes(stage, entities, created, targeted), _ROW, "left", alive)
+    lifetimes = _lifetimes(stage, entities, created, targeted)
+    matched = lookup(targeted, lifetimes, _ROW, "left", alive)
 
     def entries(calls: DataFrame, outcome: str, row_id: str = "row_id") -> DataFrame:
-        verdict = (f"{outcome} AS outcome", f"{row_id} AS row_id")
-        return calls.selectExpr("call_id", "entity", *verdict, "called_at", *FIELD_TYPES)
+        result = (f"{outcome} AS outcome", f"{row_id} AS row_id")
+        return calls.selectExpr("call_id", "entity", *result, "called_at", *FIELD_TYPES)
 
     changed = "if(http_method = 'PUT', 'updated', 'deleted')"
     return union_all(
         [
             entries(created, "'created'"),
-            entries(judged, f"if(found, {changed}, 'not_found')"),
+            entries(matched, f"if(found, {changed}, 'not_found')"),
             entries(checked.where("reason IS NOT NULL"), "'invalid'", row_id="NULL"),
         ]
     )

@@ -38,6 +38,8 @@ def load_stage(spark: SparkSession, input_folder: str, stage_location: str) -> S
     not at all, and a stopped job keeps those it had finished. Malformed deliveries fail the job,
     after the sound ones have been stored.
     """
+    if not ClusterPath(spark, input_folder).exists():
+        raise FileNotFoundError(f"There is no input folder {input_folder}")
     schemas = {entity.table: StructType.fromDDL(SCHEMAS[entity.table]) for entity in ENTITIES}
     with Store(spark, stage_location).transaction() as stage:
         for table, schema in schemas.items():

@@ -48,6 +48,7 @@ def load_vault(
 
     with vault.transaction():
         loads = []
+        # Orders, by far the largest, are started first.
         for entity in reversed(ENTITIES):
             rows = delivered_on(staged[entity.name], pending[entity.name])
             loads += [partial(load, vault, entity, rows) for load in (load_satellite, load_hub)]
@@ -155,10 +156,8 @@ def _reallocate(vault: Store) -> None:
 
 def _report_unknown_targets(vault: Store) -> None:
     """List the linked clients and products that no hub knows; their links stay."""
-    found = (
-        orphans(
-            vault.read(link), target.key, vault.read(target.hub).select(target.key)
-        ).selectExpr(f"'{link}' AS link_name", "missing_id", "row_count")
-        for link, target in ORDER_LINKS.items()
-    )
+    found = []
+    for link, target in ORDER_LINKS.items():
+        missing = orphans(vault.read(link), target.key, vault.read(target.hub).select(target.key))
+        found.append(missing.selectExpr(f"'{link}' AS link_name", "missing_id", "row_count"))
     vault.replace(UNKNOWN_LINK_TARGETS, union_all(found))

@@ -50,5 +50,5 @@ def generate_input(
     shop = SyntheticShop(max(1, orders // 10), max(1, orders // 20), orders, seed=seed)
     for table, rows in shop.tables(spark, day).items():
         write_csv(rows, delivery_folder(input_folder, table, day))
-    shop.stock(spark, day).write.parquet(table_path(input_folder, "stage_stock"))
-    shop.activities(spark, day).write.parquet(table_path(input_folder, "stage_activities"))
+    for table, feed in (("stage_stock", shop.stock), ("stage_activities", shop.activities)):
+        feed(spark, day).write.mode("append").parquet(table_path(input_folder, table))

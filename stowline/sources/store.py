@@ -73,7 +73,7 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         if name not in self:
-            raise KeyError(f"There is no table {name} at {self.location}")
+            raise KeyError(f"{self.location} has no table {name}, only {self.table_names}")
         table = self._tables[name]
         rows = self._scan(name, StructType.fromJson(table.schema), table.folders)
         if not table.upserts:

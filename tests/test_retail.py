@@ -80,6 +80,11 @@ def test_a_bad_delivery_adds_nothing_and_is_the_only_one_loaded_on_restart(spark
     assert bag(stage.read("stage_warehouses")) == bag([*first, (2, "south", 20, APRIL)])
 
 
+def test_a_missing_input_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_stage(spark, f"{tmp_path}/mistyped", f"{tmp_path}/stage")
+
+
 def test_the_vault_is_the_same_loaded_at_once_or_delivery_by_delivery(spark, awkward_dir, tmp_path):
     at_once = vault.load_vault(spark, awkward_dir, f"{tmp_path}/once")
     for day in [*BATCHES, BATCHES[-1]]:
@@ -124,7 +129,8 @@ def test_a_run_stops_at_a_failed_layer_and_restarts_there(spark, tmp_path, monke
         raise RuntimeError("stopped")
 
     deliveries, location = f"{tmp_path}/in", f"{tmp_path}/out"
-    warehouse.generate_input(spark, deliveries, JANUARY, orders=40)
+    warehouse.generate_input(spark, deliveries, JANUARY, orders=20)
+    warehouse.generate_input(spark, deliveries, APRIL, orders=40)
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
         patched.setattr(vault, "assign_products", fail)
         warehouse.run_warehouse(spark, deliveries, location)
