@@ -20,15 +20,12 @@ def identity_groups(spark: SparkSession, stage_location: str) -> DataFrame:
     clients = CLIENTS.valid(CLIENTS.read(spark, stage_location))
     phone = F.when(has_phone_length("phone"), normalise_phone("phone"))
     email = F.when(is_email("email"), F.lower("email"))
-    contacts = (
-        clients.select("client_id", F.explode(F.array(phone, email)).alias("contact"))
-        .where("contact IS NOT NULL")
-        .distinct()
-    )
+    contacts = clients.select("client_id", F.explode(F.array(phone, email)).alias("contact"))
     shared = (
-        contacts.groupBy("contact")
-        .agg(F.min("client_id").alias("lowest_id"), F.count("*").alias("ids"))
-        .where("ids > 1")
+        contacts.where("contact IS NOT NULL")
+        .groupBy("contact")
+        .agg(F.min("client_id").alias("lowest_id"), F.max("client_id").alias("highest_id"))
+        .where("lowest_id < highest_id")
     )
     ties = lookup(contacts, shared, "contact").selectExpr("client_id AS a", "lowest_id AS b")
 

@@ -42,17 +42,31 @@ def sales_rollup(spark: SparkSession, stage_location: str) -> DataFrame:
     state = CurrentState(spark, stage_location)
     products = state.entity(PRODUCTS).select("product_id", "category", "price")
     regions = state.entity(CLIENTS).select("client_id", "region")
-    sales = lookup(lookup(state.entity(ORDERS), products, "product_id"), regions, "client_id")
+    per_client = (
+        lookup(state.entity(ORDERS), products, "product_id")
+        .groupBy("client_id", month_start("order_date").alias("month"), "category")
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("quantity").alias("quantity"),
+            F.expr("sum(quantity * price) AS revenue"),
+        )
+    )
+    # A client's first row counts them at every level, the first of a month from level 1 on, and
+    # any other from level 2 on. That turns the distinct counts into sums, which combine cheaply.
+    previous = F.lag("month").over(Window.partitionBy("client_id").orderBy("month"))
+    counts_from = F.when(previous.isNull(), 0).when(previous < F.col("month"), 1).otherwise(2)
     return (
-        sales.withColumn("month", month_start("order_date"))
+        lookup(per_client, regions, "client_id")
+        .withColumn("counts_from", counts_from)
         .rollup("month", "category", "region")
         .agg(
             F.expr("3 - bit_count(grouping_id()) AS level"),
-            F.count("*").alias("orders"),
-            F.count_distinct("client_id").alias("clients"),
+            F.sum("orders").alias("orders"),
+            F.array(*(F.count_if(F.col("counts_from") <= n) for n in range(4))).alias("clients"),
             F.sum("quantity").alias("quantity"),
-            F.expr("CAST(sum(quantity * price) AS decimal(30,2)) AS revenue"),
+            F.expr("CAST(sum(revenue) AS decimal(30,2)) AS revenue"),
         )
+        .withColumn("clients", F.expr("clients[level]"))
         .select("level", "month", "category", "region", "orders", "clients", "quantity", "revenue")
     )
 

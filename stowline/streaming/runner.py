@@ -58,13 +58,13 @@ def run_stream(
 
 
 def take_new_messages(store: Store, batch: DataFrame) -> DataFrame:
-    """Each message of the batch that no earlier batch brought, once.
+    """The batch's messages that no earlier batch brought. Copies within the batch remain.
 
     New message ids rise from batch to batch, so remembering the highest is enough.
     """
     if (last := store.progress.get("last_message_id")) is not None:
         batch = batch.where(F.col("message_id") > last)
-    messages = materialize(batch.distinct())
+    messages = materialize(batch)
     if (newest := highest(messages, "message_id")) is not None:
         store.progress["last_message_id"] = newest
     return messages

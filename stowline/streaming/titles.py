@@ -41,7 +41,7 @@ def answer_titles(
         insert_adaptations(catalog, lookup(pages, earliest.select("fetch_id"), "fetch_id"), site)
 
         books = with_digests(catalog, catalog.matching(BOOKS, lookups, ["book_title"]))
-        replies = lookup(lookups, books, "book_title").selectExpr(
+        replies = lookup(lookups.distinct(), books, "book_title").selectExpr(
             "message_id",
             "chat_id",
             "book_id",

@@ -11,6 +11,9 @@ from stowline.session import build_session
 from tests.awkward_data import awkward_tables
 from tests.tables import write_tables
 
+# The tests run thousands of tiny jobs, for which start-up matters more than peak speed.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+
 settings.register_profile("spark", max_examples=3, deadline=None, database=None, derandomize=True)
 settings.load_profile("spark")
 
@@ -24,7 +27,7 @@ def spark(tmp_path_factory):
         settings={
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={scratch}",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
