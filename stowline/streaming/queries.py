@@ -40,7 +40,7 @@ def client_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reply to each lookup of a book title."""
     source = table_path(data_dir, "chat_messages")
-    catalog = titles.answer_titles(spark, source, data_dir, scratch_folder(spark, "catalog"))
+    catalog = titles.answer_titles(spark, source, scratch_folder(spark, "catalog"), data_dir)
     return catalog.read(titles.REPLIES)
 
 
@@ -49,7 +49,7 @@ def chat_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     index = scratch_store(spark, "index")
     build_index(index, read_notes(spark, data_dir))
     source, location = table_path(data_dir, "chat_messages"), scratch_folder(spark, "prompts")
-    output = questions.prompt_questions(spark, source, index.location, location)
+    output = questions.prompt_questions(spark, source, location, index.location)
     stored = output.read(PROMPTS)
     return stored.select("message_id", "chat_id", "note_ids", "user_prompt", "fallback")
 

@@ -18,19 +18,19 @@ from stowline.operators.changes import highest
 from stowline.runtime import materialize
 from stowline.sources.store import Store
 
-_FOLDERS_BEFORE_COMPACTION = 100
-
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream is consumed.
 
     Without an ``interval``, such as '1 minute', the job handles what has arrived and returns.
-    With one, it keeps running.
+    With one, it keeps running. Each batch adds a folder to the tables it changes, and a table
+    with more than ``folders_before_compaction`` is rewritten into one.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    folders_before_compaction: int = 100
 
 
 def run_stream(
@@ -41,7 +41,7 @@ def run_stream(
     def commit_batch(batch: DataFrame, _batch_id: int) -> None:
         with store.transaction():
             apply_batch(batch)
-            store.compact(_FOLDERS_BEFORE_COMPACTION)
+            store.compact(pace.folders_before_compaction)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (

@@ -28,8 +28,10 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={scratch}",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         },

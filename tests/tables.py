@@ -37,9 +37,10 @@ def deliver(folder: Path, name: str, rows: Sequence[tuple]) -> str:
     """Add one file to a stream's source folder, dated after the files already there."""
     folder.mkdir(exist_ok=True)
     number = len(list(folder.iterdir()))
-    file = folder / f"{number:04d}.parquet"
-    pq.write_table(arrow_table(name, rows), file)
-    os.utime(file, (file.stat().st_mtime + number,) * 2)
+    draft = folder / ".draft"
+    pq.write_table(arrow_table(name, rows), draft)
+    os.utime(draft, (draft.stat().st_mtime + number,) * 2)
+    draft.rename(folder / f"{number:04d}.parquet")
     return str(folder)
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date, datetime, timedelta
+from functools import partial
 from itertools import product
 from pathlib import Path
 
@@ -16,7 +18,7 @@ from stowline.plans.care.stage import INVALID_CALLS, load_calls
 from stowline.plans.notes.corpus import read_notes
 from stowline.plans.notes.index import build_index
 from stowline.plans.notes.prompts import PROMPTS
-from stowline.sources.store import Store
+from stowline.sources.store import Store, scratch_store
 from stowline.sources.tables import table_path
 from stowline.specifications import specification
 from stowline.streaming import client_history, intake, queries, questions, titles, totals
@@ -28,10 +30,10 @@ from tests.tables import bag, deliver, read_rows
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 
-def rising_pieces(rows: list[tuple]) -> list[list[tuple]]:
-    """Three pieces whose new ids rise, each with redelivered rows of the earlier ones."""
+def rising_pieces(rows: list[tuple], first_cut: int, second_cut: int) -> list[list[tuple]]:
+    """Three pieces whose new ids rise, each with redelivered rows of itself or earlier ones."""
     rng, ordered = random.Random(0), sorted(rows, key=lambda row: row[0])
-    cuts = [0, len(rows) // 3, len(rows) // 3 + 7, len(rows)]
+    cuts = [0, first_cut, second_cut, len(rows)]
     return [ordered[a:b] + rng.choices(ordered[:b], k=20) for a, b in zip(cuts, cuts[1:])]
 
 
@@ -40,89 +42,95 @@ def shuffled_pieces(rows: list[tuple]) -> list[list[tuple]]:
 
 
 def run_interrupted(
-    tmp_path: Path, table: str, pieces: list[list[tuple]], run: Callable[[str, str], Store]
+    spark, folder: Path, table: str, pieces: list[list[tuple]], job: Callable[..., Store]
 ) -> Store:
     """Stop the job just after it stored the second piece, before Spark noted that, and restart."""
     for piece in pieces[:2]:
-        source = deliver(tmp_path / "source", table, piece)
-    run(source, f"{tmp_path}/out")
-    for note in tmp_path.glob("out/checkpoints/*/commits/*1*"):
+        source = deliver(folder / "source", table, piece)
+    job(spark, source, f"{folder}/out", pace=FILE_BY_FILE)
+    for note in folder.glob("out/checkpoints/*/commits/*1*"):
         note.unlink()
-    deliver(tmp_path / "source", table, pieces[2])
-    return run(source, f"{tmp_path}/out")
+    deliver(folder / "source", table, pieces[2])
+    return job(spark, source, f"{folder}/out", pace=FILE_BY_FILE)
 
 
-def assert_as_specified(rows, query, data_dir: str) -> None:
-    result = rows.toArrow()
-    assert len(result) > 3
-    assert_table_matches(result, specification(query), data_dir)
+@pytest.fixture(scope="module")
+def interrupted(spark, awkward_dir, tmp_path_factory):
+    """A function that gives what each stream stored after such a run. They run side by side."""
+    messages, calls, orders = (
+        read_rows(awkward_dir, name) for name in ("chat_messages", "api_calls", "stage_orders")
+    )
+    index = scratch_store(spark, "index")
+    build_index(index, read_notes(spark, awkward_dir))
+    in_order = ("chat_messages", rising_pieces(messages, 360, 367))
+    any_order = ("chat_messages", shuffled_pieces(messages))
+    cases = {
+        "intake": (*in_order, partial(intake.register_forms, extracts_location=awkward_dir)),
+        "attempts": (*in_order, intake.track_attempts),
+        "history": (
+            "api_calls",
+            rising_pieces(calls, 120, 127),
+            partial(client_history.track_client_history, extracts_location=awkward_dir),
+        ),
+        "titles": (
+            "chat_messages",
+            rising_pieces(messages, 30, 70),
+            partial(titles.answer_titles, pages_location=awkward_dir),
+        ),
+        "prompts": (*any_order, partial(questions.prompt_questions, index_location=index.location)),
+        "orders": ("stage_orders", shuffled_pieces(orders), totals.track_daily_orders),
+        "traffic": (*any_order, totals.track_chat_traffic),
+    }
+    with ThreadPoolExecutor(len(cases)) as pool:
+        runs = {
+            name: pool.submit(run_interrupted, spark, tmp_path_factory.mktemp(name), *case)
+            for name, case in cases.items()
+        }
+    return lambda name: runs[name].result()
 
 
 @pytest.fixture
-def messages(awkward_dir):
-    return read_rows(awkward_dir, "chat_messages")
+def assert_as_specified(awkward_dir):
+    def check(rows, query) -> None:
+        result = rows.toArrow()
+        assert len(result) > 3
+        assert_table_matches(result, specification(query), awkward_dir)
 
+    return check
 
-def test_registrations(spark, awkward_dir, messages, tmp_path):
-    def run(source, location):
-        return intake.register_forms(spark, source, location, awkward_dir, FILE_BY_FILE)
 
-    stage = run_interrupted(tmp_path, "chat_messages", rising_pieces(messages), run)
-    assert_as_specified(intake.read_registrations(stage), queries.intake_registrations, awkward_dir)
+def test_registrations(interrupted, assert_as_specified):
+    registered = intake.read_registrations(interrupted("intake"))
+    assert_as_specified(registered, queries.intake_registrations)
 
-    # Service calls that follow draw their ids from the same sequences.
-    stage = load_calls(spark, awkward_dir, stage.location)
-    for entity in (CLIENTS, REQUESTS):
-        assert set(bag(stage.read(entity.name).select(entity.key)).values()) == {1}
 
+def test_attempt_outcomes(interrupted, assert_as_specified):
+    outcomes = intake.read_attempt_outcomes(interrupted("attempts"))
+    assert_as_specified(outcomes, queries.attempt_outcomes)
 
-def test_no_client_is_registered_without_the_request(spark, awkward_dir, tmp_path, monkeypatch):
-    append = Store.append
-
-    def failing_append(store, name, rows):
-        if name == REQUESTS.name:
-            raise RuntimeError("stopped")
-        return append(store, name, rows)
-
-    monkeypatch.setattr(Store, "append", failing_append)
-    source = table_path(awkward_dir, "chat_messages")
-    with pytest.raises(Exception, match="stopped"):
-        intake.register_forms(spark, source, str(tmp_path), awkward_dir)
-    stage = Store(spark, str(tmp_path))
-    assert stage.read(CLIENTS.name).where("phone LIKE '+%'").isEmpty()
-    assert "last_message_id" not in stage.progress
 
+def test_client_history(interrupted, assert_as_specified):
+    store = interrupted("history")
+    assert_as_specified(client_history.read_client_versions(store), queries.client_versions)
+    assert set(bag(store.read(INVALID_CALLS).select("call_id")).values()) == {1}
 
-def test_attempt_outcomes(spark, awkward_dir, messages, tmp_path):
-    def run(source, location):
-        return intake.track_attempts(spark, source, location, pace=FILE_BY_FILE)
 
-    output = run_interrupted(tmp_path, "chat_messages", rising_pieces(messages), run)
-    assert_as_specified(intake.read_attempt_outcomes(output), queries.attempt_outcomes, awkward_dir)
+def test_title_replies(interrupted, awkward_dir):
+    inputs = (read_rows(awkward_dir, name) for name in ("chat_messages", "search_pages"))
+    assert bag(interrupted("titles").read(titles.REPLIES)) == bag(by_hand.title_replies(*inputs))
 
 
-def test_client_history(spark, awkward_dir, tmp_path):
-    def run(source, location):
-        return client_history.track_client_history(
-            spark, source, location, awkward_dir, FILE_BY_FILE
-        )
+def test_question_prompts(interrupted, assert_as_specified):
+    columns = ("message_id", "chat_id", "note_ids", "user_prompt", "fallback")
+    assert_as_specified(interrupted("prompts").read(PROMPTS).select(*columns), queries.chat_prompts)
 
-    pieces = rising_pieces(read_rows(awkward_dir, "api_calls"))
-    store = run_interrupted(tmp_path, "api_calls", pieces, run)
-    versions = client_history.read_client_versions(store)
-    assert_as_specified(versions, queries.client_versions, awkward_dir)
-    assert set(bag(store.read(INVALID_CALLS).select("call_id")).values()) == {1}
 
+def test_daily_orders(interrupted, assert_as_specified):
+    assert_as_specified(interrupted("orders").read(totals.DAILY_ORDERS), queries.daily_orders)
 
-def test_title_replies(spark, awkward_dir, messages, tmp_path):
-    def run(source, location):
-        return titles.answer_titles(spark, source, awkward_dir, location, pace=FILE_BY_FILE)
 
-    ordered = sorted(messages, key=lambda row: row[0])
-    pieces = [ordered[:30], ordered[10:70], ordered[20:]]
-    catalog = run_interrupted(tmp_path, "chat_messages", pieces, run)
-    expected = by_hand.title_replies(messages, read_rows(awkward_dir, "search_pages"))
-    assert bag(catalog.read(titles.REPLIES)) == bag(expected)
+def test_hourly_traffic(interrupted, assert_as_specified):
+    assert_as_specified(interrupted("traffic").read(totals.HOURLY_TRAFFIC), queries.hourly_traffic)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "empty_dir"])
@@ -132,47 +140,42 @@ def test_title_replies_in_one_batch(spark, request, folder):
     assert bag(queries.title_replies(spark, data_dir)) == bag(by_hand.title_replies(*inputs))
 
 
-def test_question_prompts(spark, awkward_dir, messages, tmp_path):
-    index = Store(spark, f"{tmp_path}/index")
-    build_index(index, read_notes(spark, awkward_dir))
-
-    def run(source, location):
-        return questions.prompt_questions(
-            spark, source, index.location, location, pace=FILE_BY_FILE
-        )
-
-    output = run_interrupted(tmp_path, "chat_messages", shuffled_pieces(messages), run)
-    columns = ("message_id", "chat_id", "note_ids", "user_prompt", "fallback")
-    assert_as_specified(output.read(PROMPTS).select(*columns), queries.chat_prompts, awkward_dir)
-
-
-def test_daily_orders(spark, awkward_dir, tmp_path):
-    def run(source, location):
-        return totals.track_daily_orders(spark, source, location, FILE_BY_FILE)
+def test_a_form_registers_both_rows_or_neither_and_shares_ids_with_the_service(
+    spark, awkward_dir, tmp_path, monkeypatch, assert_as_specified
+):
+    append = Store.append
 
-    pieces = shuffled_pieces(read_rows(awkward_dir, "stage_orders"))
-    output = run_interrupted(tmp_path, "stage_orders", pieces, run)
-    assert_as_specified(output.read(totals.DAILY_ORDERS), queries.daily_orders, awkward_dir)
+    def failing_append(store, name, rows):
+        if name == REQUESTS.name:
+            raise RuntimeError("stopped")
+        return append(store, name, rows)
 
+    source = table_path(awkward_dir, "chat_messages")
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr(Store, "append", failing_append)
+        intake.register_forms(spark, source, str(tmp_path), awkward_dir)
+    assert Store(spark, str(tmp_path)).read(CLIENTS.name).where("phone LIKE '+%'").isEmpty()
 
-def test_hourly_traffic(spark, awkward_dir, messages, tmp_path):
-    def run(source, location):
-        return totals.track_chat_traffic(spark, source, location, FILE_BY_FILE)
+    stage = intake.register_forms(spark, source, str(tmp_path), awkward_dir)
+    assert_as_specified(intake.read_registrations(stage), queries.intake_registrations)
 
-    output = run_interrupted(tmp_path, "chat_messages", shuffled_pieces(messages), run)
-    assert_as_specified(output.read(totals.HOURLY_TRAFFIC), queries.hourly_traffic, awkward_dir)
+    stage = load_calls(spark, awkward_dir, stage.location)
+    for entity in (CLIENTS, REQUESTS):
+        assert set(bag(stage.read(entity.name).select(entity.key)).values()) == {1}
 
 
 def test_a_day_disappears_when_its_only_order_is_corrected_away(spark, tmp_path):
     for day, batch in (("2024-01-02", 2), ("2024-01-03", 3), ("2024-01-01", 1), ("soon", 4)):
         row = (1, 7, 1, day, batch, date(2024, batch, 1))
         source = deliver(tmp_path / "source", "stage_orders", [row])
-    output = totals.track_daily_orders(spark, source, f"{tmp_path}/out", FILE_BY_FILE)
+    pace = Pace(files_per_batch=1, folders_before_compaction=2)
+    output = totals.track_daily_orders(spark, source, f"{tmp_path}/out", pace)
     assert bag(output.read(totals.DAILY_ORDERS)) == bag([(date(2024, 1, 3), 1, 3, 1)])
+    assert output.unused_folders()
 
 
 def test_open_forms_resume_at_whichever_field_was_waiting(spark, tmp_path):
-    # A made-up dialog. Chat n is interrupted after n messages, and chat 5 then stays silent.
+    # A made-up dialog. Chat n is interrupted after n messages; chat 5 then answers a minute late.
     texts, start = [OPENING_TEXT, f" {OPENING_TEXT} ", "+7", "+7", "visit"], datetime(2024, 1, 1)
     first, second = [], []
     for chat, step in product(range(1, 6), range(5)):
@@ -186,3 +189,23 @@ def test_open_forms_resume_at_whichever_field_was_waiting(spark, tmp_path):
     expected = [(10 * chat, chat, "completed", 4) for chat in range(1, 5)] + [(50, 5, "expired", 3)]
     assert bag(intake.read_attempt_outcomes(output)) == bag(expected)
     assert output.read(intake.OPEN_FORMS).isEmpty()
+
+
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, tmp_path):
+    def send(message_id: int) -> str:
+        message = (message_id, "care", 1, datetime(2024, 1, 1), None, None)
+        return deliver(tmp_path / "source", "chat_messages", [message])
+
+    arguments = (spark, send(1), f"{tmp_path}/out", Pace(interval="1 second"))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(totals.track_chat_traffic, *arguments)
+        while not spark.streams.active:
+            assert not wait([running], timeout=0.1).done
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            send(2)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert running.result().read(totals.HOURLY_TRAFFIC).first().messages == 2
