@@ -14,13 +14,14 @@ from stowline.plans.care.daily import run_day
 from stowline.plans.care.marts import load_marts
 from stowline.plans.care.stage import load_calls
 from stowline.plans.care.warehouse import load_warehouse
-from stowline.plans.notes.index import index_folder
+from stowline.plans.notes.index import index_folder, refresh_from_folder
 from stowline.plans.retail.audit import audit_stage
 from stowline.plans.retail.stage import load_stage
 from stowline.plans.retail.star import load_star
 from stowline.plans.retail.vault import load_vault
 from stowline.plans.retail.warehouse import generate_input, run_warehouse
 from stowline.session import build_session
+from stowline.sources.exports import export_csv, write_sorted
 from stowline.sources.store import Store
 from stowline.streaming.client_history import track_client_history
 from stowline.streaming.intake import register_forms, track_attempts
@@ -30,9 +31,24 @@ from stowline.streaming.titles import answer_titles
 from stowline.streaming.totals import track_chat_traffic, track_daily_orders
 
 
-def show(spark: SparkSession, location: str, table: str, rows: int = 20) -> None:
-    """Print the first rows of a stored table."""
-    Store(spark, location).read(table).show(rows)
+def show_query(spark: SparkSession, location: str, query: str, rows: int = 20) -> None:
+    """Run Spark SQL on the tables at a location, and print the first rows of the result."""
+    Store(spark, location).create_views()
+    spark.sql(query).show(rows, truncate=40)
+
+
+def export_tables(spark: SparkSession, location: str, export_location: str) -> None:
+    """Export the tables at a location as CSV, and print the folder that holds them."""
+    store = Store(spark, location)
+    tables = {name: store.read(name) for name in store.table_names}
+    if not tables:
+        raise FileNotFoundError(f"There are no tables at {location}")
+    print(export_csv(spark, tables, export_location))
+
+
+def export_sorted(spark: SparkSession, location: str, table: str, key: str, folder: str) -> None:
+    """Export a stored table as Parquet files in key order."""
+    write_sorted(Store(spark, location).read(table), key, folder)
 
 
 def compact(spark: SparkSession, location: str) -> None:
@@ -54,6 +70,7 @@ JOBS: dict[str, Callable[..., Store | None]] = {
     "care-marts": load_marts,
     "care-all": run_day,
     "notes-index": index_folder,
+    "notes-refresh": refresh_from_folder,
     "stream-intake": register_forms,
     "stream-attempts": track_attempts,
     "stream-client-history": track_client_history,
@@ -61,7 +78,9 @@ JOBS: dict[str, Callable[..., Store | None]] = {
     "stream-questions": prompt_questions,
     "stream-orders": track_daily_orders,
     "stream-traffic": track_chat_traffic,
-    "show": show,
+    "sql": show_query,
+    "export-csv": export_tables,
+    "export-sorted": export_sorted,
     "compact": compact,
 }
 

@@ -27,12 +27,18 @@ def number_rows(
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(ranged.withColumn("_place", F.monotonically_increasing_id()))
-    part = F.shiftright("_place", _INDEX_BITS).cast("int")
-    sizes = dict(placed.groupBy(part).count().collect()) if len(placed.inputFiles()) > 1 else {}
-    earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    first_number = F.get(bigint_array(accumulate(earlier_sizes, initial=after + 1)), part)
     index = F.col("_place").bitwiseAND((1 << _INDEX_BITS) - 1)
-    return placed.withColumn(name, first_number + index).drop("_place")
+    return placed.withColumn(name, _earlier_rows(placed) + index + (after + 1)).drop("_place")
+
+
+def _earlier_rows(placed: DataFrame) -> Column:
+    """How many rows lie in the ranges before a row's own."""
+    if len(placed.inputFiles()) <= 1:
+        return F.lit(0)
+    range_no = F.shiftright("_place", _INDEX_BITS).cast("int")
+    counted = dict(placed.groupBy(range_no).count().collect())
+    sizes = (counted.get(number, 0) for number in range(max(counted, default=0)))
+    return F.get(bigint_array(accumulate(sizes, initial=0)), range_no)
 
 
 def number_within(

@@ -88,6 +88,11 @@ class Store:
         """The table, or None before its first load."""
         return self.read(name) if name in self else None
 
+    def create_views(self) -> None:
+        """Make the tables, as they are now, available to Spark SQL under their names."""
+        for name in self._tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def matching(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         """The stored rows whose key occurs in ``rows``, or None before the table's first load.
 

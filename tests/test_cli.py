@@ -8,7 +8,10 @@ from datetime import date
 import pytest
 
 from stowline.cli import JOBS, build_parser, main
+from stowline.sources.csv_files import read_csv
+from stowline.sources.store import Store
 from stowline.sources.tables import table_path
+from tests.tables import bag
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -25,10 +28,28 @@ def test_dates_are_parsed():
     assert parsed.warehouse_location == "there"
 
 
-def test_a_job_runs_and_its_table_can_be_shown(spark, awkward_dir, tmp_path, capsys):
-    source = table_path(awkward_dir, "chat_messages")
-    main(["stream-traffic", source, str(tmp_path), "--files-per-batch", "1"])
-    assert "hourly_traffic" in capsys.readouterr().out
-    main(["compact", str(tmp_path)])
-    main(["show", str(tmp_path), "hourly_traffic", "--rows", "2"])
-    assert "only showing top 2 rows" in capsys.readouterr().out
+def test_a_jobs_table_can_be_queried_and_exported(spark, awkward_dir, tmp_path, capsys):
+    def run(*arguments: str) -> str:
+        main(arguments)
+        return capsys.readouterr().out.strip()
+
+    source, location = table_path(awkward_dir, "chat_messages"), f"{tmp_path}/traffic"
+    assert "hourly_traffic" in run("stream-traffic", source, location, "--files-per-batch", "1")
+    assert run("compact", location) == ""
+    assert "|900|" in run("sql", location, "SELECT sum(messages) AS n FROM hourly_traffic")
+
+    stored = Store(spark, location).read("hourly_traffic")
+    exported = run("export-csv", location, f"{tmp_path}/csv")
+    assert bag(read_csv(spark, f"{exported}/hourly_traffic", stored.schema)) == bag(stored)
+    run("export-sorted", location, "hourly_traffic", "hour_start", f"{tmp_path}/sorted")
+    assert bag(spark.read.parquet(f"{tmp_path}/sorted")) == bag(stored)
+
+
+def test_an_index_follows_its_folder(spark, tmp_path):
+    for job, notes in (("notes-index", {"a": "old", "b": "gone"}), ("notes-refresh", {"a": "new"})):
+        (tmp_path / job).mkdir()
+        for name, text in notes.items():
+            (tmp_path / job / f"{name}.md").write_text(text)
+        main([job, str(tmp_path / job), f"{tmp_path}/index"])
+    indexed = Store(spark, f"{tmp_path}/index").read("notes")
+    assert bag(indexed.select("file_path", "text")) == bag([("a.md", "new")])

@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
+import stowline
 from stowline.plans.care import queries as care_queries
 from stowline.plans.care import reports as care_reports
 from stowline.plans.catalog import queries as catalog_queries
@@ -54,7 +56,7 @@ def comparisons(request, spark):
     pool, running = ThreadPoolExecutor(6), {}
     with recording_writes():
         for item in request.session.items:
-            if item.module is request.module:
+            if "comparisons" in item.fixturenames:
                 query, folder = item.callspec.params["query"], item.callspec.params["folder"]
                 data_dir, with_plans = request.getfixturevalue(folder), folder == "sample_dir"
                 running[query, folder] = pool.submit(compare, spark, query, data_dir, with_plans)
@@ -66,3 +68,10 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("query", SPECIFIED, ids=lambda query: query.__name__)
 def test_query_matches_its_specification(comparisons, query, folder):
     comparisons[query, folder].result()
+
+
+def test_every_sql_file_has_its_own_name_and_takes_part_in_a_comparison():
+    names = [file.stem for file in Path(stowline.__file__).parent.rglob("*.sql")]
+    compared = "".join(specification(query).sql for query in SPECIFIED)
+    assert len(set(names)) == len(names)
+    assert [name for name in names if f"{name} AS (" not in compared] == []

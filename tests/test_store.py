@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import unquote, urlparse
 
 import pytest
@@ -82,6 +83,12 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir") + "/")
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x")
+
+
 def test_only_a_blocks_own_intermediates_are_released(spark):
     def stored_file() -> Path:
         return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
