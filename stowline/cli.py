@@ -25,10 +25,11 @@ from stowline.sources.exports import export_csv, write_sorted
 from stowline.sources.store import Store
 from stowline.streaming.client_history import track_client_history
 from stowline.streaming.intake import register_forms, track_attempts
+from stowline.streaming.orders import track_daily_orders
 from stowline.streaming.questions import prompt_questions
 from stowline.streaming.runner import Pace
 from stowline.streaming.titles import answer_titles
-from stowline.streaming.totals import track_chat_traffic, track_daily_orders
+from stowline.streaming.traffic import track_chat_traffic
 
 
 def show_query(spark: SparkSession, location: str, query: str, rows: int = 20) -> None:

@@ -1,26 +1,20 @@
 """The intake dialog: from chat messages to forms of name, phone, region and service.
 
-A dialog is a state machine, yet no chat is replayed in one task, since a front desk may send a
-large share of all messages. Instead:
-
-1. Each chat is cut into slices by message id, and each slice into fragments at the points where
-   the dialog starts afresh.
-2. Whichever field is waiting when a fragment begins, at most nine of its messages can ever be
-   accepted. Only those are kept, with their positions.
-3. Fragments that were cut apart by a slice boundary are joined up again, and the accepted answers
-   are picked from the few that were kept.
+The opening text starts a form, discarding any open one. Each later message answers the field that
+is waiting, and a wrong answer leaves it waiting. Commands and messages without text are ignored.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.dates import month_start
 from stowline.functions.text import strip_white_space
 from stowline.operators.numbering import quantile_slice
+from stowline.plans.care.dialog_runs import dialog_runs, silent_too_long
 from stowline.runtime import parallelism
 
 BOT = "care"
@@ -68,7 +62,7 @@ def attempts(
     slices = slices or 4 * parallelism(messages.sparkSession)
     in_slice = quantile_slice(messages, "message_id", slices)
     sliced = _classified(messages.distinct()).withColumn("slice", in_slice)
-    forms = _rejoined(_fragments(sliced, timeout), timeout).where("opened_at IS NOT NULL")
+    forms = dialog_runs(sliced, timeout).where("opened_at IS NOT NULL")
 
     forms = forms.withColumn("name", F.expr("get(kept, 0)"))
     for before, field, passes in zip(FIELDS, FIELDS[1:], ("m.is_phone", "m.is_region", "true")):
@@ -77,7 +71,7 @@ def attempts(
     outcome = (
         F.when(F.isnotnull("service"), "completed")
         .when(F.isnull("next_sent_at"), "open")
-        .when(_silent_too_long("last_sent_at", "next_sent_at", timeout), "expired")
+        .when(silent_too_long("last_sent_at", "next_sent_at", timeout), "expired")
         .otherwise("restarted")
     )
     return forms.select(
@@ -122,10 +116,6 @@ def funnel(forms: DataFrame) -> DataFrame:
     )
 
 
-def _silent_too_long(earlier: str, later: str, timeout: timedelta | None) -> Column:
-    return F.lit(False) if timeout is None else F.col(later) > F.col(earlier) + timeout
-
-
 def _classified(messages: DataFrame) -> DataFrame:
     command = rf"(?U)\A\s*(?:{'|'.join(IGNORED_COMMANDS)})(?:\s|\z)"
     text = F.col("text")
@@ -136,84 +126,3 @@ def _classified(messages: DataFrame) -> DataFrame:
         F.isnotnull("phone").alias("is_phone"),
         F.isnotnull("region_id").alias("is_region"),
     )
-
-
-def _fragments(sliced: DataFrame, timeout: timedelta | None) -> DataFrame:
-    """One row per stretch of a slice in which the dialog doesn't start afresh.
-
-    ``run`` is the message with which it last did so, and is null if that was in an earlier slice.
-    """
-    in_slice = "OVER (PARTITION BY chat_id, slice ORDER BY message_id)"
-    afresh = F.col("is_opening") | _silent_too_long("previous_sent_at", "sent_at", timeout)
-    runs = (
-        sliced.selectExpr(
-            "*",
-            f"lag(sent_at) {in_slice} AS previous_sent_at",
-            f"lead(sent_at) {in_slice} AS next_sent_at",
-        )
-        .withColumn("run", F.when(afresh, F.col("message_id")))
-        .withColumn("run", F.expr(f"max(run) {in_slice}"))
-    )
-
-    # A waiting name or service takes the first answer. A waiting phone takes the first valid one,
-    # or the second if the first served as the name. A waiting region takes the first valid one
-    # after none, one or two of those phones, and the service is the answer that follows it.
-    so_far = "OVER (PARTITION BY chat_id, slice, run ORDER BY message_id ROWS UNBOUNDED PRECEDING)"
-    before = so_far.replace("UNBOUNDED PRECEDING", "BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    marked = (
-        runs.selectExpr(
-            "*",
-            f"count_if(is_answer) {so_far} AS position",
-            f"least(2, count_if(is_phone) {before}) AS phones",
-        )
-        .selectExpr(
-            "*", f"is_region AND NOT phones <=> max(if(is_region, phones, NULL)) {before} AS leads"
-        )
-        .selectExpr("*", f"position = 1 + max(if(leads, position, NULL)) {before} AS follows")
-    )
-    acceptable = "is_answer AND (position = 1 OR is_phone AND phones < 2 OR leads OR follows)"
-    answer = "struct(position, message_id, sent_at, text, is_phone, is_region)"
-    return marked.groupBy("chat_id", "slice", "run").agg(
-        F.expr(f"collect_list(if({acceptable}, {answer}, NULL)) AS kept"),
-        F.expr("count_if(is_answer) AS answers_given"),
-        F.expr("max(if(is_opening, sent_at, NULL)) AS opened_at"),
-        F.expr("min(message_id) AS first_id"),
-        F.expr("min_by(sent_at, message_id) AS first_sent_at"),
-        F.expr("max_by(sent_at, message_id) AS last_sent_at"),
-        F.expr("max_by(next_sent_at, message_id) AS next_sent_at"),
-        F.expr("any(previous_sent_at IS NULL OR next_sent_at IS NULL) AS at_edge"),
-    )
-
-
-def _rejoined(fragments: DataFrame, timeout: timedelta | None) -> DataFrame:
-    """One row per run, from its fragments.
-
-    Only the first and last fragments of each slice meet in their chat's window. The others are
-    whole runs already, and each forms a window of its own.
-    """
-    in_chat = Window.partitionBy("chat_id", "alone").orderBy("first_id")
-    afresh = _silent_too_long("previous_sent_at", "first_sent_at", timeout)
-    linked = (
-        fragments.withColumn("alone", F.expr("if(at_edge, NULL, run)"))
-        .withColumn("previous_sent_at", F.lag("last_sent_at").over(in_chat))
-        .withColumns(
-            {
-                "run": F.max(F.coalesce("run", F.when(afresh, F.col("first_id")))).over(in_chat),
-                "next_sent_at": F.coalesce("next_sent_at", F.lead("first_sent_at").over(in_chat)),
-            }
-        )
-    )
-    in_run = Window.partitionBy("chat_id", "alone", "run").orderBy("first_id")
-    earlier_answers = F.sum("answers_given").over(in_run) - F.col("answers_given")
-    renumbered = F.transform("kept", lambda m: m.withField("position", m.position + F.col("shift")))
-    return (
-        linked.withColumn("shift", earlier_answers)
-        .groupBy("chat_id", "alone", "run")
-        .agg(
-            F.sort_array(F.flatten(F.collect_list(renumbered))).alias("kept"),
-            F.sum("answers_given").alias("answers_given"),
-            F.max("opened_at").alias("opened_at"),
-            F.max_by("last_sent_at", "first_id").alias("last_sent_at"),
-            F.max_by("next_sent_at", "first_id").alias("next_sent_at"),
-        )
-    )

@@ -1,27 +1,18 @@
-"""From search hits to prompts for a chat model, and from prompts to answers."""
+"""From search hits to the prompts for a chat model."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.text import join_in_order, list_in_order
-from stowline.operators.changes import unseen
 from stowline.operators.joins import lookup
-from stowline.runtime import materialize, spread
 from stowline.sources.store import Store
 
-# Takes a conversation as a list of {"role": ..., "content": ...} and returns the reply.
-ChatModel = Callable[[list[dict[str, str]]], str]
-
 PROMPTS = "prompts"
 MODEL_REQUESTS = "model_requests"
-ANSWERS = "answers"
 
 
 @dataclass(frozen=True)
@@ -79,48 +70,3 @@ def store_prompts(output: Store, prompts: DataFrame) -> None:
     with output.transaction():
         added = output.insert_missing(PROMPTS, prompts, ["message_id"])
         output.append(MODEL_REQUESTS, model_requests(added))
-
-
-def answer_questions(
-    output: Store,
-    prompts: DataFrame,
-    connect: Callable[[], ChatModel],
-    wording: Wording = Wording(),
-    calls_per_task: int = 4,
-) -> None:
-    """Store each question's ``answer`` and ``status``: 'answered', 'no_notes' or 'failed'.
-
-    Each task calls ``connect`` once and keeps ``calls_per_task`` calls in flight. A failed call
-    gives a fixed reply and its ``error`` rather than failing the job. A rerun asks the model only
-    about the questions that are new or failed.
-    """
-
-    @F.arrow_udf("answer string, error string")
-    def call_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = connect()
-
-        def call(messages: list[dict[str, str]]) -> tuple[str, str | None]:
-            try:
-                return model(messages), None
-            except Exception as error:
-                return wording.model_failed, repr(error)
-
-        reply_type = pa.struct({"answer": pa.string(), "error": pa.string()})
-        with ThreadPoolExecutor(calls_per_task) as pool:
-            for conversations in batches:
-                yield pa.array(pool.map(call, conversations.to_pylist()), reply_type)
-
-    with output.transaction():
-        settled = output.read(ANSWERS).where("status <> 'failed'") if ANSWERS in output else None
-        asked = prompts.select("message_id", "system_prompt", "user_prompt", "fallback")
-        waiting = materialize(unseen(asked, settled, ["message_id"]))
-        replies = (
-            spread(model_requests(waiting), "message_id")
-            .select("message_id", call_model("messages").alias("reply"))
-            .withColumn("status", F.expr("if(reply.error IS NULL, 'answered', 'failed')"))
-            .select("message_id", "status", "reply.*")
-        )
-        unanswerable = waiting.where("fallback IS NOT NULL").selectExpr(
-            "message_id", "'no_notes' AS status", "fallback AS answer", "NULL AS error"
-        )
-        output.upsert(ANSWERS, replies.unionByName(unanswerable), ["message_id"])

@@ -43,7 +43,7 @@ def load_stage(spark: SparkSession, input_folder: str, stage_location: str) -> S
     schemas = {entity.table: StructType.fromDDL(SCHEMAS[entity.table]) for entity in ENTITIES}
     with Store(spark, stage_location).transaction() as stage:
         for table, schema in schemas.items():
-            stage.create(table, schema)
+            stage.create(table, schema, partition_by=["batch_date"])
             stage.progress.setdefault(table, [])
     failures: dict[str, Exception] = {}
 

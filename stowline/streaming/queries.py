@@ -13,7 +13,7 @@ from stowline.plans.notes.prompts import PROMPTS
 from stowline.runtime import scratch_folder
 from stowline.sources.store import scratch_store
 from stowline.sources.tables import table_path
-from stowline.streaming import client_history, intake, questions, titles, totals
+from stowline.streaming import client_history, intake, orders, questions, titles, traffic
 
 
 def intake_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +57,12 @@ def chat_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders, quantity and clients of each day, after all corrections."""
     source = table_path(data_dir, "stage_orders")
-    output = totals.track_daily_orders(spark, source, scratch_folder(spark, "orders"))
-    return output.read(totals.DAILY_ORDERS)
+    output = orders.track_daily_orders(spark, source, scratch_folder(spark, "orders"))
+    return output.read(orders.DAILY_ORDERS)
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bot's messages, commands and chats per hour."""
     source = table_path(data_dir, "chat_messages")
-    output = totals.track_chat_traffic(spark, source, scratch_folder(spark, "traffic"))
-    return output.read(totals.HOURLY_TRAFFIC)
+    output = traffic.track_chat_traffic(spark, source, scratch_folder(spark, "traffic"))
+    return output.read(traffic.HOURLY_TRAFFIC)

@@ -1,112 +1,20 @@
-"""Running totals over streams whose rows come late, twice or as corrections.
+"""Running totals that a micro-batch changes by difference.
 
-A micro-batch works out only how it changes the totals, so its shuffles and writes follow the size
-of the batch rather than of the history.
+The shuffles and writes then follow the size of the batch rather than of the history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions.dates import hour_start
-from stowline.operators.changes import greatest_per_key, unseen
-from stowline.plans.chat import COMMAND_PREFIX
-from stowline.plans.retail.cleansing import ORDERS
 from stowline.runtime import materialize
 from stowline.sources.store import Store
-from stowline.sources.tables import read_stream
-from stowline.streaming.runner import Pace, run_stream
 
-CURRENT_ORDERS = "current_orders"
-DAILY_ORDERS = "daily_orders"
-HOURLY_TRAFFIC = "hourly_traffic"
-_CLIENT_DAYS = "client_days"
-_COUNTED_MESSAGES = "counted_messages"
 
-
-def track_daily_orders(
-    spark: SparkSession, order_source: str, output_location: str, pace: Pace = Pace()
-) -> Store:
-    """Keep each order's current row, and the orders, quantity and distinct clients of each day.
-
-    A correction takes the order's earlier row out of its day. Rows may arrive in any order.
-    """
-    output = Store(spark, output_location)
-
-    def track(batch: DataFrame) -> None:
-        signed = _upsert_orders(output, batch)
-        client_day = ["order_date", "client_id"]
-        changes = signed.groupBy(*client_day).agg(
-            F.sum("sign").alias("orders"), F.expr("sum(sign * quantity) AS quantity")
-        )
-        # A client counts on a day while their orders on it add up to more than none.
-        earlier = output.matching(_CLIENT_DAYS, signed, client_day)
-        changes = output.append(_CLIENT_DAYS, changes)
-        held = (changes.limit(0) if earlier is None else earlier).groupBy(*client_day).sum("orders")
-        daily = (
-            changes.join(held.toDF(*client_day, "held"), client_day, "left")
-            .fillna({"held": 0})
-            .selectExpr(
-                "order_date",
-                "orders",
-                "quantity",
-                "nvl2(client_id, int(held + orders > 0) - int(held > 0), 0) AS clients",
-            )
-        )
-        _add_to_totals(output, DAILY_ORDERS, daily, ["order_date"])
-
-    orders = read_stream(spark, order_source, ORDERS.table, pace.files_per_batch)
-    return run_stream(ORDERS.valid(orders), output, "orders", track, pace)
-
-
-def track_chat_traffic(
-    spark: SparkSession, message_source: str, output_location: str, pace: Pace = Pace()
-) -> Store:
-    """Keep each bot's messages and distinct chats per hour of sending. A message counts once."""
-    output = Store(spark, output_location)
-
-    def track(batch: DataFrame) -> None:
-        # A redelivered message has the chat and hour of its original, so only those are searched.
-        chat_hour = ["sent_on", "hour_start", "bot", "chat_id"]
-        active = output.matching(_COUNTED_MESSAGES, batch, chat_hour)
-        counted = output.append(_COUNTED_MESSAGES, unseen(batch.distinct(), active, ["message_id"]))
-        volume = counted.selectExpr(
-            "bot", "hour_start", "1 AS messages", "commands", "without_text", "0 AS chats"
-        )
-        known_chats = None if active is None else active.select(*chat_hour).distinct()
-        new_chats = unseen(counted.select(*chat_hour).distinct(), known_chats, chat_hour)
-        changes = volume.union(new_chats.selectExpr("bot", "hour_start", "0", "0", "0", "1"))
-        _add_to_totals(output, HOURLY_TRAFFIC, changes, ["bot", "hour_start"])
-
-    messages = read_stream(spark, message_source, "chat_messages", pace.files_per_batch).select(
-        "message_id",
-        "chat_id",
-        "bot",
-        F.col("sent_at").cast("date").alias("sent_on"),
-        hour_start("sent_at").alias("hour_start"),
-        F.expr(f"if(startswith(text, '{COMMAND_PREFIX}'), 1, 0) AS commands"),
-        F.expr("int(text IS NULL) AS without_text"),
-    )
-    return run_stream(messages, output, "traffic", track, pace)
-
-
-def _upsert_orders(output: Store, batch: DataFrame) -> DataFrame:
-    """Store the rows that win, and return them with ``sign`` 1 and the rows they oust with -1."""
-    key = [ORDERS.key]
-    ousted = output.matching(CURRENT_ORDERS, batch, key)
-    if ousted is None:
-        winners = output.append(CURRENT_ORDERS, greatest_per_key(batch, key, ["batch_date"]))
-        return winners.withColumn("sign", F.lit(1))
-    ousted = materialize(ousted)
-    winners = materialize(greatest_per_key(batch.unionByName(ousted), key, ["batch_date"]))
-    output.upsert(CURRENT_ORDERS, winners, key)
-    return winners.withColumn("sign", F.lit(1)).unionByName(ousted.withColumn("sign", F.lit(-1)))
-
-
-def _add_to_totals(output: Store, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
+def add_to_totals(output: Store, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
     """Add ``changes`` to the stored totals. A key whose first measure reaches 0 is dropped."""
     measures = [name for name in changes.columns if name not in keys]
     sums = [F.sum(name).alias(name) for name in measures]

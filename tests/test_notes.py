@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.encoders import hashed_encoder
 from stowline.operators.neighbors import TopK, nearest
-from stowline.plans.notes import documents, fitted, index, prompts, queries
+from stowline.plans.notes import answers, documents, fitted, index, prompts, queries
 from stowline.plans.notes.corpus import encoded_vectors, given_vectors, read_notes, read_questions
 from stowline.sources.store import Store
 from tests import by_hand
@@ -100,16 +100,16 @@ def test_failed_model_calls_get_a_fixed_reply_and_are_the_only_ones_retried(spar
     built, output = prompts.build_prompts(questions, hits, notes), Store(spark, str(tmp_path))
     wording = prompts.Wording()
 
-    prompts.answer_questions(output, built, lambda: flaky)
+    answers.answer_questions(output, built, lambda: flaky)
     settled = [
         (1, "answered", "Контекст:\nB\n\nA %s\n\nВопрос: easy?", None),
         (3, "no_notes", wording.no_notes, None),
     ]
     failed = (2, "failed", wording.model_failed, "TimeoutError('too slow')")
-    assert bag(output.read(prompts.ANSWERS)) == bag([*settled, failed])
+    assert bag(output.read(answers.ANSWERS)) == bag([*settled, failed])
 
-    prompts.answer_questions(output, built, lambda: lambda messages: messages[0]["role"])
-    assert bag(output.read(prompts.ANSWERS)) == bag([*settled, (2, "answered", "system", None)])
+    answers.answer_questions(output, built, lambda: lambda messages: messages[0]["role"])
+    assert bag(output.read(answers.ANSWERS)) == bag([*settled, (2, "answered", "system", None)])
 
 
 def test_a_stored_fitted_encoder_relates_words_that_occur_together(spark, tmp_path):

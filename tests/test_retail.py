@@ -13,7 +13,7 @@ import pytest
 from stowline.functions.contacts import EMAIL_PATTERN
 from stowline.plans.retail import star, vault, warehouse
 from stowline.plans.retail.audit import key_growth
-from stowline.plans.retail.cleansing import ENTITIES
+from stowline.plans.retail.cleansing import ENTITIES, delivered_on
 from stowline.plans.retail.identity import identity_groups
 from stowline.plans.retail.reports import monthly_sales
 from stowline.plans.retail.stage import DeliveryError, delivery_folder, load_stage
@@ -21,6 +21,7 @@ from stowline.sources.csv_files import write_csv
 from stowline.sources.store import Store
 from tests import by_hand
 from tests.awkward_data import BATCHES
+from tests.plans import plan_of
 from tests.tables import bag, read_rows, write_tables
 
 JANUARY, APRIL = date(2024, 1, 1), date(2024, 4, 1)
@@ -59,6 +60,8 @@ def test_the_stage_equals_what_was_delivered(spark, awkward_dir, tmp_path):
         write_csv(entity.read(spark, awkward_dir), f"{tmp_path}/in/{entity.table}", "batch_date")
     stage = load_stage(spark, f"{tmp_path}/in", f"{tmp_path}/stage")
     assert contents(stage) == {e.table: bag(read_rows(awkward_dir, e.table)) for e in ENTITIES}
+    one_delivery = delivered_on(stage.read("stage_orders"), BATCHES[:1])
+    assert re.search(r"PartitionFilters: \[[^\]]*batch_date", plan_of(one_delivery))
 
 
 def test_a_bad_delivery_adds_nothing_and_is_the_only_one_loaded_on_restart(spark, tmp_path):

@@ -21,7 +21,7 @@ from stowline.plans.notes.prompts import PROMPTS
 from stowline.sources.store import Store, scratch_store
 from stowline.sources.tables import table_path
 from stowline.specifications import specification
-from stowline.streaming import client_history, intake, queries, questions, titles, totals
+from stowline.streaming import client_history, intake, orders, queries, questions, titles, traffic
 from stowline.streaming.runner import Pace
 from tests import by_hand
 from tests.comparison import assert_table_matches
@@ -57,7 +57,7 @@ def run_interrupted(
 @pytest.fixture(scope="module")
 def interrupted(spark, awkward_dir, tmp_path_factory):
     """A function that gives what each stream stored after such a run. They run side by side."""
-    messages, calls, orders = (
+    messages, calls, staged = (
         read_rows(awkward_dir, name) for name in ("chat_messages", "api_calls", "stage_orders")
     )
     index = scratch_store(spark, "index")
@@ -78,8 +78,8 @@ def interrupted(spark, awkward_dir, tmp_path_factory):
             partial(titles.answer_titles, pages_location=awkward_dir),
         ),
         "prompts": (*any_order, partial(questions.prompt_questions, index_location=index.location)),
-        "orders": ("stage_orders", shuffled_pieces(orders), totals.track_daily_orders),
-        "traffic": (*any_order, totals.track_chat_traffic),
+        "orders": ("stage_orders", shuffled_pieces(staged), orders.track_daily_orders),
+        "traffic": (*any_order, traffic.track_chat_traffic),
     }
     with ThreadPoolExecutor(len(cases)) as pool:
         runs = {
@@ -126,11 +126,12 @@ def test_question_prompts(interrupted, assert_as_specified):
 
 
 def test_daily_orders(interrupted, assert_as_specified):
-    assert_as_specified(interrupted("orders").read(totals.DAILY_ORDERS), queries.daily_orders)
+    assert_as_specified(interrupted("orders").read(orders.DAILY_ORDERS), queries.daily_orders)
 
 
 def test_hourly_traffic(interrupted, assert_as_specified):
-    assert_as_specified(interrupted("traffic").read(totals.HOURLY_TRAFFIC), queries.hourly_traffic)
+    hours = interrupted("traffic").read(traffic.HOURLY_TRAFFIC)
+    assert_as_specified(hours, queries.hourly_traffic)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "empty_dir"])
@@ -169,8 +170,8 @@ def test_a_day_disappears_when_its_only_order_is_corrected_away(spark, tmp_path)
         row = (1, 7, 1, day, batch, date(2024, batch, 1))
         source = deliver(tmp_path / "source", "stage_orders", [row])
     pace = Pace(files_per_batch=1, folders_before_compaction=2)
-    output = totals.track_daily_orders(spark, source, f"{tmp_path}/out", pace)
-    assert bag(output.read(totals.DAILY_ORDERS)) == bag([(date(2024, 1, 3), 1, 3, 1)])
+    output = orders.track_daily_orders(spark, source, f"{tmp_path}/out", pace)
+    assert bag(output.read(orders.DAILY_ORDERS)) == bag([(date(2024, 1, 3), 1, 3, 1)])
     assert output.unused_folders()
 
 
@@ -198,7 +199,7 @@ def test_a_stream_with_an_interval_keeps_taking_new_files(spark, tmp_path):
 
     arguments = (spark, send(1), f"{tmp_path}/out", Pace(interval="1 second"))
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(totals.track_chat_traffic, *arguments)
+        running = pool.submit(traffic.track_chat_traffic, *arguments)
         while not spark.streams.active:
             assert not wait([running], timeout=0.1).done
         (query,) = spark.streams.active
@@ -208,4 +209,4 @@ def test_a_stream_with_an_interval_keeps_taking_new_files(spark, tmp_path):
             query.processAllAvailable()
         finally:
             query.stop()
-    assert running.result().read(totals.HOURLY_TRAFFIC).first().messages == 2
+    assert running.result().read(traffic.HOURLY_TRAFFIC).first().messages == 2
