@@ -26,11 +26,11 @@ def lookup(
     ``where`` is a further condition on a matching pair.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    others = [name for name in table.columns if name not in keys]
-    restated = table.selectExpr(*(f"greatest({key}, {key}) AS _{key}" for key in keys), *others)
-    matched = F.expr(" AND ".join(f"{key} = _{key}" for key in keys))
-    joined = rows.join(restated, matched if where is None else matched & where, how)
-    return joined.drop(*(f"_{key}" for key in keys))
+    restated = {f"_{key}": F.greatest(key, key) for key in keys}
+    conditions = [F.col(key) == F.col(f"_{key}") for key in keys]
+    if where is not None:
+        conditions.append(where)
+    return rows.join(table.withColumns(restated).drop(*keys), conditions, how).drop(*restated)
 
 
 def lookup_as_of(

@@ -50,7 +50,7 @@ def number_within(
     """
     numbered = number_rows(rows, [*keys, *order], name)
     firsts = numbered.groupBy(*keys).agg(F.min(name).alias("_first"))
-    rebased = lookup(numbered, firsts, keys).withColumn(name, F.expr(f"{name} - _first + 1"))
+    rebased = lookup(numbered, firsts, keys).withColumn(name, F.col(name) - F.col("_first") + 1)
     return rebased.drop("_first")
 
 

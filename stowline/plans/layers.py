@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 
 from stowline.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 
 def run_layers(log: Store, layers: Mapping[str, Callable[[], object]], run_name: str = "") -> None:
     """Run ``layers`` in order, stopping at the first failure.
@@ -17,8 +20,11 @@ def run_layers(log: Store, layers: Mapping[str, Callable[[], object]], run_name:
     if log.progress.get("run") != run_name or finished == list(layers):
         finished = []
     for name, load in layers.items():
-        if name not in finished:
-            load()
-            finished = [*finished, name]
-            with log.transaction():
-                log.progress.update(run=run_name, finished=finished)
+        if name in finished:
+            logger.info("Skipping the %s layer, which finished before the restart", name)
+            continue
+        logger.info("Loading the %s layer", name)
+        load()
+        finished = [*finished, name]
+        with log.transaction():
+            log.progress.update(run=run_name, finished=finished)

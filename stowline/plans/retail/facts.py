@@ -145,7 +145,8 @@ def _activities(state: CurrentState, resolve: Resolver) -> DataFrame:
 
 
 # A sale repeats in full for every warehouse that holds its product, so sums across warehouses
-# overcount; ``reports.sales_rollup`` counts each order once.
+# overcount; ``reports.sales_rollup`` counts each order once. The order id is carried as a
+# degenerate dimension, which spares a join between two fact-sized tables.
 SALES = Fact(
     "fact_sales",
     key="saleskey",

@@ -9,6 +9,7 @@ One job writes to a location at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ from stowline.operators.changes import greatest_per_key, unseen
 from stowline.operators.joins import lookup
 from stowline.runtime import releasing_intermediates, scratch_folder
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass
 class _Table:
@@ -36,7 +39,7 @@ class _Table:
 
 
 class Store:
-    """The tables at ``location``.
+    """The tables at ``location``. Changes reach other jobs only through ``transaction``.
 
     ``progress`` is a small JSON dictionary that is committed with the tables. Jobs note in it how
     far they have come, which is what makes a rerun or a replayed micro-batch harmless.
@@ -67,6 +70,7 @@ class Store:
             commit = json.dumps({"tables": tables, "progress": self.progress})
             self._commit_file(self._version + 1).create_text(commit)
             self._version += 1
+            logger.info("Committed version %d of %s", self._version, self.location)
         except BaseException:
             self._open_last_commit()
             raise
