@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowline.functions.literals import literal
+
 
 def lookup(
     rows: DataFrame,
@@ -33,6 +35,17 @@ def lookup(
     return rows.join(table.withColumns(restated).drop(*keys), conditions, how).drop(*restated)
 
 
+def key_filter(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows a table to the rows whose key occurs in ``batch``.
+
+    This is how a small batch meets a large table without shuffling it. The batch's range of the
+    first key reaches the scan, which skips the files outside it.
+    """
+    low, high = map(literal, batch.agg(F.min(keys[0]), F.max(keys[0])).first())
+    in_range, wanted = F.col(keys[0]).between(low, high), batch.select(*keys).distinct()
+    return lambda table: lookup(table.where(in_range), wanted, keys, "left_semi")
+
+
 def lookup_as_of(
     rows: DataFrame, versions: DataFrame, key: str, moment: str, since: str
 ) -> DataFrame:

@@ -56,7 +56,8 @@ def _order_days(state: CurrentState) -> DataFrame:
     )
 
 
-def _columns_of(entity: Entity, **sources: str) -> Callable[[CurrentState], DataFrame]:
+def columns_of(entity: Entity, **sources: str) -> Callable[[CurrentState], DataFrame]:
+    """Members that are an entity's current rows; each keyword names a column and its source."""
     renamed = [f"{source} AS {name}" for name, source in sources.items()]
     return lambda state: state.entity(entity).selectExpr(*renamed, "first_came")
 
@@ -66,24 +67,24 @@ PRODUCT = Dimension(
     "dim_product",
     key="productkey",
     natural="productid",
-    members=_columns_of(PRODUCTS, productid="product_id", productname="name", category="category"),
+    members=columns_of(PRODUCTS, productid="product_id", productname="name", category="category"),
 )
 CLIENT = Dimension(
     "dim_client",
     key="clientkey",
     natural="clientid",
-    members=_columns_of(CLIENTS, clientid="client_id", clientname="name", email="email"),
+    members=columns_of(CLIENTS, clientid="client_id", clientname="name", email="email"),
 )
 WAREHOUSE = Dimension(
     "dim_warehouse",
     key="warehousekey",
     natural="warehouseid",
-    members=_columns_of(WAREHOUSES, warehouseid="warehouse_id", region="region"),
+    members=columns_of(WAREHOUSES, warehouseid="warehouse_id", region="region"),
 )
 ORDER = Dimension(
     "dim_order",
     key="orderkey",
     natural="orderid",
-    members=_columns_of(ORDERS, orderid="order_id", orderdate="order_date"),
+    members=columns_of(ORDERS, orderid="order_id", orderdate="order_date"),
 )
 DIMENSIONS = (DATE, PRODUCT, CLIENT, WAREHOUSE, ORDER)

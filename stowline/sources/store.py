@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowline.filesystem import ClusterPath
-from stowline.functions.literals import literal
 from stowline.operators.changes import greatest_per_key, unseen
-from stowline.operators.joins import lookup
+from stowline.operators.joins import key_filter
 from stowline.runtime import releasing_intermediates, scratch_folder
 
 logger = logging.getLogger(__name__)
 
+_MERGED = "-merged"
+
 
 @dataclass
 class _Table:
@@ -36,6 +37,13 @@ class _Table:
     folders: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
+    upsert_count: int = 0
+
+    def row_type(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    def upsert_type(self) -> StructType:
+        return self.row_type().add("_upsert_no", "integer").add("_gone", "boolean")
 
 
 class Store:
@@ -78,15 +86,7 @@ class Store:
     def read(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"{self.location} has no table {name}, only {self.table_names}")
-        table = self._tables[name]
-        rows = self._scan(name, StructType.fromJson(table.schema), table.folders)
-        if not table.upserts:
-            return rows
-        marked = StructType.fromJson(table.schema).add("_load", "integer").add("_gone", "boolean")
-        upserts = self._scan(name, marked, table.upserts)
-        newest = greatest_per_key(upserts, table.keys, ["_load"]).where("NOT _gone")
-        untouched = unseen(rows, upserts, table.keys)
-        return untouched.unionByName(newest.drop("_load", "_gone"))
+        return self._current_rows(name, narrow=lambda rows: rows)
 
     def get(self, name: str) -> DataFrame | None:
         """The table, or None before its first load."""
@@ -98,16 +98,8 @@ class Store:
             self.read(name).createOrReplaceTempView(name)
 
     def matching(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-        """The stored rows whose key occurs in ``rows``, or None before the table's first load.
-
-        This is how a small batch meets a large table without shuffling it. The batch's range of
-        the first key reaches the scan, which skips the files outside it.
-        """
-        if name not in self:
-            return None
-        low, high = map(literal, rows.agg(F.min(keys[0]), F.max(keys[0])).first())
-        in_range = self.read(name).where(F.col(keys[0]).between(low, high))
-        return lookup(in_range, rows.select(*keys).distinct(), keys, "left_semi")
+        """The stored rows whose key occurs in ``rows``, or None before the table's first load."""
+        return self._current_rows(name, key_filter(rows, keys)) if name in self else None
 
     def create(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table, unless there is one of that name."""
@@ -126,7 +118,7 @@ class Store:
         table = self._tables[name]
         folder = self._write(name, table, self._fitted(name, rows))
         table.folders.append(folder)
-        return self._scan(name, StructType.fromJson(table.schema), [folder])
+        return self._scan(name, table.row_type(), [folder])
 
     def insert_missing(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Append those of ``rows``, unique on ``keys``, whose key the table doesn't hold yet."""
@@ -148,7 +140,8 @@ class Store:
         if deleted is not None:
             gone = deleted.select(*keys, F.lit(True).alias("_gone"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        changes = changes.withColumn("_load", F.lit(len(table.upserts)))
+        table.upsert_count += 1
+        changes = changes.withColumn("_upsert_no", F.lit(table.upsert_count))
         table.upserts.append(self._write(name, table, changes))
         table.keys = list(keys)
 
@@ -168,12 +161,22 @@ class Store:
             raise ValueError(f"{name} has no column {column}")
         self.replace(name, rows.drop(column))
 
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite each table that has grown beyond ``max_folders`` folders into a single one."""
+    def compact(self) -> None:
+        """Rewrite each table of several folders into one, with its upserts applied."""
         for name, table in list(self._tables.items()):
-            if len(table.folders) + len(table.upserts) > max_folders:
+            if len(table.folders) + len(table.upserts) > 1:
                 self.replace(name, self.read(name))
 
+    def merge_recent_loads(self, limit: int) -> None:
+        """Merge a table's new folders once there are over ``limit``. No row is merged twice."""
+        for name, table in self._tables.items():
+            kinds = ((table.folders, table.row_type()), (table.upserts, table.upsert_type()))
+            for folders, schema in kinds:
+                recent = [folder for folder in folders if not folder.endswith(_MERGED)]
+                if len(recent) > limit:
+                    merged = self._write(name, table, self._scan(name, schema, recent), _MERGED)
+                    folders[-len(recent) :] = [merged]
+
     def unused_folders(self) -> list[str]:
         """Superseded and half-written folders, which a retention policy may clear between runs."""
         used = {path for table in self._tables.values() for path in table.folders + table.upserts}
@@ -196,14 +199,24 @@ class Store:
     def _commit_file(self, version: int) -> ClusterPath:
         return ClusterPath(self.spark, f"{self.location}/commits/{version:010d}.json")
 
+    def _current_rows(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The appended rows with the upserts laid over them, for the keys that ``narrow`` keeps."""
+        table = self._tables[name]
+        rows = narrow(self._scan(name, table.row_type(), table.folders))
+        if not table.upserts:
+            return rows
+        upserts = narrow(self._scan(name, table.upsert_type(), table.upserts))
+        newest = greatest_per_key(upserts, table.keys, ["_upsert_no"]).where("NOT _gone")
+        return unseen(rows, upserts, table.keys).unionByName(newest.select(*rows.columns))
+
     def _fitted(self, name: str, rows: DataFrame) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name].schema)
+        schema = self._tables[name].row_type()
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"{name} has the columns {schema.names}, not {rows.columns}")
         return rows.to(schema.toNullable())
 
-    def _write(self, name: str, table: _Table, rows: DataFrame) -> str:
-        folder = f"tables/{name}/load={self._version + 1:010d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, name: str, table: _Table, rows: DataFrame, suffix: str = "") -> str:
+        folder = f"tables/{name}/load={self._version + 1:010d}-{uuid.uuid4().hex[:12]}{suffix}"
         rows.write.partitionBy(table.partition_by).parquet(f"{self.location}/{folder}")
         return folder
 

@@ -24,13 +24,13 @@ class Pace:
     """How a stream is consumed.
 
     Without an ``interval``, such as '1 minute', the job handles what has arrived and returns.
-    With one, it keeps running. Each batch adds a folder to the tables it changes, and a table
-    with more than ``folders_before_compaction`` is rewritten into one.
+    With one, it keeps running. Each batch adds a small folder to the tables it changes; those are
+    merged whenever a table has gained more than ``folders_before_merge``.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
-    folders_before_compaction: int = 100
+    folders_before_merge: int = 100
 
 
 def run_stream(
@@ -41,7 +41,7 @@ def run_stream(
     def commit_batch(batch: DataFrame, _batch_id: int) -> None:
         with store.transaction():
             apply_batch(batch)
-            store.compact(pace.folders_before_compaction)
+            store.merge_recent_loads(pace.folders_before_merge)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.operators.changes import least_per_key
-from stowline.operators.joins import lookup
+from stowline.operators.joins import key_filter, lookup
 from stowline.plans.catalog.adaptations import insert_adaptations, with_digests
 from stowline.plans.catalog.books import BOOKS, register_books, title_lookups
 from stowline.plans.catalog.pages import FilmSite
+from stowline.runtime import materialize
 from stowline.sources.store import Store
 from stowline.sources.tables import read_stream, read_table
 from stowline.streaming.runner import Pace, run_stream, take_new_messages
@@ -33,12 +34,9 @@ def answer_titles(
 
     def answer(batch: DataFrame) -> None:
         lookups = take_new_messages(catalog, batch)
-        new_titles = register_books(catalog, lookups).select("book_title")
-
+        new_books = register_books(catalog, lookups)
         pages = read_table(spark, pages_location, "search_pages")
-        fetches = pages.select("book_title", "fetched_at", "fetch_id")
-        earliest = least_per_key(lookup(fetches, new_titles, "book_title"), ["book_title"])
-        insert_adaptations(catalog, lookup(pages, earliest.select("fetch_id"), "fetch_id"), site)
+        insert_adaptations(catalog, _earliest_pages(pages, new_books), site)
 
         books = with_digests(catalog, catalog.matching(BOOKS, lookups, ["book_title"]))
         replies = lookup(lookups.distinct(), books, "book_title").selectExpr(
@@ -53,3 +51,11 @@ def answer_titles(
 
     messages = read_stream(spark, message_source, "chat_messages", pace.files_per_batch)
     return run_stream(title_lookups(messages), catalog, "titles", answer, pace)
+
+
+def _earliest_pages(pages: DataFrame, books: DataFrame) -> DataFrame:
+    """Each book's first page. It is chosen before any markup is read or shuffled."""
+    fetches = pages.select("book_title", "fetched_at", "fetch_id")
+    candidates = lookup(fetches, books.select("book_title"), "book_title")
+    earliest = materialize(least_per_key(candidates, ["book_title"]))
+    return pages.transform(key_filter(earliest, ["fetch_id"]))

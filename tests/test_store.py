@@ -56,6 +56,17 @@ def test_later_upserts_and_deletes_win_before_and_after_compaction(spark, store)
     assert len(store.unused_folders()) == 4
 
 
+def test_merging_keeps_the_order_of_upserts_and_rewrites_nothing_twice(spark, store):
+    store.append("t", pairs(spark, (1, "first"), (2, "deleted")))
+    store.upsert("t", pairs(spark, (1, "z")), ["id"], deleted=pairs(spark, (2, "")))
+    for value in "yxwv":
+        store.upsert("t", pairs(spark, (1, value)), ["id"])
+        store.merge_recent_loads(limit=1)
+        assert bag(store.read("t")) == bag([(1, value)])
+    assert len(store.unused_folders()) == 4
+    assert not any(folder.endswith("merged") for folder in store.unused_folders())
+
+
 def test_table_life_cycle(spark, store):
     store.drop("t")
     store.replace("t", pairs(spark, (1, "a")))

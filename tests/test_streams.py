@@ -169,7 +169,7 @@ def test_a_day_disappears_when_its_only_order_is_corrected_away(spark, tmp_path)
     for day, batch in (("2024-01-02", 2), ("2024-01-03", 3), ("2024-01-01", 1), ("soon", 4)):
         row = (1, 7, 1, day, batch, date(2024, batch, 1))
         source = deliver(tmp_path / "source", "stage_orders", [row])
-    pace = Pace(files_per_batch=1, folders_before_compaction=2)
+    pace = Pace(files_per_batch=1, folders_before_merge=1)
     output = orders.track_daily_orders(spark, source, f"{tmp_path}/out", pace)
     assert bag(output.read(orders.DAILY_ORDERS)) == bag([(date(2024, 1, 3), 1, 3, 1)])
     assert output.unused_folders()
