@@ -2,40 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.joins import lookup
-from stowline.runtime import materialize
-
-LOCAL_EDGE_LIMIT = 100_000
+from stowline.runtime import materialize, materialize_steps
 
 
-def connected_components(edges: DataFrame, local_limit: int = LOCAL_EDGE_LIMIT) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """One row of (node, component) per node of the bigint ``edges`` (a, b), ignoring loops.
 
-    A component's label is an arbitrary one of its nodes. Each pass merges every node into the
-    neighbour with the lowest hash, which shrinks the graph by a constant share whatever its shape,
-    so long chains need only logarithmically many passes. Once no more than ``local_limit`` edges
-    are counted, one task finishes them.
+    A component's label is an arbitrary one of its nodes. Each pass merges every node into its
+    lowest neighbour, until no edge is left. Even passes compare the ids themselves, which folds a
+    star around its lowest node at once. Odd passes compare hashes, which shrinks a graph of any
+    shape by a constant share, so long chains need only logarithmically many passes.
     """
+    return materialize_steps(edges.sparkSession, lambda: _contract(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     edges = _distinct_edges(edges)
-    while edges.count() > local_limit:
-        merged = materialize(_lowest_neighbours(edges, seed=len(merges)))
+    while not edges.isEmpty():
+        merged = materialize(_lowest_neighbours(edges, pass_no=len(merges)))
         merges.append(merged)
         edges = lookup(edges, merged.toDF("a", "new_a"), "a")
         edges = lookup(edges, merged.toDF("b", "new_b"), "b")
         edges = _distinct_edges(edges.selectExpr("new_a AS a", "new_b AS b"))
 
-    labels = edges.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint")
+    labels = (merges.pop() if merges else edges).toDF("node", "component")
     for merged in reversed(merges):
         above = lookup(merged, labels.toDF("target", "component"), "target", "left")
         labels = above.selectExpr("node", "coalesce(component, target) AS component")
-    return materialize(labels)
+    return labels
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -43,25 +42,13 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the ``target`` with the lowest hash among itself and its neighbours."""
-    lower_end = f"least({', '.join(f'struct(xxhash64({seed}, {n}), {n} AS id)' for n in 'ab')})"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("target"))
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
+def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    """For each node, the ``target`` that is lowest among itself and its neighbours."""
 
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(pass_no), end) if pass_no % 2 else F.col(end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("id"))
 
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
-    nodes = list(parent)
-    columns = {"node": nodes, "component": [root(node) for node in nodes]}
-    yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in columns.items()})
+    lower_end = F.least(ranked("a"), ranked("b")).alias("offer")
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end)
+    return offers.groupBy("node").agg(F.min_by("offer.id", "offer.rank").alias("target"))

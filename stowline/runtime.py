@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import atexit
 import contextvars
+import functools
+import re
 import shutil
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,16 +37,35 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if not re.fullmatch(r"local(\[.*])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     with _scratch_lock:
-        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if root:
-            return root
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        own_folder = tempfile.mkdtemp(prefix="stowline-")
-        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-        context.setCheckpointDir(own_folder)
-        return context.getCheckpointDir()
+        return _single_process_root()
+
+
+@functools.cache
+def _single_process_root() -> str:
+    """Scratch space for a session that has no executors apart from its own process."""
+    own_folder = tempfile.mkdtemp(prefix="stowline-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    return f"file:{own_folder}"
+
+
+def intermediate_folder(spark: SparkSession) -> str:
+    """A scratch folder that lasts until ``releasing_intermediates`` ends, or else the program."""
+    folder = scratch_folder(spark, "step")
+    if (made := _intermediates.get()) is not None:
+        made.append(folder)
+    else:
+        atexit.register(_remove_at_exit, ClusterPath(spark, folder))
+    return folder
+
+
+def _remove_at_exit(own_folder: ClusterPath) -> None:
+    with suppress(Py4JError, ConnectionError):  # The JVM may have ended first.
+        own_folder.remove_tree()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,12 +74,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives lost executors. Unlike ``checkpoint()``, it gives later
     steps column pruning and a known size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    return _stored(rows, intermediate_folder(rows.sparkSession))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, then remove the copies that it made on the way."""
+    folder = intermediate_folder(spark)
+    with releasing_intermediates(spark):
+        return _stored(steps(), folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    if (made := _intermediates.get()) is not None:
-        made.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -117,14 +117,13 @@ def test_allocation_takes_the_first_items_across_block_edges(spark):
     assert bag(allocated.select("holder", "id", "assignment_rank")) == bag(expected)
 
 
-@pytest.mark.parametrize("local_limit", [0, 40, 10_000])
-def test_components_of_chains_stars_and_loops(spark, local_limit):
+def test_components_of_chains_stars_and_loops(spark):
     rng = random.Random(0)
-    edges = [(n, n + 1) for n in range(120)] + [(1000, n) for n in range(1001, 1100)]
+    edges = [(n, n + 1) for n in range(2000, 4000)] + [(1000, n) for n in range(1001, 1100)]
     edges += [(rng.randrange(-150, -1), rng.randrange(-150, -1)) for _ in range(70)] + [(500, 500)]
     found = defaultdict(set)
     graph = spark.createDataFrame(edges * 2, "a bigint, b bigint")
-    for node, component in connected_components(graph, local_limit).collect():
+    for node, component in connected_components(graph).collect():
         found[component].add(node)
     expected = by_hand.merged_groups([{a, b} for a, b in edges if a != b])
     assert set(map(frozenset, found.values())) == expected
