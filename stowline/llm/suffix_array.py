@@ -76,7 +76,8 @@ def _sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         keys |= padded[shift : shift + size]
     suffixes = np.argsort(keys).astype(np.int32)
     keys, places, tied = keys[suffixes], np.arange(size, dtype=np.int32), suffixes
-    rank, rounds = np.full(size + 1, -1, np.int32), []
+    # Places past the end keep ranks that are negative and fall, so shorter suffixes sort first.
+    rank, rounds = size - 1 - np.arange(len(padded), dtype=np.int32), []
     while True:
         opens = np.ones(len(keys) + 1, bool)
         opens[1:-1] = keys[1:] != keys[:-1]
@@ -88,7 +89,7 @@ def _sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         if not len(unsettled):
             return suffixes, rounds
         places, tied = places[unsettled], tied[unsettled]
-        further = rank[np.minimum(tied + (_FIRST_WIDTH << len(rounds) - 1), size)]
+        further = rank.take(tied + (_FIRST_WIDTH << len(rounds) - 1), mode="clip")
         keys = (group[unsettled].astype(np.int64) << 32) + further
         order = np.argsort(keys, kind="stable")
         keys, tied = keys[order], tied[order]
