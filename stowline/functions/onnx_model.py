@@ -12,19 +12,19 @@ import numpy as np
 from stowline.functions.encoders import MODEL_BATCH_SIZE, Encoder, model_encoder
 
 
-def onnx_encoder(model_folder: str, window: int = 128) -> Encoder:
+def onnx_encoder(model_folder: str) -> Encoder:
     """An encoder for the ``model.onnx`` and ``tokenizer.json`` in a folder on every executor."""
-    return model_encoder(partial(OnnxSentenceModel, model_folder, window), passage_chars=None)
+    return model_encoder(partial(OnnxSentenceModel, model_folder))
 
 
 class OnnxSentenceModel:
     """A transformer whose first output has one vector per token.
 
-    A text's vector is the mean over all its tokens. A text longer than the model's ``window`` of
-    tokens is fed as several windows, so none of it is cut off.
+    A text's vector is the mean over all its tokens. If ``tokenizer.json`` states a greatest length,
+    a longer text is fed as several windows of that length, so none of it is cut off.
     """
 
-    def __init__(self, folder: str, window: int):
+    def __init__(self, folder: str):
         import onnxruntime
         from tokenizers import Tokenizer
 
@@ -35,7 +35,8 @@ class OnnxSentenceModel:
         self._tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
         self._pad_id = (self._tokenizer.padding or {}).get("pad_id", 0)
         self._tokenizer.no_padding()
-        self._tokenizer.enable_truncation(window)
+        if limits := self._tokenizer.truncation:
+            self._tokenizer.enable_truncation(limits["max_length"], stride=0)
 
     def encode(self, texts: list[str]) -> np.ndarray:
         encodings = [self._tokenizer.encode(text) for text in texts]

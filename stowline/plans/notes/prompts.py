@@ -26,7 +26,7 @@ class Wording:
     user: str = "Контекст:\n%s\n\nВопрос: %s"
     note_separator: str = "\n\n"
     no_notes: str = "Не найдено подходящих заметок для ответа."
-    model_failed: str = "Произошла ошибка при обработке запроса. Пожалуйста, попробуйте позже."
+    model_failed: str = "Модель сейчас не отвечает. Задайте вопрос ещё раз через несколько минут."
 
 
 def build_prompts(
