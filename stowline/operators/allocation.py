@@ -7,21 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowline.operators.joins import fan_out
 from stowline.operators.numbering import number_rows
 
-_BLOCK = 1024
+_RANKS_PER_RUN = 64
 
 
 def allocate(items: DataFrame, order: Sequence[str], holders: DataFrame) -> DataFrame:
     """Pair each holder with the first ``capacity`` items, numbered in ``assignment_rank``.
 
-    The items are numbered once and grouped into blocks. Each holder asks only for the blocks it
-    reaches into, so the equi-join's work follows the size of the result, not items x holders.
+    The items are numbered once and grouped into runs, and each holder asks only for the runs that
+    it reaches into. All ask for the first, so the join is dealt out by the size of its result.
     """
     ranked = number_rows(items, order, "assignment_rank")
     takers = holders.withColumn("_taken", F.expr(f"bigint(least(capacity, {ranked.count()}))"))
-    blocks = F.expr(f"explode(sequence(0, (_taken - 1) DIV {_BLOCK}))")
-    wanted = takers.where("capacity >= 1 AND _taken >= 1").withColumn("_block", blocks)
-    offered = ranked.withColumn("_block", F.expr(f"(assignment_rank - 1) DIV {_BLOCK}"))
-    pairs = offered.join(wanted, "_block").where("assignment_rank <= _taken")
-    return pairs.drop("_block", "_taken")
+    runs = F.expr(f"explode(sequence(0, (_taken - 1) DIV {_RANKS_PER_RUN}))")
+    wanted = takers.where("capacity >= 1 AND _taken >= 1").withColumn("_run", runs)
+    offered = ranked.withColumn("_run", F.expr(f"(assignment_rank - 1) DIV {_RANKS_PER_RUN}"))
+    pairs = fan_out(wanted, offered, "_run", holders.columns).where("assignment_rank <= _taken")
+    return pairs.drop("_run", "_taken")

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.operators.changes import changed_columns, greatest_per_key
-from stowline.operators.joins import lookup
+from stowline.operators.joins import key_filter, lookup
 from stowline.operators.numbering import number_within
+from stowline.runtime import materialize
 
 
 def new_versions(
@@ -25,13 +26,15 @@ def new_versions(
     ``observed`` has one row per key and ``start_date``, for any number of dates, so a key's
     window is no longer than the calendar. A row opens a version if its key is new or it differs
     from the row before. Rows no later than the key's open version are ignored, which makes
-    loading an extract again harmless.
+    loading an extract again harmless. Versions come out in key order, so a later load reads only
+    the key ranges that it touches.
     """
     rows = observed.select(key, *tracked, "start_date", F.lit(0).alias("version_no"))
     in_order = Window.partitionBy(key).orderBy("start_date")
     whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     if stored is not None:
-        earlier = stored.join(observed.select(key), key, "left_semi").select(*rows.columns)
+        rows = materialize(rows)
+        earlier = stored.transform(key_filter(rows, [key])).select(*rows.columns)
         open_since = F.max(F.expr("if(version_no > 0, start_date, NULL)")).over(whole_key)
         rows = (
             rows.unionByName(earlier)

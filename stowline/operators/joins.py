@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stowline.functions.literals import literal
+from stowline.runtime import materialize, parallelism
+
+_ROWS_PER_TASK = 4_000_000
+_SHARES_PER_TASK = 32
+_KEY_RANGES = 32
+_AS_NUMBER = {"bigint": "double({})", "date": "double(unix_date({}))"}
 
 
 def lookup(
@@ -35,17 +42,56 @@ def lookup(
     return rows.join(table.withColumns(restated).drop(*keys), conditions, how).drop(*restated)
 
 
+def fan_out(rows: DataFrame, table: DataFrame, key: str, row_id: Sequence[str]) -> DataFrame:
+    """Equi-join ``rows`` to a ``table`` with many rows per key, in tasks of equal output.
+
+    Adaptive execution sizes tasks by their input, and cannot see that a join multiplies it. So the
+    output is counted first, and the rows of a key that makes much of it are salted by ``row_id``.
+    Both sides are read twice.
+    """
+    left, right = (side.groupBy(key).count() for side in (rows, table))
+    pairs = (left["count"] * right["count"]).alias("n")
+    made = materialize(left.join(right, key).select(key, pairs))
+    total = made.agg(F.sum("n")).first()[0] or 1
+    tasks = max(parallelism(rows.sparkSession), total // _ROWS_PER_TASK)
+    shares = made.select(key, F.ceil(F.col("n") / total * tasks * _SHARES_PER_TASK).alias("_salts"))
+    # Fewer keys than there are shares can have more than one.
+    heavy = F.broadcast(shares.where("_salts > 1"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        side = side.join(heavy, key, "left").fillna({"_salts": 1}).withColumn("_salt", F.expr(salt))
+        return side.drop("_salts").repartition(tasks, key, "_salt")
+
+    dealt = salted(rows, f"pmod(xxhash64({', '.join(row_id)}), _salts)")
+    copied = salted(table, "explode(sequence(0L, _salts - 1))")
+    return dealt.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
 def key_filter(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A function that narrows a table to the rows whose key occurs in ``batch``.
 
-    This is how a small batch meets a large table without shuffling it. The batch's range of the
-    first key reaches the scan, which skips the files outside it.
+    This is how a small batch meets a large table without shuffling it. The ranges that the batch
+    occupies of the first key reach the scan, which skips the files and pages outside them if the
+    table was written in key order. A late row adds a range of its own instead of widening one.
     """
-    low, high = map(literal, batch.agg(F.min(keys[0]), F.max(keys[0])).first())
-    in_range, wanted = F.col(keys[0]).between(low, high), batch.select(*keys).distinct()
+    first = F.col(keys[0])
+    spans = [first.between(*map(literal, span)) for span in _occupied_ranges(batch, keys[0])]
+    in_range, wanted = reduce(Column.__or__, spans, F.lit(False)), batch.select(*keys).distinct()
     return lambda table: lookup(table.where(in_range), wanted, keys, "left_semi")
 
 
+def _occupied_ranges(batch: DataFrame, key: str) -> list[Row]:
+    """The lowest and highest value in each occupied one of a few equal parts of the key's span."""
+    values = batch.select(key).where(F.isnotnull(key))
+    as_number = _AS_NUMBER.get(dict(values.dtypes)[key])
+    if as_number is None:
+        return values.agg(F.min(key), F.max(key)).collect()
+    number = F.expr(as_number.format(key))
+    low, high = values.agg(F.min(number), F.max(number)).first()
+    part = F.width_bucket(number, F.lit(low), F.lit(high), _KEY_RANGES)
+    return values.groupBy(part.alias("part")).agg(F.min(key), F.max(key)).drop("part").collect()
+
+
 def lookup_as_of(
     rows: DataFrame, versions: DataFrame, key: str, moment: str, since: str
 ) -> DataFrame:

@@ -8,13 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.operators.joins import lookup
+from stowline.operators.joins import fan_out, lookup
 from stowline.plans.retail.cleansing import ORDERS, PRODUCTS
 from stowline.plans.retail.current import CurrentState
 from stowline.plans.retail.dimensions import CLIENT, DATE, ORDER, PRODUCT, WAREHOUSE, Dimension
 from stowline.runtime import materialize
 from stowline.sources.store import Store
 
+# The facts are partitioned by this column: the year and month of their date, such as 202403.
+MONTH = "yearmonth"
+
 # Joins rows to the dimension of every natural key that is among their columns.
 Resolver = Callable[[DataFrame], DataFrame]
 
@@ -57,6 +60,8 @@ def load_fact(star: Store, state: CurrentState, fact: Fact) -> None:
     def to_surrogates(rows: DataFrame) -> DataFrame:
         for role in (role for role in fact.roles if role.natural in rows.columns):
             keys = role.key_map(star)
+            if role.dimension is DATE:
+                rows = rows.withColumn(MONTH, 100 * F.year(DATE.natural) + F.month(DATE.natural))
             if role.dimension is DATE and fact.name in star:
                 # The dimension keeps a day whose last order was corrected away; the facts don't.
                 keys = keys.join(DATE.members(state), DATE.natural, "left_semi")
@@ -64,7 +69,9 @@ def load_fact(star: Store, state: CurrentState, fact: Fact) -> None:
         return rows
 
     row_key = (F.monotonically_increasing_id() + 1).alias(fact.key)
-    star.replace(fact.name, fact.build(state, to_surrogates).select(row_key, "*"))
+    rows = fact.build(state, to_surrogates).select(row_key, "*")
+    star.create(fact.name, rows.schema, partition_by=[MONTH])
+    star.replace(fact.name, rows)
 
 
 def read_fact(star: Store, fact: Fact) -> DataFrame:
@@ -106,7 +113,7 @@ def _sales(state: CurrentState, resolve: Resolver) -> DataFrame:
         .join(state.entity(PRODUCTS), "product_id")
         .selectExpr("product_id AS productid", "warehouse_id AS warehouseid", "product_id", "price")
     )
-    sales = lookup(resolve(orders), materialize(resolve(holdings)), "product_id")
+    sales = fan_out(resolve(orders), materialize(resolve(holdings)), "product_id", ["orderid"])
     amount = (F.col("quantity") * F.col("price")).cast("decimal(20,2)")
     return sales.withColumn("salesamount", amount).drop("product_id", "price")
 

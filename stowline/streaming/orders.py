@@ -41,8 +41,8 @@ def _upsert_orders(output: Store, batch: DataFrame) -> DataFrame:
     key = [ORDERS.key]
     ousted = output.matching(CURRENT_ORDERS, batch, key)
     if ousted is None:
-        winners = output.append(CURRENT_ORDERS, greatest_per_key(batch, key, ["batch_date"]))
-        return winners.withColumn("sign", F.lit(1))
+        output.upsert(CURRENT_ORDERS, greatest_per_key(batch, key, ["batch_date"]), key)
+        return output.read(CURRENT_ORDERS).withColumn("sign", F.lit(1))
     ousted = materialize(ousted)
     winners = materialize(greatest_per_key(batch.unionByName(ousted), key, ["batch_date"]))
     output.upsert(CURRENT_ORDERS, winners, key)
@@ -59,7 +59,7 @@ def _daily_changes(output: Store, signed: DataFrame) -> DataFrame:
     per_client = signed.groupBy(*_CLIENT_DAY).agg(
         F.sum("sign").alias("orders"), F.expr("sum(sign * quantity) AS quantity")
     )
-    changes = output.append(_CLIENT_DAYS, per_client)
+    changes = output.append(_CLIENT_DAYS, per_client.sortWithinPartitions(*_CLIENT_DAY))
     if earlier is None:
         changes = changes.withColumn("held", F.lit(0))
     else:

@@ -41,7 +41,8 @@ def track_chat_traffic(
 def _count_new_messages(output: Store, batch: DataFrame) -> None:
     # A redelivered message has the chat and hour of its original, so only those are searched.
     earlier = output.matching(_COUNTED_MESSAGES, batch, _CHAT_HOUR)
-    counted = output.append(_COUNTED_MESSAGES, unseen(batch.distinct(), earlier, ["message_id"]))
+    fresh = unseen(batch.distinct(), earlier, ["message_id"])
+    counted = output.append(_COUNTED_MESSAGES, fresh.sortWithinPartitions("sent_on"))
     known_chats = None if earlier is None else earlier.select(*_CHAT_HOUR).distinct()
     new_chats = unseen(counted.select(*_CHAT_HOUR).distinct(), known_chats, _CHAT_HOUR)
 

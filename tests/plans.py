@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 UNSCALABLE = {
     "a cross join": r"CartesianProduct|BroadcastNestedLoopJoin",
@@ -23,6 +24,28 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_rows(rows: DataFrame) -> int:
+    """Run the plan, and count the rows that its file scans had to decode."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """How many rows each task of the plan's last stage makes, leaving out those that make none."""
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def unscalable_shapes(plans: list[str]) -> list[str]:
     return [name for name, shape in UNSCALABLE.items() if any(re.search(shape, p) for p in plans)]
 

@@ -6,12 +6,14 @@ import re
 
 import pytest
 
+from stowline.operators.allocation import allocate
+from stowline.operators.joins import fan_out
 from stowline.operators.neighbors import TopK, nearest
 from stowline.plans.care.queries import mart_snapshots
 from stowline.plans.catalog.queries import pending_searches
 from stowline.plans.notes.corpus import given_vectors, read_notes
 from stowline.plans.retail.queries import clean_orders
-from tests.plans import plan_of, unscalable_shapes
+from tests.plans import plan_of, rows_per_task, unscalable_shapes
 
 
 @pytest.fixture(autouse=True)
@@ -46,3 +48,32 @@ def test_a_few_queries_shuffle_only_their_best_hits(spark, awkward_dir):
     plan = plan_of(nearest(vectors, vectors, TopK(3)))
     assert plan.count("Exchange") == 1 and re.search(r"Exchange.*\n.*WindowGroupLimit", plan)
     assert "EqualTo(synced_on" in plan
+
+
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def assert_even(configure, request):
+    """A check that the rows are made by many tasks, none of which makes twice the mean."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": request.param,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        }
+    )
+
+    def check(rows, total: int) -> None:
+        made = rows_per_task(rows)
+        assert sum(made) == total and len(made) >= 8 and max(made) < 2 * total / len(made)
+
+    return check
+
+
+def test_many_holders_of_the_same_few_items_share_the_work(spark, assert_even):
+    holders = spark.range(0, 1000, 1, 1).selectExpr("id AS holder", "1000 AS capacity")
+    assert_even(allocate(spark.range(5000), ["id"], holders), 1_000_000)
+
+
+def test_a_key_with_a_third_of_the_rows_fans_out_in_many_tasks(spark, assert_even):
+    orders = spark.range(0, 6000, 1, 1).selectExpr("id", "if(id % 3 = 0, 0, id % 50) AS product")
+    holdings = spark.range(0, 10_000, 1, 1).selectExpr("id % 50 AS product", "id AS holding")
+    assert_even(fan_out(orders, holdings, "product", "id"), 1_200_000)
