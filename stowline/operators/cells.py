@@ -1,4 +1,4 @@
-"""Cells of similar vectors, and the approximate search that visits only the nearest cells.
+"""Cells of similar vectors: learning their centres, and finding the cell of each vector.
 
 Inputs have the columns ``id`` and ``vector``, as for the exact search.
 """
@@ -10,29 +10,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions.literals import bigint_array
-from stowline.functions.vectors import from_matrix, to_matrix, unit_rows
-from stowline.operators.neighbors import TopK
-from stowline.operators.tiles import TILE_SIDE, Block, score_against_broadcast, score_tiles, strips
+from stowline.functions.vectors import to_matrix, unit_rows
+from stowline.operators.tiles import Block, strips
 from stowline.operators.vector_sums import sum_over_batches
-from stowline.runtime import materialize
 
-# The centres are broadcast, so their number is bounded: 64 MB for vectors of 64 numbers.
-MAX_CELLS = 1 << 17
-CALIBRATION_QUERIES = 256
 
-
-def learn_centres(vectors: DataFrame, cells: int | None = None, passes: int = 3) -> np.ndarray:
+def learn_centres(
+    vectors: DataFrame, cells: int | None = None, passes: int = 3, max_bytes: int = 512 << 20
+) -> np.ndarray:
     """Unit-length centres by spherical k-means; by default, the square root of the vectors.
 
     The vectors with the lowest ids are the first centres. Each pass reads the vectors once and
     shuffles only partial sums, and none lowers the mean cosine between a vector and its centre.
+    The centres go to every executor, so the job fails if they would take more than ``max_bytes``.
     """
-    cells = min(cells or math.ceil(math.sqrt(vectors.count())), MAX_CELLS)
+    count, length = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    cells = cells or math.ceil(math.sqrt(count))
+    if 8 * cells * (length or 0) > max_bytes:
+        raise ValueError(f"{cells} centres of {length} numbers don't fit into {max_bytes} bytes")
     seeds = vectors.orderBy("id").limit(cells).toArrow()
     if not len(seeds):
         return np.zeros((0, 0))
@@ -42,93 +40,24 @@ def learn_centres(vectors: DataFrame, cells: int | None = None, passes: int = 3)
     return centres
 
 
-def centres_table(spark: SparkSession, centres: np.ndarray) -> DataFrame:
-    """The centres as rows of (cell_id, centre), to be stored."""
-    cell_ids = np.arange(len(centres), dtype=np.int32)
-    return spark.createDataFrame(pa.table({"cell_id": cell_ids, "centre": from_matrix(centres)}))
-
-
-def centres_matrix(table: DataFrame) -> np.ndarray:
-    """The centres that ``centres_table`` stored."""
-    rows = table.toArrow().sort_by("cell_id")
-    return to_matrix(rows["centre"]) if len(rows) else np.zeros((0, 0))
-
-
 def assign_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     """Each vector with its nearest cell, as (id, vector, cell_id, score)."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _, scores in _centre_scores(batches, shared.value):
+        for rows, _, scores in centre_scores(batches, shared.value):
             placed = rows.append_column("cell_id", pa.array(scores.argmax(axis=1), pa.int32()))
             yield placed.append_column("score", pa.array(scores.max(axis=1)))
 
-    schema = f"{_vector_schema(vectors)}, cell_id int, score double"
+    schema = f"{vector_schema(vectors)}, cell_id int, score double"
     return vectors.select("id", "vector").mapInArrow(assign, schema)
 
 
-def approximate_nearest(
-    queries: DataFrame,
-    corpus: DataFrame,
-    top: TopK,
-    recall: float = 0.97,
-    tile_side: tuple[int, int] = TILE_SIDE,
-) -> DataFrame:
-    """Nearly the result of the exact search, comparing each query only with its nearest cells.
-
-    Scores are exact, but some neighbours are missed. How many cells to visit is measured rather
-    than guessed: as many as hold the share ``recall`` of the exact hits of some of the queries.
-    Small cells are packed into shards, so that a query travels once to all it visits in a shard.
-    """
-    centres = learn_centres(corpus, passes=2)
-    shared = corpus.sparkSession.sparkContext.broadcast(centres)
-    indexed = materialize(assign_cells(corpus, centres).drop("score"))
-    cell_sizes = _sizes(indexed, "cell_id", len(centres))
-    shard_of_cell = np.unique(np.cumsum(cell_sizes) // tile_side[1], return_inverse=True)[1]
-    offered = indexed.withColumn("shard", F.get(bigint_array(shard_of_cell), "cell_id").cast("int"))
-
-    probes = probes_for_recall(queries, indexed, centres, top, recall)
-    asking = materialize(_routed(queries, shared, shard_of_cell, probes))
-    corpus_sizes = np.bincount(shard_of_cell, cell_sizes)
-    shard_sizes = list(zip(_sizes(asking, "shard", len(corpus_sizes)), corpus_sizes))
-
-    def visit_cells(query_rows: pa.Table, corpus_rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        askers, members = Block.of(query_rows), Block.of(corpus_rows)
-        reach, homes = query_rows["reach"].to_numpy(), corpus_rows["cell_id"].to_numpy()
-        cells = np.unique(homes)
-        for some in (cells[strip] for strip in strips(len(cells), len(reach))):
-            for cell, visits in zip(some, shared.value[some] @ askers.units.T >= reach):
-                yield from top.in_blocks(askers.take(visits), members.take(homes == cell))
-
-    return top.ranked(score_tiles(asking, offered, shard_sizes, visit_cells, tile_side))
-
-
-def probes_for_recall(
-    queries: DataFrame, indexed: DataFrame, centres: np.ndarray, top: TopK, recall: float
-) -> int:
-    """The fewest nearest cells that hold ``recall`` of the calibration queries' exact hits."""
-    chosen = queries.select("id", "vector").orderBy(F.xxhash64("id")).limit(CALIBRATION_QUERIES)
-    trial = chosen.toArrow().sort_by("id")
-    if not len(trial):
-        return len(centres)
-    exact = top.ranked(score_against_broadcast(trial, indexed, top.in_tile))
-    homes = indexed.selectExpr("id AS neighbor_id", "cell_id")
-    # There are at most k hits for each of a fixed number of queries.
-    hits = homes.join(F.broadcast(exact), "neighbor_id").select("query_id", "cell_id").toArrow()
-    if not len(hits):
-        return len(centres)
-    askers = Block.of(trial)
-    visiting_order = np.argsort(-(askers.units @ centres.T), axis=1)
-    asked_by = np.searchsorted(askers.ids, hits["query_id"].to_numpy())
-    needed = np.argsort(visiting_order, axis=1)[asked_by, hits["cell_id"].to_numpy()] + 1
-    return int(np.quantile(needed, recall, method="higher"))
-
-
 def _recentred(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def add_members(sums: np.ndarray, batch: pa.RecordBatch) -> None:
-        for _, units, scores in _centre_scores([batch], shared.value):
+        for _, units, scores in centre_scores([batch], shared.value):
             np.add.at(sums, scores.argmax(axis=1), units)
 
     members = sum_over_batches(vectors.select("vector"), centres.shape, add_members)
@@ -136,36 +65,11 @@ def _recentred(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
     return np.where(members.any(axis=1, keepdims=True), unit_rows(members), centres)
 
 
-def _routed(
-    queries: DataFrame, centres: Broadcast, shard_of_cell: np.ndarray, probes: int
-) -> DataFrame:
-    """Each query once per shard it visits. It visits the cells whose centres score ``reach``."""
-    first_cells = np.unique(shard_of_cell, return_index=True)[1]
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _, scores in _centre_scores(batches, centres.value):
-            # The margin covers rounding differences when a tile computes these scores again.
-            reach = np.partition(scores, -probes, axis=1)[:, -probes] - 1e-12
-            best_in_shard = np.maximum.reduceat(scores, first_cells, axis=1)
-            owners, shards = np.nonzero(best_in_shard >= reach[:, None])
-            routed = rows.take(owners).append_column("shard", pa.array(shards, pa.int32()))
-            yield routed.append_column("reach", pa.array(reach[owners]))
-
-    schema = f"{_vector_schema(queries)}, shard int, reach double"
-    return queries.select("id", "vector").mapInArrow(route, schema)
-
-
-def _sizes(rows: DataFrame, column: str, length: int) -> np.ndarray:
-    """How many rows have each value of ``column``, from 0 to ``length - 1``."""
-    counted = dict(rows.groupBy(column).count().collect())
-    return np.array([counted.get(value, 0) for value in range(length)], dtype=np.int64)
-
-
-def _vector_schema(vectors: DataFrame) -> str:
+def vector_schema(vectors: DataFrame) -> str:
     return f"id bigint, vector {vectors.schema['vector'].dataType.simpleString()}"
 
 
-def _centre_scores(
+def centre_scores(
     batches: Iterator[pa.RecordBatch], centres: np.ndarray
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """(rows, their unit vectors, their cosines with every centre), a few rows at a time."""

@@ -29,9 +29,15 @@ def read_notes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def scan_notes(spark: SparkSession, notes_folder: str) -> DataFrame:
-    """The notes in a folder tree. A note's id is a hash of its path, and so is repeatable."""
-    files = read_text_tree(spark, notes_folder, NOTE_SUFFIX)
-    return notes_among(files).select(F.xxhash64("file_path").alias("note_id"), "file_path", "text")
+    """The notes in a folder tree. A note's id is a hash of its path, and so is repeatable.
+
+    A Markdown file that isn't UTF-8 fails the job, by its name, rather than go missing unnoticed.
+    """
+    return read_text_tree(spark, notes_folder, NOTE_SUFFIX).selectExpr(
+        "xxhash64(file_path) AS note_id",
+        "file_path",
+        "coalesce(text, raise_error('This note is not UTF-8: ' || file_path)) AS text",
+    )
 
 
 def read_questions(spark: SparkSession, location: str) -> DataFrame:

@@ -5,7 +5,7 @@ Each job that stores something runs in a new scratch location.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +19,22 @@ from stowline.functions.encoders import (
     model_encoder,
 )
 from stowline.functions.vectors import divided, norm
-from stowline.operators.cells import approximate_nearest
-from stowline.operators.changes import backlog_then_newest, newest_copy
+from stowline.operators import cell_index
+from stowline.operators.changes import backlog_then_newest, newest_copy, union_all
 from stowline.operators.joins import lookup
-from stowline.operators.neighbors import TopK, nearest, similar_pairs
+from stowline.operators.neighbors import TopK, nearest, nearest_others, similar_pairs
 from stowline.plans.notes import corpus, fitted, index, prompts, search
 from stowline.plans.notes.corpus import encoded_vectors, given_vectors, read_notes, read_questions
 from stowline.runtime import materialize, run_together, spread
 from stowline.sources.store import scratch_store
 from stowline.sources.tables import read_table
 
+_USUAL_SEARCHES = (
+    (search.SEARCH_DEPTH, search.BROAD),
+    (search.SEARCH_DEPTH, search.STRICT),
+    (search.CHAT_DEPTH, search.DEFAULT),
+)
+
 
 def document_vectors(
     spark: SparkSession, data_dir: str, load_model: Callable[[], SentenceModel] | None = None
@@ -66,7 +72,7 @@ def unit_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ten nearest other vectors of every vector."""
     vectors = given_vectors(read_table(spark, data_dir, "embeddings"), "vec_id")
-    return nearest(vectors, vectors, TopK(search.SEARCH_DEPTH, exclude_self=True))
+    return nearest_others(vectors, search.SEARCH_DEPTH)
 
 
 def first_note_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +97,9 @@ def approximate_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the hits of ``semantic_search``, from a fraction of the comparisons."""
     asking = materialize(given_vectors(read_questions(spark, data_dir), "message_id"))
     offered = materialize(given_vectors(read_notes(spark, data_dir), "note_id"))
-    found = approximate_nearest(asking, offered, search.best_above(search.DEFAULT))
+    store = scratch_store(spark, "cells")
+    cell_index.build_cell_index(store, offered)
+    found = cell_index.approximate_nearest(asking, store, search.best_above(search.DEFAULT))
     return search.as_note_hits(found).select("message_id", "note_id", "rank", "score")
 
 
@@ -101,6 +109,18 @@ def hashed_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _text_hits(questions, notes, hashed_encoder, search.best_above(search.BROAD))
 
 
+def stored_index_searches(
+    spark: SparkSession, data_dir: str, searches: Sequence[tuple[int, float]] = _USUAL_SEARCHES
+) -> DataFrame:
+    """Index the notes once, and search the stored index with each (k, threshold) in turn."""
+    store = scratch_store(spark, "index")
+    index.build_index(store, read_notes(spark, data_dir))
+    questions = materialize(read_questions(spark, data_dir).select("message_id", "text"))
+    runs = (partial(index.search_index, questions, store.location, *each) for each in searches)
+    found = enumerate(run_together(spark, runs), 1)
+    return union_all(hits.selectExpr(f"{number} AS search_no", "*") for number, hits in found)
+
+
 def fitted_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest notes per question, under an encoder fitted on the notes' texts."""
     questions, notes = read_questions(spark, data_dir), read_notes(spark, data_dir)
@@ -143,8 +163,9 @@ def note_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each note's cell of similar notes, with the cell's centre and the note's cosine with it."""
     vectors = materialize(given_vectors(read_notes(spark, data_dir), "note_id"))
     store = scratch_store(spark, "cells")
-    index.learn_cells(store, vectors)
-    placed = lookup(index.place_in_cells(store, vectors), store.read(index.CENTRES), "cell_id")
+    cell_index.build_cell_index(store, vectors)
+    centres = store.read(cell_index.CELLS).select("cell_id", "centre")
+    placed = lookup(store.read(cell_index.MEMBERS), centres, "cell_id")
     return placed.selectExpr("id AS note_id", "cell_id", "centre", "score")
 
 

@@ -15,7 +15,7 @@ from stowline.plans.notes import answers, documents, fitted, index, prompts, que
 from stowline.plans.notes.corpus import encoded_vectors, given_vectors, read_notes, read_questions
 from stowline.sources.store import Store
 from tests import by_hand
-from tests.tables import bag
+from tests.tables import bag, write_tables
 
 NOTES = "note_id bigint, file_path string, text string"
 
@@ -68,6 +68,27 @@ def test_a_stopped_update_leaves_the_previous_index_in_use(spark, tmp_path, upda
     assert bag(entries) == {("a.md", "first", 256): 1}
 
 
+def test_a_note_that_is_not_utf8_fails_the_index_by_its_name(spark, tmp_path):
+    # This file is corrupted on purpose.
+    (tmp_path / "legacy.md").write_bytes("заметка".encode("cp1251"))
+    with pytest.raises(Exception, match="not UTF-8: legacy.md"):
+        index.index_folder(spark, str(tmp_path), f"{tmp_path}/index")
+
+
+def test_a_search_encodes_only_the_questions_and_only_with_the_indexs_encoder(spark, tmp_path):
+    notes = [(1, "a.md", "red fox"), (2, "b.md", "red red hen"), (3, "c.md", "owl")]
+    index.build_index(Store(spark, str(tmp_path)), spark.createDataFrame(notes, NOTES))
+    questions = numbered(spark, "message_id", "red")
+
+    def paths(k, threshold, encoder=refusing("red fox")):
+        hits = index.search_index(questions, str(tmp_path), k, threshold, encoder)
+        return [hit.file_path for hit in hits.orderBy("rank").collect()]
+
+    assert (paths(5, 0.5), paths(1, 0.5), paths(5, 0.8)) == (["b.md", "a.md"], ["b.md"], ["b.md"])
+    with pytest.raises(ValueError, match="another encoder"):
+        paths(5, 0.5, lambda text: hashed_encoder(F.reverse(text)))
+
+
 def test_documents_are_encoded_only_once(spark, tmp_path):
     output = Store(spark, str(tmp_path))
     corpus = numbered(spark, "doc_id", "one", None, "three")
@@ -77,13 +98,15 @@ def test_documents_are_encoded_only_once(spark, tmp_path):
     assert bag(stored) == bag([(1, False), (2, True), (3, False)])
 
 
-def test_the_caller_can_replace_the_offline_encoder(spark, awkward_dir):
-    class Constant:
+def test_the_callers_model_is_given_each_document_whole(spark, tmp_path):
+    class Lengths:
         def encode(self, texts):
-            return [[3, 4]] * len(texts)
+            return [[len(text), 1] for text in texts]
 
-    vectors = queries.document_vectors(spark, awkward_dir, Constant).where("token_count > 0")
-    np.testing.assert_allclose(np.array([row.embedding for row in vectors.collect()]) / [3, 4], 0.2)
+    data_dir = write_tables(tmp_path, documents=[(1, "word " * 1000), (2, "word")])
+    vectors = queries.document_vectors(spark, data_dir, Lengths)
+    lengths = vectors.selectExpr("doc_id", "round(embedding[0] / embedding[1])")
+    assert bag(lengths) == bag([(1, 5000), (2, 4)])
 
 
 def test_failed_model_calls_get_a_fixed_reply_and_are_the_only_ones_retried(spark, tmp_path):

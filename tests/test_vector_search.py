@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from stowline.operators.cells import (
+from stowline.operators.cell_index import (
+    MEMBERS,
     approximate_nearest,
-    assign_cells,
-    learn_centres,
-    probes_for_recall,
+    build_cell_index,
+    place_in_cells,
+    plan_visits,
 )
-from stowline.operators.neighbors import TopK, nearest, similar_pairs
+from stowline.operators.cells import assign_cells, learn_centres
+from stowline.operators.neighbors import TopK, nearest, nearest_others, similar_pairs
 from stowline.runtime import materialize
+from stowline.sources.store import scratch_store
+from tests.plans import plan_of, scanned_rows
 from tests.tables import bag
 
 
@@ -53,6 +60,13 @@ def topical():
     return vectors[:900], vectors[900:]
 
 
+@pytest.fixture(scope="module")
+def cell_index(spark, topical):
+    index = scratch_store(spark, "cells")
+    build_cell_index(index, table(spark, topical[1]), shard_size=60)
+    return index
+
+
 @pytest.mark.parametrize("top", [TopK(10, exclude_self=True), TopK(3, 0.5), TopK(500)], ids=str)
 @pytest.mark.parametrize("plan", [{}, {"broadcast_limit": 0, "tile_side": (1, 30)}], ids=str)
 def test_nearest_is_exact_by_broadcast_and_by_tiles(spark, with_copies, top, plan):
@@ -61,6 +75,11 @@ def test_nearest_is_exact_by_broadcast_and_by_tiles(spark, with_copies, top, pla
     assert bag(found) == bag(brute_force(with_copies[:89], with_copies, top))
 
 
+def test_mirrored_tiles_give_every_vector_its_nearest_others(spark, with_copies):
+    found = nearest_others(table(spark, with_copies), 10, tile_side=(1, 20))
+    assert bag(found) == bag(brute_force(with_copies, with_copies, TopK(10, exclude_self=True)))
+
+
 @pytest.mark.parametrize("tile_side", [(1, 4), (1000, 1000)])
 def test_similar_pairs_are_complete_and_single(spark, with_copies, tile_side):
     hits = brute_force(with_copies, with_copies, TopK(len(with_copies), 0.5))
@@ -82,10 +101,9 @@ def test_cells_are_nearest_and_no_worse_than_their_seeds(spark, topical):
 
 
 @pytest.mark.parametrize("tile_side", [(1, 100), (1024, 32768)])
-def test_approximate_search_finds_nearly_all_with_true_scores(spark, topical, tile_side):
-    top = TopK(10, 0.4)
-    queries, corpus = (table(spark, side) for side in topical)
-    found = approximate_nearest(queries, corpus, top, tile_side=tile_side).collect()
+def test_cell_search_finds_nearly_all_with_true_scores(spark, topical, cell_index, tile_side):
+    top, queries = TopK(10, 0.4), table(spark, topical[0])
+    found = approximate_nearest(queries, cell_index, top, tile_side=tile_side).collect()
 
     true_scores = (unit(topical[0]) @ unit(topical[1]).T).round(9)
     assert all(score == true_scores[(q + 20) // 7, (n + 20) // 7] for q, _, n, score in found)
@@ -94,7 +112,23 @@ def test_approximate_search_finds_nearly_all_with_true_scores(spark, topical, ti
     assert len(pairs) == len(found) and len(pairs & exact) >= 0.94 * len(exact)
 
 
-def test_topical_vectors_need_only_a_few_of_the_cells(spark, topical):
-    queries, corpus = (table(spark, side) for side in topical)
-    centres = learn_centres(corpus)
-    assert probes_for_recall(queries, assign_cells(corpus, centres), centres, TopK(), 0.9) <= 10
+def test_each_query_visits_its_own_few_of_the_forty_cells(spark, topical, cell_index):
+    visits = plan_visits(table(spark, topical[0]), cell_index, TopK(), coverage=0.9)
+    depths = [depth for _, depth in visits.groupBy("id").agg(F.sum(F.size("visits"))).collect()]
+    assert len(depths) == 900 and min(depths) <= 2 and np.mean(depths) <= 10
+
+
+def test_a_search_reads_only_the_partitions_that_it_visits(spark, topical, cell_index):
+    found = approximate_nearest(table(spark, topical[0][:1]), cell_index, TopK(), coverage=0.9)
+    assert re.search(r"PartitionFilters: \[[^\]]*shard", plan_of(found))
+    assert scanned_rows(found) < len(topical[1]) / 2
+
+
+def test_further_vectors_are_placed_in_the_stored_cells(spark, topical, cell_index):
+    placed = place_in_cells(cell_index, table(spark, topical[1])).select("id", "cell_id")
+    assert bag(placed) == bag(cell_index.read(MEMBERS).select("id", "cell_id"))
+
+
+def test_centres_too_large_to_broadcast_are_refused(spark, topical):
+    with pytest.raises(ValueError, match="40 centres of 32 numbers"):
+        learn_centres(table(spark, topical[1]), max_bytes=10_000)
