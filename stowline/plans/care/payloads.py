@@ -54,13 +54,15 @@ def parse_payloads(calls: DataFrame) -> DataFrame:
 def check_calls(calls: DataFrame) -> DataFrame:
     """Each logged call once, with its typed payload and the ``reason``, if any, it is invalid."""
     reason = f"""
-        CASE WHEN NOT {_KNOWN_ENTITY} THEN 'unknown entity'
-             WHEN NOT {_HAS_PAYLOAD} AND http_method <> 'DELETE' THEN 'unknown method'
-             WHEN http_method <> 'POST' AND target_id IS NULL THEN 'missing target'
-             WHEN {_HAS_PAYLOAD} THEN concat('bad payload: ', bad_fields)
+        CASE WHEN NOT {_KNOWN_ENTITY} THEN 'unknown_entity'
+             WHEN NOT {_HAS_PAYLOAD} AND http_method <> 'DELETE' THEN 'unknown_method'
+             WHEN http_method <> 'POST' AND target_id IS NULL THEN 'missing_target'
+             WHEN bad_fields IS NOT NULL THEN 'invalid_body'
         END
     """
-    return parse_payloads(calls.distinct()).withColumn("reason", F.expr(reason)).drop("bad_fields")
+    faults = F.expr(f"if({_HAS_PAYLOAD} AND {_KNOWN_ENTITY}, bad_fields, NULL)")
+    parsed = parse_payloads(calls.distinct()).withColumn("bad_fields", faults)
+    return parsed.withColumn("reason", F.expr(reason))
 
 
 def split_payloads(store: Store, calls: DataFrame) -> None:

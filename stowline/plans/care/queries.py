@@ -36,6 +36,13 @@ def call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return applied.read(stage.CALL_LOG).select("call_id", "entity", "outcome", "row_id")
 
 
+def invalid_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the call log to the stage, and list the calls that it refused, with their reasons."""
+    applied = stage.load_calls(spark, data_dir, scratch_folder(spark, "stage"))
+    logged = read_table(spark, data_dir, "api_calls").columns
+    return applied.read(stage.INVALID_CALLS).select(*logged, "reason", "bad_fields")
+
+
 def people_after_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """All clients and nurses as they stand after the logged calls."""
     applied = stage.load_calls(spark, data_dir, scratch_folder(spark, "stage"), PEOPLE)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.operators.changes import greatest_per_key, highest, newest_copy, union_all
+from stowline.operators.changes import greatest_per_key, highest, newest_copy, union_all, unseen
 from stowline.operators.joins import lookup
 from stowline.operators.numbering import number_within
 from stowline.plans.care.entities import ENTITIES, PEOPLE, Entity
@@ -57,10 +57,14 @@ def apply_calls(stage: Store, calls: DataFrame) -> DataFrame:
     A call's outcome is 'created', 'updated', 'deleted', 'not_found' or 'invalid'. Ids are never
     reused, so a row lives through one interval of call ids. Every outcome follows from that
     interval, and a row's final state from its last successful call; nothing is replayed.
+
+    Calls that were applied before are skipped. An unseen call that is older than an applied one
+    fails the load, since it would change ids and outcomes that have been given out.
     """
     entities = [entity for entity in ENTITIES if entity.name in stage]
     calls = calls.where(~F.col("entity").isin([e.name for e in ENTITIES if e not in entities]))
     if (last_applied := stage.progress.get("last_call_id")) is not None:
+        _refuse_late_calls(stage, calls.where(F.col("call_id") <= last_applied).select("call_id"))
         calls = calls.where(F.col("call_id") > last_applied)
 
     checked = materialize(check_calls(calls))
@@ -88,6 +92,12 @@ def list_people(stage: Store) -> DataFrame:
     )
 
 
+def _refuse_late_calls(stage: Store, old_calls: DataFrame) -> None:
+    applied = stage.matching(CALL_LOG, old_calls, ["call_id"])
+    if late := unseen(old_calls, applied, ["call_id"]).first():
+        raise ValueError(f"Call {late.call_id} arrived after later calls had been applied")
+
+
 def _outcomes(stage: Store, entities: Sequence[Entity], checked: DataFrame) -> DataFrame:
     valid = checked.where("reason IS NULL").drop("body")
     posts = number_within(valid.where("http_method = 'POST'"), ["entity"], ["call_id"], "row_id")

@@ -101,6 +101,34 @@ def test_calls_applied_in_pieces_and_again_equal_a_replay(spark, awkward_dir, tm
     assert bag(kept_apart) == bag(row[:1] for row in outcomes if row[2] == "invalid")
 
 
+def test_an_unseen_call_that_is_older_than_an_applied_one_fails_the_load(spark, tmp_path):
+    first, second = ((n, datetime(2025, 1, 1), "DELETE", "clients", 1, None) for n in (1, 2))
+    stage.load_calls(spark, write_tables(tmp_path / "a", api_calls=[second]), f"{tmp_path}/stage")
+    both = write_tables(tmp_path / "b", api_calls=[first, second])
+    with pytest.raises(ValueError, match="Call 1 arrived after"):
+        stage.load_calls(spark, both, f"{tmp_path}/stage")
+
+
+def test_a_late_extract_repairs_the_history_and_loses_no_request(spark, tmp_path):
+    def extracts(*numbers: int) -> str:
+        return write_tables(
+            tmp_path / "".join(map(str, numbers)),
+            care_people=[(1, "client", "aba"[n], None, None, None, BATCHES[n]) for n in numbers],
+            care_requests=[(n, 1, 0, None, None, None, BATCHES[n]) for n in numbers],
+        )
+
+    location, everything = f"{tmp_path}/warehouse", extracts(0, 1, 2)
+    warehouse.load_warehouse(spark, BATCHES[2], extracts(0, 2), location)
+    with pytest.raises(ValueError, match=f"needs that of {BATCHES[2]}"):
+        warehouse.backfill_extract(spark, BATCHES[1], extracts(1), location)
+    loaded = warehouse.load_warehouse(spark, BATCHES[2], everything, location)
+    versions = loaded.read("dim_clients").select("name", "start_date", "version_no")
+    assert bag(versions) == bag(zip("aba", BATCHES, (1, 2, 3)))
+    assert bag(loaded.read(warehouse.FACT).select("request_id")) == bag([(0,), (1,), (2,)])
+    again = warehouse.backfill_extract(spark, BATCHES[1], everything, location)
+    assert warehouse.differences(loaded, again).isEmpty()
+
+
 def test_daily_runs_and_reruns_equal_one_catch_up(spark, awkward_dir, tmp_path):
     warehouse.load_warehouse(spark, BATCHES[-1], awkward_dir, f"{tmp_path}/once")
     at_once = marts.load_marts(spark, BATCHES, f"{tmp_path}/once")
