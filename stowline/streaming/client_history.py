@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stowline.operators.changes import newest_copy
 from stowline.operators.history import new_versions_from_events, with_event_end_dates
 from stowline.plans.care.entities import CLIENTS
-from stowline.plans.care.stage import apply_calls, seed_stage
+from stowline.plans.care.stage import CALL_LOG, apply_calls, seed_stage
 from stowline.plans.care.warehouse import OPEN_END, history_table, load_history
 from stowline.sources.store import Store
 from stowline.sources.tables import read_stream, read_table
@@ -35,12 +35,14 @@ def track_client_history(
             load_history(store, CLIENTS, CLIENTS.own_rows(newest_copy(people, "extract_date")))
 
     def add_versions(batch: DataFrame) -> None:
-        events = (
-            apply_calls(store, batch)
-            .where("outcome IN ('created', 'updated')")
-            .selectExpr(
-                "row_id AS client_id", *CLIENTS.fields, "date(called_at) AS start_date", "call_id"
-            )
+        apply_calls(store, batch)
+        # The log also has the calls that another job at this location applied first.
+        log = store.read(CALL_LOG).where(F.col("entity") == CLIENTS.name)
+        if (versioned := store.progress.get("last_versioned_call_id")) is not None:
+            log = log.where(F.col("call_id") > versioned)
+        store.progress["last_versioned_call_id"] = store.progress.get("last_call_id")
+        events = log.where("outcome IN ('created', 'updated')").selectExpr(
+            "row_id AS client_id", *CLIENTS.fields, "date(called_at) AS start_date", "call_id"
         )
         opened = new_versions_from_events(
             store.read(history), events, CLIENTS.key, CLIENTS.fields, "call_id"

@@ -25,6 +25,7 @@ from stowline.sources.tables import read_stream
 from stowline.streaming.runner import Pace, run_stream, take_new_messages
 
 OPEN_FORMS = "open_forms"
+OPEN_ATTEMPTS = "open_attempts"
 REGISTRATIONS = "registrations"
 ENDED_ATTEMPTS = "ended_attempts"
 
@@ -49,7 +50,8 @@ def register_forms(
         seed_stage(stage, extracts_location, ENTITIES)
 
     def register(batch: DataFrame) -> None:
-        forms = completed_forms(_advance_dialogs(stage, take_new_messages(stage, batch)))
+        messages = take_new_messages(stage, "intake", batch)
+        forms = completed_forms(_advance_dialogs(stage, OPEN_FORMS, messages))
         issued = stage.progress["highest_ids"]
         rows = number_rows(forms, ["message_id"], "form_no").withColumns(
             {
@@ -91,8 +93,8 @@ def track_attempts(
     output = Store(spark, output_location)
 
     def track(batch: DataFrame) -> None:
-        messages = take_new_messages(output, batch)
-        forms = _advance_dialogs(output, messages, timeout)
+        messages = take_new_messages(output, "attempts", batch)
+        forms = _advance_dialogs(output, OPEN_ATTEMPTS, messages, timeout)
         output.append(ENDED_ATTEMPTS, _outcomes(forms.where("outcome <> 'open'")))
         cutoff = messages.agg((F.max("sent_at") - timeout).cast("string")).first()[0]
         cutoffs = filter(None, [cutoff, output.progress.get("overdue_before")])
@@ -107,7 +109,7 @@ def read_attempt_outcomes(output: Store) -> DataFrame:
     Those aren't stored as ended, because a message that arrives late may yet continue them.
     """
     cutoff = F.lit(output.progress["overdue_before"]).cast("timestamp_ntz")
-    overdue = output.read(OPEN_FORMS).where(F.col("last_sent_at") < cutoff)
+    overdue = output.read(OPEN_ATTEMPTS).where(F.col("last_sent_at") < cutoff)
     expired = _outcomes(overdue.withColumn("outcome", F.lit("expired")))
     return output.read(ENDED_ATTEMPTS).unionByName(expired)
 
@@ -117,10 +119,10 @@ def _messages(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
 
 
 def _advance_dialogs(
-    store: Store, messages: DataFrame, timeout: timedelta | None = None
+    store: Store, table: str, messages: DataFrame, timeout: timedelta | None = None
 ) -> DataFrame:
-    """Continue the chats' stored open forms with ``messages``, and return all attempts touched."""
-    resumed = store.matching(OPEN_FORMS, messages, ["chat_id"])
+    """Continue the open forms in ``table`` with ``messages``, and return all attempts touched."""
+    resumed = store.matching(table, messages, ["chat_id"])
     if resumed is not None:
         resumed = materialize(resumed)
         messages = messages.unionByName(_as_messages(resumed))
@@ -128,7 +130,7 @@ def _advance_dialogs(
     state = ("chat_id", "opened_by", *FIELDS, "last_sent_at")
     still_open = forms.where("outcome = 'open'").select(*state)
     ended = None if resumed is None else unseen(resumed, still_open, ["chat_id"])
-    store.upsert(OPEN_FORMS, still_open, ["chat_id"], deleted=ended)
+    store.upsert(table, still_open, ["chat_id"], deleted=ended)
     return forms
 
 

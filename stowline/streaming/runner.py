@@ -57,14 +57,15 @@ def run_stream(
     return store
 
 
-def take_new_messages(store: Store, batch: DataFrame) -> DataFrame:
-    """The batch's messages that no earlier batch brought. Copies within the batch remain.
+def take_new_messages(store: Store, job: str, batch: DataFrame) -> DataFrame:
+    """The batch's messages that no earlier batch of ``job`` brought. Copies within it remain.
 
     New message ids rise from batch to batch, so remembering the highest is enough.
     """
-    if (last := store.progress.get("last_message_id")) is not None:
-        batch = batch.where(F.col("message_id") > last)
+    markers = store.progress.setdefault("last_message_ids", {})
+    if job in markers:
+        batch = batch.where(F.col("message_id") > markers[job])
     messages = materialize(batch)
     if (newest := highest(messages, "message_id")) is not None:
-        store.progress["last_message_id"] = newest
+        markers[job] = newest
     return messages

@@ -33,7 +33,7 @@ def answer_titles(
     catalog = Store(spark, catalog_location)
 
     def answer(batch: DataFrame) -> None:
-        lookups = take_new_messages(catalog, batch)
+        lookups = take_new_messages(catalog, "titles", batch)
         new_books = register_books(catalog, lookups)
         pages = read_table(spark, pages_location, "search_pages")
         insert_adaptations(catalog, _earliest_pages(pages, new_books), site)
@@ -55,7 +55,9 @@ def answer_titles(
 
 def _earliest_pages(pages: DataFrame, books: DataFrame) -> DataFrame:
     """Each book's first page. It is chosen before any markup is read or shuffled."""
+    if books.isEmpty():
+        return pages.limit(0)
     fetches = pages.select("book_title", "fetched_at", "fetch_id")
-    candidates = lookup(fetches, books.select("book_title"), "book_title")
+    candidates = fetches.transform(key_filter(books, ["book_title"]))
     earliest = materialize(least_per_key(candidates, ["book_title"]))
     return pages.transform(key_filter(earliest, ["fetch_id"]))

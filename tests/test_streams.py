@@ -25,6 +25,7 @@ from stowline.streaming import client_history, intake, orders, queries, question
 from stowline.streaming.runner import Pace
 from tests import by_hand
 from tests.comparison import assert_table_matches
+from tests.plans import scanned_rows
 from tests.tables import bag, deliver, read_rows
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -141,7 +142,7 @@ def test_title_replies_in_one_batch(spark, request, folder):
     assert bag(queries.title_replies(spark, data_dir)) == bag(by_hand.title_replies(*inputs))
 
 
-def test_a_form_registers_both_rows_or_neither_and_shares_ids_with_the_service(
+def test_a_form_registers_both_rows_or_neither_and_shares_its_stage_with_other_jobs(
     spark, awkward_dir, tmp_path, monkeypatch, assert_as_specified
 ):
     append = Store.append
@@ -160,11 +161,45 @@ def test_a_form_registers_both_rows_or_neither_and_shares_ids_with_the_service(
     stage = intake.register_forms(spark, source, str(tmp_path), awkward_dir)
     assert_as_specified(intake.read_registrations(stage), queries.intake_registrations)
 
+    beside = intake.track_attempts(spark, source, stage.location)
+    assert_as_specified(intake.read_attempt_outcomes(beside), queries.attempt_outcomes)
+
     stage = load_calls(spark, awkward_dir, stage.location)
     for entity in (CLIENTS, REQUESTS):
         assert set(bag(stage.read(entity.name).select(entity.key)).values()) == {1}
 
 
+@pytest.mark.parametrize("table", ["stage_orders", "chat_messages"])
+def test_a_batch_with_a_late_row_reads_no_more_of_a_tenfold_history(
+    spark, configure, tmp_path, monkeypatch, table
+):
+    def row(number: int) -> tuple:
+        moment = datetime(2000, 1, 1) + timedelta(hours=number)
+        if table == "stage_orders":
+            return number, number, 1, moment.date().isoformat(), 1, date(2024, 1, 1)
+        return number, "care", 1, moment, None, None
+
+    def rows_read(history: int) -> int:
+        job = orders.track_daily_orders if table == "stage_orders" else traffic.track_chat_traffic
+        for numbers in (range(history), [history // 2, *range(history, history + 50)]):
+            lookups.clear()
+            source = deliver(tmp_path / str(history), table, [row(n) for n in numbers][::-1])
+            job(spark, source, f"{tmp_path}/out{history}")
+        return sum(map(scanned_rows, lookups))
+
+    def recording(store, name, rows, keys):
+        found = matching(store, name, rows.select(*keys).checkpoint(), keys)
+        # The hourly totals are read whole; their size follows the calendar, not the messages.
+        if name != traffic.HOURLY_TRAFFIC:
+            lookups.append(found)
+        return found
+
+    lookups, matching = [], Store.matching
+    monkeypatch.setattr(Store, "matching", recording)
+    configure({"parquet.page.row.count.limit": "100"})
+    assert 0 < rows_read(20_000) <= 2 * rows_read(2_000) < 2_000
+
+
 def test_a_day_disappears_when_its_only_order_is_corrected_away(spark, tmp_path):
     for day, batch in (("2024-01-02", 2), ("2024-01-03", 3), ("2024-01-01", 1), ("soon", 4)):
         row = (1, 7, 1, day, batch, date(2024, batch, 1))
@@ -189,7 +224,7 @@ def test_open_forms_resume_at_whichever_field_was_waiting(spark, tmp_path):
         output = intake.track_attempts(spark, source, f"{tmp_path}/out")
     expected = [(10 * chat, chat, "completed", 4) for chat in range(1, 5)] + [(50, 5, "expired", 3)]
     assert bag(intake.read_attempt_outcomes(output)) == bag(expected)
-    assert output.read(intake.OPEN_FORMS).isEmpty()
+    assert output.read(intake.OPEN_ATTEMPTS).isEmpty()
 
 
 def test_a_stream_with_an_interval_keeps_taking_new_files(spark, tmp_path):
