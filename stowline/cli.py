@@ -10,18 +10,21 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from stowline.functions.encoders import Encoder, hashed_encoder
 from stowline.functions.onnx_model import onnx_encoder
 from stowline.plans.care.daily import run_day
-from stowline.plans.care.marts import load_marts
+from stowline.plans.care.marts import load_marts, publish_marts
 from stowline.plans.care.stage import load_calls
-from stowline.plans.care.warehouse import load_warehouse
-from stowline.plans.notes.index import index_folder, refresh_from_folder
+from stowline.plans.care.warehouse import backfill_extract, load_warehouse
+from stowline.plans.notes.index import index_folder, refresh_from_folder, search_index
+from stowline.plans.notes.search import DEFAULT, SEARCH_DEPTH
 from stowline.plans.retail.audit import audit_stage
 from stowline.plans.retail.stage import load_stage
 from stowline.plans.retail.star import load_star
 from stowline.plans.retail.vault import load_vault
 from stowline.plans.retail.warehouse import generate_input, run_warehouse
 from stowline.session import build_session
+from stowline.sources.database import Database
 from stowline.sources.exports import export_csv, write_sorted
 from stowline.sources.store import Store
 from stowline.streaming.client_history import track_client_history
@@ -39,13 +42,32 @@ def show_query(spark: SparkSession, location: str, query: str, rows: int = 20) -
     spark.sql(query).show(rows, truncate=40)
 
 
+def search_notes(
+    spark: SparkSession,
+    index_location: str,
+    questions: Sequence[str],
+    k: int = SEARCH_DEPTH,
+    threshold: float = DEFAULT,
+    encoder: Encoder = hashed_encoder,
+) -> None:
+    """Search a stored note index, and print each question's best notes."""
+    asked = spark.createDataFrame(list(enumerate(questions, 1)), "message_id bigint, text string")
+    hits = search_index(asked, index_location, k, threshold, encoder)
+    hits.orderBy("message_id", "rank").show(k * len(questions), truncate=60)
+
+
+def publish(spark: SparkSession, warehouse_location: str, jdbc_url: str) -> None:
+    """Insert the mart rows that a reporting database doesn't hold yet."""
+    publish_marts(spark, warehouse_location, Database(jdbc_url))
+
+
 def export_tables(spark: SparkSession, location: str, export_location: str) -> None:
-    """Export the tables at a location as CSV, and print the folder that holds them."""
+    """Export the tables at a location as CSV, each to a folder of its name."""
     store = Store(spark, location)
     tables = {name: store.read(name) for name in store.table_names}
     if not tables:
         raise FileNotFoundError(f"There are no tables at {location}")
-    print(export_csv(spark, tables, export_location))
+    export_csv(spark, tables, export_location)
 
 
 def export_sorted(spark: SparkSession, location: str, table: str, key: str, folder: str) -> None:
@@ -69,10 +91,13 @@ JOBS: dict[str, Callable[..., Store | None]] = {
     "retail-all": run_warehouse,
     "care-calls": load_calls,
     "care-warehouse": load_warehouse,
+    "care-backfill": backfill_extract,
     "care-marts": load_marts,
+    "care-publish": publish,
     "care-all": run_day,
     "notes-index": index_folder,
     "notes-refresh": refresh_from_folder,
+    "notes-search": search_notes,
     "stream-intake": register_forms,
     "stream-attempts": track_attempts,
     "stream-client-history": track_client_history,
@@ -90,6 +115,9 @@ JOBS: dict[str, Callable[..., Store | None]] = {
 _ARGUMENT_KINDS = {
     "str": {},
     "int": {"type": int},
+    "float": {"type": float},
+    "bool": {"action": argparse.BooleanOptionalAction},
+    "Sequence[str]": {"nargs": "+"},
     "date": {"type": date.fromisoformat},
     "Sequence[date]": {"type": date.fromisoformat, "nargs": "+"},
 }

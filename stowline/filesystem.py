@@ -49,6 +49,12 @@ class ClusterPath:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"{self._path.toString()} was written by another job")
 
+    def move_to(self, target: ClusterPath) -> None:
+        """Give this file or folder the name ``target``, which must be free."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self._path.toString()} to {target._path.toString()}")
+
     def remove_tree(self) -> None:
         """Remove this folder. Only for scratch folders that the running job made itself."""
         self._system.delete(self._path, True)

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.plans.retail.cleansing import ORDERS, PRODUCTS, WAREHOUSES, Entity, delivered_on
-from stowline.plans.retail.vault import ALLOCATION, assign_products, loaded_deliveries, read_current
+from stowline.plans.retail.vault import (
+    ALLOCATION,
+    ORDER_LINKS,
+    assign_products,
+    loaded_deliveries,
+    read_current,
+)
 from stowline.runtime import materialize
 from stowline.sources.store import Store
 from stowline.sources.tables import read_table
@@ -16,8 +22,7 @@ class CurrentState:
     """Each entity's current rows, the allocation of products, and the stock and activity feeds.
 
     Entities come from the vault if one is given, and otherwise straight from the stage, with the
-    same result. Orders always come from the stage, since the vault doesn't keep their quantities.
-    So do the feeds, unless they have a ``feeds_location`` of their own.
+    same result. The feeds come from the stage, unless they have a ``feeds_location`` of their own.
     """
 
     def __init__(
@@ -41,12 +46,32 @@ class CurrentState:
         """One cleansed row per id, with the date on which the id ``first_came``."""
         if entity is ORDERS and self._settled_orders is not None:
             return self._settled_orders
-        if entity is not ORDERS and self._vault is not None:
-            return read_current(self._vault, entity)
-        staged = entity.read(self._spark, self._stage_location)
-        if self._vault is not None:
-            staged = delivered_on(staged, loaded_deliveries(self._vault, entity))
-        return entity.current(staged)
+        if self._vault is None:
+            return entity.current(entity.read(self._spark, self._stage_location))
+        return self._vault_orders() if entity is ORDERS else read_current(self._vault, entity)
+
+    def _vault_orders(self) -> DataFrame:
+        """The hub's orders, with the dates of their open versions and the ids of their links.
+
+        The vault keeps no quantities, and doesn't know which links of a corrected order hold now.
+        Those two things alone come from the order's current row in the loaded deliveries.
+        """
+        vault, key = self._vault, ORDERS.key
+        staged = ORDERS.read(self._spark, self._stage_location)
+        current = ORDERS.current(delivered_on(staged, loaded_deliveries(vault, ORDERS)))
+        orders = (
+            vault.read(ORDERS.hub)
+            .selectExpr(key, "load_date AS first_came")
+            .join(read_current(vault, ORDERS).select(key, *ORDERS.attributes), key)
+            .join(current.drop("first_came", *ORDERS.attributes), key, "left")
+        )
+        for link, target in ORDER_LINKS.items():
+            pairs = vault.read(link).selectExpr(f"{key} AS _order", f"{target.key} AS _linked")
+            # Stated as a range, the choice is no join key, so the orders keep their partitioning.
+            chosen = F.expr(f"{key} = _order AND {target.key} BETWEEN _linked AND _linked")
+            orders = orders.join(pairs, chosen, "left").drop("_order", target.key)
+            orders = orders.withColumnRenamed("_linked", target.key)
+        return orders
 
     def allocation(self) -> DataFrame:
         """Which warehouses hold which products."""

@@ -12,12 +12,13 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stowline.functions.literals import literal
 from stowline.operators.changes import backlog_then_newest, union_all
 from stowline.operators.defaults import DeclaredColumn, declared_schema, with_defaults
 from stowline.plans.care import reports as care_reports
-from stowline.plans.retail import audit, dimensions, facts, star, vault
+from stowline.plans.retail import audit, dimensions, facts, lineage, star, vault
 from stowline.plans.retail.cleansing import (
     CLIENTS,
     ENTITIES,
@@ -33,6 +34,14 @@ from stowline.runtime import run_together, scratch_folder
 from stowline.sources.csv_files import read_csv
 from stowline.sources.exports import export_csv, read_with_positions, write_sorted
 from stowline.sources.store import Store, scratch_store
+from stowline.sources.synthetic import SyntheticShop
+from stowline.sources.work_tables import WorkTables
+
+_SHOP_COLUMNS = """
+    table_name string, id bigint, name string, email string, phone string, region string,
+    category string, price decimal(10,2), client_id bigint, product_id bigint, order_date string,
+    quantity int, capacity int
+"""
 
 
 def clean_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +140,12 @@ def vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return vault.load_summary(vault.load_vault(spark, data_dir, scratch_folder(spark, "vault")))
 
 
+def unknown_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the vault, and return the clients and products that its links name but no hub knows."""
+    loaded = vault.load_vault(spark, data_dir, scratch_folder(spark, "vault"))
+    return loaded.read(vault.UNKNOWN_LINK_TARGETS)
+
+
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that have orders."""
     return _dimension(spark, data_dir, dimensions.DATE)
@@ -185,10 +200,36 @@ def star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.load_star(spark, data_dir, loaded.location, star_location).read(star.INTEGRITY)
 
 
+def traced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star from a vault that is one delivery behind the stage, and trace its orders."""
+    days = sorted({delivery.batch_date for delivery in vault.staged_sizes(spark, data_dir)})
+    through = max(days[:-1], default=date.min)
+    loaded = vault.load_vault(spark, data_dir, scratch_folder(spark, "vault"), through)
+    fed = star.load_star(spark, data_dir, loaded.location, scratch_folder(spark, "star"))
+    return lineage.order_trace(loaded, fed)
+
+
+def generated_shop(spark: SparkSession, data_dir: str, day: date = date(2025, 1, 1)) -> DataFrame:
+    """Write a made-up shop as large as the stage to CSV files, and return the rows of all four."""
+    kinds = (CLIENTS, PRODUCTS, ORDERS, WAREHOUSES)
+    shop = SyntheticShop(*(max(1, entity.read(spark, data_dir).count()) for entity in kinds))
+    folder = scratch_folder(spark, "shop")
+    shop.export(spark, day, folder)
+    written = union_all(
+        read_csv(spark, f"{folder}/{entity.table}", entity.read(spark, data_dir).schema[:-1], False)
+        .withColumnRenamed(entity.key, "id")
+        .withColumn("table_name", F.lit(entity.name))
+        .to(StructType.fromDDL(_SHOP_COLUMNS))
+        for entity in kinds
+    )
+    return written.withColumn("order_date", F.col("order_date").cast("date"))
+
+
 def exported_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four stage tables as CSV, and return the client files read back."""
     tables = {entity.table: entity.read(spark, data_dir) for entity in ENTITIES}
-    folder = export_csv(spark, tables, scratch_folder(spark, "export"))
+    folder = scratch_folder(spark, "export")
+    export_csv(spark, tables, folder)
     return read_csv(spark, f"{folder}/{CLIENTS.table}", tables[CLIENTS.table].schema)
 
 
@@ -224,13 +265,13 @@ def clients_appended_with_defaults(spark: SparkSession, data_dir: str) -> DataFr
 def rebuilt_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a table through its life cycle: drop, create, empty, refill and lose a column."""
     orders = ORDERS.read(spark, data_dir)
-    with scratch_store(spark, "layer").transaction() as store:
-        store.drop("orders")
-        store.replace("orders", orders)
-        store.truncate("orders")
-        store.append("orders", orders)
-        store.drop_column("orders", "client_id")
-    return store.read("orders")
+    layer = WorkTables(spark)
+    layer.drop("orders")
+    layer.create("orders", orders)
+    layer.truncate("orders")
+    layer.append("orders", orders)
+    layer.drop_column("orders", "client_id")
+    return layer.read("orders")
 
 
 def _declared_clients(load_time: Column) -> tuple[DeclaredColumn, ...]:
@@ -281,4 +322,4 @@ def _dimension(spark: SparkSession, data_dir: str, dimension: dimensions.Dimensi
 def _fact(spark: SparkSession, data_dir: str, fact: facts.Fact) -> DataFrame:
     with scratch_store(spark, "star").transaction() as store:
         star.load_facts(store, CurrentState(spark, data_dir), [fact])
-    return facts.read_fact(store, fact)
+    return facts.read_fact(store, fact).drop(facts.MONTH)

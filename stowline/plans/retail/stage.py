@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowline.filesystem import ClusterPath
 from stowline.functions.literals import literal
-from stowline.operators.changes import union_all
+from stowline.operators.changes import union_all, unseen
 from stowline.plans.retail.cleansing import ENTITIES
 from stowline.runtime import run_together
 from stowline.sources.csv_files import read_csv
 from stowline.sources.store import Store
 from stowline.sources.tables import SCHEMAS
 
+LOADED_FILES = "loaded_files"
+_GLOB_SIGNS = r"[][{}*?\\]"
 _DELIVERY_PREFIX = "batch_date="
 _DELIVERIES_PER_COMMIT = 10
 
@@ -31,40 +37,41 @@ def delivery_folder(input_folder: str, table: str, day: date | str) -> str:
     return f"{input_folder}/{table}/{_DELIVERY_PREFIX}{day}"
 
 
-def load_stage(spark: SparkSession, input_folder: str, stage_location: str) -> Store:
-    """Append every delivery under ``input_folder`` that the stage doesn't hold yet.
+def load_stage(
+    spark: SparkSession, input_folder: str, stage_location: str, line_breaks_in_values: bool = True
+) -> Store:
+    """Append every CSV file under ``input_folder`` that the stage hasn't loaded, known by its path.
 
-    A delivery is a folder ``<table>/batch_date=<yyyy-MM-dd>`` of CSV files. It is stored whole or
-    not at all, and a stopped job keeps those it had finished. Malformed deliveries fail the job,
-    after the sound ones have been stored.
+    Files lie in folders ``<table>/batch_date=<yyyy-MM-dd>``, and may join a day that was loaded
+    before. A folder's new files are stored all or not at all, together with their entries in
+    ``loaded_files``, and a stopped job keeps the folders it had finished. A malformed file fails
+    the job, after the sound folders have been stored.
     """
     if not ClusterPath(spark, input_folder).exists():
         raise FileNotFoundError(f"There is no input folder {input_folder}")
     schemas = {entity.table: StructType.fromDDL(SCHEMAS[entity.table]) for entity in ENTITIES}
     with Store(spark, stage_location).transaction() as stage:
+        stage.create(LOADED_FILES, StructType.fromDDL("file string"))
         for table, schema in schemas.items():
             stage.create(table, schema, partition_by=["batch_date"])
-            stage.progress.setdefault(table, [])
     failures: dict[str, Exception] = {}
 
-    def load_delivery(table: str, day: str) -> None:
-        folder = delivery_folder(input_folder, table, day)
+    def load_delivery(table: str, day: str, files: list[str]) -> list[str]:
+        paths = [re.sub(_GLOB_SIGNS, r"\\\g<0>", f"{input_folder}/{file}") for file in files]
         try:
-            rows = read_csv(spark, folder, schemas[table][:-1])
+            rows = read_csv(spark, paths, schemas[table][:-1], line_breaks_in_values)
             stage.append(table, rows.withColumn("batch_date", literal(date.fromisoformat(day))))
-            stage.progress[table].append(day)
         except Exception as error:
-            failures[folder] = error
-
-    loads = [
-        partial(load_delivery, table, day)
-        for table in schemas
-        for day in _delivered_days(spark, f"{input_folder}/{table}")
-        if day not in stage.progress[table]
-    ]
+            failures[delivery_folder(input_folder, table, day)] = error
+            return []
+        return files
+
+    loads = [partial(load_delivery, *delivery) for delivery in _new_files(stage, input_folder)]
     for start in range(0, len(loads), _DELIVERIES_PER_COMMIT):
         with stage.transaction():
-            run_together(spark, loads[start : start + _DELIVERIES_PER_COMMIT])
+            loaded = run_together(spark, loads[start : start + _DELIVERIES_PER_COMMIT])
+            entries = pa.table({"file": pa.array(chain(*loaded), pa.string())})
+            stage.append(LOADED_FILES, spark.createDataFrame(entries).coalesce(1))
     if failures:
         message = f"Could not load {', '.join(sorted(failures))}"
         raise DeliveryError(message) from failures[min(failures)]
@@ -89,6 +96,39 @@ def delivery_profile(stage: Store) -> DataFrame:
     return union_all(profiles)
 
 
-def _delivered_days(spark: SparkSession, table_folder: str) -> list[str]:
-    names = ClusterPath(spark, table_folder).child_names()
-    return [n.removeprefix(_DELIVERY_PREFIX) for n in names if n.startswith(_DELIVERY_PREFIX)]
+def growth_by_run(stages: Sequence[Store]) -> DataFrame:
+    """The ``delivery_profile`` of a stage after each of several runs, with the rows each added.
+
+    A delivery has a line for every run, with zeros before its first file came.
+    """
+    measures = ("row_count", "distinct_rows", "null_cells", "text_chars")
+    profiles = union_all(
+        delivery_profile(stage).withColumn(
+            "run_no", F.lit(run)
+        ) for run, stage in enumerate(stages, 1)
+    )
+    by_run = F.map_from_entries(F.collect_list(F.struct("run_no", F.struct(*measures))))
+    added = "zeroifnull(runs[run_no].row_count) - zeroifnull(runs[run_no - 1].row_count)"
+    return (
+        profiles.groupBy("table_name", "batch_date")
+        .agg(by_run.alias("runs"))
+        .withColumn("run_no", F.expr(f"explode(sequence(1, {len(stages)}))"))
+        .selectExpr(
+            "run_no",
+            "table_name",
+            "batch_date",
+            f"{added} AS added_rows",
+            *(f"zeroifnull(runs[run_no].{name}) AS {name}" for name in measures),
+        )
+    )
+
+
+def _new_files(stage: Store, input_folder: str) -> list[Row]:
+    """The (table, day, files) of each folder with unloaded files, whose paths a read must name."""
+    tables = "|".join(entity.table for entity in ENTITIES)
+    layout = f"/(({tables})/{_DELIVERY_PREFIX}([^/]*)/.+)$"
+    listing = stage.spark.read.format("binaryFile").load(input_folder, recursiveFileLookup=True)
+    found = listing.select(*(F.regexp_extract("path", layout, group) for group in (1, 2, 3)))
+    found = found.toDF("file", "table", "day").where("file <> ''")
+    waiting = unseen(found, stage.read(LOADED_FILES), ["file"])
+    return sorted(waiting.groupBy("table", "day").agg(F.collect_list("file")).collect())

@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stowline.operators.changes import union_all
+from stowline.operators.changes import union_all, unseen
 from stowline.operators.joins import lookup
+from stowline.plans.retail.cleansing import ORDERS
 from stowline.plans.retail.current import CurrentState
 from stowline.plans.retail.dimensions import DIMENSIONS, Dimension, load_dimension
 from stowline.plans.retail.facts import ACTIVITIES, FACTS, SALES, Fact, load_fact
@@ -16,6 +18,7 @@ from stowline.runtime import run_together
 from stowline.sources.store import Store
 
 INTEGRITY = "integrity"
+CHOSEN_LINKS = "chosen_links"
 
 
 def load_star(
@@ -28,11 +31,15 @@ def load_star(
     """Bring the dimensions up to date with the vault, rebuild the facts, and check the result.
 
     Facts are rebuilt rather than appended to, because they are stated at current prices and for
-    current orders. The new star is published only if its ``integrity`` report is clean.
+    current orders. An order or correction that only the stage has reaches none of the tables, and
+    ``chosen_links`` records which of the vault's links each order was loaded by. The new star is
+    published only if its ``integrity`` report is clean.
     """
     state = CurrentState(spark, stage_location, Store(spark, vault_location), feeds_location)
     with Store(spark, star_location).transaction() as star:
         load_facts(star, state, FACTS)
+        chosen = state.entity(ORDERS).select("order_id", "client_id", "product_id")
+        star.replace(CHOSEN_LINKS, chosen.toDF("orderid", "clientid", "productid"))
         star.replace(INTEGRITY, integrity_report(star))
         faulty = "distinct_keys <> row_count OR broken_references > 0"
         if faults := star.read(INTEGRITY).where(faulty).collect():
@@ -50,17 +57,30 @@ def load_facts(star: Store, state: CurrentState, facts: Sequence[Fact]) -> None:
 
 
 def integrity_report(star: Store) -> DataFrame:
-    """Per table: its rows, distinct keys, rows with a broken reference, and control totals."""
+    """Per table: its rows, distinct keys, rows with a broken reference, and control totals.
+
+    References are checked on a fact's distinct keys. Its rows are joined only to count the damage.
+    """
     reports = [_totals(dimension, star.read(dimension.name)) for dimension in DIMENSIONS]
-    for fact in FACTS:
-        rows = star.read(fact.name)
-        for role in fact.roles:
+    sound = run_together(star.spark, (_unknown_keys(star, fact).isEmpty for fact in FACTS))
+    for fact, is_sound in zip(FACTS, sound):
+        rows, broken = star.read(fact.name), "false"
+        for role in () if is_sound else fact.roles:
             rows = lookup(rows, role.key_map(star), role.key, "left")
-        broken = " OR ".join(f"{role.natural} IS NULL" for role in fact.roles)
+            broken += f" OR {role.natural} IS NULL"
         reports.append(_totals(fact, rows, broken, fact.quantity, fact.amount))
     return union_all(reports)
 
 
+def _unknown_keys(star: Store, fact: Fact) -> DataFrame:
+    used = star.read(fact.name).select(F.posexplode(F.array(*(role.key for role in fact.roles))))
+    known = union_all(
+        role.key_map(star).select(F.lit(number), role.key).toDF(*used.columns)
+        for number, role in enumerate(fact.roles)
+    )
+    return unseen(used.distinct(), known, used.columns)
+
+
 def _totals(
     table: Dimension | Fact,
     rows: DataFrame,
@@ -68,11 +88,20 @@ def _totals(
     quantity: str | None = None,
     amount: str | None = None,
 ) -> DataFrame:
-    return rows.selectExpr(
+    """Keys come in dense runs, so bitmaps count the distinct ones exactly with hardly a shuffle."""
+    sums = {
+        "row_count": "count(*)",
+        "distinct_keys": f"bitmap_count(bitmap_construct_agg(bitmap_bit_position({table.key})))",
+        "broken_references": f"count_if({broken})",
+        "total_quantity": f"sum(bigint({quantity or 'NULL'}))",
+        "total_amount": f"sum(CAST({amount or 'NULL'} AS decimal(20,2)))",
+    }
+    runs = rows.groupBy(F.bitmap_bucket_number(table.key))
+    return runs.agg(*(F.expr(total).alias(name) for name, total in sums.items())).selectExpr(
         f"'{table.name}' AS table_name",
-        "count(*) AS row_count",
-        f"count(DISTINCT {table.key}) AS distinct_keys",
-        f"count_if({broken}) AS broken_references",
-        f"sum(bigint({quantity or 'NULL'})) AS total_quantity",
-        f"sum(CAST({amount or 'NULL'} AS decimal(20,2))) AS total_amount",
+        "coalesce(sum(row_count), 0) AS row_count",
+        "coalesce(sum(distinct_keys), 0) AS distinct_keys",
+        "coalesce(sum(broken_references), 0) AS broken_references",
+        "sum(total_quantity) AS total_quantity",
+        "CAST(sum(total_amount) AS decimal(30,2)) AS total_amount",
     )

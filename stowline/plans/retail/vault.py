@@ -5,15 +5,14 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowline.functions.dates import midnight
 from stowline.functions.literals import literal
 from stowline.operators.allocation import allocate
-from stowline.operators.changes import greatest_per_key, union_all
+from stowline.operators.changes import greatest_per_key, union_all, unseen
 from stowline.operators.history import new_versions, open_versions, with_end_dates
-from stowline.operators.quality import orphans
 from stowline.plans.retail.cleansing import (
     CLIENTS,
     ENTITIES,
@@ -38,11 +37,13 @@ def load_vault(
 ) -> Store:
     """Load the staged deliveries up to ``through`` that the vault doesn't hold yet.
 
-    Any number of deliveries are loaded in one pass, with the same result as one at a time.
+    Any number of deliveries are loaded in one pass, with the same result as one at a time. If an
+    entity's newest loaded delivery has gained rows, it is loaded afresh. Rows for an earlier day
+    are refused, because closed versions never change.
     """
     vault = Store(spark, vault_location)
     staged = {entity.name: entity.read(spark, stage_location) for entity in ENTITIES}
-    pending = _pending_deliveries(vault, staged, through)
+    pending = _pending_deliveries(vault, staged_sizes(spark, stage_location), through)
     if ALLOCATION in vault and not any(pending.values()):
         return vault
 
@@ -50,20 +51,31 @@ def load_vault(
         loads = []
         # Orders, by far the largest, are started first.
         for entity in reversed(ENTITIES):
+            for day in pending[entity.name].keys() & loaded_deliveries(vault, entity):
+                _take_back(vault, entity, day)
             rows = delivered_on(staged[entity.name], pending[entity.name])
             loads += [partial(load, vault, entity, rows) for load in (load_satellite, load_hub)]
             if entity is ORDERS:
                 loads += [partial(load_order_link, vault, link, rows) for link in ORDER_LINKS]
-            days = [*loaded_deliveries(vault, entity), *pending[entity.name]]
-            vault.progress[entity.name] = [day.isoformat() for day in days]
+            sizes = vault.progress.setdefault(entity.name, {})
+            sizes.update({day.isoformat(): size for day, size in pending[entity.name].items()})
         run_together(spark, loads)
         run_together(spark, [partial(_reallocate, vault), partial(_report_unknown_targets, vault)])
     return vault
 
 
+def staged_sizes(spark: SparkSession, stage_location: str) -> list[Row]:
+    """The (entity, batch_date, count) of each staged delivery."""
+    dated = (
+        entity.read(spark, stage_location).selectExpr(f"'{entity.name}' AS entity", "batch_date")
+        for entity in ENTITIES
+    )
+    return union_all(dated).groupBy("entity", "batch_date").count().collect()
+
+
 def loaded_deliveries(vault: Store, entity: Entity) -> list[date]:
     """The entity's deliveries that the vault holds, oldest first."""
-    return [date.fromisoformat(day) for day in vault.progress.get(entity.name, [])]
+    return sorted(map(date.fromisoformat, vault.progress.get(entity.name, {})))
 
 
 def load_hub(vault: Store, entity: Entity, staged: DataFrame) -> None:
@@ -124,23 +136,29 @@ def load_summary(vault: Store) -> DataFrame:
 
 
 def _pending_deliveries(
-    vault: Store, staged: dict[str, DataFrame], through: date
-) -> dict[str, list[date]]:
-    dated = [rows.selectExpr(f"'{name}' AS entity", "batch_date") for name, rows in staged.items()]
-    calendar = union_all(dated).distinct().collect()
-    pending = {}
-    for entity in ENTITIES:
-        loaded = loaded_deliveries(vault, entity)
-        days = {day for name, day in calendar if name == entity.name and day <= through}
-        pending[entity.name] = sorted(days.difference(loaded))
-        if loaded and (late := [day for day in pending[entity.name] if day < loaded[-1]]):
+    vault: Store, sizes: list[Row], through: date
+) -> dict[str, dict[date, int]]:
+    """Per entity, the deliveries that are new or have changed in size, with their sizes."""
+    pending = {entity.name: {} for entity in ENTITIES}
+    for name, day, size in sorted(sizes):
+        loaded = vault.progress.get(name, {})
+        if day > through or loaded.get(day.isoformat()) == size:
+            continue
+        if loaded and day.isoformat() < max(loaded):
             raise ValueError(
-                f"The {entity.name} delivery of {late[0]} is older than the loaded one of "
-                f"{loaded[-1]}. Closed versions never change: load a new vault to include it."
+                f"The {name} delivery of {day} is older than the loaded one of {max(loaded)}, and "
+                "has rows that the vault lacks. Closed versions never change: load a new vault."
             )
+        pending[name][day] = size
     return pending
 
 
+def _take_back(vault: Store, entity: Entity, day: date) -> None:
+    """Undo the entity's newest delivery; its tables are insert-only, so that is a filter."""
+    for name in (entity.hub, entity.satellite, *(ORDER_LINKS if entity is ORDERS else ())):
+        vault.replace(name, vault.read(name).where(F.to_date("load_date") < literal(day)))
+
+
 def _insert_first_seen(vault: Store, name: str, rows: DataFrame, keys: list[str]) -> None:
     first = rows.groupBy(*keys).agg(F.min("batch_date").alias("load_date"))
     vault.insert_missing(name, first.withColumns(load_stamp(midnight("load_date"))), keys)
@@ -158,6 +176,15 @@ def _report_unknown_targets(vault: Store) -> None:
     """List the linked clients and products that no hub knows; their links stay."""
     found = []
     for link, target in ORDER_LINKS.items():
-        missing = orphans(vault.read(link), target.key, vault.read(target.hub).select(target.key))
-        found.append(missing.selectExpr(f"'{link}' AS link_name", "missing_id", "row_count"))
+        linked = (
+            vault.read(link)
+            .groupBy(F.lit(link).alias("link_name"), target.key)
+            .agg(
+                F.count("*").alias("orders"),
+                F.min(ORDERS.key).alias("first_order_id"),
+                F.min("load_date").alias("first_load_date"),
+            )
+        )
+        missing = unseen(linked, vault.read(target.hub), [target.key])
+        found.append(missing.withColumnRenamed(target.key, "linked_id"))
     vault.replace(UNKNOWN_LINK_TARGETS, union_all(found))

@@ -6,7 +6,7 @@ null and a quoted one is empty text. Nothing is trimmed, and backslashes are ord
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -20,62 +20,99 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Spark reads any field equal to this marker as null. With the default, "" would be one.
-_UNUSED_NULL_MARKER = "\x00null\x00"
+_STRICT_READING = {
+    # Spark reads any field equal to this marker as null. With the default, "" would be one.
+    "nullValue": "\x00null\x00",
+    # The default is the NUL character, which would vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
+# A quoted or unquoted field with its comma, right after the one before.
+_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
 
 
-def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Write ``rows`` into the new ``folder``, as files that each start with a header."""
-    writer = rows.write.options(**_DIALECT, lineSep="\n")
+def write_csv(
+    rows: DataFrame, folder: str, partition_by: str | None = None, append: bool = False
+) -> None:
+    """Write files that each start with a header into ``folder``, which is new unless ``append``."""
+    writer = rows.write.mode("append" if append else "error").options(**_DIALECT, lineSep="\n")
     (writer.partitionBy(partition_by) if partition_by else writer).csv(folder)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, line_breaks_in_values: bool = True
+    spark: SparkSession,
+    paths: str | list[str],
+    schema: StructType,
+    line_breaks_in_values: bool = True,
 ) -> DataFrame:
-    """Read CSV files by column position, whatever their headers say.
+    """Read CSV files by column position, whatever their headers say. Large files are split.
 
-    Records may end in LF or CRLF. A wrong field count or a mistyped value fails the job. A file
-    whose values may hold line breaks is read by one task, so deliver many files; or switch
-    ``line_breaks_in_values`` off, which lets Spark split large ones.
+    Records may end in LF or CRLF. A wrong field count or a mistyped value fails the job. If no
+    value holds a line break, switch ``line_breaks_in_values`` off to save a pass and a shuffle.
     """
-    reader = spark.read.schema(", ".join(f"`{name}` string" for name in schema.names)).options(
-        **_DIALECT,
-        nullValue=_UNUSED_NULL_MARKER,
-        # The default is the NUL character, which would vanish from quoted values.
-        charToEscapeQuoteEscaping='"',
-        mode="FAILFAST",
-        unescapedQuoteHandling="RAISE_ERROR",
-    )
+    if line_breaks_in_values:
+        texts = _fields(_records(spark, paths), schema.names)
+    else:
+        reader = spark.read.schema(", ".join(f"`{name}` string" for name in schema.names))
+        texts = reader.options(**_DIALECT, **_STRICT_READING).csv(paths)
+    return texts.select(*map(_typed, schema))
+
 
-    def records(ending: str) -> DataFrame:
-        return reader.csv(path, multiLine=True, lineSep=ending)
-
-    if not line_breaks_in_values:
-        return reader.csv(path).select(*map(_typed, schema))
-
-    # Left to detect CRLF itself, Spark would turn the CRLF inside values into LF. So records are
-    # cut at LF, and the CR that this leaves on an unquoted last field is removed.
-    last = schema.fields[-1]
-    without_return = F.regexp_replace(F.nullif(F.col(last.name), F.lit("\r")), r"\r\z", "")
-    literal = _files_with_quoted_returns(spark, path) if last.dataType == StringType() else {}
-    file_path = F.col("_metadata.file_path")
-    ordinary = records("\n").where(~file_path.isin(sum(literal.values(), [])))
-    parts = [ordinary.withColumn(last.name, without_return)]
-    parts += [records(ending).where(file_path.isin(files)) for ending, files in literal.items()]
-    return union_all([part.select(*map(_typed, schema)) for part in parts])
-
-
-def _files_with_quoted_returns(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """By record ending, the rare files in which a last field's own final CR must be kept."""
-    line = F.col("value")
-    suspects = spark.read.text(path, lineSep="\n").where(
-        line.endswith('\r"') | line.endswith('\r"\r')
+def _records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The ``record`` texts after each file's header, put together from its lines.
+
+    A record of several lines runs from one line with an odd number of quotes to the next. So a
+    split needs to know only how many such lines the splits before it have.
+    """
+    split = ["file", "start", "size"]
+    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+        "value",
+        "xxhash64(_metadata.file_path) AS file",
+        "_metadata.file_block_start AS start",
+        "_metadata.file_block_length AS size",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
     )
-    endings = suspects.groupBy("_metadata.file_path").agg(
-        F.min(F.when(line.endswith("\r"), "\r\n").otherwise("\n")).alias("ending")
+    in_file = Window.partitionBy("file").orderBy("start")
+    splits = lines.groupBy(*split).agg(F.sum("odd").alias("odd"))
+    splits = splits.select(*split, (F.sum("odd").over(in_file) - F.col("odd")).alias("earlier"))
+
+    in_split = Window.partitionBy(*split).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = F.coalesce("earlier", F.raise_error("The files changed while they were being read"))
+    placed = (
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .join(splits, split, "left")
+        .withColumn("odd_so_far", earlier + F.sum("odd").over(in_split))
+        .withColumn("is_header", (F.col("start") == 0) & (F.row_number().over(in_split) == 1))
+    )
+    is_whole = F.expr("odd = 0 AND odd_so_far % 2 = 0")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "place", "value")))["value"]
+    rejoined = (
+        placed.where(~is_whole)
+        .groupBy("file", F.expr("(odd_so_far + 1) DIV 2"))
+        .agg(F.array_join(in_order, "\n").alias("value"), F.bool_or("is_header").alias("is_header"))
+    )
+    parts = (placed.where(is_whole), rejoined)
+    records = union_all(part.select("value", "is_header") for part in parts)
+    records = records.where(~F.col("is_header") & ~F.col("value").isin("", "\r"))
+    return records.select(F.regexp_replace("value", r"\r\z", "").alias("record"))
+
+
+def _fields(records: DataFrame, names: list[str]) -> DataFrame:
+    """One text column per name, from records that consist of exactly as many fields."""
+    fields = F.regexp_extract_all(F.expr("record || ','"), F.lit(_FIELD))
+    sound = f"size(fields) = {len(names)} AND array_join(fields, ',') = record"
+    checked = records.withColumn("fields", fields).selectExpr(
+        f"if({sound}, fields, raise_error('This is not a record: ' || record)) AS fields"
+    )
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).when(field != "", field)
+
+    return checked.select(
+        *(unquoted(F.col("fields")[n]).alias(name) for n, name in enumerate(names))
     )
-    return dict(endings.groupBy("ending").agg(F.collect_list("file_path")).collect())
 
 
 def _typed(field: StructField) -> Column:

@@ -11,35 +11,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.filesystem import ClusterPath
 from stowline.operators.joins import lookup
 from stowline.runtime import parallelism, run_together
 from stowline.sources.csv_files import write_csv
-from stowline.sources.store import Store
 
 # Spark pads a file's number to five digits, so name order is write order only up to here.
 _MAX_SORTED_FILES = 100_000
 
 
-def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], location: str) -> str:
-    """Write each table to a CSV folder of its name, and return the folder that holds them.
+def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], location: str) -> None:
+    """Write each table to the CSV folder ``<location>/<name>``, in place of an earlier export.
 
-    Once all tables are written, this export replaces the earlier one as ``current_export``.
-    Consumers therefore never see a mixture of two exports, or half of one.
+    All tables are written aside first and then renamed into place, so a failed export changes
+    nothing. The folders that they replace are kept under ``_replaced``, for a retention policy.
     """
-    log = Store(spark, location)
-    name = f"export-{uuid.uuid4().hex[:12]}"
-    with log.transaction():
-        folder = f"{log.location}/{name}"
-        writes = (partial(write_csv, rows, f"{folder}/{table}") for table, rows in tables.items())
+    run = uuid.uuid4().hex[:12]
+    drafts = f"{location}/_writing-{run}"
+    try:
+        writes = (partial(write_csv, rows, f"{drafts}/{name}") for name, rows in tables.items())
         run_together(spark, writes)
-        log.progress["export"] = name
-    return folder
-
-
-def current_export(spark: SparkSession, location: str) -> str:
-    """The folder of the latest finished ``export_csv`` to ``location``."""
-    log = Store(spark, location)
-    return f"{log.location}/{log.progress['export']}"
+        for name in tables:
+            if (published := ClusterPath(spark, f"{location}/{name}")).exists():
+                published.move_to(ClusterPath(spark, f"{location}/_replaced/{run}/{name}"))
+            ClusterPath(spark, f"{drafts}/{name}").move_to(published)
+    finally:
+        ClusterPath(spark, drafts).remove_tree()
 
 
 def write_sorted(rows: DataFrame, key: str, folder: str, files: int | None = None) -> None:
@@ -47,7 +44,9 @@ def write_sorted(rows: DataFrame, key: str, folder: str, files: int | None = Non
 
     Ranges are cut on the key and a salt, so a key with very many rows spans several files.
     """
-    files = min(files or parallelism(rows.sparkSession), _MAX_SORTED_FILES)
+    files = files or parallelism(rows.sparkSession)
+    if files > _MAX_SORTED_FILES:
+        raise ValueError(f"Name order holds for at most {_MAX_SORTED_FILES} files, not {files}")
     ascending = F.asc_nulls_last(key)
     salted = rows.withColumn("_salt", F.xxhash64(*rows.columns, F.spark_partition_id()))
     ranged = salted.repartitionByRange(files, ascending, "_salt").drop("_salt")

@@ -11,9 +11,11 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,7 +136,7 @@ class Store:
         """
         table = self._tables.get(name)
         if table is None:
-            self.replace(name, rows)
+            self.replace(name, rows.sortWithinPartitions(*keys))
             return
         changes = self._fitted(name, rows).withColumn("_gone", F.lit(False))
         if deleted is not None:
@@ -142,25 +144,9 @@ class Store:
             changes = changes.unionByName(gone, allowMissingColumns=True)
         table.upsert_count += 1
         changes = changes.withColumn("_upsert_no", F.lit(table.upsert_count))
-        table.upserts.append(self._write(name, table, changes))
+        table.upserts.append(self._write(name, table, changes.sortWithinPartitions(*keys)))
         table.keys = list(keys)
 
-    def truncate(self, name: str) -> None:
-        """Empty the table and keep its columns."""
-        table = self._tables[name]
-        self._tables[name] = _Table(table.schema, table.partition_by)
-
-    def drop(self, name: str) -> None:
-        """Forget the table, if there is one."""
-        self._tables.pop(name, None)
-
-    def drop_column(self, name: str, column: str) -> None:
-        """Rewrite the table without ``column``."""
-        rows = self.read(name)
-        if column not in rows.columns:
-            raise ValueError(f"{name} has no column {column}")
-        self.replace(name, rows.drop(column))
-
     def compact(self) -> None:
         """Rewrite each table of several folders into one, with its upserts applied."""
         for name, table in list(self._tables.items()):
@@ -174,8 +160,10 @@ class Store:
             for folders, schema in kinds:
                 recent = [folder for folder in folders if not folder.endswith(_MERGED)]
                 if len(recent) > limit:
-                    merged = self._write(name, table, self._scan(name, schema, recent), _MERGED)
-                    folders[-len(recent) :] = [merged]
+                    rows = self._scan(name, schema, recent)
+                    if folders is table.upserts:
+                        rows = greatest_per_key(rows, table.keys, ["_upsert_no"])
+                    folders[-len(recent) :] = [self._write(name, table, rows, _MERGED)]
 
     def unused_folders(self) -> list[str]:
         """Superseded and half-written folders, which a retention policy may clear between runs."""
@@ -189,10 +177,14 @@ class Store:
         return [f"{self.location}/{folder}" for folder in found if folder not in used]
 
     def _open_last_commit(self) -> None:
-        names = ClusterPath(self.spark, f"{self.location}/commits").child_names()
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self._version = max(versions, default=0)
-        commit = json.loads(self._commit_file(self._version).read_text()) if versions else {}
+        """Versions have no gaps, so the last is found by bisection instead of a long listing."""
+
+        def missing(version: int) -> bool:
+            return not self._commit_file(version).exists()
+
+        beyond = next(1 << bits for bits in count() if missing(1 << bits))
+        self._version = bisect_left(range(1, beyond), True, key=missing)
+        commit = json.loads(self._commit_file(self._version).read_text()) if self._version else {}
         self._tables = {name: _Table(**table) for name, table in commit.get("tables", {}).items()}
         self.progress: dict[str, Any] = commit.get("progress", {})
 

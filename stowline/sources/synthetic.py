@@ -13,6 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.sources.exports import export_csv
+
 # The regions and product categories of the generated shop.
 REGIONS = ("Moscow", "Tula", "Saint-Peterburg", "Kazan")
 CATEGORIES = ("Electronics", "Clothing", "Books", "For car")
@@ -42,6 +44,10 @@ class SyntheticShop:
             "stage_orders": self.orders(spark, as_of),
         }
 
+    def export(self, spark: SparkSession, as_of: date, folder: str) -> None:
+        """Write the four tables as CSV folders, in place of those of an earlier run."""
+        export_csv(spark, self.tables(spark, as_of), folder)
+
     def clients(self, spark: SparkSession) -> DataFrame:
         """Clients with a name, an email address, a phone in one of a few formats and a region."""
         given, family = self._word("given", 2), self._word("family", 3)

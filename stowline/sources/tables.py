@@ -19,6 +19,9 @@ SCHEMAS = {
         "order_id bigint, client_id bigint, product_id bigint, order_date string, quantity int, "
         "batch_date date"
     ),
+    "order_corrections": (
+        "order_id bigint, client_id bigint, product_id bigint, order_date string, quantity int"
+    ),
     "stage_stock": (
         "product_id bigint, record_type string, warehouse_id bigint, "
         "destination_warehouse_id bigint, stock_date date, quantity_on_hand int, "

@@ -46,7 +46,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     }
     repeated = {**draw.retail(), **draw.extracts()}
     repeated.update(api_calls=draw.calls(300), chat_messages=draw.messages(900))
-    return {**once, **{name: draw.with_copies(rows) for name, rows in repeated.items()}}
+    tables = {**once, **{name: draw.with_copies(rows) for name, rows in repeated.items()}}
+    corrections = [row[:-1] for row in draw.retail()["stage_orders"][:80]]
+    return {**tables, "order_corrections": draw.with_copies(corrections)}
 
 
 def random_page(rng: random.Random) -> str:

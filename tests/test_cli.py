@@ -39,13 +39,13 @@ def test_a_jobs_table_can_be_queried_and_exported(spark, awkward_dir, tmp_path,
     assert "|900|" in run("sql", location, "SELECT sum(messages) AS n FROM hourly_traffic")
 
     stored = Store(spark, location).read("hourly_traffic")
-    exported = run("export-csv", location, f"{tmp_path}/csv")
-    assert bag(read_csv(spark, f"{exported}/hourly_traffic", stored.schema)) == bag(stored)
+    run("export-csv", location, f"{tmp_path}/csv")
+    assert bag(read_csv(spark, f"{tmp_path}/csv/hourly_traffic", stored.schema)) == bag(stored)
     run("export-sorted", location, "hourly_traffic", "hour_start", f"{tmp_path}/sorted")
     assert bag(spark.read.parquet(f"{tmp_path}/sorted")) == bag(stored)
 
 
-def test_an_index_follows_its_folder(spark, tmp_path):
+def test_an_index_follows_its_folder_and_can_be_searched(spark, tmp_path, capsys):
     for job, notes in (("notes-index", {"a": "old", "b": "gone"}), ("notes-refresh", {"a": "new"})):
         (tmp_path / job).mkdir()
         for name, text in notes.items():
@@ -53,3 +53,5 @@ def test_an_index_follows_its_folder(spark, tmp_path):
         main([job, str(tmp_path / job), f"{tmp_path}/index"])
     indexed = Store(spark, f"{tmp_path}/index").read("notes")
     assert bag(indexed.select("file_path", "text")) == bag([("a.md", "new")])
+    main(["notes-search", f"{tmp_path}/index", "what is new?", "--k", "1", "--threshold", "0.3"])
+    assert "a.md" in capsys.readouterr().out

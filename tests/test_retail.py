@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+import csv
 import re
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from stowline.functions.contacts import EMAIL_PATTERN
-from stowline.plans.retail import star, vault, warehouse
+from stowline.plans.retail import queries, star, vault, warehouse
 from stowline.plans.retail.audit import key_growth
 from stowline.plans.retail.cleansing import ENTITIES, delivered_on
+from stowline.plans.retail.dimensions import DIMENSIONS
+from stowline.plans.retail.facts import FACTS
 from stowline.plans.retail.identity import identity_groups
+from stowline.plans.retail.lineage import order_trace
 from stowline.plans.retail.reports import monthly_sales
-from stowline.plans.retail.stage import DeliveryError, delivery_folder, load_stage
+from stowline.plans.retail.stage import LOADED_FILES, DeliveryError, delivery_folder, load_stage
 from stowline.sources.csv_files import write_csv
 from stowline.sources.store import Store
+from stowline.specifications import specification
 from tests import by_hand
-from tests.awkward_data import BATCHES
+from tests.awkward_data import BATCHES, TEXTS
+from tests.comparison import assert_table_matches
 from tests.plans import plan_of
 from tests.tables import bag, read_rows, write_tables
 
@@ -34,9 +40,11 @@ SHOP = {
     ],
     "stage_products": [
         (1, "tea", "Food", Decimal("2.50"), JANUARY),
-        (1, "tea", "Food", Decimal("3.00"), APRIL),
+        (1, "chai", "Food", Decimal("3.00"), APRIL),
+    ],
+    "stage_warehouses": [
+        (1, "north", 10, JANUARY), (2, "west", 1, JANUARY), (2, "south", 1, APRIL)
     ],
-    "stage_warehouses": [(1, "north", 10, JANUARY), (2, "south", 1, JANUARY)],
     "stage_orders": [
         (9, 5, 1, "2023-12-30", 3, JANUARY),
         (9, 5, 1, "2023-12-31", 3, APRIL),
@@ -59,7 +67,8 @@ def test_the_stage_equals_what_was_delivered(spark, awkward_dir, tmp_path):
     for entity in ENTITIES:
         write_csv(entity.read(spark, awkward_dir), f"{tmp_path}/in/{entity.table}", "batch_date")
     stage = load_stage(spark, f"{tmp_path}/in", f"{tmp_path}/stage")
-    assert contents(stage) == {e.table: bag(read_rows(awkward_dir, e.table)) for e in ENTITIES}
+    for entity in ENTITIES:
+        assert bag(stage.read(entity.table)) == bag(read_rows(awkward_dir, entity.table))
     one_delivery = delivered_on(stage.read("stage_orders"), BATCHES[:1])
     assert re.search(r"PartitionFilters: \[[^\]]*batch_date", plan_of(one_delivery))
 
@@ -83,6 +92,30 @@ def test_a_bad_delivery_adds_nothing_and_is_the_only_one_loaded_on_restart(spark
     assert bag(stage.read("stage_warehouses")) == bag([*first, (2, "south", 20, APRIL)])
 
 
+def test_a_further_file_of_a_loaded_day_is_appended_once(spark, tmp_path):
+    folder = Path(delivery_folder(str(tmp_path), "stage_warehouses", JANUARY))
+    folder.mkdir(parents=True)
+    for name in ("first.csv", "second [1] {a} *%20.csv", "first.csv"):
+        (folder / name).write_text("a,b,c\n1,north,10\n")
+        stage = load_stage(spark, str(tmp_path), f"{tmp_path}/stage")
+    assert bag(stage.read("stage_warehouses")) == {(1, "north", 10, JANUARY): 2}
+    assert stage.read(LOADED_FILES).count() == 2
+
+
+def test_one_large_file_with_line_breaks_in_values_loads_in_several_tasks(
+    spark, many_partitions, configure, tmp_path
+):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    texts = [*(text for text in TEXTS if text), '"\n1,"x",2\n"', "long\r\n" * 2000]
+    rows = [(n, texts[n % 97 % len(texts)], n) for n in range(120)]
+    folder = Path(delivery_folder(str(tmp_path), "stage_warehouses", JANUARY))
+    folder.mkdir(parents=True)
+    with open(folder / "large.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("a", "two\nlines", "c"), *rows])
+    stored = load_stage(spark, str(tmp_path), f"{tmp_path}/stage").read("stage_warehouses")
+    assert bag(stored.drop("batch_date")) == bag(rows) and len(stored.inputFiles()) > 4
+
+
 def test_a_missing_input_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_stage(spark, f"{tmp_path}/mistyped", f"{tmp_path}/stage")
@@ -103,6 +136,63 @@ def test_the_vault_refuses_a_back_dated_delivery(spark, tmp_path):
         vault.load_vault(spark, shop_through(tmp_path / "all", APRIL), f"{tmp_path}/vault")
 
 
+def test_late_rows_of_the_newest_delivery_reach_the_star_only_through_the_vault(spark, tmp_path):
+    def stage_with(name: str, *orders: tuple) -> str:
+        return write_tables(
+            tmp_path / name, **{**SHOP, "stage_orders": [*SHOP["stage_orders"], *orders]}
+        )
+
+    location = f"{tmp_path}/vault"
+    vault.load_vault(spark, stage_with("first"), location)
+    grown = stage_with(
+        "grown", (8, 5, 1, "2024-02-02", 1, APRIL), (4, 78, 1, "2024-03-03", 1, APRIL)
+    )
+    behind = star.load_star(spark, grown, location, f"{tmp_path}/star")
+    last_day = date(2023, 12, 31)
+    assert bag(behind.read("dim_order").drop("orderkey")) == bag([(9, last_day), (4, last_day)])
+    assert bag(behind.read("dim_date").select("datevalue")) == bag([(last_day,)])
+    assert bag(behind.read("fact_sales").select("orderid", "yearmonth")) == {(9, 202312): 2}
+    one_month = behind.read("fact_sales").where("yearmonth = 202312")
+    assert re.search(r"PartitionFilters: \[[^\]]*yearmonth", plan_of(one_month))
+
+    caught_up = vault.load_vault(spark, grown, location)
+    assert contents(caught_up) == contents(vault.load_vault(spark, grown, f"{tmp_path}/fresh"))
+    with pytest.raises(ValueError, match="orders delivery of 2024-01-01"):
+        vault.load_vault(spark, stage_with("older", (7, 5, 1, "2024-01-01", 1, JANUARY)), location)
+
+
+def test_the_trace_of_a_lagging_vault_equals_a_load_without_the_newest_delivery(
+    spark, awkward_dir, tmp_path
+):
+    tables = {name: read_rows(awkward_dir, name) for name in ("stage_stock", "stage_activities")}
+    for entity in ENTITIES:
+        tables[entity.table] = [
+            r for r in read_rows(awkward_dir, entity.table) if r[-1] < BATCHES[-1]
+        ]
+    traced = queries.traced_orders(spark, awkward_dir).toArrow()
+    assert_table_matches(traced, specification(order_trace), write_tables(tmp_path, **tables))
+
+
+def test_broken_references_and_repeated_keys_are_counted(spark, tmp_path):
+    damaged = Store(spark, str(tmp_path))
+    for dimension in DIMENSIONS:
+        damaged.replace(
+            dimension.name, spark.sql(f"SELECT 1L {dimension.key}, 1 {dimension.natural}")
+        )
+    for fact in FACTS:
+        keys = (
+            f"if(id = {n}, NULL, 1 + id DIV 9) AS {role.key}" for n, role in enumerate(fact.roles)
+        )
+        measures = (f"1 AS {name}" for name in (fact.quantity, fact.amount) if name)
+        damaged.replace(
+            fact.name, spark.range(10).selectExpr(f"id % 8 AS {fact.key}", *keys, *measures)
+        )
+    report = star.integrity_report(damaged).where("row_count > 1").drop(
+        "total_quantity", "total_amount"
+    )
+    assert bag(report) == bag([(fact.name, 10, 8, len(fact.roles) + 1) for fact in FACTS])
+
+
 def test_a_reload_of_the_star_keeps_keys_and_restates_facts(spark, tmp_path):
     def load(day: date) -> Store:
         stage = shop_through(tmp_path / str(day), day)
@@ -115,6 +205,8 @@ def test_a_reload_of_the_star_keeps_keys_and_restates_facts(spark, tmp_path):
 
     second = load(APRIL)
     assert bag(second.read("dim_client")) == bag([(1, 5, "Anna", None), (2, 2, "Bo", None)])
+    assert bag(second.read("dim_product")) == bag([(1, 1, "Chai", "food")])
+    assert bag(second.read("dim_warehouse")) == bag([(1, 1, "North"), (2, 2, "South")])
     last_day = date(2023, 12, 31)
     assert bag(second.read("dim_order")) == bag([(1, 9, last_day), (2, 4, last_day)])
     assert bag(second.read("dim_date").select("datekey", "day")) == bag([(1, 30), (2, 31)])
@@ -124,7 +216,7 @@ def test_a_reload_of_the_star_keeps_keys_and_restates_facts(spark, tmp_path):
         for number, region in ((1, "North"), (2, "South"))
     )
     unknown = Store(spark, f"{tmp_path}/vault").read(vault.UNKNOWN_LINK_TARGETS)
-    assert bag(unknown) == bag([("link_order_client", 77, 1)])
+    assert bag(unknown) == bag([("link_order_client", 77, 1, 4, datetime(2024, 4, 1))])
 
 
 def test_a_run_stops_at_a_failed_layer_and_restarts_there(spark, tmp_path, monkeypatch):

@@ -5,6 +5,7 @@ The malformed files here are corrupted on purpose.
 
 from __future__ import annotations
 
+from contextlib import closing
 from datetime import date
 from decimal import Decimal
 
@@ -15,15 +16,22 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stowline.plans.retail.cleansing import CLIENTS, contactable
+from stowline.plans.retail.cleansing import CLIENTS, ENTITIES, contactable
+from stowline.plans.retail.queries import generated_shop
 from stowline.runtime import scratch_folder
 from stowline.sources.csv_files import read_csv, write_csv
-from stowline.sources.database import Database, append_rows, extract, read_query
-from stowline.sources.exports import current_export, export_csv, read_with_positions, write_sorted
+from stowline.sources.database import (
+    Database,
+    append_rows,
+    extract,
+    insert_missing_rows,
+    read_query,
+)
+from stowline.sources.exports import export_csv, read_with_positions, write_sorted
 from stowline.sources.folder_tree import read_text_tree
 from stowline.sources.store import Store
 from stowline.sources.synthetic import CATEGORIES, REGIONS, SyntheticShop
-from tests.tables import bag
+from tests.tables import bag, read_rows
 
 TRICKY_TEXT = st.none() | st.lists(
     st.sampled_from([*'",\\\r\n \t#\x00\ufeffя🙂', "NULL", "\r\n", "a"]), max_size=5
@@ -63,10 +71,19 @@ def test_csv_without_line_breaks_in_values_is_split(spark, configure, tmp_path):
 
 
 @pytest.mark.parametrize("record", ["1", "1,2,3", "x,2", '"",2', "1.5,2", '1,"12,5"', "1,1e12"])
-def test_a_malformed_csv_record_fails_the_read(spark, tmp_path, record):
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_a_malformed_csv_record_fails_the_read(spark, tmp_path, record, line_breaks):
     (tmp_path / "bad.csv").write_text(f"id,price\n7,7\n{record}\n")
+    schema = StructType.fromDDL("id int, price decimal(10,2)")
     with pytest.raises(Exception, match="MALFORMED|is not a"):
-        read_csv(spark, str(tmp_path), StructType.fromDDL("id int, price decimal(10,2)")).collect()
+        read_csv(spark, str(tmp_path), schema, line_breaks).collect()
+
+
+@pytest.mark.parametrize("records", ['a,"b\nc,d', 'a,b"\nc"', '"a"b,c'])
+def test_stray_quotes_fail_the_read_instead_of_joining_records(spark, tmp_path, records):
+    (tmp_path / "bad.csv").write_text(f"x,y\n{records}\n")
+    with pytest.raises(Exception, match="is not a record"):
+        read_csv(spark, str(tmp_path), StructType.fromDDL("x string, y string")).collect()
 
 
 def test_an_export_replaces_the_earlier_one_only_when_complete(spark, tmp_path):
@@ -74,8 +91,14 @@ def test_an_export_replaces_the_earlier_one_only_when_complete(spark, tmp_path):
         export_csv(spark, {"t": spark.range(size)}, str(tmp_path))
     with pytest.raises(Exception, match="broken"):
         export_csv(spark, {"t": spark.sql("SELECT bigint(raise_error('broken'))")}, str(tmp_path))
-    exported = read_csv(spark, f"{current_export(spark, str(tmp_path))}/t", spark.range(1).schema)
+    exported = read_csv(spark, f"{tmp_path}/t", spark.range(1).schema)
     assert bag(exported) == bag([(0,), (1,)])
+    assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True).count() == 2
+
+
+def test_more_sorted_files_than_names_can_order_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="at most 100000 files"):
+        write_sorted(spark.range(1), "id", f"{tmp_path}/sorted", files=100_001)
 
 
 def test_sorted_files_are_in_name_order_and_share_out_a_hot_key(spark, tmp_path):
@@ -121,6 +144,23 @@ def test_a_failed_extract_lands_nothing(spark, database, tmp_path):
     assert Store(spark, str(tmp_path)).table_names == []
 
 
+def test_missing_rows_are_inserted_all_at_once_or_not_at_all(spark, database):
+    target = database[0]
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(target.url)) as connection:
+        connection.createStatement().execute("CREATE TABLE t (id INT PRIMARY KEY, n INT NOT NULL)")
+
+    def insert(*rows):
+        return insert_missing_rows(
+            spark.createDataFrame(rows, "id int, n int"), target, "t", ["id"]
+        )
+
+    assert insert((1, 10), (1, 10)) == 1
+    with pytest.raises(Exception, match="cannot accept a NULL"):
+        insert((2, 20), (3, None))
+    assert insert((1, 99), (4, 40)) == 1
+    assert bag(read_query(spark, target, "SELECT * FROM t", "id")) == bag([(1, 10), (4, 40)])
+
+
 @pytest.mark.parametrize("entries_per_task", [1, 1000])
 def test_a_folder_tree_is_read_whole(spark, tmp_path, entries_per_task):
     notes = {
@@ -154,3 +194,11 @@ def test_a_generated_shop_keeps_its_ranges_and_depends_only_on_the_seed(spark):
     assert contactable(CLIENTS.normalised(clients)).count() == 60
     assert bag(products) == bag(SyntheticShop(product_count=99).products(spark).limit(40))
     assert bag(products) != bag(SyntheticShop(product_count=40, seed=1).products(spark))
+
+
+def test_a_generated_shop_has_the_stages_sizes_and_no_missing_value(spark, awkward_dir):
+    shop = generated_shop(spark, awkward_dir)
+    filled = " + ".join(f"int({name} IS NOT NULL)" for name in shop.columns)
+    tables = shop.groupBy("table_name", F.expr(filled)).agg(F.count_distinct("id"), F.max("id"))
+    staged = {entity.name: read_rows(awkward_dir, entity.table) for entity in ENTITIES}
+    assert bag(tables) == bag([(name, len(r[0]), len(r), len(r)) for name, r in staged.items()])

@@ -11,12 +11,11 @@ from pathlib import Path
 
 import pytest
 
-import stowline
 from stowline.plans.care import queries as care_queries
 from stowline.plans.care import reports as care_reports
 from stowline.plans.catalog import queries as catalog_queries
 from stowline.plans.notes import queries as notes_queries
-from stowline.plans.retail import audit
+from stowline.plans.retail import audit, lineage
 from stowline.plans.retail import queries as retail_queries
 from stowline.plans.retail import reports as retail_reports
 from stowline.specifications import specification
@@ -71,7 +70,8 @@ def test_query_matches_its_specification(comparisons, query, folder):
 
 
 def test_every_sql_file_has_its_own_name_and_takes_part_in_a_comparison():
-    names = [file.stem for file in Path(stowline.__file__).parent.rglob("*.sql")]
-    compared = "".join(specification(query).sql for query in SPECIFIED)
+    folders = {Path(module.__file__).parent for module in MODULES}
+    names = [file.stem for folder in folders for file in folder.glob("sql/*.sql")]
+    compared = "".join(specification(query).sql for query in (*SPECIFIED, lineage.order_trace))
     assert len(set(names)) == len(names)
     assert [name for name in names if f"{name} AS (" not in compared] == []

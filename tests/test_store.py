@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import unquote, urlparse
+from urllib.parse import urlparse
 
 import pytest
 
 from stowline.runtime import materialize, releasing_intermediates, run_together, scratch_folder
 from stowline.sources.store import Store
+from stowline.sources.work_tables import WorkTables
 from tests.tables import bag
 
 
@@ -67,18 +68,31 @@ def test_merging_keeps_the_order_of_upserts_and_rewrites_nothing_twice(spark, st
     assert not any(folder.endswith("merged") for folder in store.unused_folders())
 
 
-def test_table_life_cycle(spark, store):
-    store.drop("t")
-    store.replace("t", pairs(spark, (1, "a")))
-    store.truncate("t")
-    assert store.read("t").isEmpty() and store.read("t").columns == ["id", "value"]
-    store.append("t", pairs(spark, (2, "b"), (2, "b")))
-    store.drop_column("t", "value")
-    assert bag(spark.read.parquet(*map(unquote, store.read("t").inputFiles()))) == bag([(2,), (2,)])
+def test_rows_with_other_columns_are_refused(spark, store):
+    store.replace("t", spark.range(1))
     with pytest.raises(ValueError, match="has the columns"):
         store.append("t", pairs(spark, (3, "c")))
-    store.drop("t")
-    assert store.get("t") is None
+
+
+def test_the_last_of_any_number_of_commits_is_found(spark, store):
+    for step in range(10):
+        with store.transaction():
+            store.progress["step"] = step
+        assert Store(spark, store.location).progress == {"step": step}
+
+
+def test_a_working_table_leaves_no_files_of_its_earlier_states(spark):
+    layer = WorkTables(spark)
+    for _ in range(2):
+        layer.drop("t")
+        layer.create("t", pairs(spark, (1, "a")))
+        layer.truncate("t")
+        assert layer.read("t").isEmpty() and layer.read("t").columns == ["id", "value"]
+        layer.append("t", pairs(spark, (2, "b"), (2, "b")).select("value", "id"))
+        layer.drop_column("t", "value")
+    folder = spark.catalog.getDatabase(layer.database).locationUri
+    on_disk = spark.read.parquet(folder, recursiveFileLookup=True, mergeSchema=True)
+    assert bag(on_disk) == bag(spark.sql(f"SELECT * FROM {layer.database}.t")) == {(2,): 2}
 
 
 def test_a_second_writer_is_refused(spark, store):
