@@ -22,7 +22,7 @@ from stowline.llm.repeats import remove_repeated_bytes
 from stowline.llm.texts import text_bytes
 from stowline.runtime import materialize_steps, spread
 
-# Text in a script that no profile knows scores near 0, and a few words of a known language over 0.3.
+# Text in a script that no profile knows scores near 0; a known language scores well above this.
 MIN_LANGUAGE_SCORE = 0.2
 
 

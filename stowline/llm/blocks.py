@@ -62,11 +62,12 @@ class Blocks:
 
         If there are ``messages``, those addressed to the ``block`` are its second argument.
         """
-        own = self.rows.select("block", "row", F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
+        doc_id, text = F.col("doc_id").cast("bigint"), text_bytes().alias("text")
+        own = self.rows.select("block", "row", doc_id, text).groupBy("block")
         if messages is None:
-            return own.groupBy("block").applyInArrow(lambda rows: function(_in_order(rows)), schema)
-        paired = own.groupBy("block").cogroup(messages.groupBy("block"))
-        return paired.applyInArrow(lambda rows, received: function(_in_order(rows), received), schema)
+            return own.applyInArrow(lambda rows: function(_in_order(rows)), schema)
+        paired = own.cogroup(messages.groupBy("block"))
+        return paired.applyInArrow(lambda rows, sent: function(_in_order(rows), sent), schema)
 
     def extend(
         self, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str, messages: DataFrame
@@ -76,8 +77,8 @@ class Blocks:
 
         def extended(rows: pa.Table, received: pa.Table) -> pa.Table:
             rows = _in_order(rows)
-            texts = rows["text"].cast(pa.binary()).fill_null(b"")
-            own = pa.table({"row": rows["row"], "doc_id": rows["doc_id"].cast(pa.int64()), "text": texts})
+            ids, texts = rows["doc_id"].cast(pa.int64()), rows["text"].cast(pa.binary())
+            own = pa.table({"row": rows["row"], "doc_id": ids, "text": texts.fill_null(b"")})
             results = function(own, received)
             return pa.table(rows.select(fields).columns + results.columns, fields + added.names)
 
@@ -86,11 +87,12 @@ class Blocks:
         return self.restore(paired.applyInArrow(extended, both), *added.names)
 
     def attach(self, values: DataFrame) -> DataFrame:
-        """The stored rows with the other columns of ``values``, which has at most one per ``row``."""
+        """The stored rows with the other columns of ``values``, which is unique on ``row``."""
         names = [name for name in values.columns if name != "row"]
         entries = F.collect_list(F.struct("row", F.struct(*names)))
         by_block = values.groupBy(self.block_of("row").alias("block"))
-        joined = self.rows.join(by_block.agg(F.map_from_entries(entries).alias("own")), "block", "left")
+        by_row = by_block.agg(F.map_from_entries(entries).alias("own"))
+        joined = self.rows.join(by_row, "block", "left")
         joined = joined.withColumn("own", F.try_element_at("own", "row"))
         return joined.select(*self.rows.columns, "own.*")
 
@@ -115,12 +117,12 @@ def _positions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _bucketed(rows: DataFrame, key: str) -> DataFrame:
-    """Only a catalog table can be bucketed. Its scan outlives the entry, which is dropped at once."""
+    """Only a catalog table can be bucketed. Its scan outlives the entry, which is dropped."""
     spark = rows.sparkSession
     name = f"stowline_blocks_{uuid.uuid4().hex}"
     buckets = min(parallelism(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    writer = rows.write.format("parquet").options(path=intermediate_folder(spark), compression="zstd")
-    writer.bucketBy(buckets, key).saveAsTable(name)
+    writer = rows.write.options(path=intermediate_folder(spark), compression="zstd")
+    writer.bucketBy(buckets, key).saveAsTable(name, format="parquet")
     try:
         return spark.table(name)
     finally:

@@ -21,13 +21,15 @@ from stowline.runtime import materialize, parallelism
 def leader_groups(keyed: DataFrame) -> DataFrame:
     """From rows of (key, node, weight, rank), those of (group, node, weight, load).
 
-    A key's leader is its node of lowest ``rank``, and names the group. ``load`` is the whole group's
-    weight. A key that only one node has gives no row.
+    A key's leader is its node of lowest ``rank``, and names the group. ``load`` is the whole
+    group's weight. A key that only one node has gives no row.
     """
-    leaders = keyed.groupBy("key").agg(F.min_by("node", "rank").alias("group"), F.count("*").alias("n"))
-    members = lookup(keyed, leaders.where("n > 1"), "key").select("group", "node", "weight")
+    leader = F.min_by("node", "rank").alias("group")
+    leaders = keyed.groupBy("key").agg(leader, F.count("*").alias("n")).where("n > 1")
+    members = lookup(keyed, leaders, "key").select("group", "node", "weight")
     members = materialize(members.distinct())
-    return lookup(members, materialize(members.groupBy("group").agg(F.sum("weight").alias("load"))), "group")
+    loads = materialize(members.groupBy("group").agg(F.sum("weight").alias("load")))
+    return lookup(members, loads, "group")
 
 
 def whole_tiles(members: DataFrame) -> DataFrame:
@@ -47,7 +49,9 @@ def sliced_tiles(members: DataFrame, limit: int) -> DataFrame:
         return F.least(F.ceil(load / limit), F.count_if(chosen))
 
     settled = F.col("settled")
-    counts = members.groupBy("group").agg(slices_of(~settled).alias("open"), slices_of(settled).alias("closed"))
+    counts = members.groupBy("group").agg(
+        slices_of(~settled).alias("open"), slices_of(settled).alias("closed")
+    )
     own = F.pmod(F.xxhash64("node"), F.when(settled, F.col("closed")).otherwise(F.col("open")))
     return lookup(members, counts, "group").select(
         "group",
@@ -66,10 +70,14 @@ def compare_tiles(
     """
     rows = lookup(tiles.where("partners > 0"), items, "node")
     rows = rows.withColumn("partner", F.explode(F.expr("sequence(0L, partners - 1)")))
-    rows = rows.withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
+    rows = rows.withColumns(
+        {"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")}
+    )
     tile = ["group", "low", "high"]
     rows = rows.drop("partner", "partners").repartition(parallelism(rows.sparkSession), *tile)
-    return rows.groupBy(*tile).applyInArrow(lambda members: compare(members.sort_by("node")), schema)
+    return rows.groupBy(*tile).applyInArrow(
+        lambda members: compare(members.sort_by("node")), schema
+    )
 
 
 def spanning_roots(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:

@@ -98,7 +98,9 @@ def _build_index(items: pa.Table, threshold: float, shingle_words: int, miss_rat
     hashes, counts = pairs[:, 1].copy(), np.bincount(pairs[:, 0].astype(int), minlength=len(items))
     bounds, usable = bounds_of(counts), np.flatnonzero(counts)
     sizes = 1 << np.ceil(np.log2(counts[usable])).astype(int)
-    partitions = [(n, _functions_needed(n, threshold, miss_rate)) for n in np.unique(sizes).tolist()]
+    partitions = [
+        (n, _functions_needed(n, threshold, miss_rate)) for n in np.unique(sizes).tolist()
+    ]
 
     factors = _permutations(max((functions for _, functions in partitions), default=1))
     signatures = np.stack([np.minimum.reduceat(hashes * f, bounds[usable]) for f in factors])

@@ -23,7 +23,7 @@ _DRAW_BITS = 12
 def dart_signatures(
     elements: np.ndarray, weights: np.ndarray, sets: np.ndarray, set_count: int, size: int
 ) -> np.ndarray:
-    """One row of ``size`` darts per set. Element i, a 64-bit hash, has ``weights[i]`` in ``sets[i]``.
+    """One row of ``size`` darts per set. Element i, a hash, has ``weights[i]`` in ``sets[i]``.
 
     Each set looks only at the lowest ranks, as many as should fill its signature, and goes on to
     further ones while a coordinate is empty. Weights should be near 1 or above, as counts are.
@@ -38,7 +38,8 @@ def dart_signatures(
     signatures, rounds = np.full((set_count, size), _NO_DART), 0
     darts_per_square = _poisson_table()
     while len(strips):
-        strip, rank = owners(stride[sets]), ranges(rounds * stride[sets], stride[sets]).view(np.uint64)
+        strip = owners(stride[sets])
+        rank = ranges(rounds * stride[sets], stride[sets]).view(np.uint64)
         squares = mix(strips[strip] + rank * GOLDEN)
         thrown = darts_per_square[(squares >> np.uint64(64 - _DRAW_BITS)).view(np.int64)]
         square = owners(thrown)

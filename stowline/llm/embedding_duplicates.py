@@ -12,9 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowline.functions.vectors import dot
 from stowline.llm.candidates import (
     compare_tiles,
     leader_groups,
@@ -78,7 +79,7 @@ def group_similar_vectors(vectors: DataFrame, lattices: Lattices = Lattices()) -
 
 
 def _summaries(rows: DataFrame, lattices: Lattices) -> DataFrame:
-    """Per ``digest`` of a label and vector: a row's ``links``, and the ``smallest`` id it reaches."""
+    """Per ``digest`` of a label and vector: a row's ``links`` and the ``smallest`` id in reach."""
     nodes = rows.groupBy("digest").agg(
         F.min("vec_id").alias("first_id"),
         F.count("*").alias("copies"),
@@ -87,12 +88,14 @@ def _summaries(rows: DataFrame, lattices: Lattices) -> DataFrame:
     )
     nodes = nodes.repartition(parallelism(rows.sparkSession), F.xxhash64("digest"))
     cells = F.arrow_udf(lambda own: _cell_keys(own, lattices), "array<bigint>")("embedding")
-    nodes = materialize(nodes.withColumns({"node": F.monotonically_increasing_id(), "cells": cells}))
+    nodes = nodes.withColumns({"node": F.monotonically_increasing_id(), "cells": cells})
+    nodes = materialize(nodes)
 
     links = materialize(_links(nodes, lattices))
     counted = links.groupBy("node").agg(F.sum("links").alias("others"))
     components = connected_components(links.selectExpr("node AS a", "root AS b"))
-    smallest = nodes.join(components, "node").groupBy("component").agg(F.min("first_id").alias("least"))
+    linked = nodes.join(components, "node")
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("least"))
     return (
         nodes.join(counted, "node", "left")
         .join(lookup(components, smallest, "component"), "node", "left")
@@ -108,8 +111,10 @@ def _links(nodes: DataFrame, lattices: Lattices) -> DataFrame:
     """Rows of (node, links, root): some of a node's links, and a node that it is connected to."""
     limit = lattices.tile_vectors
     keyed = nodes.select("node", "label", F.explode("cells").alias("cell"))
-    members = leader_groups(keyed.selectExpr("xxhash64(label, cell) AS key", "node", "1 AS weight", "node AS rank"))
-    tiles, meetings = whole_tiles(members.where(F.col("load") <= limit)), members.select("node", "group")
+    keyed = keyed.selectExpr("xxhash64(label, cell) AS key", "node", "1 AS weight", "node AS rank")
+    members = leader_groups(keyed)
+    meetings = members.select("node", "group")
+    tiles = whole_tiles(members.where(F.col("load") <= limit))
     crowded = members.where(F.col("load") > limit)
     if crowded.isEmpty():
         return _compare(tiles, meetings, nodes, lattices.threshold)
@@ -137,22 +142,23 @@ def _cores(crowded: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     parts = members.select("group", F.posexplode("vector")).groupBy("group", "pos")
     parts = parts.agg(F.avg("col").alias("mean")).groupBy("group")
     means = parts.agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("mean"))
-
-    def dot(left: str, right: str) -> Column:
-        return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-
-    cosine = F.try_divide(dot("vector", "mean"), F.sqrt(dot("vector", "vector") * dot("mean", "mean")))
+    lengths = F.sqrt(dot("vector", "vector") * dot("mean", "mean"))
+    cosine = F.try_divide(dot("vector", "mean"), lengths)
     close = cosine.between(math.sqrt((1 + threshold) / 2) + 1e-9, 1 + 1e-9)
     central = lookup(members, materialize(means), "group").where(close)
-    return central.groupBy("node", "copies").agg(F.max(F.struct("load", "group"))["group"].alias("core"))
+    largest = F.max(F.struct("load", "group"))["group"]
+    return central.groupBy("node", "copies").agg(largest.alias("core"))
 
 
-def _compare(tiles: DataFrame, meetings: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+def _compare(
+    tiles: DataFrame, meetings: DataFrame, nodes: DataFrame, threshold: float
+) -> DataFrame:
     """A pair may meet in several groups. It is counted in the lowest one, which a core precedes."""
 
     def link(members: pa.Table) -> pa.Table:
         group, low, high = (members[name][0].as_py() for name in ("group", "low", "high"))
-        units, slices = _unit_rows(members["embedding"].combine_chunks()), members["slice"].to_numpy()
+        units = _unit_rows(members["embedding"].combine_chunks())
+        slices = members["slice"].to_numpy()
         linked = np.zeros((len(units), len(units)), bool)
         cosines = units[slices == low] @ units[slices == high].T
         linked[np.ix_(slices == low, slices == high)] = cosines >= threshold
@@ -163,7 +169,8 @@ def _compare(tiles: DataFrame, meetings: DataFrame, nodes: DataFrame, threshold:
         for earlier in _met_before(members["groups"].combine_chunks(), group):
             linked[np.ix_(earlier, earlier)] = False
         counts = linked @ members["copies"].to_numpy()
-        return pa.table({"node": ids, "links": counts, "root": roots}).filter((counts > 0) | (roots != ids))
+        found = pa.table({"node": ids, "links": counts, "root": roots})
+        return found.filter((counts > 0) | (roots != ids))
 
     groups = meetings.groupBy("node").agg(F.collect_list("group").alias("groups"))
     items = nodes.select("node", "copies", "embedding").join(groups, "node")
@@ -178,7 +185,7 @@ def _met_before(groups: pa.Array, group: int) -> list[np.ndarray]:
 
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length as a matrix with unit rows; scaled first, so that no square overflows."""
+    """Vectors of one length as unit rows; scaled first, so that no square overflows."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -194,7 +201,8 @@ def _cell_keys(vectors: pa.Array, lattices: Lattices) -> pa.Array:
         random = np.random.default_rng([lattices.seed, length])
         projection = random.normal(0, scale, (length, lattices.tables * width))
         shift = random.uniform(0, 2, lattices.tables * width)
-        factors, salts = random.integers(2**63, size=width), random.integers(2**63, size=(lattices.tables, 1))
+        factors = random.integers(2**63, size=width)
+        salts = random.integers(2**63, size=(lattices.tables, 1))
         own = np.flatnonzero(lengths == length)
         for rows in np.array_split(own, -(-len(own) // _DECODED_AT_ONCE)):
             points = (_unit_rows(vectors.take(rows)) @ projection + shift).reshape(-1, width)

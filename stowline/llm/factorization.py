@@ -34,19 +34,20 @@ def fit_machine(
     those of useless features to zero, so a long text doesn't add up noise.
     """
     random = np.random.default_rng(seed)
-    rows, features = present.shape
+    rows, width = present.shape
     positive = (labels.sum() + 1) / (rows + 2)
     machine = FactorizationMachine(
         np.full(1, np.log(positive / (1 - positive)), np.float32),
-        np.zeros(features, np.float32),
-        random.normal(0, _START_SPREAD, (features, rank)).astype(np.float32),
+        np.zeros(width, np.float32),
+        random.normal(0, _START_SPREAD, (width, rank)).astype(np.float32),
     )
     if not present.size:
         return machine
     means, squares = ([np.zeros_like(part) for part in machine] for _ in range(2))
     for step in range(1, steps + 1):
         batch = random.integers(rows, size=_BATCH_ROWS)
-        slopes = _gradient(machine, present[batch].astype(np.float32), labels[batch], penalty / rows)
+        features = present[batch].astype(np.float32)
+        slopes = _gradient(machine, features, labels[batch], penalty / rows)
         pace = _LEARNING_RATE * (1 - step / (steps + 1))
         for part, slope, mean, square in zip(machine, slopes, means, squares):
             mean += 0.1 * (slope - mean)

@@ -29,15 +29,15 @@ _FRAGMENTS = "home bigint, row bigint, doc_id bigint, offset bigint, content bin
 
 
 def bundled_fragments(blocks: Blocks, window: int, bundle_bytes: int) -> DataFrame:
-    """Rows of (bundle, divided, row, doc_id, offset, content), with about ``bundle_bytes`` a bundle.
+    """Rows of (bundle, divided, row, doc_id, offset, content), about ``bundle_bytes`` a bundle.
 
-    A home that is too large for one bundle is dealt over several, and its fragments are ``divided``.
+    A home too large for one bundle is dealt over several, and its fragments are ``divided``.
     Texts without a ``doc_id`` are left out.
     """
     fragments = materialize(_fragments(blocks, window))
     loads = materialize(fragments.groupBy("home").agg(F.sum("size").alias("load")))
     bundles = math.ceil((loads.agg(F.sum("load")).first()[0] or 1) / bundle_bytes)
-    large = loads.select("home", F.ceil(F.col("load") / bundle_bytes).alias("parts")).where("parts > 1")
+    large = loads.selectExpr("home", f"ceil(load / {bundle_bytes}) AS parts").where("parts > 1")
     part = F.pmod(F.xxhash64("row", "offset"), "parts")
     return lookup(fragments, large, "home", "left").select(
         F.pmod(F.hash("home") + F.coalesce(part, F.lit(0)), F.lit(bundles)).alias("bundle"),
@@ -103,7 +103,7 @@ class _KeyRuns:
 
 
 def _minimizer_runs(data: np.ndarray, window: int, breaks: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The places where the minimizer changes, or that ``breaks`` marks, and the minimizers there."""
+    """The places where the minimizer changes or ``breaks`` is set, and the minimizers there."""
     anchor = max(1, window * 2 // 3 - 1)
     starts, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for begin in range(0, len(data) - window + 1, _HASHED_AT_ONCE):

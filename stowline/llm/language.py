@@ -58,11 +58,12 @@ def learn_profiles(labelled: DataFrame, size: int = 1000) -> Profiles:
     table = ranked.toArrow().sort_by("gram")
     languages = sorted(set(table["lang"].to_pylist()))
     numbers = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
-    return Profiles(languages, size, table["gram"].to_numpy(), numbers, table["place"].to_numpy() - 1)
+    grams, places = table["gram"].to_numpy(), table["place"].to_numpy()
+    return Profiles(languages, size, grams, numbers, places - 1)
 
 
 def identify_language(docs: DataFrame, profiles: Profiles, top: int = 300) -> DataFrame:
-    """Add ``lang_pred``, the language whose profile is nearest to each whole ``text``, and ``score``.
+    """Add ``lang_pred``, the language nearest to each whole ``text``, and its ``score``.
 
     The distance adds up how far each of the text's ``top`` n-grams is out of place; one that the
     language lacks costs a whole profile's length. The score is 1 less the distance's share of the
@@ -97,7 +98,7 @@ def _nearest(profiles: Profiles, letters: str, top: int) -> tuple[str, float]:
 
 
 def _letters(texts: pa.Array) -> list[str]:
-    """Each text in lower case with spaces for all but letters and marks; empty if it has no letter."""
+    """Each text in lower case, with spaces for all but letters and marks; empty without letters."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ]+", " ")
     return pc.if_else(pc.match_substring_regex(texts, r"\pL"), spaced, "").to_pylist()
 

@@ -14,7 +14,7 @@ def shortest_vectors() -> np.ndarray:
     """The 240 steps from a lattice point to the points whose cells touch its own."""
     whole = np.array(list(product((-1.0, 0.0, 1.0), repeat=8)))
     halves = np.array(list(product((-0.5, 0.5), repeat=8)))
-    return np.concatenate((whole[np.abs(whole).sum(axis=1) == 2], halves[halves.sum(axis=1) % 2 == 0]))
+    return np.vstack((whole[np.abs(whole).sum(axis=1) == 2], halves[halves.sum(axis=1) % 2 == 0]))
 
 
 def nearest_points(points: np.ndarray) -> np.ndarray:

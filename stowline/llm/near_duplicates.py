@@ -40,8 +40,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     """Add each document's ``class_id``, its ``class_size``, and whether it is the one ``kept``.
 
     Two texts are linked if the weighted Jaccard similarity of their word shingles, each weighing
-    its number of occurrences, reaches the threshold. Case and punctuation don't count. Every link is
-    verified on the whole texts. A class is all that links connect; its id is its smallest
+    its number of occurrences, reaches the threshold. Case and punctuation don't count. Every link
+    is verified on the whole texts. A class is all that links connect; its id is its smallest
     ``doc_id``, and exactly one row with that id is kept.
 
     A text shorter than a shingle is one shingle of all its words. A text without words equals only
@@ -56,7 +56,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 def _classes(blocks: Blocks, similarity: Similarity) -> DataFrame:
     """Equal texts become one node before the search, so copies cost nothing after their sketch."""
-    sketch = over_texts(lambda texts: _sketch(texts, similarity), "weight bigint, keys array<bigint>")
+    sketch = over_texts(
+        lambda texts: _sketch(texts, similarity), "weight bigint, keys array<bigint>"
+    )
     digest = F.unhex(F.sha2(text_bytes(), 256)).alias("digest")
     sketched = materialize(blocks.rows.select("row", "doc_id", digest, sketch.alias("sketch")))
     seniority = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
@@ -70,7 +72,9 @@ def _classes(blocks: Blocks, similarity: Similarity) -> DataFrame:
 
     components = connected_components(_links(blocks, texts, similarity))
     linked = texts.join(components, "node")
-    merged = linked.groupBy("component").agg(F.min("senior").alias("eldest"), F.sum("copies").alias("total"))
+    merged = linked.groupBy("component").agg(
+        F.min("senior").alias("eldest"), F.sum("copies").alias("total")
+    )
     merged = lookup(components, merged, "component")
     verdicts = texts.join(merged, "node", "left").select(
         "digest",
@@ -86,9 +90,12 @@ def _links(blocks: Blocks, texts: DataFrame, similarity: Similarity) -> DataFram
     keyed = texts.selectExpr("explode(sketch.keys) AS key", "node", "sketch.weight", "node AS rank")
     members = leader_groups(keyed)
     wanted = members.selectExpr("node AS row", "true AS wanted").distinct()
-    tokens = over_texts(lambda own: _numbered_shingles(own, similarity.shingle_words), "array<bigint>")
-    sets = blocks.attach(wanted).where("wanted").select(F.col("row").alias("node"), tokens.alias("tokens"))
-    return verified_links(members, materialize(sets), similarity.threshold, similarity.tile_shingles)
+    tokens = over_texts(
+        lambda own: _numbered_shingles(own, similarity.shingle_words), "array<bigint>"
+    )
+    candidates = blocks.attach(wanted).where("wanted")
+    sets = materialize(candidates.select(F.col("row").alias("node"), tokens.alias("tokens")))
+    return verified_links(members, sets, similarity.threshold, similarity.tile_shingles)
 
 
 def weighted_shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -45,7 +45,8 @@ def held_out() -> Column:
 
 
 def _documents(spark: SparkSession, folder: str, *more: str) -> DataFrame:
-    return spread(corpus_table(spark, folder, "documents").select("doc_id", "text", *more), "doc_id")
+    docs = corpus_table(spark, folder, "documents")
+    return spread(docs.select("doc_id", "text", *more), "doc_id")
 
 
 def _byte_count() -> Column:
@@ -53,7 +54,7 @@ def _byte_count() -> Column:
 
 
 def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Per vector: its links at a cosine of 0.98 within its label, its component, and if it stays."""
+    """Per vector: its links at a cosine of 0.98 within its label, and their component."""
     grouped = group_similar_vectors(corpus_table(spark, folder, "embeddings"))
     return grouped.select("vec_id", "n_links", "component_id", "kept")
 
@@ -101,11 +102,15 @@ def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def token_round_trips(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trips(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Per document: the number and digest of its token ids, and the digest of their decoding."""
 
     def digests(id_lists: pa.Array) -> pa.Array:
-        return pa.array(hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in each_list(id_lists))
+        return pa.array(
+            hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in each_list(id_lists)
+        )
 
     bpe = ByteBpe(spark, tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     return bpe.decode(bpe.encode(_documents(spark, folder))).select(
@@ -130,8 +135,8 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: whether it holds benchmark items, how many, and how much of the best held."""
-    found = find_benchmark_items(_documents(spark, folder), corpus_table(spark, folder, "benchmark"))
-    return found.selectExpr(
+    items = corpus_table(spark, folder, "benchmark")
+    return find_benchmark_items(_documents(spark, folder), items).selectExpr(
         "doc_id",
         "size(benchmark_items) > 0 AS contaminated",
         "CAST(size(benchmark_items) AS bigint) AS n_items",

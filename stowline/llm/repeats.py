@@ -1,8 +1,8 @@
 """Removing byte strings that an earlier document has, through the maximal repeats of suffix arrays.
 
-The text that may repeat is dealt into bundles (see ``fragments``), and each bundle's enhanced suffix
-array yields its maximal repeats with all their occurrences (see ``suffix_array``). Every occurrence
-but those in a repeat's first document is removed.
+The text that may repeat is dealt into bundles (see ``fragments``), and each bundle's enhanced
+suffix array yields its maximal repeats with all their occurrences (see ``suffix_array``). Every
+occurrence but those in a repeat's first document is removed.
 """
 
 from __future__ import annotations
@@ -111,7 +111,9 @@ def maximal_repeats(
 
     blocks = Blocks(docs.select("doc_id", "text"), block_bytes)
     bundles = bundled_fragments(blocks, min_bytes, bundle_bytes).groupBy("bundle")
-    return bundles.applyInArrow(occurrences, "repeat_id bigint, length bigint, doc_id bigint, offset bigint")
+    return bundles.applyInArrow(
+        occurrences, "repeat_id bigint, length bigint, doc_id bigint, offset bigint"
+    )
 
 
 def _judge(fragments: pa.Table, min_bytes: int) -> pa.Table:
@@ -155,7 +157,9 @@ def _later_across_bundles(open_pieces: DataFrame, window: int, bundle_bytes: int
     def windows(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, Tally]:
         data, bounds = flat_bytes(pieces["content"])
         counts = window_counts(bounds, window)
-        starts, doc_ids = ranges(bounds[:-1], counts), np.repeat(pieces["doc_id"].to_numpy(), counts)
+        starts, doc_ids = ranges(bounds[:-1], counts), np.repeat(
+            pieces["doc_id"].to_numpy(), counts
+        )
         return data, starts, doc_ids, Tally(window_hashes(data, window)[starts], doc_ids)
 
     def report(pieces: pa.Table) -> pa.Table:

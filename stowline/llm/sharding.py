@@ -96,7 +96,7 @@ def _shuffled_buckets(scattered: DataFrame, buckets: int, seed: int) -> DataFram
     """Spark seeds its shuffle by partition, so each bucket is given the partition of its number."""
 
     def by_draw(left: Column, right: Column) -> Column:
-        return (left["draw"] > right["draw"]).cast("int") - (left["draw"] < right["draw"]).cast("int")
+        return F.when(left.draw < right.draw, -1).when(left.draw > right.draw, 1).otherwise(0)
 
     gathered = (
         scattered.repartitionById(buckets, "bucket")

@@ -29,7 +29,7 @@ SET_OVERHEAD = 64
 
 
 def verified_links(members: DataFrame, sets: DataFrame, threshold: float, limit: int) -> DataFrame:
-    """Edges (a, b) that connect just what pairs of Jaccard similarity ``threshold`` or more connect.
+    """Edges (a, b) that connect just what the pairs of Jaccard similarity ``threshold`` connect.
 
     ``members`` comes from ``leader_groups``, ``sets`` has each ``node``'s distinct ``tokens``, and
     ``limit`` is the weight of one slice.
@@ -54,7 +54,9 @@ def _rare_tokens(sets: DataFrame, threshold: float) -> DataFrame:
     ``rank`` is lowest for the set whose tokens are commonest.
     """
     tokens = sets.select("node", F.size("tokens").alias("size"), F.explode("tokens").alias("key"))
-    usage = tokens.groupBy("key").agg(F.count("*").alias("holders"), F.min("size").alias("smallest"))
+    usage = tokens.groupBy("key").agg(
+        F.count("*").alias("holders"), F.min("size").alias("smallest")
+    )
     own = Window.partitionBy("node")
     rest = F.row_number().over(own.orderBy(F.desc("holders"), "key"))
     typical = (1024 * F.log1p(F.sum("holders").over(own) / F.col("size"))).cast("bigint")

@@ -87,7 +87,8 @@ def _levels(
     """Each length with the replies about its candidates, up to the first that has none."""
     shorter, replies = 0, None
     for length in lengths:
-        replies = materialize(_compare_level(blocks, shorter, length, length >= exact_from, replies))
+        exact = length >= exact_from
+        replies = materialize(_compare_level(blocks, shorter, length, exact, replies))
         yield length, replies
         if replies.isEmpty():
             return
@@ -148,6 +149,7 @@ class _BlockWords:
         data[ends[spaced]] = ord(" ")
         ends = ends + spaced
         kept_bounds = bounds_of(~removed)[bounds]
-        kept = binaries(data[covered(starts, ends, len(data))], bounds_of(ends - starts)[kept_bounds])
+        byte_bounds = bounds_of(ends - starts)[kept_bounds]
+        kept = binaries(data[covered(starts, ends, len(data))], byte_bounds)
         words = np.diff(bounds)
         return pa.table({"n_words": words, "n_removed": words - np.diff(kept_bounds), "kept": kept})

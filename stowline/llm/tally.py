@@ -52,7 +52,7 @@ class Tally:
         """The block's rows of ``REPORTS``.
 
         A key is known by its bucket and 32 more bits, which is enough for a filter: unequal keys
-        sometimes pass as shared. For a verdict, give a second 64-bit hash of each key as ``checks``.
+        sometimes pass as shared. For a verdict, give a second hash of each key as ``checks``.
         """
         bucket = (self._keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
         firsts = run_starts(bucket)

@@ -52,7 +52,7 @@ def count_tokens(
     def count(text: str) -> int:
         if len(text) > chunk_chars:
             return len(spliced_ids(shared.value, text, chunk_chars, overlap_chars))
-        return count_at_once(text) if word_counts is None else word_counts.total(text, count_at_once)
+        return word_counts.total(text, count_at_once) if word_counts else count_at_once(text)
 
     def count_at_once(text: str) -> int:
         return len(shared.value.encode(text, add_special_tokens=False))
@@ -76,7 +76,9 @@ class _Chunk(NamedTuple):
         return self.ids[self.bounds[pre_token] : self.bounds[pre_token + 1]].tolist()
 
 
-def spliced_ids(tokenizer: Tokenizer, text: str, chunk_chars: int, overlap_chars: int) -> np.ndarray:
+def spliced_ids(
+    tokenizer: Tokenizer, text: str, chunk_chars: int, overlap_chars: int
+) -> np.ndarray:
     """The ids of the whole ``text``, from chunks. Only a huge pre-token makes a chunk grow."""
     added = tokenizer.get_added_tokens_decoder().values()
     margin = _LOOKAHEAD + max((len(token.content) for token in added), default=0)
@@ -128,7 +130,7 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not any(" " in added["content"] or added["rstrip"] for added in settings["added_tokens"])
+        and not any(" " in each["content"] or each["rstrip"] for each in settings["added_tokens"])
     )
 
 

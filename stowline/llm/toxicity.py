@@ -96,7 +96,9 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
     return lists(terms.astype(np.int32), np.searchsorted(rows, np.arange(len(texts) + 1)))
 
 
-def _presence(chosen: np.ndarray, row_count: int, rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
+def _presence(
+    chosen: np.ndarray, row_count: int, rows: np.ndarray, terms: np.ndarray
+) -> np.ndarray:
     present = np.zeros((row_count, len(chosen)), bool)
     columns = np.searchsorted(chosen, terms)
     found = np.append(chosen, -1)[columns] == terms
@@ -107,7 +109,8 @@ def _presence(chosen: np.ndarray, row_count: int, rows: np.ndarray, terms: np.nd
 def _choose_terms(examples: DataFrame) -> np.ndarray:
     total, positive = examples.agg(F.count("*"), F.count_if("toxic")).first()
     usage = examples.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
-    usage = materialize(usage.agg(F.count("*").alias("n"), F.count_if("toxic").alias("k")).where("n > 1"))
+    usage = usage.agg(F.count("*").alias("n"), F.count_if("toxic").alias("k"))
+    usage = materialize(usage.where("n > 1"))
     n, k = F.col("n"), F.col("k")
     evidence = 2 * (
         _sum_x_log_x(k, n - k, positive - k, total - positive - n + k, F.lit(total))

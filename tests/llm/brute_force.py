@@ -94,7 +94,9 @@ def near_duplicate_classes(rows: Sequence[Row]) -> list[tuple]:
     """Rows of (doc_id, class_id, class_size)."""
     counts = [shingle_counts(text) or Counter([text or ""]) for _, text in rows]
     sets = [{(shingle, use) for shingle in own for use in range(own[shingle])} for own in counts]
-    classes = connected(len(rows), lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8)
+    classes = connected(
+        len(rows), lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8
+    )
     verdicts = []
     for members in classes:
         ids = [rows[member][0] for member in members]

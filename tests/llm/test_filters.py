@@ -30,15 +30,20 @@ def ranked_grams(texts, size):
 def test_languages_are_those_of_the_least_out_of_place_distance(spark):
     rng = random.Random(0)
     alphabets = {"aa": "aaabcdeé", "bb": "abbbcdeß", "cc": "абвгд"}
-    lessons = [(prose(rng, 200, letters), lang) for lang, letters in alphabets.items() for _ in "123"]
+    lessons = [
+        (prose(rng, 200, letters), lang) for lang, letters in alphabets.items() for _ in "123"
+    ]
     odd_lessons = [(None, "dd"), ("123", "dd"), ("unlabelled", None)]
     profiles = learn_profiles(spark.createDataFrame(lessons + odd_lessons, LABELLED), size=120)
     assert profiles.languages == list(alphabets)
 
-    known = {lang: ranked_grams([t for t, own in lessons if own == lang], 120) for lang in alphabets}
+    known = {
+        lang: ranked_grams([t for t, own in lessons if own == lang], 120) for lang in alphabets
+    }
     texts = [prose(rng, n, letters) for letters in alphabets.values() for n in (1, 5, 80, 30_000)]
     texts += ["東京", "AAB, aab; 12 aab!"]
-    for text, lang, score in identify_language(frame(spark, list(enumerate(texts))), profiles).drop("doc_id").collect():
+    identified = identify_language(frame(spark, list(enumerate(texts))), profiles)
+    for _, text, lang, score in identified.collect():
         own = ranked_grams([text], 120)
         distance, nearest = min(
             (sum(abs(grams.index(g) - at) if g in grams else 120 for at, g in enumerate(own)), name)
@@ -57,8 +62,10 @@ def test_texts_without_letters_and_models_without_languages_give_und(spark):
 
 
 def test_the_machine_learns_word_pairs_that_no_linear_model_can(spark):
-    # These insults and groups are made up. Each word is as common in harmless texts as in toxic ones.
-    pairs = [("grubby", "zorbs", 1), ("grubby", "boots", 0), ("noble", "zorbs", 0), ("noble", "boots", 1)]
+    # These insults and groups are made up. Each is as common in harmless texts as in toxic ones.
+    pairs = [
+        ("grubby", "zorbs", 1), ("grubby", "boots", 0), ("noble", "zorbs", 0), ("noble", "boots", 1)
+    ]
     rng = random.Random(1)
     fillers, rows, labels = prose(rng, 100).split(), [], []
     for doc_id in range(1600):
@@ -69,7 +76,9 @@ def test_the_machine_learns_word_pairs_that_no_linear_model_can(spark):
     taught = spark.createDataFrame(labels[:1200], "doc_id bigint, toxic int")
 
     def accuracy(rank):
-        scored = score_toxicity(docs.where("doc_id >= 1200"), train_toxicity(docs, taught, rank=rank))
+        scored = score_toxicity(
+            docs.where("doc_id >= 1200"), train_toxicity(docs, taught, rank=rank)
+        )
         return sum((score >= 0.5) == labels[n][1] for n, _, score in scored.collect()) / 400
 
     assert accuracy(rank=8) > 0.98
@@ -87,20 +96,29 @@ def test_toxicity_is_found_at_the_end_of_a_long_text_despite_odd_labels(spark):
     again = train_toxicity(docs.repartition(3), labels.repartition(5), max_examples=300)
     assert (model.machine.weights == again.machine.weights).all()
     long = prose(rng, 50_000)
-    scored = score_toxicity(frame(spark, list(enumerate([f"{long} Snarf.", long, *ODD_TEXTS]))), model)
-    assert bag(scored.where("NOT toxicity BETWEEN 0 AND 0.3").selectExpr("doc_id", "toxicity > 0.9")) == {(0, True): 1}
+    scored = score_toxicity(
+        frame(spark, list(enumerate([f"{long} Snarf.", long, *ODD_TEXTS]))), model
+    )
+    suspects = scored.where("NOT toxicity BETWEEN 0 AND 0.3")
+    assert bag(suspects.selectExpr("doc_id", "toxicity > 0.9")) == {(0, True): 1}
 
 
 @pytest.mark.parametrize("index_bytes", [32 << 20, 12_000])
 def test_contained_items_are_those_of_brute_force(spark, index_bytes):
     rng = random.Random(3)
     questions = [prose(rng, size) for size in (5, 6, 7, 9, 14, 20, 21, 36, 37, 60, 60, 300)]
-    items = [*enumerate([*questions, questions[4], None, "", "too short"]), (0, questions[0]), (None, questions[1])]
+    items = [
+        *enumerate([*questions, questions[4], None, "", "too short"]),
+        (0, questions[0]),
+        (None, questions[1]),
+    ]
     texts = [*ODD_TEXTS, "too short", " ".join([prose(rng, 40_000), *questions])]
     for question in questions:
         words = question.split()
         half = len(words) // 2
-        texts += [question, f"{prose(rng, 70)} «{', '.join(words).upper()}»", edited(rng, question, 1)]
+        texts += [
+            question, f"{prose(rng, 70)} «{', '.join(words).upper()}»", edited(rng, question, 1)
+        ]
         texts += [" ".join([*words[:half], prose(rng, 500), *words[half:]]), " ".join(words[:-2])]
     rows = [*enumerate(texts), (None, questions[2]), (None, questions[2])]
 

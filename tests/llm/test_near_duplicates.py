@@ -75,7 +75,9 @@ def test_a_huge_family_and_shared_boilerplate_cost_linear_work(spark, tile_rows)
     rows += [(n, f"{notice} {prose(rng, 15)}") for n in range(1000, 2000)]
     rows += [(n, prose(rng, 50)) for n in range(2000, 3000)]
     grouped = group_near_duplicates(frame(spark, rows), Similarity(tile_shingles=2000))
-    assert bag(grouped.where("kept").select("doc_id")) == bag([(n,) for n in (0, *range(1000, 3000))])
+    assert bag(grouped.where("kept").select("doc_id")) == bag(
+        [(n,) for n in (0, *range(1000, 3000))]
+    )
     assert sum(tile_rows) < 2 * len(rows)
 
 
@@ -93,7 +95,9 @@ def test_decoding_finds_the_nearest_lattice_point_and_its_nearest_neighbours():
 
 def cluster(rng, count, noise, length=64):
     centre = rng.normal(size=length)
-    return ((centre + rng.normal(0, noise, (count, length))) * rng.uniform(0.5, 9, (count, 1))).tolist()
+    return (
+        (centre + rng.normal(0, noise, (count, length))) * rng.uniform(0.5, 9, (count, 1))
+    ).tolist()
 
 
 def vector_components(rows):
@@ -121,12 +125,18 @@ def test_vector_links_and_components_are_those_of_brute_force(spark, many_partit
     rng = np.random.default_rng(tile_vectors)
     shapes = [(90, 0.1), (60, 0.14), (40, 0.02), (30, 0.3, 3), *[(2, 0.14)] * 80]
     vectors = [vector for shape in shapes for vector in cluster(rng, *shape)]
-    vectors += [None, [], [0.0] * 64, [0.0] * 64, [1.0, None], [1.0, None], [1e200, 1e200], [3.0, 3.0]]
+    vectors += [
+        None, [], [0.0] * 64, [0.0] * 64, [1.0, None], [1.0, None], [1e200, 1e200], [3.0, 3.0]
+    ]
     vectors += [[math.nan, 1.0], [math.nan, 1.0], [math.inf, 1.0], [math.inf, 1.0], *vectors[:9]]
     rows = list(zip(rng.permutation(len(vectors)).tolist(), vectors, [1] * len(vectors)))
-    rows += [(-1, vectors[0], 2), (-2, vectors[0], None), (-3, vectors[0], None), (None, vectors[0], 1)]
+    rows += [
+        (-1, vectors[0], 2), (-2, vectors[0], None), (-3, vectors[0], None), (None, vectors[0], 1)
+    ]
     rows += rows[100:103]
-    grouped = group_similar_vectors(spark.createDataFrame(rows, VECTORS), Lattices(tile_vectors=tile_vectors))
+    grouped = group_similar_vectors(
+        spark.createDataFrame(rows, VECTORS), Lattices(tile_vectors=tile_vectors)
+    )
     assert bag(grouped.drop("embedding", "label")) == bag(vector_components(rows))
 
 
@@ -135,5 +145,7 @@ def test_a_tight_cluster_of_a_third_of_the_vectors_is_counted_without_its_pairs(
     vectors = cluster(rng, 1000, 0.05) + rng.normal(size=(2000, 64)).tolist()
     rows = spark.createDataFrame([(n, vector, 0) for n, vector in enumerate(vectors)], VECTORS)
     grouped = group_similar_vectors(rows, Lattices(tile_vectors=16))
-    assert bag(grouped.groupBy("n_links", "kept").count()) == bag([(999, True, 1), (999, False, 999), (0, True, 2000)])
+    assert bag(grouped.groupBy("n_links", "kept").count()) == bag(
+        [(999, True, 1), (999, False, 999), (0, True, 2000)]
+    )
     assert sum(tile_rows) < 2 * len(vectors)

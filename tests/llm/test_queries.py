@@ -53,7 +53,9 @@ OPERATORS = {
     "lang_pred score": lambda rows: identify_language(rows, learn_profiles(rows)),
     "shard slot": lambda rows: shuffle_into_shards(rows, 3),
     "n_bytes n_removed removed_spans kept_bytes": remove_repeated_bytes,
-    "token_ids": lambda rows: ByteBpe(rows.sparkSession, tokenizer_file("byte_bpe_50k.tiktoken")).encode(rows),
+    "token_ids": lambda rows: ByteBpe(
+        rows.sparkSession, tokenizer_file("byte_bpe_50k.tiktoken")
+    ).encode(rows),
     "n_words n_removed kept_text": remove_repeated_windows,
     "class_id class_size kept": group_near_duplicates,
     "benchmark_items": lambda rows: find_benchmark_items(rows, rows),
@@ -79,11 +81,15 @@ def sample_rows(sample_dir):
 
 @pytest.fixture(scope="module", params=[0, 2], ids=["no rows", "only nulls"])
 def blank_tables(spark, tmp_path_factory, request):
-    nulls = {name: [(None,) * len(schema.split(","))] * request.param for name, schema in SCHEMAS.items()}
+    nulls = {
+        name: [(None,) * len(schema.split(","))] * request.param for name, schema in SCHEMAS.items()
+    }
     return write_folder(spark, tmp_path_factory.mktemp("blank"), **nulls), request.param
 
 
-@pytest.mark.parametrize("report", [*REPORTS, corpus_pipeline.run], ids=lambda report: report.__name__)
+@pytest.mark.parametrize(
+    "report", [*REPORTS, corpus_pipeline.run], ids=lambda report: report.__name__
+)
 def test_blank_tables_give_a_row_per_row(spark, blank_tables, report):
     folder, rows = blank_tables
     assert len(report(spark, folder).collect()) == (rows if report in REPORTS else 0)
@@ -91,7 +97,14 @@ def test_blank_tables_give_a_row_per_row(spark, blank_tables, report):
 
 @pytest.mark.parametrize("added", OPERATORS)
 def test_other_columns_pass_through_and_result_names_are_replaced(spark, added):
-    inputs = ["doc_id AS vec_id", "doc_id AS item_id", "array(1F) AS embedding", "1 AS label", "1 AS toxic", "'en' AS lang"]
+    inputs = [
+        "doc_id AS vec_id",
+        "doc_id AS item_id",
+        "array(1F) AS embedding",
+        "1 AS label",
+        "1 AS toxic",
+        "'en' AS lang",
+    ]
     plain = frame(spark, [*enumerate(ODD_TEXTS)] * 2).selectExpr("*", *inputs)
     plain = plain.withColumns({name: F.lit(name) for name in WORKING_NAMES})
     result = OPERATORS[added](plain.withColumns({name: F.lit("old") for name in added.split()}))
@@ -103,7 +116,9 @@ def test_other_columns_pass_through_and_result_names_are_replaced(spark, added):
 
 def test_embedding_components_match_their_sql(spark, tmp_path):
     rng = np.random.default_rng(0)
-    vectors = (rng.normal(size=(20, 1, 64)) + rng.normal(0, 0.14, (20, 12, 64))).reshape(-1, 64).tolist()
+    vectors = (
+        rng.normal(size=(20, 1, 64)) + rng.normal(0, 0.14, (20, 12, 64))
+    ).reshape(-1, 64).tolist()
     vectors += [None, [0.0] * 64, [0.0] * 64, [float("nan")] * 64, [None] * 64, vectors[0]]
     rows = [(n, vector, n % 2 if n % 50 else None) for n, vector in enumerate(vectors)]
     folder = write_folder(spark, tmp_path, embeddings=rows)
@@ -115,13 +130,18 @@ def test_window_removal_matches_its_sql(spark, sample_dir):
 
 
 def test_byte_removal_matches_brute_force(spark, sample_dir, sample_rows):
-    expected = [(*row[:4], sha256(row[4])) for row in brute_force.without_repeated_bytes(sample_rows, 50)]
+    expected = [
+        (*row[:4], sha256(row[4])) for row in brute_force.without_repeated_bytes(sample_rows, 50)
+    ]
     assert bag(queries.repeated_byte_removal(spark, sample_dir)) == bag(expected)
 
 
 def test_token_reports_match_the_library(spark, sample_dir, sample_rows):
     encoding = read_encoding(tokenizer_file("byte_bpe_50k.tiktoken"))
-    coded = [(n, text.encode(), np.array(encoding.encode_ordinary(text), "<u4")) for n, text in sample_rows]
+    coded = [
+        (n, text.encode(), np.array(encoding.encode_ordinary(text), "<u4"))
+        for n, text in sample_rows
+    ]
     trips = [(n, len(ids), sha256(ids), sha256(data)) for n, data, ids in coded]
     assert bag(queries.token_round_trips(spark, sample_dir)) == bag(trips)
     counts = [(n, len(data), len(ids), len(ids) > 1024) for n, data, ids in coded]
@@ -132,13 +152,17 @@ def test_shards_hold_every_text(spark, sample_dir, sample_rows):
     placed = queries.shard_placements(spark, sample_dir)
     expected = [(n, len(text.encode()) + 16, zlib.crc32(text.encode())) for n, text in sample_rows]
     assert bag(placed.select("doc_id", "size", "text_crc32")) == bag(expected)
-    assert bag(placed.groupBy("shard").count()) == bag([(n, len(expected) // 40) for n in range(40)])
+    assert bag(placed.groupBy("shard").count()) == bag(
+        [(n, len(expected) // 40) for n in range(40)]
+    )
 
 
 def test_held_out_languages_are_recognised(spark, sample_dir, sample_rows):
     predicted = queries.predicted_languages(spark, sample_dir).where("held_out")
     judged = predicted.join(corpus_table(spark, sample_dir, "documents"), "doc_id").collect()
-    assert {row.doc_id for row in judged} == {n for n, _ in sample_rows if zlib.crc32(b"%d" % n) % 3 == 1}
+    assert {row.doc_id for row in judged} == {
+        n for n, _ in sample_rows if zlib.crc32(b"%d" % n) % 3 == 1
+    }
     assert np.mean([row.lang_pred == row.lang for row in judged]) > 0.98
 
 
@@ -180,11 +204,15 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     encode = read_encoding(tokenizer_file("byte_bpe_50k.tiktoken")).encode_ordinary
     final = {1: clean, 2: texts[2], 5: f"{own}."}
-    tokens = corpus_pipeline.run(spark, folder).select("doc_id", "n_chars", "token_ids", "round_trip")
+    tokens = corpus_pipeline.run(spark, folder).select(
+        "doc_id", "n_chars", "token_ids", "round_trip"
+    )
     assert bag(tokens) == bag([(n, len(text), encode(text), True) for n, text in final.items()])
 
 
-@pytest.mark.parametrize(("stage", "kept"), list(zip(dict(corpus_pipeline.STAGES), (8, 7, 15, 16, 16))))
+@pytest.mark.parametrize(
+    ("stage", "kept"), list(zip(dict(corpus_pipeline.STAGES), (8, 7, 15, 16, 16)))
+)
 def test_every_stage_takes_odd_rows_as_its_own_input(spark, sample_dir, stage, kept):
     rows = [(n, text, "xx", None, None) for n, text in enumerate(ODD_TEXTS)]
     rows += [*rows[:6], (None, *rows[6][1:]), (99, *rows[7][1:])]

@@ -22,7 +22,9 @@ from tests.tables import bag
 
 
 def byte_report(cleaned):
-    return bag(cleaned.select("doc_id", "n_bytes", "n_removed", F.size("removed_spans"), "kept_bytes"))
+    return bag(
+        cleaned.select("doc_id", "n_bytes", "n_removed", F.size("removed_spans"), "kept_bytes")
+    )
 
 
 def word_report(cleaned):
@@ -33,7 +35,10 @@ syllables = st.sampled_from([b"a", b"\x00", b"\xff", b"aaaaaaaa", b"abcabcabcabc
 
 
 @settings(max_examples=400)
-@given(st.lists(st.lists(syllables, max_size=6).map(b"".join), min_size=1, max_size=6), st.integers(1, 16))
+@given(
+    st.lists(st.lists(syllables, max_size=6).map(b"".join), min_size=1, max_size=6),
+    st.integers(1, 16),
+)
 def test_the_interval_scan_finds_just_the_maximal_repeats_with_all_occurrences(strings, length):
     found = find_maximal_repeats(pa.array(strings), length)
     places = list(zip(found.strings.tolist(), found.offsets.tolist()))
@@ -68,7 +73,9 @@ def test_removed_bytes_are_those_of_brute_force(spark, many_partitions, length,
     assert byte_report(cleaned) == bag(brute_force.without_repeated_bytes(rows, length))
 
 
-@pytest.mark.parametrize(("window", "first", "block"), [(13, 4, 1 << 22), (13, 1, 4096), (3, 4, 4096)])
+@pytest.mark.parametrize(
+    ("window", "first", "block"), [(13, 4, 1 << 22), (13, 1, 4096), (3, 4, 4096)]
+)
 def test_removed_words_are_those_of_brute_force(spark, many_partitions, window, first, block):
     rows = repetitive_corpus(seed=window + first)
     cleaned = remove_repeated_windows(frame(spark, rows), window, first, block)

@@ -52,4 +52,6 @@ def test_the_files_of_a_shard_hold_its_rows_in_slot_order(spark, tmp_path):
     assert bag(written.select("id")) == bag(spark.range(900))
     for shard in range(3):
         files = sorted((tmp_path / "out" / f"shard={shard}").glob("*.parquet"))
-        assert [n for file in files for n in pq.read_table(file)["slot"].to_pylist()] == [*range(300)]
+        assert [
+            n for file in files for n in pq.read_table(file)["slot"].to_pylist()
+        ] == [*range(300)]

@@ -15,8 +15,12 @@ from stowline.llm.token_counts import count_tokens, spliced_ids
 from tests.llm.corpora import ODD_TEXTS, frame, prose
 from tests.tables import bag
 
-BITS = [" ", "  ", "\n", " ", "\x1c", "'", "'ll", "s", "the", "1", "!", "。", "東", "🙂", "<|endoftext|>"]
-tricky_texts = st.lists(st.sampled_from([*BITS, "a" * 90, " " * 70]), min_size=20, max_size=150).map("".join)
+BITS = [
+    " ", "  ", "\n", " ", "\x1c", "'", "'ll", "s", "the", "1", "!", "。", "東", "🙂", "<|endoftext|>"
+]
+tricky_texts = st.lists(
+    st.sampled_from([*BITS, "a" * 90, " " * 70]), min_size=20, max_size=150
+).map("".join)
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -66,7 +70,9 @@ def test_chunks_widen_only_where_they_find_no_common_boundary(tokenizer):
 
 def test_counts_are_the_librarys(spark, vocabulary, tokenizer):
     rows = varied_rows()
-    expected = [(n, len(tokenizer.encode(text or "", add_special_tokens=False))) for n, text in rows]
+    expected = [
+        (n, len(tokenizer.encode(text or "", add_special_tokens=False))) for n, text in rows
+    ]
     assert bag(count_tokens(frame(spark, rows), vocabulary).drop("text")) == bag(expected)
 
 
@@ -83,7 +89,9 @@ def test_white_space_too_long_for_the_library_is_encoded(encoding):
 
 def test_ids_are_the_librarys_and_decode_to_the_same_bytes(spark, encoding):
     rows, bpe = varied_rows(), ByteBpe(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
-    expected = [(n, encoding.encode_ordinary(text or ""), (text or "").encode()) for n, text in rows]
+    expected = [
+        (n, encoding.encode_ordinary(text or ""), (text or "").encode()) for n, text in rows
+    ]
     assert bag(bpe.decode(bpe.encode(frame(spark, rows))).drop("text")) == bag(expected)
 
 
