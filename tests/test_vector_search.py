@@ -75,9 +75,12 @@ def test_nearest_is_exact_by_broadcast_and_by_tiles(spark, with_copies, top, pla
     assert bag(found) == bag(brute_force(with_copies[:89], with_copies, top))
 
 
-def test_mirrored_tiles_give_every_vector_its_nearest_others(spark, with_copies):
-    found = nearest_others(table(spark, with_copies), 10, tile_side=(1, 20))
-    assert bag(found) == bag(brute_force(with_copies, with_copies, TopK(10, exclude_self=True)))
+@pytest.mark.parametrize("copies", [0, 30])
+def test_mirrored_tiles_give_every_vector_its_nearest_others(spark, with_copies, copies):
+    equal = np.repeat(with_copies[:8], copies, axis=0)
+    vectors = np.random.default_rng(0).permutation(np.vstack([with_copies, equal]))
+    found = nearest_others(table(spark, vectors), 10, tile_side=(1, 20))
+    assert bag(found) == bag(brute_force(vectors, vectors, TopK(10, exclude_self=True)))
 
 
 @pytest.mark.parametrize("tile_side", [(1, 4), (1000, 1000)])
