@@ -1,4 +1,4 @@
-"""Warehouse loading, chat-stream processing and note retrieval on Apache Spark."""
+"""Warehouse loading, chat streams, note retrieval and corpus preparation on Apache Spark."""
 
 import sys
 
