@@ -7,6 +7,7 @@ are beyond ``doc_id``, ``text`` and ``lang``. An empty table passes through ever
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 from functools import partial
 
@@ -21,6 +22,7 @@ from stowline.llm.queries import corpus_table, tokenizer_file
 from stowline.llm.repeats import remove_repeated_bytes
 from stowline.llm.texts import text_bytes
 from stowline.runtime import materialize_steps, spread
+from stowline.session import build_session
 
 # Text in a script that no profile knows scores near 0; a known language scores well above this.
 MIN_LANGUAGE_SCORE = 0.2
@@ -29,12 +31,16 @@ MIN_LANGUAGE_SCORE = 0.2
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no letter, null texts included, or resemble no labelled language.
 
-    The profiles are learned from the documents that have a ``lang``; no column is changed.
+    The profiles are learned from the documents that have a ``lang``. If none has, there is nothing
+    to resemble, and only the texts without a letter go. No column is changed.
     """
 
     def identified(own: DataFrame) -> DataFrame:
+        profiles = learn_profiles(own)
+        if not profiles.languages:
+            return own.where(F.col("text").rlike(r"\p{L}"))
         known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-        return identify_language(own, learn_profiles(own)).where(known)
+        return identify_language(own, profiles).where(known)
 
     return _keeping_columns(docs, identified)
 
@@ -109,3 +115,15 @@ def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
         for number, name in enumerate(docs.columns)
     ]
     return step(spread(docs.toDF(*fields), "doc_id")).select(*fields).toDF(*docs.columns)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

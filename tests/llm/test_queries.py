@@ -218,3 +218,12 @@ def test_every_stage_takes_odd_rows_as_its_own_input(spark, sample_dir, stage, k
     rows += [*rows[:6], (None, *rows[6][1:]), (99, *rows[7][1:])]
     docs = spark.createDataFrame(rows, SCHEMAS["documents"])
     assert len(dict(corpus_pipeline.STAGES)[stage](spark, docs, sample_dir).collect()) == kept
+
+
+def test_a_corpus_without_language_labels_is_not_thrown_away(spark, tmp_path, monkeypatch):
+    documents = [(1, "some words", None, None, None), (2, "123", None, None, None)]
+    folder = write_folder(spark, tmp_path, documents=documents)
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", folder, f"{folder}/tokens"])
+    corpus_pipeline.main()
+    assert bag(spark.read.parquet(f"{folder}/tokens").select("doc_id", "n_tokens")) == {(1, 2): 1}
