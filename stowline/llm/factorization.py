@@ -8,6 +8,8 @@ import numpy as np
 
 _BATCH_ROWS = 128
 _LEARNING_RATE = 0.05
+_THINNED_STEPS = 0.8
+_LEAST_SHARE = 0.25
 _START_SPREAD = 0.02
 
 
@@ -31,7 +33,9 @@ def fit_machine(
     """Minimise the logistic loss with Adam, on random batches of the boolean matrix ``present``.
 
     ``penalty`` is the price, in summed loss, of a unit of weight or of vector length. It drives
-    those of useless features to zero, so a long text doesn't add up noise.
+    those of useless features to zero, so a long text doesn't add up noise. Most steps see only a
+    random share of a row's features, so a rare cue is learned even where common ones would do. The
+    last steps see whole rows, which calibrates the scores.
     """
     random = np.random.default_rng(seed)
     rows, width = present.shape
@@ -47,6 +51,9 @@ def fit_machine(
     for step in range(1, steps + 1):
         batch = random.integers(rows, size=_BATCH_ROWS)
         features = present[batch].astype(np.float32)
+        if step < _THINNED_STEPS * steps:
+            share = random.uniform(_LEAST_SHARE, 1, (_BATCH_ROWS, 1))
+            features *= random.random(features.shape, np.float32) < share
         slopes = _gradient(machine, features, labels[batch], penalty / rows)
         pace = _LEARNING_RATE * (1 - step / (steps + 1))
         for part, slope, mean, square in zip(machine, slopes, means, squares):

@@ -22,6 +22,7 @@ from stowline.runtime import materialize, releasing_intermediates
 _TERM_BITS = 30
 _TELLING_TERMS = 2048
 _COMMON_TERMS = 256
+_EXAMPLES_PER_COMMON_TERM = 8
 # The G statistic that chance alone exceeds once in a thousand times.
 _SIGNIFICANT = 10.8
 
@@ -39,7 +40,7 @@ def train_toxicity(
     max_examples: int = 30_000,
     rank: int = 8,
     steps: int = 1500,
-    penalty: float = 0.3,
+    penalty: float = 0.2,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit a model to the ``text`` of documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
@@ -118,7 +119,8 @@ def _choose_terms(examples: DataFrame) -> np.ndarray:
     )
     telling = usage.where(evidence >= _SIGNIFICANT).orderBy(evidence.desc(), "term")
     common = usage.orderBy(n.desc(), "term")
-    chosen = telling.limit(_TELLING_TERMS).union(common.limit(_COMMON_TERMS))
+    common = common.limit(min(_COMMON_TERMS, total // _EXAMPLES_PER_COMMON_TERM))
+    chosen = telling.limit(_TELLING_TERMS).union(common)
     return np.unique(chosen.toArrow()["term"].to_numpy()).astype(np.int64)
 
 
