@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+import uuid
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -40,17 +41,22 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column that ``function`` computes from the column ``text``, one slice at a time."""
+    """A column that ``function`` computes from the column ``text``, one slice at a time.
+
+    It is declared nondeterministic only so that Spark doesn't compute it again for each use.
+    """
 
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
 
-    return F.arrow_udf(over_slices, result_type)(valid_text())
+    return F.arrow_udf(over_slices, result_type).asNondeterministic()(valid_text())
 
 
 def with_fields(rows: DataFrame, record: Column, *names: str) -> DataFrame:
     """Add the named fields of ``record`` as columns, in place of any that have their names."""
-    return rows.withColumns({name: record[name] for name in names})
+    whole = f"record_{uuid.uuid4().hex}"
+    fields = {name: F.col(whole)[name] for name in names}
+    return rows.withColumn(whole, record).withColumns(fields).drop(whole)
 
 
 class Words(NamedTuple):
