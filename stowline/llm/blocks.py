@@ -9,6 +9,7 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stowline.llm.ragged import bounds_of
@@ -37,7 +38,7 @@ class Blocks:
         self._units = max(1, block_bytes // UNIT_BYTES)
         self._names = docs.columns
         self._fields = [
-            name if name in ("doc_id", "text") else f"c{number}"
+            name.lower() if name.lower() in ("doc_id", "text") else f"c{number}"
             for number, name in enumerate(self._names)
         ]
         numbered = docs.toDF(*self._fields).withColumn("size", F.octet_length(text_bytes()))
@@ -74,16 +75,18 @@ class Blocks:
     ) -> DataFrame:
         """The documents with the columns of ``schema``: like ``apply``, with one result per row."""
         fields, added = self._fields, StructType.fromDDL(schema)
+        both = StructType(self.rows.select(fields).schema.fields + added.fields)
+        # Timestamps arrive labelled with the session's time zone, but must be returned as UTC.
+        returned = to_arrow_schema(both)
 
         def extended(rows: pa.Table, received: pa.Table) -> pa.Table:
             rows = _in_order(rows)
             ids, texts = rows["doc_id"].cast(pa.int64()), rows["text"].cast(pa.binary())
             own = pa.table({"row": rows["row"], "doc_id": ids, "text": texts.fill_null(b"")})
             results = function(own, received)
-            return pa.table(rows.select(fields).columns + results.columns, fields + added.names)
+            return pa.table(rows.select(fields).columns + results.columns, schema=returned)
 
         paired = self.rows.groupBy("block").cogroup(messages.groupBy("block"))
-        both = StructType(self.rows.select(fields).schema.fields + added.fields)
         return self.restore(paired.applyInArrow(extended, both), *added.names)
 
     def attach(self, values: DataFrame) -> DataFrame:

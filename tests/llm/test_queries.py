@@ -104,16 +104,28 @@ def test_other_columns_pass_through_and_result_names_are_replaced(spark, added):
         "1 AS label",
         "1 AS toxic",
         "'en' AS lang",
+        "NULL AS nothing",
+        "timestamp'2024-11-03 01:30:00' AS fetched_at",
     ]
     plain = frame(spark, [*enumerate(ODD_TEXTS)] * 2).selectExpr("*", *inputs)
     plain = plain.withColumns({name: F.lit(name) for name in WORKING_NAMES})
     result = OPERATORS[added](plain.withColumns({name: F.lit("old") for name in added.split()}))
     assert sorted(result.columns) == sorted(plain.columns + added.split())
     found = result.collect()
-    assert bag([tuple(row[name] for name in plain.columns) for row in found]) == bag(plain)
+    assert bag(
+        [tuple(row[name] for name in plain.columns) for row in found]
+    ) == bag(plain.collect())
     assert all(row[name] != "old" for row in found for name in added.split())
 
 
+def test_bytes_that_are_not_utf8_are_kept_by_byte_operators_and_replaced_by_others(spark):
+    # This text is corrupted on purpose.
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(x'61ff20c3' AS string) AS text")
+    assert remove_repeated_bytes(docs).first()["kept_bytes"] == b"a\xff \xc3"
+    bpe = ByteBpe(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
+    assert bpe.decode(bpe.encode(docs)).first()["decoded"].decode() == "a\ufffd \ufffd"
+
+
 def test_embedding_components_match_their_sql(spark, tmp_path):
     rng = np.random.default_rng(0)
     vectors = (
