@@ -8,8 +8,6 @@ one shared home are shuffled, each as one fragment: a copied passage travels who
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,9 +33,10 @@ def bundled_fragments(blocks: Blocks, window: int, bundle_bytes: int) -> DataFra
     Texts without a ``doc_id`` are left out.
     """
     fragments = materialize(_fragments(blocks, window))
-    loads = materialize(fragments.groupBy("home").agg(F.sum("size").alias("load")))
-    bundles = math.ceil((loads.agg(F.sum("load")).first()[0] or 1) / bundle_bytes)
-    large = loads.selectExpr("home", f"ceil(load / {bundle_bytes}) AS parts").where("parts > 1")
+    needed = F.ceil(F.sum("size") / bundle_bytes)
+    bundles = fragments.agg(needed).first()[0] or 1
+    # Stored alone, the few large homes have a known size and are joined without a shuffle.
+    large = materialize(fragments.groupBy("home").agg(needed.alias("parts")).where("parts > 1"))
     part = F.pmod(F.xxhash64("row", "offset"), "parts")
     return lookup(fragments, large, "home", "left").select(
         F.pmod(F.hash("home") + F.coalesce(part, F.lit(0)), F.lit(bundles)).alias("bundle"),
