@@ -8,9 +8,12 @@ one, and only those that fail are compared with all the rest, tile by tile.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.llm.candidates import (
@@ -20,12 +23,15 @@ from stowline.llm.candidates import (
     spanning_roots,
     whole_tiles,
 )
-from stowline.llm.ragged import bounds_of, owners
+from stowline.llm.hashing import mix
+from stowline.llm.ragged import bounds_of, owners, ranges
 from stowline.operators.joins import lookup
 from stowline.runtime import materialize
 
 # What a set weighs beyond its tokens, so that a tile of very small sets is bounded too.
 SET_OVERHEAD = 64
+_USAGE = "bundle bigint, token bigint, holders bigint, smallest int"
+_KEYS = "key bigint, node bigint, weight bigint, rank bigint"
 
 
 def verified_links(members: DataFrame, sets: DataFrame, threshold: float, limit: int) -> DataFrame:
@@ -35,11 +41,12 @@ def verified_links(members: DataFrame, sets: DataFrame, threshold: float, limit:
     ``limit`` is the weight of one slice.
     """
     tiles = whole_tiles(members.where(F.col("load") <= limit))
-    crowded = members.where(F.col("load") > limit).select("node")
-    if crowded.isEmpty():
+    crowded = members.where(F.col("load") > limit).select("node", "weight").distinct()
+    bundles = crowded.agg(F.ceil(F.sum("weight") / limit)).first()[0]
+    if not bundles:
         return _links_in(tiles, sets, threshold)
 
-    rare = materialize(_rare_tokens(sets.join(crowded, "node", "left_semi"), threshold))
+    rare = materialize(_rare_tokens(sets.join(crowded, "node", "left_semi"), bundles, threshold))
     members = leader_groups(rare)
     families = materialize(_against_leaders(members.where(F.col("load") > limit), sets, threshold))
     tiles = tiles.union(whole_tiles(members.where(F.col("load") <= limit)))
@@ -47,26 +54,50 @@ def verified_links(members: DataFrame, sets: DataFrame, threshold: float, limit:
     return links.union(families.where("settled").select("group", "node"))
 
 
-def _rare_tokens(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set's tokens that could be the rarest one that it shares with a similar set.
+def _rare_tokens(sets: DataFrame, bundles: int, threshold: float) -> DataFrame:
+    """Each set's tokens that could be the rarest one that it shares with a similar set, as keys.
 
-    Such a token and the commoner ones, ``rest`` in all, bound the overlap of the two sets. The
-    ``rank`` is lowest for the set whose tokens are commonest.
+    Tokens are counted per bundle of sets first, so one that all sets have costs a row per bundle.
     """
-    tokens = sets.select("node", F.size("tokens").alias("size"), F.explode("tokens").alias("key"))
-    usage = tokens.groupBy("key").agg(
-        F.count("*").alias("holders"), F.min("size").alias("smallest")
-    )
-    own = Window.partitionBy("node")
-    rest = F.row_number().over(own.orderBy(F.desc("holders"), "key"))
-    typical = (1024 * F.log1p(F.sum("holders").over(own) / F.col("size"))).cast("bigint")
-    rank = F.shiftrightunsigned(F.xxhash64("node"), 16) - F.shiftleft(typical, 48)
-    return (
-        lookup(tokens, usage.where("holders > 1"), "key")
-        .withColumns({"rest": rest, "rank": rank})
-        .where(F.expr("rest / (size + greatest(smallest - rest, 0))") >= threshold)
-        .select("key", "node", (F.col("size") + SET_OVERHEAD).alias("weight"), "rank")
+    bundled = sets.withColumn(
+        "bundle", F.pmod(F.xxhash64("node"), F.lit(bundles))
+    ).groupBy("bundle")
+    local = materialize(bundled.applyInArrow(_token_usage, _USAGE))
+    totals = (F.sum("holders").alias("holders"), F.min("smallest").alias("smallest"))
+    shared = local.groupBy("token").agg(*totals).where("holders > 1")
+    usage = lookup(local.select("bundle", "token"), shared, "token").groupBy("bundle")
+    return bundled.cogroup(usage).applyInArrow(partial(_prefixes, threshold=threshold), _KEYS)
+
+
+def _token_usage(bundle: pa.Table) -> pa.Table:
+    """Per token: how many of the bundle's sets have it, and the size of the smallest of them."""
+    sets = bundle["tokens"].combine_chunks()
+    holder = sets.value_parent_indices()
+    uses = {"bundle": bundle["bundle"].take(holder), "size": sets.value_lengths().take(holder)}
+    by_token = pa.table({**uses, "token": sets.flatten()}).group_by(["bundle", "token"], False)
+    counted = by_token.aggregate([("size", "count"), ("size", "min")])
+    return counted.rename_columns({"size_count": "holders", "size_min": "smallest"})
+
+
+def _prefixes(bundle: pa.Table, usage: pa.Table, threshold: float) -> pa.Table:
+    """A token and a set's commoner ones, ``rest`` in all, bound the overlap with any set whose
+    rarest common token it is. The ``rank`` is lowest for the set whose tokens are commonest."""
+    usage = usage.sort_by([("holders", "descending"), ("token", "ascending")])
+    tokens, holders, smallest = (
+        usage[name].to_numpy() for name in ("token", "holders", "smallest")
     )
+    nodes, sets = bundle["node"].to_numpy(), bundle["tokens"].combine_chunks()
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    place = pc.index_in(sets.flatten(), pa.array(tokens)).fill_null(-1).to_numpy()
+    own, place = np.divmod(np.sort((owners(sizes) << 32 | place)[place >= 0]), 1 << 32)
+
+    commonness = np.log1p(np.bincount(own, holders[place], len(sizes)) / sizes)
+    ranks = (mix(nodes) >> np.uint64(16)).astype(np.int64) - ((1024 * commonness).astype(int) << 48)
+    rest = ranges(1, np.bincount(own))
+    able = rest / (sizes[own] + np.maximum(smallest[place] - rest, 0)) >= threshold
+    own, keys = own[able], tokens[place[able]]
+    weights = sizes[own] + SET_OVERHEAD
+    return pa.table({"key": keys, "node": nodes[own], "weight": weights, "rank": ranks[own]})
 
 
 def _against_leaders(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
