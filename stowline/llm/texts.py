@@ -46,8 +46,9 @@ def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Co
     It is declared nondeterministic only so that Spark doesn't compute it again for each use.
     """
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (function(texts[part]) for part in slices(texts))
 
     return F.arrow_udf(over_slices, result_type).asNondeterministic()(valid_text())
 
