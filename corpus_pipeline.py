@@ -20,7 +20,6 @@ from stowline.llm.language import UNDETERMINED, identify_language, learn_profile
 from stowline.llm.near_duplicates import group_near_duplicates
 from stowline.llm.queries import corpus_table, tokenizer_file
 from stowline.llm.repeats import remove_repeated_bytes
-from stowline.llm.texts import text_bytes
 from stowline.runtime import materialize_steps, spread
 from stowline.session import build_session
 
@@ -83,12 +82,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     ``round_trip`` says whether decoding the ids gives the text's very bytes.
     """
     bpe = ByteBpe(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
-    coded = bpe.decode(bpe.encode(spread(docs, "doc_id")))
-    results = {
-        "n_tokens": F.size("token_ids").cast("bigint"),
-        "round_trip": F.col("decoded") == text_bytes(),
-    }
-    return coded.withColumns(results).drop("text", "decoded")
+    coded = bpe.encode_verified(spread(docs, "doc_id"))
+    return coded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 
 
 STAGES = [

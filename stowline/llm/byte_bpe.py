@@ -15,8 +15,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.llm.ragged import bounds_of, lists
-from stowline.llm.texts import over_texts
+from stowline.llm.ragged import bounds_of, lists, structs
+from stowline.llm.texts import over_texts, with_fields
 
 # The pattern whose matches are encoded separately. The safe boundaries below follow from it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -25,6 +25,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # punctuation, and no match before such a place looks beyond it.
 _SAFE_BOUNDARY = r"\S(?=\s)|[A-Za-z0-9一-龥](?=[!-/:-@、。，])"
 
+PIECE_CHARS = 16_384
+
 
 class ByteBpe:
     """A vocabulary of ranked byte strings, sent once to each executor.
@@ -36,7 +38,7 @@ class ByteBpe:
     def __init__(self, spark: SparkSession, rank_file: str):
         self._encoding = spark.sparkContext.broadcast(read_encoding(rank_file))
 
-    def encode(self, docs: DataFrame, piece_chars: int = 16_384) -> DataFrame:
+    def encode(self, docs: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
         """Add ``token_ids``, the ids of each whole ``text``.
 
         A long text is encoded in pieces of about ``piece_chars``, cut where no id can change.
@@ -44,12 +46,22 @@ class ByteBpe:
         columns; an earlier ``token_ids`` is replaced.
         """
         encoding = self._encoding
+        ids = over_texts(
+            lambda texts: _encode_all(encoding.value, texts, piece_chars), "array<int>"
+        )
+        return docs.withColumn("token_ids", ids)
+
+    def encode_verified(self, docs: DataFrame, piece_chars: int = PIECE_CHARS) -> DataFrame:
+        """Like ``encode``, and add ``round_trip``: whether the ids decode to the text's bytes."""
+        encoding = self._encoding
 
-        def encode_all(texts: pa.Array) -> pa.Array:
-            ids = [encode_text(encoding.value, text, piece_chars) for text in texts.to_pylist()]
-            return lists(np.concatenate(ids).astype(np.int32), bounds_of(list(map(len, ids))))
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = _encode_all(encoding.value, texts, piece_chars)
+            intact = pc.equal(_decode_all(encoding.value, ids), texts.cast(pa.binary()))
+            return structs(token_ids=ids, round_trip=intact)
 
-        return docs.withColumn("token_ids", over_texts(encode_all, "array<int>"))
+        coded = over_texts(there_and_back, "token_ids array<int>, round_trip boolean")
+        return with_fields(docs, coded, "token_ids", "round_trip")
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded``, the raw bytes of ``token_ids``, which may end inside a character.
@@ -59,12 +71,21 @@ class ByteBpe:
         encoding = self._encoding
 
         def decode_all(id_lists: pa.Array) -> pa.Array:
-            decode = encoding.value.decode_bytes
-            return pa.array([decode(ids.tolist()) for ids in each_list(id_lists)], pa.binary())
+            return _decode_all(encoding.value, id_lists)
 
         return rows.withColumn("decoded", F.arrow_udf(decode_all, "binary")("token_ids"))
 
 
+def _encode_all(encoding: tiktoken.Encoding, texts: pa.Array, piece_chars: int) -> pa.Array:
+    ids = [encode_text(encoding, text, piece_chars) for text in texts.to_pylist()]
+    return lists(np.concatenate(ids).astype(np.int32), bounds_of(list(map(len, ids))))
+
+
+def _decode_all(encoding: tiktoken.Encoding, id_lists: pa.Array) -> pa.Array:
+    decoded = [encoding.decode_bytes(ids.tolist()) for ids in each_list(id_lists)]
+    return pa.array(decoded, pa.binary())
+
+
 def each_list(id_lists: pa.Array) -> Iterator[np.ndarray]:
     """The non-null ids of each list."""
     ids, lengths = id_lists.flatten(), pc.list_value_length(id_lists).fill_null(0).to_numpy()
