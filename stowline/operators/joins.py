@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.functions.literals import literal
@@ -42,14 +42,20 @@ def lookup(
     return rows.join(table.withColumns(restated).drop(*keys), conditions, how).drop(*restated)
 
 
-def fan_out(rows: DataFrame, table: DataFrame, key: str, row_id: Sequence[str]) -> DataFrame:
+def fan_out(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    row_id: Sequence[str],
+    estimate: DataFrame | None = None,
+) -> DataFrame:
     """Equi-join ``rows`` to a ``table`` with many rows per key, in tasks of equal output.
 
     Adaptive execution sizes tasks by their input, and cannot see that a join multiplies it. So the
     output is counted first, and the rows of a key that makes much of it are salted by ``row_id``.
-    Both sides are read twice.
+    The count reads ``rows`` again, or else a cheaper ``estimate`` with about the same keys.
     """
-    left, right = (side.groupBy(key).count() for side in (rows, table))
+    left, right = (side.groupBy(key).count() for side in (estimate or rows, table))
     pairs = (left["count"] * right["count"]).alias("n")
     made = materialize(left.join(right, key).select(key, pairs))
     total = made.agg(F.sum("n")).first()[0] or 1
@@ -80,16 +86,19 @@ def key_filter(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], D
     return lambda table: lookup(table.where(in_range), wanted, keys, "left_semi")
 
 
-def _occupied_ranges(batch: DataFrame, key: str) -> list[Row]:
-    """The lowest and highest value in each occupied one of a few equal parts of the key's span."""
+def _occupied_ranges(batch: DataFrame, key: str) -> list[tuple]:
+    """Cut the key's span into a few equal parts, and give the ends of each run of occupied ones."""
     values = batch.select(key).where(F.isnotnull(key))
     as_number = _AS_NUMBER.get(dict(values.dtypes)[key])
     if as_number is None:
         return values.agg(F.min(key), F.max(key)).collect()
     number = F.expr(as_number.format(key))
     low, high = values.agg(F.min(number), F.max(number)).first()
-    part = F.width_bucket(number, F.lit(low), F.lit(high), _KEY_RANGES)
-    return values.groupBy(part.alias("part")).agg(F.min(key), F.max(key)).drop("part").collect()
+    part = F.zeroifnull(F.width_bucket(number, F.lit(low), F.lit(high), _KEY_RANGES))
+    ranges = {}
+    for place, first, last in sorted(values.groupBy(part).agg(F.min(key), F.max(key)).collect()):
+        ranges[place] = ranges.pop(place - 1, [first])[0], last
+    return list(ranges.values())
 
 
 def lookup_as_of(

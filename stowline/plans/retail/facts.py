@@ -113,7 +113,8 @@ def _sales(state: CurrentState, resolve: Resolver) -> DataFrame:
         .join(state.entity(PRODUCTS), "product_id")
         .selectExpr("product_id AS productid", "warehouse_id AS warehouseid", "product_id", "price")
     )
-    sales = fan_out(resolve(orders), materialize(resolve(holdings)), "product_id", ["orderid"])
+    holdings = materialize(resolve(holdings))
+    sales = fan_out(resolve(orders), holdings, "product_id", ["orderid"], estimate=orders)
     amount = (F.col("quantity") * F.col("price")).cast("decimal(20,2)")
     return sales.withColumn("salesamount", amount).drop("product_id", "price")
 

@@ -28,6 +28,9 @@ _STRICT_READING = {
     "mode": "FAILFAST",
     "unescapedQuoteHandling": "RAISE_ERROR",
 }
+_WHOLE_FILE_BYTES = 32 << 20
+# All up to a line feed outside quotes. An unclosed quote takes the rest, which then fails.
+_RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
 # A quoted or unquoted field with its comma, right after the one before.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
 
@@ -49,7 +52,7 @@ def read_csv(
     """Read CSV files by column position, whatever their headers say. Large files are split.
 
     Records may end in LF or CRLF. A wrong field count or a mistyped value fails the job. If no
-    value holds a line break, switch ``line_breaks_in_values`` off to save a pass and a shuffle.
+    value holds a line break, switch ``line_breaks_in_values`` off, which spares them a shuffle.
     """
     if line_breaks_in_values:
         texts = _fields(_records(spark, paths), schema.names)
@@ -60,13 +63,26 @@ def read_csv(
 
 
 def _records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The ``record`` texts after each file's header, put together from its lines.
+    """The ``record`` texts after each file's header. Small files are cut up without a shuffle."""
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    is_small = F.col("_metadata.file_size") <= min(split_bytes, _WHOLE_FILE_BYTES)
+    cut_up = F.posexplode_outer(F.regexp_extract_all("value", F.lit(_RECORD), 0))
+    records = spark.read.text(paths, wholetext=True).where(is_small).select(cut_up)
+    records = records.selectExpr("col AS value", "pos = 0 AS is_header")
+    if not (lines := spark.read.text(paths, lineSep="\n").where(~is_small)).isEmpty():
+        records = records.union(_rejoined(lines))
+    records = records.where(~F.col("is_header") & ~F.col("value").isin("", "\r"))
+    return records.select(F.regexp_replace("value", r"\r\z", "").alias("record"))
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """The (value, is_header) of each record, put together from the lines of split files.
 
     A record of several lines runs from one line with an odd number of quotes to the next. So a
     split needs to know only how many such lines the splits before it have.
     """
     split = ["file", "start", "size"]
-    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+    lines = lines.selectExpr(
         "value",
         "xxhash64(_metadata.file_path) AS file",
         "_metadata.file_block_start AS start",
@@ -93,9 +109,7 @@ def _records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         .agg(F.array_join(in_order, "\n").alias("value"), F.bool_or("is_header").alias("is_header"))
     )
     parts = (placed.where(is_whole), rejoined)
-    records = union_all(part.select("value", "is_header") for part in parts)
-    records = records.where(~F.col("is_header") & ~F.col("value").isin("", "\r"))
-    return records.select(F.regexp_replace("value", r"\r\z", "").alias("record"))
+    return union_all(part.select("value", "is_header") for part in parts)
 
 
 def _fields(records: DataFrame, names: list[str]) -> DataFrame:

@@ -54,7 +54,9 @@ def test_csv_is_written_in_the_bulk_load_dialect(spark, tmp_path):
     assert file.read_bytes() == b'a,b,c,d,e,f\n,""," a\\""b ",NULL,5.00,2024-01-02\n'
 
 
-def test_csv_records_may_end_in_lf_or_crlf(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", ["128m", "20", "5"])
+def test_csv_records_may_end_in_lf_or_crlf(spark, configure, tmp_path, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     (tmp_path / "mixed.csv").write_bytes(b'any,names\r\n1,"a\r\nb"\r\n2,\r\n3,""\n4, c \r\n5,d')
     (tmp_path / "crlf.csv").write_bytes(b'x,y\r\n6,"e\r"\r\n7,f\r\n')
     (tmp_path / "lf.csv").write_bytes(b'x,y\n8,"\r"\n9,\n')
