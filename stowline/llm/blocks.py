@@ -41,10 +41,10 @@ class Blocks:
             name.lower() if name.lower() in ("doc_id", "text") else f"c{number}"
             for number, name in enumerate(self._names)
         ]
-        numbered = docs.toDF(*self._fields).withColumn("size", F.octet_length(text_bytes()))
-        position = F.arrow_udf(_positions, "bigint").asNondeterministic()("size")
+        position = F.arrow_udf(_positions, "bigint").asNondeterministic()
         task = F.shiftleft(F.spark_partition_id().cast("bigint"), _UNIT_BITS_PER_TASK)
-        numbered = numbered.withColumn("row", task + position)
+        row = task + position(F.octet_length(text_bytes()))
+        numbered = docs.toDF(*self._fields).withColumn("row", row)
         self.rows = _bucketed(numbered.withColumn("block", self.block_of("row")), "block")
 
     def block_of(self, row: str) -> Column:
@@ -52,9 +52,7 @@ class Blocks:
 
     @cached_property
     def count(self) -> int:
-        """How many full blocks the texts would fill; one at least."""
-        size = self.rows.agg(F.sum("size")).first()[0] or 0
-        return 1 + size // (self._units * UNIT_BYTES)
+        return self.rows.select("block").distinct().count()
 
     def apply(
         self, function: Callable[..., pa.Table], schema: str, messages: DataFrame | None = None

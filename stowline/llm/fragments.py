@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stowline.llm.blocks import UNIT_BYTES, Blocks
 from stowline.llm.hashing import window_hashes
 from stowline.llm.ragged import binaries, bounds_of, covered, flat_bytes, ranges, run_starts
-from stowline.llm.tally import REPORTS, Tally, compare_reports
+from stowline.llm.tally import REPORTS, Exchange, Tally, compare_reports
 from stowline.llm.texts import window_counts
 from stowline.operators.joins import lookup
 from stowline.runtime import materialize
@@ -49,15 +49,15 @@ def bundled_fragments(blocks: Blocks, window: int, bundle_bytes: int) -> DataFra
 
 
 def _fragments(blocks: Blocks, window: int) -> DataFrame:
-    buckets = blocks.count
+    exchange = Exchange(blocks.count, with_holders=True, checked=False)
 
     def report(rows: pa.Table) -> pa.Table:
-        return _KeyRuns(rows, window).tally.report(rows["block"][0].as_py(), buckets, True)
+        return exchange.report(rows["block"][0].as_py(), _KeyRuns(rows, window).tally)
 
     def cut(rows: pa.Table, replies: pa.Table) -> pa.Table:
         return _KeyRuns(rows, window).fragments(replies)
 
-    replies = materialize(compare_reports(blocks.apply(report, REPORTS), checked=False))
+    replies = compare_reports(exchange, blocks.apply(report, REPORTS))
     return blocks.apply(cut, _FRAGMENTS, replies).withColumn("size", F.octet_length("content"))
 
 

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.llm.blocks import Blocks
+from stowline.llm.blocks import BLOCK_BYTES, Blocks
 from stowline.llm.candidates import leader_groups
 from stowline.llm.darts import dart_signatures
 from stowline.llm.hashing import GOLDEN, mix, window_hashes
@@ -36,7 +36,9 @@ class Similarity(NamedTuple):
     tile_shingles: int = 1 << 19
 
 
-def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def group_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Add each document's ``class_id``, its ``class_size``, and whether it is the one ``kept``.
 
     Two texts are linked if the weighted Jaccard similarity of their word shingles, each weighing
@@ -49,7 +51,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     null id ranks last. Every row stays with its other columns; earlier ones of the added names are
     replaced.
     """
-    blocks = Blocks(docs)
+    blocks = Blocks(docs, block_bytes)
     classes = materialize_steps(blocks.spark, lambda: _classes(blocks, similarity))
     return blocks.restore(blocks.attach(classes), "class_id", "class_size", "kept")
 

@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stowline.llm.blocks import BLOCK_BYTES, Blocks
 from stowline.llm.fragments import bundled_fragments
@@ -31,7 +30,7 @@ from stowline.llm.ragged import (
     structs,
 )
 from stowline.llm.suffix_array import find_maximal_repeats, longest_with_lower
-from stowline.llm.tally import REPORTS, Tally, compare_reports
+from stowline.llm.tally import REPORTS, Exchange, Tally, compare_reports
 from stowline.llm.texts import window_counts
 from stowline.runtime import materialize, materialize_steps
 
@@ -68,7 +67,7 @@ def remove_repeated_bytes(
     def find_spans() -> DataFrame:
         bundles = bundled_fragments(blocks, min_bytes, bundle_bytes).groupBy("bundle")
         pieces = materialize(bundles.applyInArrow(lambda rows: _judge(rows, min_bytes), _PIECES))
-        later = _later_across_bundles(pieces.where("content IS NOT NULL"), min_bytes, bundle_bytes)
+        later = _later_across_bundles(pieces.where("content IS NOT NULL"), min_bytes)
         removed = pieces.where("content IS NULL").union(later)
         return removed.select(blocks.block_of("row").alias("block"), "row", "offset", "size")
 
@@ -147,12 +146,11 @@ def _pieces(fragments: pa.Table, marked: np.ndarray, window: int, with_content:
     return pa.table({**places, "offset": offsets, "size": sizes, "content": content})
 
 
-def _later_across_bundles(open_pieces: DataFrame, window: int, bundle_bytes: int) -> DataFrame:
+def _later_across_bundles(open_pieces: DataFrame, window: int) -> DataFrame:
     """Settle the windows that are first in one bundle of a divided home, by their fingerprints."""
-    size = open_pieces.agg(F.sum("size")).first()[0]
-    if size is None:
+    if not (senders := open_pieces.select("block").distinct().count()):
         return open_pieces
-    buckets = 1 + size // bundle_bytes
+    exchange = Exchange(senders, with_holders=True, checked=True)
 
     def windows(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, Tally]:
         data, bounds = flat_bytes(pieces["content"])
@@ -165,7 +163,7 @@ def _later_across_bundles(open_pieces: DataFrame, window: int, bundle_bytes: int
     def report(pieces: pa.Table) -> pa.Table:
         data, starts, _, tally = windows(pieces)
         checks = window_hashes(data, window, seed=1)[starts]
-        return tally.report(pieces["block"][0].as_py(), buckets, True, checks)
+        return exchange.report(pieces["block"][0].as_py(), tally, checks)
 
     def settle(pieces: pa.Table, replies: pa.Table) -> pa.Table:
         data, starts, doc_ids, tally = windows(pieces)
@@ -174,7 +172,7 @@ def _later_across_bundles(open_pieces: DataFrame, window: int, bundle_bytes: int
         return _pieces(pieces, later, window, with_content=False)
 
     bundles = open_pieces.groupBy("block")
-    replies = materialize(compare_reports(bundles.applyInArrow(report, REPORTS), checked=True))
+    replies = compare_reports(exchange, bundles.applyInArrow(report, REPORTS))
     return bundles.cogroup(replies.groupBy("block")).applyInArrow(settle, _PIECES)
 
 

@@ -3,7 +3,7 @@
 A window can be shared by two documents only if both of its halves are. So all short windows are
 compared first, and only where two shared ones meet is the window of twice that length compared,
 and so on until no candidate survives or the wanted length is reached. The first level drops most
-of a corpus at four bytes a word; only what survives to the last pays for fingerprints and ids.
+of a corpus at a few bytes a word; only what survives to the last pays for fingerprints and ids.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame
 from stowline.llm.blocks import BLOCK_BYTES, Blocks
 from stowline.llm.hashing import window_hashes
 from stowline.llm.ragged import binaries, bounds_of, covered, owners
-from stowline.llm.tally import REPORTS, Occurrences, Tally, compare_reports, note_in
+from stowline.llm.tally import REPORTS, Exchange, Occurrences, Tally, compare_reports, note_in
 from stowline.llm.texts import raw_words
-from stowline.runtime import materialize
 
 
 def remove_repeated_windows(
@@ -30,7 +29,7 @@ def remove_repeated_windows(
     """Remove each word of a ``window`` of words that a document with a smaller ``doc_id`` also has.
 
     Words are what stands between ASCII white space, unchanged. Windows are judged on the input, not
-    on what is left, and are compared by a 64-bit fingerprint within a hash bucket of bounded size.
+    on what is left, and are compared by a hash bucket and an independent 64-bit fingerprint.
     Adds ``n_words``, ``n_removed`` and ``kept_text``, the other words joined by single spaces.
 
     A null text has no words. Rows with equal ids take nothing from each other, so repeated rows
@@ -59,7 +58,8 @@ def shared_window_counts(
     """How long the corpus's repeats are, which helps to choose a window: doubling to the very end.
 
     One row of (doc_id, length, n_windows) per row of ``docs`` and doubled length at which it shares
-    windows with another ``doc_id``. Rows that share none, or have no id, are absent.
+    windows with another ``doc_id``. Rows that share none, or have no id, are absent. Ids should be
+    unique here; of rows with equal ids, some may be counted short.
     """
     blocks = Blocks(docs.select("doc_id", "text"), block_bytes)
 
@@ -87,8 +87,7 @@ def _levels(
     """Each length with the replies about its candidates, up to the first that has none."""
     shorter, replies = 0, None
     for length in lengths:
-        exact = length >= exact_from
-        replies = materialize(_compare_level(blocks, shorter, length, exact, replies))
+        replies = _compare_level(blocks, shorter, length, length >= exact_from, replies)
         yield length, replies
         if replies.isEmpty():
             return
@@ -98,7 +97,7 @@ def _levels(
 def _compare_level(
     blocks: Blocks, shorter: int, length: int, exact: bool, earlier: DataFrame | None
 ) -> DataFrame:
-    buckets = blocks.count
+    exchange = Exchange(blocks.count, with_holders=exact, checked=exact)
 
     def report(rows: pa.Table, received: pa.Table | None = None) -> pa.Table:
         block = _BlockWords(rows)
@@ -111,9 +110,9 @@ def _compare_level(
         checks = window_hashes(block.hashes, length, seed=1)[candidate.nonzero()] if exact else None
         tally = block.tally(length, np.flatnonzero(candidate))
         note = np.packbits(candidate).tobytes()
-        return tally.report(rows["block"][0].as_py(), buckets, exact, checks, note)
+        return exchange.report(rows["block"][0].as_py(), tally, checks, note)
 
-    return compare_reports(blocks.apply(report, REPORTS, earlier), exact)
+    return compare_reports(exchange, blocks.apply(report, REPORTS, earlier))
 
 
 class _BlockWords:

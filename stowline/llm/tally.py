@@ -1,21 +1,30 @@
 """Finding which hashed keys are shared, across all blocks of a corpus, at a few bytes per key.
 
 A block reduces its keys to the distinct ones and reports them in one packed row per hash bucket.
-Each bucket compares the reports and replies with a flag per key. So a key that is in every document
-costs its bucket only one entry per block. The block then computes its keys again, in the same
-order, and reads the replies off against them.
+Each bucket compares the reports and replies with a flag per key. The block then computes its keys
+again, in the same order, and reads the replies off against them.
+
+No task deals with more than about a thousand others. If there are more blocks, each team of them
+reports to relays, which tally what they receive and report on, just as blocks do. So rows stay
+packed at any size, and a key that is in every document costs no task over a thousand entries.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stowline.llm.hashing import mix
 from stowline.llm.ragged import binaries, bounds_of, flat_bytes, run_starts
+from stowline.runtime import materialize
+
+TEAM_SIZE = 1024
 
 # ``note`` comes back to its block unread, which lets a block carry state to its next pass.
 REPORTS = "block bigint, bucket bigint, tags binary, holders binary, note binary"
@@ -30,83 +39,126 @@ class Occurrences(NamedTuple):
 
 
 class Tally:
-    """The distinct ``keys`` of one block. Each occurrence has a holder, such as its document."""
+    """The distinct ``keys`` of one block. Each occurrence has a holder, such as its document.
+
+    Per distinct key, in order of their scrambled ``hashes``, it keeps one occurrence as an
+    ``example`` and the ``lowest`` holder.
+    """
 
     def __init__(self, keys: np.ndarray, holders: np.ndarray):
         keys = mix(keys)
         self._order = np.argsort(keys)
         keys, holders = keys[self._order], holders[self._order]
         self._firsts = run_starts(keys)
-        self._keys = keys[self._firsts]
-        self._lowest = np.minimum.reduceat(holders, self._firsts)
-        self._shared = self._lowest != np.maximum.reduceat(holders, self._firsts)
+        self.hashes, self.example = keys[self._firsts], self._order[self._firsts]
+        self.lowest = np.minimum.reduceat(holders, self._firsts)
+        self._shared = self.lowest != np.maximum.reduceat(holders, self._firsts)
 
-    def report(
-        self,
-        block: int,
-        buckets: int,
-        with_holders: bool,
-        checks: np.ndarray | None = None,
-        note: bytes | None = None,
-    ) -> pa.Table:
-        """The block's rows of ``REPORTS``.
+    def resolve(self, replies: pa.Table | None = None) -> Occurrences:
+        """Combine the block's own findings with its ``replies``.
 
-        A key is known by its bucket and 32 more bits, which is enough for a filter: unequal keys
-        sometimes pass as shared. For a verdict, give a second hash of each key as ``checks``.
+        ``lowest`` covers the other blocks only if the holders were reported.
         """
-        bucket = (self._keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        shared, lowest = self._shared, self.lowest.copy()
+        if replies is not None:
+            replies = replies.sort_by("bucket")
+            elsewhere = flat_bytes(replies["shared"])[0].view(bool)
+            shared = shared | elsewhere
+            if len(holders := flat_bytes(replies["holders"])[0]):
+                lowest[elsewhere] = holders.view(np.int64)
+        key = np.empty(len(self._order), np.int32)
+        uses = np.diff(self._firsts, append=len(key))
+        key[self._order] = np.repeat(np.arange(len(uses), dtype=np.int32), uses)
+        return Occurrences(shared[key], lowest[key])
+
+
+def note_in(replies: pa.Table) -> bytes:
+    """What the block noted in its report; empty if it had nothing to report."""
+    return b"".join(replies["note"].drop_null().to_pylist())
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """One round of reports and replies among ``senders`` blocks.
+
+    A key is known by its bucket and at least 32 more bits, which is enough for a filter: unequal
+    keys sometimes pass as shared. A ``checked`` exchange compares a second 64-bit hash instead.
+    """
+
+    senders: int
+    with_holders: bool
+    checked: bool
+    team_size: int = field(default_factory=lambda: TEAM_SIZE)
+
+    @property
+    def buckets(self) -> int:
+        return min(self.senders, self.team_size)
+
+    @property
+    def _tag_type(self) -> np.dtype:
+        return np.dtype(np.uint64 if self.checked or self.senders > self.team_size else np.uint32)
+
+    def report(
+        self, block: int, tally: Tally, checks: np.ndarray | None = None, note: bytes | None = None
+    ) -> pa.Table:
+        """A block's rows of ``REPORTS``. ``checks`` has the second hash of each occurrence."""
+        bucket = (tally.hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
         firsts = run_starts(bucket)
         bounds = np.append(firsts, len(bucket))
-        tags = self._keys.astype(np.uint32) if checks is None else checks[self._order[self._firsts]]
+        tags = checks[tally.example] if self.checked else tally.hashes.astype(self._tag_type)
         return pa.table(
             {
                 "block": np.full(len(firsts), block),
                 "bucket": bucket[firsts].astype(np.int64),
                 "tags": binaries(tags, bounds),
-                "holders": binaries(self._lowest, bounds * with_holders),
+                "holders": binaries(tally.lowest, bounds * self.with_holders),
                 "note": pa.array([note, *[None] * len(firsts)], pa.binary())[: len(firsts)],
             }
         )
 
-    def resolve(self, replies: pa.Table) -> Occurrences:
-        """Combine the block's own counts with its ``replies``.
+    def received(self, reports: pa.Table) -> tuple[np.ndarray, np.ndarray, Tally]:
+        """The tags of some reports, their bounds by report, and their tally."""
+        tags, bounds = flat_bytes(reports["tags"])
+        tags = tags.view(self._tag_type)
+        holders = flat_bytes(reports["holders"])[0].view(np.int64)
+        tally = Tally(tags, holders if self.with_holders else np.arange(len(tags)))
+        return tags, bounds // tags.itemsize, tally
+
+    def reply(self, reports: pa.Table, above: pa.Table | None = None) -> pa.Table:
+        """A bucket's rows of ``REPLIES``, or a relay's once it has its own from ``above``."""
+        _, bounds, tally = self.received(reports)
+        shared, lowest = tally.resolve(above)
+        return pa.table(
+            {
+                "block": reports["block"],
+                "bucket": reports["bucket"],
+                "shared": binaries(shared, bounds),
+                "holders": binaries(lowest[shared], bounds_of(shared)[bounds] * self.with_holders),
+                "note": reports["note"],
+            }
+        )
+
 
-        ``lowest`` covers the other blocks only if the holders were reported.
-        """
-        replies = replies.sort_by("bucket")
-        elsewhere = flat_bytes(replies["shared"])[0].view(bool)
-        lowest = self._lowest.copy()
-        if len(holders := flat_bytes(replies["holders"])[0]):
-            lowest[elsewhere] = holders.view(np.int64)
-        key = np.empty(len(self._order), np.int32)
-        uses = np.diff(self._firsts, append=len(key))
-        key[self._order] = np.repeat(np.arange(len(uses), dtype=np.int32), uses)
-        return Occurrences((self._shared | elsewhere)[key], lowest[key])
+def compare_reports(exchange: Exchange, reports: DataFrame) -> DataFrame:
+    """One stored row of ``REPLIES`` per row of ``reports``."""
+    if exchange.senders > exchange.team_size:
+        return materialize(_relayed(exchange, reports))
+    buckets = reports.groupBy("bucket")
+    return materialize(buckets.applyInArrow(lambda rows: exchange.reply(rows), REPLIES))
 
 
-def note_in(replies: pa.Table) -> bytes:
-    """What the block noted in its report; empty if it had nothing to report."""
-    return b"".join(replies["note"].drop_null().to_pylist())
+def _relayed(exchange: Exchange, reports: DataFrame) -> DataFrame:
+    teams = -(-exchange.senders // exchange.team_size)
+    upper = replace(exchange, senders=teams, checked=True)
 
+    def forward(rows: pa.Table) -> pa.Table:
+        tags, _, tally = exchange.received(rows)
+        onward = upper.report(rows["relay"][0].as_py(), tally, checks=tags)
+        finer = pc.add(onward["bucket"], rows["bucket"][0].as_py() * upper.buckets)
+        return onward.drop_columns("bucket").append_column("bucket", finer)
 
-def compare_reports(reports: DataFrame, checked: bool) -> DataFrame:
-    """One row of ``REPLIES`` per report. ``checked`` says whether they were made with checks."""
-    tag_type = np.dtype(np.uint64 if checked else np.uint32)
-
-    def reply(rows: pa.Table) -> pa.Table:
-        tags, bounds = flat_bytes(rows["tags"])
-        tags, bounds = tags.view(tag_type), bounds // tag_type.itemsize
-        order = np.argsort(tags)
-        firsts = run_starts(tags[order])
-        uses = np.diff(firsts, append=len(tags))
-        shared = np.empty(len(tags), bool)
-        shared[order] = np.repeat(uses > 1, uses)
-        lowest = rows["holders"]
-        if len(holders := flat_bytes(lowest)[0].view(np.int64)):
-            least = np.empty_like(holders)
-            least[order] = np.repeat(np.minimum.reduceat(holders[order], firsts), uses)
-            lowest = binaries(least[shared], bounds_of(shared)[bounds])
-        replies = {"shared": binaries(shared, bounds), "holders": lowest, "note": rows["note"]}
-        return pa.table({"block": rows["block"], "bucket": rows["bucket"], **replies})
-
-    return reports.groupBy("bucket").applyInArrow(reply, REPLIES)
+    relay = F.col("bucket") * teams + F.pmod(F.xxhash64("block"), F.lit(teams))
+    relays = materialize(reports.withColumn("relay", relay)).groupBy("relay")
+    from_above = compare_reports(upper, relays.applyInArrow(forward, REPORTS))
+    answered = relays.cogroup(from_above.groupBy("block"))
+    return answered.applyInArrow(lambda rows, above: exchange.reply(rows, above), REPLIES)

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from stowline.llm import tally
 from stowline.llm.blocks import Blocks
 from stowline.llm.fragments import bundled_fragments
 from stowline.llm.repeats import maximal_repeats, remove_repeated_bytes
@@ -18,6 +19,7 @@ from stowline.llm.substrings import remove_repeated_windows, shared_window_count
 from stowline.llm.suffix_array import find_maximal_repeats, longest_with_lower
 from tests.llm import brute_force
 from tests.llm.corpora import edited, frame, prose, repetitive_corpus
+from tests.plans import plan_of
 from tests.tables import bag
 
 
@@ -82,6 +84,27 @@ def test_removed_words_are_those_of_brute_force(spark, many_partitions, window,
     assert word_report(cleaned) == bag(brute_force.without_repeated_windows(rows, window))
 
 
+def test_two_tiers_of_relays_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(tally, "TEAM_SIZE", 4)
+    rows = repetitive_corpus(seed=5)
+    docs = frame(spark, rows)
+    assert Blocks(docs, block_bytes=4096).count > 4 * 4
+    cleaned = remove_repeated_bytes(docs, block_bytes=4096, bundle_bytes=8000)
+    assert byte_report(cleaned) == bag(brute_force.without_repeated_bytes(rows, 50))
+    cleaned = remove_repeated_windows(docs, block_bytes=4096)
+    assert word_report(cleaned) == bag(brute_force.without_repeated_windows(rows, 13))
+
+
+def test_what_is_learned_travels_to_the_texts_which_stay_in_place(spark, many_partitions):
+    docs = frame(spark, repetitive_corpus(seed=6))
+    blocks = Blocks(docs)
+    for rows in (
+        remove_repeated_windows(docs), blocks.attach(spark.range(9).selectExpr("id AS row", "id"))
+    ):
+        plan = plan_of(rows)
+        assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
 def test_texts_longer_than_a_page_a_block_and_a_bundle(spark):
     rng = random.Random(1)
     long = prose(rng, 20_000)
