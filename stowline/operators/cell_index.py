@@ -67,7 +67,7 @@ def approximate_nearest(
     queries: DataFrame,
     index: Store,
     top: TopK,
-    coverage: float = 0.999,
+    coverage: float = 0.95,
     tile_side: tuple[int, int] = TILE_SIDE,
 ) -> DataFrame:
     """Nearly the result of the exact search, comparing each query only with some of the cells.
@@ -129,8 +129,9 @@ def _expected_hits(scores: np.ndarray, cells: _Cells, top: TopK) -> np.ndarray:
     spread = np.sqrt(np.maximum(across, 1e-6) / cells.centres.shape[1])
 
     def passing(bar: np.ndarray) -> np.ndarray:
-        # The logistic curve is close to the normal one, with heavier and thus more cautious tails.
-        return cells.sizes / (1 + np.exp(np.minimum(1.7 * (bar - mean) / spread, 700)))
+        z = np.clip((bar - mean) / spread, -15, 15)
+        # Page's approximation of the normal tail.
+        return cells.sizes / (1 + np.exp(z * (1.5976 + 0.070566 * z * z)))
 
     low, high = np.full((len(scores), 1), max(top.threshold, -1.0)), np.ones((len(scores), 1))
     for _ in range(_HALVINGS):
