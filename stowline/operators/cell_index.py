@@ -14,26 +14,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.literals import bigint_array
-from stowline.functions.vectors import from_matrix, to_matrix
+from stowline.functions.vectors import from_matrix, to_matrix, unit_rows
 from stowline.operators.cells import assign_cells, centre_scores, learn_centres, vector_schema
 from stowline.operators.neighbors import TopK
 from stowline.operators.tiles import TILE_SIDE, Block, score_tiles
+from stowline.operators.vector_sums import sum_over_batches
 from stowline.runtime import materialize
 from stowline.sources.store import Store
 
 CELLS = "cells"
 MEMBERS = "cell_members"
+SCATTER = "cell_scatter"
 
 _HALVINGS = 10
 
 
 class _Cells(NamedTuple):
-    """Per cell: its centre, its members' number and mean cosine with that centre, and its shard."""
+    """Per cell: its centre, its members' number and mean cosine with that centre, and its shard.
+
+    ``scatter`` is the covariance, scaled to trace 1, of how all members differ from their centres.
+    """
 
     centres: np.ndarray
     sizes: np.ndarray
     tightness: np.ndarray
     shards: np.ndarray
+    scatter: np.ndarray
 
 
 def build_cell_index(index: Store, vectors: DataFrame, shard_size: int = TILE_SIDE[1]) -> None:
@@ -52,6 +58,9 @@ def build_cell_index(index: Store, vectors: DataFrame, shard_size: int = TILE_SI
         cells = {"cell_id": np.arange(len(centres), dtype=np.int32), "centre": from_matrix(centres)}
         cells.update(size=sizes, tightness=tightness, shard=shards)
         index.replace(CELLS, index.spark.createDataFrame(pa.table(cells)))
+        scatter = _scatter(placed, centres)
+        rows = pa.table({"axis": np.arange(len(scatter)), "covariances": from_matrix(scatter)})
+        index.replace(SCATTER, index.spark.createDataFrame(rows))
 
         placed = placed.withColumn("shard", F.get(bigint_array(shards), "cell_id").cast("int"))
         index.create(MEMBERS, placed.schema, partition_by=["shard"])
@@ -67,7 +76,7 @@ def approximate_nearest(
     queries: DataFrame,
     index: Store,
     top: TopK,
-    coverage: float = 0.95,
+    coverage: float = 0.98,
     tile_side: tuple[int, int] = TILE_SIDE,
 ) -> DataFrame:
     """Nearly the result of the exact search, comparing each query only with some of the cells.
@@ -102,8 +111,8 @@ def plan_visits(queries: DataFrame, index: Store, top: TopK, coverage: float) ->
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = _Cells(*shared.value)
-        for rows, _, scores in centre_scores(batches, cells.centres):
-            expected = _expected_hits(scores, cells, top)
+        for rows, units, scores in centre_scores(batches, cells.centres):
+            expected = _expected_hits(units, scores, cells, top)
             ascending = np.sort(expected, axis=1)
             given_up = np.cumsum(ascending, axis=1)
             least = (given_up > (1 - coverage) * given_up[:, -1:]).argmax(axis=1, keepdims=True)
@@ -118,15 +127,16 @@ def plan_visits(queries: DataFrame, index: Store, top: TopK, coverage: float) ->
     return queries.select("id", "vector").mapInArrow(route, schema)
 
 
-def _expected_hits(scores: np.ndarray, cells: _Cells, top: TopK) -> np.ndarray:
+def _expected_hits(units: np.ndarray, scores: np.ndarray, cells: _Cells, top: TopK) -> np.ndarray:
     """For each query and cell, how many members should score above the query's k-th best.
 
-    A member is taken to be its centre plus noise in a random direction, so that its score is about
+    A member is taken to be its centre plus noise in the usual directions, so its score is about
     normal. The k-th best score is found by halving, as the bar that k members are expected to pass.
     """
     mean = scores * cells.tightness
-    across = (1 - np.square(scores)) * (1 - np.square(np.minimum(cells.tightness, 0.99)))
-    spread = np.sqrt(np.maximum(across, 1e-6) / cells.centres.shape[1])
+    along_query = ((units @ cells.scatter) * units).sum(axis=1, keepdims=True)
+    noise = 1 - np.square(np.minimum(cells.tightness, 0.99))
+    spread = np.sqrt(np.maximum(along_query * noise, 1e-8))
 
     def passing(bar: np.ndarray) -> np.ndarray:
         z = np.clip((bar - mean) / spread, -15, 15)
@@ -141,8 +151,24 @@ def _expected_hits(scores: np.ndarray, cells: _Cells, top: TopK) -> np.ndarray:
     return passing(low)
 
 
+def _scatter(placed: DataFrame, centres: np.ndarray) -> np.ndarray:
+    shared = placed.sparkSession.sparkContext.broadcast(centres)
+
+    def add_members(sums: np.ndarray, batch: pa.RecordBatch) -> None:
+        along = shared.value[batch["cell_id"].to_numpy()] * batch["score"].to_numpy()[:, None]
+        across = unit_rows(to_matrix(batch["vector"])) - along
+        sums += across.T @ across
+
+    total = sum_over_batches(
+        placed, (centres.shape[1],) * 2, add_members
+    ) if len(centres) else centres
+    return total / max(np.trace(total), 1e-9)
+
+
 def _read_cells(index: Store) -> _Cells:
     """The cells were checked for size when they were learned."""
     rows = index.read(CELLS).toArrow().sort_by("cell_id")
-    centres = to_matrix(rows["centre"]) if len(rows) else np.zeros((0, 0))
-    return _Cells(centres, *(rows[name].to_numpy() for name in ("size", "tightness", "shard")))
+    stored = rows["centre"], index.read(SCATTER).toArrow().sort_by("axis")["covariances"]
+    centres, scatter = (to_matrix(each) if len(rows) else np.zeros((0, 0)) for each in stored)
+    per_cell = (rows[name].to_numpy() for name in ("size", "tightness", "shard"))
+    return _Cells(centres, *per_cell, scatter)
