@@ -78,12 +78,12 @@ def _classes(blocks: Blocks, similarity: Similarity) -> DataFrame:
         F.min("senior").alias("eldest"), F.sum("copies").alias("total")
     )
     merged = lookup(components, merged, "component")
-    verdicts = texts.join(merged, "node", "left").select(
+    outcomes = texts.join(merged, "node", "left").select(
         "digest",
         F.coalesce("eldest", "senior").alias("senior"),
         F.coalesce("total", "copies").alias("class_size"),
     )
-    return lookup(sketched.select("row", "digest"), verdicts, "digest").selectExpr(
+    return lookup(sketched.select("row", "digest"), outcomes, "digest").selectExpr(
         "row", "senior.doc_id AS class_id", "class_size", "row = senior.row AS kept"
     )
 

@@ -97,9 +97,9 @@ def near_duplicate_classes(rows: Sequence[Row]) -> list[tuple]:
     classes = connected(
         len(rows), lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8
     )
-    verdicts = []
+    outcomes = []
     for members in classes:
         ids = [rows[member][0] for member in members]
         smallest = min((doc_id for doc_id in ids if doc_id is not None), default=None)
-        verdicts += [(doc_id, smallest, len(ids)) for doc_id in ids]
-    return verdicts
+        outcomes += [(doc_id, smallest, len(ids)) for doc_id in ids]
+    return outcomes

@@ -111,13 +111,13 @@ def vector_components(rows):
         comparable = rows[a][2] == rows[b][2] is not None and len(units[a]) == len(units[b])
         return a != b and comparable and units[a] @ units[b] >= 0.98
 
-    verdicts = []
+    outcomes = []
     for members in brute_force.connected(len(rows), linked):
         smallest = min((rows[m][0] for m in members if rows[m][0] is not None), default=None)
         for own in members:
             links = sum(bool(linked(own, other)) for other in members)
-            verdicts.append((rows[own][0], links, smallest, rows[own][0] == smallest))
-    return verdicts
+            outcomes.append((rows[own][0], links, smallest, rows[own][0] == smallest))
+    return outcomes
 
 
 @pytest.mark.parametrize("tile_vectors", [1024, 16])
