@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stowline.llm.hashing import mix
 from stowline.llm.ragged import binaries, bounds_of, flat_bytes, run_starts
-from stowline.runtime import materialize
+from stowline.runtime import materialize, parallelism
 
 TEAM_SIZE = 1024
 
@@ -143,7 +143,10 @@ def compare_reports(exchange: Exchange, reports: DataFrame) -> DataFrame:
     """One stored row of ``REPLIES`` per row of ``reports``."""
     if exchange.senders > exchange.team_size:
         return materialize(_relayed(exchange, reports))
-    buckets = reports.groupBy("bucket")
+    # The buckets are equally large, so they are dealt out in turn; hashing would pile some up.
+    tasks = parallelism(reports.sparkSession)
+    dealt = reports.withColumn("task", F.expr(f"int(bucket % {tasks})"))
+    buckets = dealt.repartitionById(tasks, "task").groupBy("task", "bucket")
     return materialize(buckets.applyInArrow(lambda rows: exchange.reply(rows), REPLIES))
 
 
