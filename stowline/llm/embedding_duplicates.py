@@ -64,17 +64,18 @@ def group_similar_vectors(vectors: DataFrame, lattices: Lattices = Lattices()) -
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.col("label").isNotNull() & finite & F.exists(vector, lambda x: x != 0)
-    digest = F.when(usable, F.struct(*(F.xxhash64(F.lit(n), "label", vector) for n in (1, 2))))
+    digest = F.struct(*(F.xxhash64(F.lit(n), "label", vector) for n in (1, 2)))
 
     rows = vectors.where(usable).select(digest.alias("digest"), "vec_id", "label", "embedding")
     found = materialize_steps(vectors.sparkSession, lambda: _summaries(rows, lattices))
-    joined = vectors.join(found, digest == found["digest"], "left")
-    component = F.coalesce(found["smallest"], vectors["vec_id"])
-    return joined.select(
-        vectors["*"],
-        F.coalesce(found["links"], F.lit(0)).alias("n_links"),
+    # As a column, the digest is computed once per row and not in every comparison of the sort.
+    keyed = vectors.select(F.struct("*").alias("own"), F.when(usable, digest).alias("digest"))
+    component = F.coalesce("smallest", "own.vec_id")
+    return keyed.join(found, "digest", "left").select(
+        "own.*",
+        F.coalesce("links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
-        component.eqNullSafe(vectors["vec_id"]).alias("kept"),
+        component.eqNullSafe(F.col("own.vec_id")).alias("kept"),
     )
 
 
