@@ -86,7 +86,8 @@ def maximal_repeats(
     ``repeat_id`` is a hash of the repeated bytes. Only repeats in several documents are listed.
     They are maximal within fragments, so one comes in overlapping parts where it crosses a page of
     64 KiB or passes through text that another page had first. A passage with more copies than fit
-    one bundle is examined bundle by bundle; equal repeats of those get the same id.
+    one bundle is examined bundle by bundle; equal repeats of those get the same id. Repeats nest,
+    so periodic text or a large family of near copies has far more occurrences than bytes.
     """
 
     def occurrences(fragments: pa.Table) -> pa.Table:
