@@ -46,7 +46,7 @@ def fan_out(
     rows: DataFrame,
     table: DataFrame,
     key: str,
-    row_id: Sequence[str],
+    row_id: str | Sequence[str],
     estimate: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``rows`` to a ``table`` with many rows per key, in tasks of equal output.
@@ -55,6 +55,7 @@ def fan_out(
     output is counted first, and the rows of a key that makes much of it are salted by ``row_id``.
     The count reads ``rows`` again, or else a cheaper ``estimate`` with about the same keys.
     """
+    row_id = row_id if isinstance(row_id, str) else ", ".join(row_id)
     left, right = (side.groupBy(key).count() for side in (estimate or rows, table))
     pairs = (left["count"] * right["count"]).alias("n")
     made = materialize(left.join(right, key).select(key, pairs))
@@ -68,7 +69,7 @@ def fan_out(
         side = side.join(heavy, key, "left").fillna({"_salts": 1}).withColumn("_salt", F.expr(salt))
         return side.drop("_salts").repartition(tasks, key, "_salt")
 
-    dealt = salted(rows, f"pmod(xxhash64({', '.join(row_id)}), _salts)")
+    dealt = salted(rows, f"pmod(xxhash64({row_id}), _salts)")
     copied = salted(table, "explode(sequence(0L, _salts - 1))")
     return dealt.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
 
