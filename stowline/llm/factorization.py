@@ -8,7 +8,7 @@ import numpy as np
 
 _BATCH_ROWS = 128
 _LEARNING_RATE = 0.05
-_THINNED_STEPS = 0.8
+_THINNED_STEPS = 0.9
 _LEAST_SHARE = 0.25
 _START_SPREAD = 0.02
 
