@@ -62,13 +62,16 @@ def sliced_tiles(members: DataFrame, limit: int) -> DataFrame:
 
 
 def compare_tiles(
-    tiles: DataFrame, items: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str
+    tiles: DataFrame, items: DataFrame | None, compare: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Call ``compare`` on the ``items`` of each tile, in order of ``node``.
 
     Its rows also have ``group``, ``slice``, and the tile's two slices as ``low`` and ``high``.
+    ``items`` is None if the rows of ``tiles`` already carry what is compared.
     """
-    rows = lookup(tiles.where("partners > 0"), items, "node")
+    rows = tiles.where("partners > 0")
+    if items is not None:
+        rows = lookup(rows, items, "node")
     rows = rows.withColumn("partner", F.explode(F.expr("sequence(0L, partners - 1)")))
     rows = rows.withColumns(
         {"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")}

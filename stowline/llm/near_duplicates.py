@@ -90,14 +90,17 @@ def _classes(blocks: Blocks, similarity: Similarity) -> DataFrame:
 
 def _links(blocks: Blocks, texts: DataFrame, similarity: Similarity) -> DataFrame:
     keyed = texts.selectExpr("explode(sketch.keys) AS key", "node", "sketch.weight", "node AS rank")
-    members = leader_groups(keyed)
-    wanted = members.selectExpr("node AS row", "true AS wanted").distinct()
     tokens = over_texts(
         lambda own: _numbered_shingles(own, similarity.shingle_words), "array<bigint>"
     )
-    candidates = blocks.attach(wanted).where("wanted")
-    sets = materialize(candidates.select(F.col("row").alias("node"), tokens.alias("tokens")))
-    return verified_links(members, sets, similarity.threshold, similarity.tile_shingles)
+
+    def with_tokens(rows: DataFrame) -> DataFrame:
+        asking = F.collect_list(F.struct(*rows.columns)).alias("asking")
+        asked = blocks.attach(rows.groupBy(F.col("node").alias("row")).agg(asking))
+        return asked.select(F.inline("asking"), "text").withColumn("tokens", tokens).drop("text")
+
+    members = leader_groups(keyed)
+    return verified_links(members, with_tokens, similarity.threshold, similarity.tile_shingles)
 
 
 def weighted_shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

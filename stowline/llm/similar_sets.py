@@ -8,6 +8,7 @@ one, and only those that fail are compared with all the rest, tile by tile.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -34,23 +35,27 @@ _USAGE = "bundle bigint, token bigint, holders bigint, smallest int"
 _KEYS = "key bigint, node bigint, weight bigint, rank bigint"
 
 
-def verified_links(members: DataFrame, sets: DataFrame, threshold: float, limit: int) -> DataFrame:
+def verified_links(
+    members: DataFrame, with_tokens: Callable[[DataFrame], DataFrame], threshold: float, limit: int
+) -> DataFrame:
     """Edges (a, b) that connect just what the pairs of Jaccard similarity ``threshold`` connect.
 
-    ``members`` comes from ``leader_groups``, ``sets`` has each ``node``'s distinct ``tokens``, and
-    ``limit`` is the weight of one slice.
+    ``members`` comes from ``leader_groups``, and ``limit`` is the weight of one slice.
+    ``with_tokens`` adds each ``node``'s distinct ``tokens`` to a table. Sets are large, so each
+    step asks for just those that it compares, rather than shuffle them all to pick out a few.
     """
     tiles = whole_tiles(members.where(F.col("load") <= limit))
     crowded = members.where(F.col("load") > limit).select("node", "weight").distinct()
     bundles = crowded.agg(F.ceil(F.sum("weight") / limit)).first()[0]
     if not bundles:
-        return _links_in(tiles, sets, threshold)
+        return _links_in(with_tokens(tiles), threshold)
 
-    rare = materialize(_rare_tokens(sets.join(crowded, "node", "left_semi"), bundles, threshold))
-    members = leader_groups(rare)
+    sets = materialize(with_tokens(crowded.select("node")))
+    members = leader_groups(materialize(_rare_tokens(sets, bundles, threshold)))
     families = materialize(_against_leaders(members.where(F.col("load") > limit), sets, threshold))
     tiles = tiles.union(whole_tiles(members.where(F.col("load") <= limit)))
-    links = _links_in(tiles.union(sliced_tiles(families, limit)), sets, threshold)
+    tiles = tiles.union(sliced_tiles(families, limit).where("partners > 0"))
+    links = _links_in(with_tokens(tiles), threshold)
     return links.union(families.where("settled").select("group", "node"))
 
 
@@ -108,14 +113,14 @@ def _against_leaders(members: DataFrame, sets: DataFrame, threshold: float) -> D
     return paired.select("group", "node", "weight", (similarity >= threshold).alias("settled"))
 
 
-def _links_in(tiles: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _links_in(tiles: DataFrame, threshold: float) -> DataFrame:
     def link(members: pa.Table) -> pa.Table:
         nodes = members["node"].to_numpy()
         able, roots = _connect(members["tokens"].combine_chunks(), threshold)
         a, b = nodes[able][roots], nodes[able]
         return pa.table({"a": a[a != b], "b": b[a != b]})
 
-    return compare_tiles(tiles, sets, link, "a bigint, b bigint")
+    return compare_tiles(tiles, None, link, "a bigint, b bigint")
 
 
 def _connect(sets: pa.Array, threshold: float) -> tuple[np.ndarray, np.ndarray]:

@@ -149,3 +149,19 @@ def test_a_tight_cluster_of_a_third_of_the_vectors_is_counted_without_its_pairs(
         [(999, True, 1), (999, False, 999), (0, True, 2000)]
     )
     assert sum(tile_rows) < 2 * len(vectors)
+
+
+def test_one_crowded_group_does_not_move_the_sets_of_the_others(spark, monkeypatch):
+    offered, against_leaders = [], similar_sets._against_leaders
+
+    def counting(members, sets, threshold):
+        offered.append(sets.count())
+        return against_leaders(members, sets, threshold)
+
+    monkeypatch.setattr(similar_sets, "_against_leaders", counting)
+    rng = random.Random(2)
+    base, others = prose(rng, 200), [prose(rng, 200) for _ in range(30)]
+    rows = [(n, f"{text} end{n}") for n, text in enumerate([base] * 20 + others * 2)]
+    grouped = group_near_duplicates(frame(spark, rows), Similarity(tile_shingles=2000))
+    assert bag(grouped.where("kept").select("doc_id")) == bag([(n,) for n in (0, *range(20, 50))])
+    assert offered == [20]
