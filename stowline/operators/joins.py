@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 from stowline.functions.literals import literal
 from stowline.runtime import materialize, parallelism
 
-_ROWS_PER_TASK = 4_000_000
+# What a task of a fan-out makes. A partitioned write sorts all of it in that same task.
+_ROWS_PER_TASK = 1_000_000
 _SHARES_PER_TASK = 32
+_BROADCAST_KEYS = 500_000
+_HASHED_KEYS_PER_TASK = 2_000_000
 _KEY_RANGES = 32
 _AS_NUMBER = {"bigint": "double({})", "date": "double(unix_date({}))"}
 
@@ -42,6 +46,19 @@ def lookup(
     return rows.join(table.withColumns(restated).drop(*keys), conditions, how).drop(*restated)
 
 
+def as_hash_table(table: DataFrame) -> DataFrame:
+    """A stored ``table`` of short rows, marked so that a ``lookup`` in it sorts nothing.
+
+    Left to itself, Spark sorts both sides once the table outgrows a broadcast, and a task's memory
+    then follows the larger side. A table whose partitions might not fit in memory stays unmarked.
+    """
+    keys = table.count()
+    if keys <= _BROADCAST_KEYS:
+        return F.broadcast(table)
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.hint("shuffle_hash") if keys <= partitions * _HASHED_KEYS_PER_TASK else table
+
+
 def fan_out(
     rows: DataFrame,
     table: DataFrame,
@@ -60,7 +77,7 @@ def fan_out(
     pairs = (left["count"] * right["count"]).alias("n")
     made = materialize(left.join(right, key).select(key, pairs))
     total = made.agg(F.sum("n")).first()[0] or 1
-    tasks = max(parallelism(rows.sparkSession), total // _ROWS_PER_TASK)
+    tasks = max(parallelism(rows.sparkSession), math.ceil(total / _ROWS_PER_TASK))
     shares = made.select(key, F.ceil(F.col("n") / total * tasks * _SHARES_PER_TASK).alias("_salts"))
     # Fewer keys than there are shares can have more than one.
     heavy = F.broadcast(shares.where("_salts > 1"))

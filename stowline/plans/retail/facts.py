@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.operators.joins import fan_out, lookup
+from stowline.operators.joins import as_hash_table, fan_out, lookup
 from stowline.plans.retail.cleansing import ORDERS, PRODUCTS
 from stowline.plans.retail.current import CurrentState
 from stowline.plans.retail.dimensions import CLIENT, DATE, ORDER, PRODUCT, WAREHOUSE, Dimension
@@ -78,7 +78,7 @@ def read_fact(star: Store, fact: Fact) -> DataFrame:
     """A stored fact, with its surrogate keys resolved into natural ones."""
     rows = star.read(fact.name)
     for role in fact.roles:
-        rows = _exchanged(rows, role.key_map(star), role.key, role.natural)
+        rows = _exchanged(rows, as_hash_table(role.key_map(star)), role.key, role.natural)
     return rows
 
 

@@ -6,13 +6,14 @@ import re
 
 import pytest
 
+from stowline.operators import joins
 from stowline.operators.allocation import allocate
 from stowline.operators.joins import fan_out
 from stowline.operators.neighbors import TopK, nearest
 from stowline.plans.care.queries import mart_snapshots
 from stowline.plans.catalog.queries import pending_searches
 from stowline.plans.notes.corpus import given_vectors, read_notes
-from stowline.plans.retail.queries import clean_orders
+from stowline.plans.retail.queries import clean_orders, sales_fact
 from tests.plans import plan_of, rows_per_task, unscalable_shapes
 
 
@@ -77,3 +78,16 @@ def test_a_key_with_a_third_of_the_rows_fans_out_in_many_tasks(spark, assert_eve
     orders = spark.range(0, 6000, 1, 1).selectExpr("id", "if(id % 3 = 0, 0, id % 50) AS product")
     holdings = spark.range(0, 10_000, 1, 1).selectExpr("id % 50 AS product", "id AS holding")
     assert_even(fan_out(orders, holdings, "product", "id"), 1_200_000)
+
+
+def test_a_larger_fan_out_takes_more_tasks_rather_than_larger_ones(spark):
+    orders = spark.range(240_000).selectExpr("id", "id % 4000 AS product")
+    holdings = spark.range(400_000).selectExpr("id % 4000 AS product", "id AS holding")
+    made = rows_per_task(fan_out(orders, holdings, "product", "id"))
+    assert sum(made) == 24_000_000 and max(made) < 1_500_000
+
+
+def test_a_fact_is_read_back_without_being_sorted(spark, awkward_dir, many_partitions, monkeypatch):
+    monkeypatch.setattr(joins, "_BROADCAST_KEYS", 0)
+    plan = plan_of(sales_fact(spark, awkward_dir))
+    assert plan.count("ShuffledHashJoin") == 4 and "Sort" not in plan
