@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The length of the bitmap that marks repeated keys, in words of 64 bits.
+_BITMAP_WORDS = 1 << 18
+
 
 @dataclass(frozen=True)
 class Constraint:
@@ -57,7 +60,7 @@ def broken_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with several rows: their ``row_count``, and how many ``variants`` those have."""
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    copies = _maybe_repeated(rows, keys).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     return (
         copies.groupBy(*keys)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("variants"))
@@ -65,6 +68,20 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _maybe_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key repeats, and a few others, found without shuffling whole rows.
+
+    Each repeated key sets one bit of a bitmap of fixed size, which is sent to the rows.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({digest}, 6), {_BITMAP_WORDS})").alias("_word")
+    bit = F.expr(f"shiftleft(1L, int({digest} & 63))")
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    bitmap = repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word")
+    return marked.where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def orphans(children: DataFrame, column: str, parent_ids: DataFrame) -> DataFrame:
     """The non-null ids that ``parent_ids`` lacks, as (column_name, missing_id, row_count).
 

@@ -17,6 +17,8 @@ from stowline.sources.store import Store
 
 # The facts are partitioned by this column: the year and month of their date, such as 202403.
 MONTH = "yearmonth"
+# For the large tables that every load writes anew.
+CODEC = "zstd"
 
 # Joins rows to the dimension of every natural key that is among their columns.
 Resolver = Callable[[DataFrame], DataFrame]
@@ -71,7 +73,7 @@ def load_fact(star: Store, state: CurrentState, fact: Fact) -> None:
     row_key = (F.monotonically_increasing_id() + 1).alias(fact.key)
     rows = fact.build(state, to_surrogates).select(row_key, "*")
     star.create(fact.name, rows.schema, partition_by=[MONTH])
-    star.replace(fact.name, rows)
+    star.replace(fact.name, rows, CODEC)
 
 
 def read_fact(star: Store, fact: Fact) -> DataFrame:

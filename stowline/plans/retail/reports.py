@@ -18,20 +18,28 @@ from stowline.sources.store import Store
 
 def monthly_sales(star: Store) -> DataFrame:
     """Sales per month, warehouse and category. An order counts in every warehouse that holds it."""
-    labels = {
-        "datekey": star.read("dim_date").select("datekey", "year", "month"),
-        "warehousekey": star.read("dim_warehouse"),
-        "productkey": star.read("dim_product").select("productkey", "category"),
-    }
-    sales = star.read("fact_sales")
-    for key, dimension in labels.items():
-        sales = lookup(sales, dimension, key)
-    return sales.groupBy("year", "month", "warehouseid", "category", "region").agg(
+    months = star.read("dim_date").selectExpr("datekey", "make_date(year, month, 1) AS first_day")
+    sales = lookup(star.read("fact_sales"), months, "datekey")
+    sales = lookup(sales, star.read("dim_product").select("productkey", "category"), "productkey")
+    # Counting clients shuffles a row per group and client, so sums and labels are kept out of it.
+    group = ["first_day", "warehousekey", "category"]
+    clients = sales.groupBy(*group).agg(F.count_distinct("clientkey").alias("clients"))
+    sums = sales.groupBy(*group).agg(
         F.count("*").alias("sales_rows"),
-        F.count_distinct("clientkey").alias("clients"),
         F.sum("quantity").alias("quantity"),
         F.sum("salesamount").alias("salesamount"),
     )
+    measures = ("sales_rows", "clients", "quantity", "salesamount")
+    both = sums.unionByName(clients, allowMissingColumns=True)
+    totals = both.groupBy(*group).agg(*(F.max(name).alias(name) for name in measures))
+    return lookup(totals, star.read("dim_warehouse"), "warehousekey").select(
+        F.year("first_day").alias("year"),
+        F.month("first_day").alias("month"),
+        "warehouseid",
+        "category",
+        "region",
+        *measures,
+    )
 
 
 def sales_rollup(spark: SparkSession, stage_location: str) -> DataFrame:

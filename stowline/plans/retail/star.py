@@ -13,7 +13,7 @@ from stowline.operators.joins import lookup
 from stowline.plans.retail.cleansing import ORDERS
 from stowline.plans.retail.current import CurrentState
 from stowline.plans.retail.dimensions import DIMENSIONS, Dimension, load_dimension
-from stowline.plans.retail.facts import ACTIVITIES, FACTS, SALES, Fact, load_fact
+from stowline.plans.retail.facts import ACTIVITIES, CODEC, FACTS, SALES, Fact, load_fact
 from stowline.runtime import run_together
 from stowline.sources.store import Store
 
@@ -39,7 +39,7 @@ def load_star(
     with Store(spark, star_location).transaction() as star:
         load_facts(star, state, FACTS)
         chosen = state.entity(ORDERS).select("order_id", "client_id", "product_id")
-        star.replace(CHOSEN_LINKS, chosen.toDF("orderid", "clientid", "productid"))
+        star.replace(CHOSEN_LINKS, chosen.toDF("orderid", "clientid", "productid"), CODEC)
         star.replace(INTEGRITY, integrity_report(star))
         faulty = "distinct_keys <> row_count OR broken_references > 0"
         if faults := star.read(INTEGRITY).where(faulty).collect():

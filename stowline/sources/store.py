@@ -107,11 +107,14 @@ class Store:
         """Create an empty table, unless there is one of that name."""
         self._tables.setdefault(name, _Table(schema.jsonValue(), list(partition_by)))
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Create the table from ``rows``, superseding any earlier contents and columns."""
+    def replace(self, name: str, rows: DataFrame, codec: str | None = None) -> None:
+        """Create the table from ``rows``, superseding any earlier contents and columns.
+
+        The files are compressed with ``codec``, by default the session's.
+        """
         earlier = self._tables[name].partition_by if name in self else []
         table = _Table(rows.schema.jsonValue(), [each for each in earlier if each in rows.columns])
-        table.folders.append(self._write(name, table, rows))
+        table.folders.append(self._write(name, table, rows, codec=codec))
         self._tables[name] = table
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -207,9 +210,12 @@ class Store:
             raise ValueError(f"{name} has the columns {schema.names}, not {rows.columns}")
         return rows.to(schema.toNullable())
 
-    def _write(self, name: str, table: _Table, rows: DataFrame, suffix: str = "") -> str:
+    def _write(
+        self, name: str, table: _Table, rows: DataFrame, suffix: str = "", codec: str | None = None
+    ) -> str:
         folder = f"tables/{name}/load={self._version + 1:010d}-{uuid.uuid4().hex[:12]}{suffix}"
-        rows.write.partitionBy(table.partition_by).parquet(f"{self.location}/{folder}")
+        writer = rows.write.option("compression", codec) if codec else rows.write
+        writer.partitionBy(table.partition_by).parquet(f"{self.location}/{folder}")
         return folder
 
     def _scan(self, name: str, schema: StructType, folders: Sequence[str]) -> DataFrame:

@@ -26,16 +26,23 @@ def plan_of(rows: DataFrame) -> str:
 
 def scanned_rows(rows: DataFrame) -> int:
     """Run the plan, and count the rows that its file scans had to decode."""
+    return _measured(rows, "FileSourceScanExec", "numOutputRows")
 
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Run the plan, and add up what it shuffled, before compression."""
+    return _measured(rows, "ShuffleExchangeExec", "dataSize")
+
+
+def _measured(rows: DataFrame, operator: str, metric: str) -> int:
     def below(node) -> int:
         kind = node.getClass().getSimpleName()
-        if kind == "FileSourceScanExec":
-            return node.metrics().apply("numOutputRows").value()
         if kind == "AdaptiveSparkPlanExec":
             return below(node.executedPlan())
         if kind.endswith("QueryStageExec"):
             return below(node.plan())
-        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+        own = node.metrics().apply(metric).value() if kind == operator else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
 
     rows.collect()
     return below(rows._jdf.queryExecution().executedPlan())

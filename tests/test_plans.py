@@ -10,11 +10,15 @@ from stowline.operators import joins
 from stowline.operators.allocation import allocate
 from stowline.operators.joins import fan_out
 from stowline.operators.neighbors import TopK, nearest
+from stowline.operators.quality import duplicate_keys
 from stowline.plans.care.queries import mart_snapshots
 from stowline.plans.catalog.queries import pending_searches
 from stowline.plans.notes.corpus import given_vectors, read_notes
 from stowline.plans.retail.queries import clean_orders, sales_fact
-from tests.plans import plan_of, rows_per_task, unscalable_shapes
+from stowline.plans.retail.reports import monthly_sales
+from stowline.sources.store import scratch_store
+from tests.plans import plan_of, rows_per_task, shuffled_bytes, unscalable_shapes
+from tests.tables import bag
 
 
 @pytest.fixture(autouse=True)
@@ -91,3 +95,28 @@ def test_a_fact_is_read_back_without_being_sorted(spark, awkward_dir, many_parti
     monkeypatch.setattr(joins, "_BROADCAST_KEYS", 0)
     plan = plan_of(sales_fact(spark, awkward_dir))
     assert plan.count("ShuffledHashJoin") == 4 and "Sort" not in plan
+
+
+def test_only_rows_with_a_repeated_key_are_shuffled_whole(spark):
+    rows = spark.range(2000).selectExpr(
+        "nullif(id % 1997, 0) AS key", "lpad(if(id = 1998, 1, id), 1000, '.') AS text"
+    )
+    found = duplicate_keys(rows, ["key"])
+    assert shuffled_bytes(found) < 2000 * 100
+    assert bag(found) == bag([(None, 2, 2), (1, 2, 1), (2, 2, 2)])
+
+
+def test_monthly_clients_are_counted_on_short_rows(spark):
+    star = scratch_store(spark, "star")
+    tables = {
+        "dim_date": "1L datekey, 2024 year, 3 month",
+        "dim_warehouse": "1L warehousekey, 7L warehouseid, 'North' region",
+        "dim_product": "1L productkey, 'food' category",
+        "fact_sales": """1L datekey, 1L warehousekey, 1L productkey, id DIV 2 clientkey,
+            3 quantity, CAST(5 AS decimal(20,2)) salesamount FROM range(8000)""",
+    }
+    for name, columns in tables.items():
+        star.replace(name, spark.sql(f"SELECT {columns}"))
+    report = monthly_sales(star)
+    assert shuffled_bytes(report) < 4000 * 60
+    assert bag(report) == bag([(2024, 3, 7, "food", "North", 8000, 4000, 24_000, 40_000)])
