@@ -29,22 +29,24 @@ def load_dimension(star: Store, state: CurrentState, dimension: Dimension) -> No
     """Update changed members under their keys, and number new ones above the highest key.
 
     New members are numbered by first delivery and then by natural key, so the keys are the same
-    whether deliveries are loaded one at a time or together.
+    whether deliveries are loaded one at a time or together. A member that is gone keeps its row.
+    The merged table is written whole, once, since the facts and checks read it many times.
     """
     natural = dimension.natural
     members, stored = dimension.members(state), star.get(dimension.name)
     columns = [name for name in members.columns if name != "first_came"]
-    changes = number_rows(
+    rows = number_rows(
         unseen(members, stored, [natural]),
         ["first_came", natural],
         dimension.key,
         after=highest(stored, dimension.key) or 0,
     ).select(dimension.key, *columns)
     if stored is not None:
-        issued = stored.select(dimension.key, natural, F.struct(*columns).alias("before"))
-        updated = members.join(issued, natural).where(F.struct(*columns) != F.col("before"))
-        changes = changes.unionByName(updated.select(dimension.key, *columns))
-    star.upsert(dimension.name, changes, [natural])
+        current = members.select(natural, F.struct(*columns).alias("now"))
+        latest = F.coalesce("now", F.struct(*columns))
+        issued = stored.join(current, natural, "left").withColumn("now", latest)
+        rows = rows.unionByName(issued.select(dimension.key, "now.*"))
+    star.replace(dimension.name, rows.sortWithinPartitions(natural))
 
 
 def _order_days(state: CurrentState) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -65,31 +66,47 @@ def reload_report(before: Store, after: Store) -> DataFrame:
 
 
 def _members(star: Store, dimension: Dimension, load: str) -> DataFrame:
-    members = star.read(dimension.name).withColumnRenamed(dimension.key, "key")
-    usage = _usage(star, dimension).groupBy("key").sum("facts", "sales")
-    return members.join(usage.toDF("key", "facts", "sales"), "key", "left").selectExpr(
+    """Facts that carry the natural key are joined by it, last, as the two loads are compared."""
+    members = star.read(dimension.name)
+    attributes = ", ".join(members.drop(dimension.key).columns)
+    members = members.withColumns({"facts": F.lit(0), "sales": F.lit(0)})
+    for column, usage in _usage_by_column(star, dimension).items():
+        totals = usage.groupBy("key").sum("facts", "sales").toDF(column, "more_facts", "more_sales")
+        sums = {name: F.col(name) + F.zeroifnull(f"more_{name}") for name in ("facts", "sales")}
+        members = members.join(totals, column, "left").withColumns(sums).select(*members.columns)
+    return members.selectExpr(
         f"{dimension.natural} AS member",
-        f"struct({', '.join(members.drop('key').columns)}) AS attributes_{load}",
-        f"key AS key_{load}",
-        f"coalesce(facts, 0) AS facts_{load}",
-        f"CAST(coalesce(sales, 0) AS decimal(30,2)) AS sales_{load}",
+        f"struct({attributes}) AS attributes_{load}",
+        f"{dimension.key} AS key_{load}",
+        f"facts AS facts_{load}",
+        f"CAST(sales AS decimal(30,2)) AS sales_{load}",
     )
 
 
 def _usage(star: Store, dimension: Dimension) -> DataFrame:
     """Per fact and surrogate ``key``: the ``facts`` that name it, and their ``sales`` if priced."""
-
-    def in_fact(fact: Fact) -> DataFrame | None:
+    usage = _usage_by_column(star, dimension)
+    if (natural := dimension.natural) in usage:
+        keyed = usage[natural].withColumnRenamed("key", natural)
+        keyed = keyed.join(star.read(dimension.name), natural)
+        usage[natural] = keyed.selectExpr(f"{dimension.key} AS key", "facts", "sales")
+    return union_all(usage.values())
+
+
+def _usage_by_column(star: Store, dimension: Dimension) -> dict[str, DataFrame]:
+    """Each fact's totals per ``key``, under the column of the dimension that this key refers to."""
+    found: dict[str, list[DataFrame]] = {dimension.key: [], dimension.natural: []}
+    for fact in FACTS:
         rows = star.read(fact.name)
-        amount = f"sum(CAST({fact.amount or 'NULL'} AS decimal(20,2))) AS sales"
-        sums = (F.count("*").alias("facts"), F.expr(amount))
         if keys := [role.key for role in fact.roles if role.dimension is dimension]:
-            named = rows.withColumn("key", F.explode(F.array_distinct(F.array(*keys))))
-            return named.groupBy("key").agg(*sums)
-        if dimension.natural in rows.columns:
-            totals = rows.groupBy(dimension.natural).agg(*sums)
-            keyed = totals.join(star.read(dimension.name), dimension.natural)
-            return keyed.selectExpr(f"{dimension.key} AS key", "facts", "sales")
-        return None
-
-    return union_all(usage for usage in map(in_fact, FACTS) if usage is not None)
+            found[dimension.key].append(_totals(rows, fact, keys))
+        elif dimension.natural in rows.columns:
+            found[dimension.natural].append(_totals(rows, fact, [dimension.natural]))
+    return {column: union_all(parts) for column, parts in found.items() if parts}
+
+
+def _totals(rows: DataFrame, fact: Fact, keys: Sequence[str]) -> DataFrame:
+    """A row counts once for each different value among its ``keys``."""
+    key = F.explode(F.array_distinct(F.array(*keys))) if len(keys) > 1 else F.col(keys[0])
+    amount = F.expr(f"sum(CAST({fact.amount or 'NULL'} AS decimal(20,2))) AS sales")
+    return rows.withColumn("key", key).groupBy("key").agg(F.count("*").alias("facts"), amount)

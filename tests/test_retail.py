@@ -15,7 +15,8 @@ from stowline.functions.contacts import EMAIL_PATTERN
 from stowline.plans.retail import queries, star, vault, warehouse
 from stowline.plans.retail.audit import key_growth
 from stowline.plans.retail.cleansing import ENTITIES, delivered_on
-from stowline.plans.retail.dimensions import DIMENSIONS
+from stowline.plans.retail.current import CurrentState
+from stowline.plans.retail.dimensions import CLIENT, DIMENSIONS, load_dimension
 from stowline.plans.retail.facts import FACTS
 from stowline.plans.retail.identity import identity_groups
 from stowline.plans.retail.lineage import order_trace
@@ -219,6 +220,15 @@ def test_a_reload_of_the_star_keeps_keys_and_restates_facts(spark, tmp_path):
     assert bag(unknown) == bag([("link_order_client", 77, 1, 4, datetime(2024, 4, 1))])
 
 
+def test_reloaded_dimensions_are_read_without_merging_them_again(spark, tmp_path):
+    merged = Store(spark, f"{tmp_path}/star")
+    for day in (JANUARY, APRIL):
+        load_dimension(merged, CurrentState(spark, shop_through(tmp_path / str(day), day)), CLIENT)
+    clients = merged.read(CLIENT.name)
+    assert "Exchange" not in plan_of(clients)
+    assert bag(clients) == bag([(1, 5, "Anna", None), (2, 2, "Bo", None)])
+
+
 def test_a_run_stops_at_a_failed_layer_and_restarts_there(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise RuntimeError("stopped")
