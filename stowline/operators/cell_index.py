@@ -89,9 +89,9 @@ def approximate_nearest(
     shard_sizes = [(askers.get(shard, 0), members[shard]) for shard in range(len(members))]
     offered = index.read(MEMBERS).where(F.col("shard").isin(*askers)).drop("score")
 
-    def visit_cells(query_rows: pa.Table, corpus_rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        visitors, residents = Block.of(query_rows), Block.of(corpus_rows)
-        plans, homes = query_rows["visits"].combine_chunks(), corpus_rows["cell_id"].to_numpy()
+    def visit_cells(visitors: Block, residents: Block) -> Iterator[pa.RecordBatch]:
+        plans = visitors.details["visits"].combine_chunks()
+        homes = residents.details["cell_id"].to_numpy()
         visited, visitor = plans.flatten().to_numpy(), plans.value_parent_indices().to_numpy()
         for cell in np.intersect1d(visited, homes):
             guests = visitors.take(visitor[visited == cell])

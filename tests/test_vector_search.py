@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from stowline.operators import tiles
 from stowline.operators.cell_index import (
     MEMBERS,
     approximate_nearest,
@@ -135,3 +137,22 @@ def test_further_vectors_are_placed_in_the_stored_cells(spark, topical, cell_ind
 def test_centres_too_large_to_broadcast_are_refused(spark, topical):
     with pytest.raises(ValueError, match="40 centres of 32 numbers"):
         learn_centres(table(spark, topical[1]), max_bytes=10_000)
+
+
+def block_sizes(spark, queries: int, corpus: int, side: int):
+    """One row per call of a scorer, with its numbers of queries and of corpus vectors."""
+
+    def sizes(asking, offered):
+        row = [[len(asking.ids)], [len(offered.ids)], [0.0]]
+        yield pa.record_batch(row, schema=tiles.HITS_ARROW)
+
+    columns = ("id", "array_repeat(1D, 256) AS vector", "0 AS shard")
+    sides = (spark.range(count).selectExpr(*columns) for count in (queries, corpus))
+    calls = tiles.score_tiles(*sides, [(queries, corpus)], sizes, (side, side))
+    return calls.selectExpr("query_id AS asking", "neighbor_id AS offered")
+
+
+def test_a_tile_of_long_vectors_is_never_in_memory_whole(spark):
+    calls = block_sizes(spark, 3000, 20_000, side=32768).collect()
+    assert sum(asking * offered for asking, offered in calls) == 3000 * 20_000
+    assert all(asking <= 1024 and offered <= 16384 for asking, offered in calls)
