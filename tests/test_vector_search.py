@@ -156,3 +156,10 @@ def test_a_tile_of_long_vectors_is_never_in_memory_whole(spark):
     calls = block_sizes(spark, 3000, 20_000, side=32768).collect()
     assert sum(asking * offered for asking, offered in calls) == 3000 * 20_000
     assert all(asking <= 1024 and offered <= 16384 for asking, offered in calls)
+
+
+def test_the_tasks_around_the_tile_shuffle_grow_with_its_bytes(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "_TASK_BYTES", 80 * 256 * 8)
+    calls = block_sizes(spark, 360, 360, side=40)
+    assert re.search(r"hashpartitioning\(id#\d+L, 81\)", plan_of(calls))
+    assert calls.rdd.getNumPartitions() == 81
