@@ -93,9 +93,9 @@ def approximate_nearest(
         plans = visitors.details["visits"].combine_chunks()
         homes = residents.details["cell_id"].to_numpy()
         visited, visitor = plans.flatten().to_numpy(), plans.value_parent_indices().to_numpy()
-        for cell in np.intersect1d(visited, homes):
-            guests = visitors.take(visitor[visited == cell])
-            yield from top.in_blocks(guests, residents.take(homes == cell))
+        cells = np.intersect1d(visited, homes)
+        meetings = ((visitor[visited == cell], homes == cell) for cell in cells)
+        yield top.among(visitors, residents, meetings)
 
     return top.ranked(score_tiles(asking, offered, shard_sizes, visit_cells, tile_side))
 

@@ -163,3 +163,11 @@ def test_the_tasks_around_the_tile_shuffle_grow_with_its_bytes(spark, monkeypatc
     calls = block_sizes(spark, 360, 360, side=40)
     assert re.search(r"hashpartitioning\(id#\d+L, 81\)", plan_of(calls))
     assert calls.rdd.getNumPartitions() == 81
+
+
+def test_a_query_leaves_a_tile_with_its_best_of_all_cells(spark, topical, monkeypatch):
+    index = scratch_store(spark, "cells")
+    build_cell_index(index, table(spark, topical[1]))
+    monkeypatch.setattr(TopK, "ranked", lambda _, candidates: candidates)
+    found = approximate_nearest(table(spark, topical[0]), index, TopK(3), tile_side=(2000, 2000))
+    assert bag(found.groupBy("query_id").count().select("count")) == {(3,): 900}
